@@ -7,7 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickpane.schemas import TICK_BODY
+
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# A tick body as producers write it: the three fields in order, a plain symbol and a UTC time.
+_USUAL_TICK = (
+    r'\A\{"symbol": ?"[\w./-]*+", ?'
+    r'"price": ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?, ?'
+    r'"event_time": ?"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"\}\z'
+)
+_TIME_LENGTH = len("2025-03-01T00:00:09.900Z")
 
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
@@ -28,6 +37,21 @@ def decode_body(body: Column, fields: Mapping[str, str]) -> Column:
     return parse_object(F.try_validate_utf8(body.cast("string")), fields)
 
 
+def decode_tick_body(body: Column) -> Column:
+    """:func:`decode_body` for the price topic, which is by far the largest.
+
+    Bodies of the usual shape are cut apart at known places, about three times as fast as ``from_json``
+    reads them.
+    """
+    text = body.cast("string")
+    usual = F.struct(
+        F.substring_index(F.substring_index(text, '"', 4), '"', -1).alias("symbol"),
+        F.substring_index(F.substring_index(text, ",", 2), ":", -1).try_cast("double").alias("price"),
+        F.substring(body, -_TIME_LENGTH - 2, _TIME_LENGTH).cast("string").try_cast("timestamp").alias("event_time"),
+    )
+    return F.when(text.rlike(_USUAL_TICK), usual).otherwise(decode_body(body, TICK_BODY))
+
+
 def encode_body(*fields: Column | str) -> Column:
     """JSON text with ``fields`` in the given order. Null fields are left out, at any depth."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})

@@ -1,4 +1,4 @@
-"""The moment merge of :mod:`tickpane.functions.moments` for use inside a task.
+"""The arithmetic of :mod:`tickpane.functions.moments` for use inside a task.
 
 Moments are the columns of a float array with three rows: count, mean and ``m2``.
 """
@@ -10,29 +10,33 @@ import numpy as np
 FIELDS = ("n", "mean", "m2")
 
 
-def merge_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge two arrays of moments column by column. Only ``left`` may hold empty ones."""
-    with np.errstate(invalid="ignore", over="ignore"):
-        n = left[0] + right[0]
-        gap = right[1] - left[1]
-        shift = gap * (right[0] / n)
-        mean = np.where(np.isfinite(gap), left[1] + shift, left[1] + right[1])
-        return np.array([n, mean, left[2] + right[2] + gap * left[0] * shift])
+@np.errstate(invalid="ignore")
+def single_prices(prices: np.ndarray) -> np.ndarray:
+    """The moments of each price on its own; ``m2`` is NaN for a price that is not finite."""
+    return np.array([np.ones(len(prices)), prices, prices - prices])
+
 
+def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """The positions at which runs of rows with equal keys begin."""
+    changed = np.any([key[1:] != key[:-1] for key in sorted_keys], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changed]))
 
+
+@np.errstate(invalid="ignore", over="ignore")
 def merge_runs(parts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Merge runs of neighbouring columns; ``firsts`` holds the position at which each run begins."""
     counts, means, m2s = parts
     lengths = np.diff(firsts, append=len(counts))
-    with np.errstate(invalid="ignore", over="ignore"):
-        n = np.add.reduceat(counts, firsts)
-        offsets = means - np.repeat(means[firsts], lengths)
-        shift = np.add.reduceat(counts * offsets, firsts) / n
-        mean = np.where(np.isfinite(shift), means[firsts] + shift, np.add.reduceat(means, firsts))
-        m2 = np.add.reduceat(m2s + counts * (offsets - np.repeat(shift, lengths)) ** 2, firsts)
+    n = np.add.reduceat(counts, firsts)
+    offsets = means - np.repeat(means[firsts], lengths)
+    shift = np.add.reduceat(counts * offsets, firsts) / n
+    # Differences of infinite means are NaN, but their plain sum is the right mean.
+    mean = np.where(np.isfinite(shift), means[firsts] + shift, np.add.reduceat(means, firsts))
+    m2 = np.add.reduceat(m2s + counts * (offsets - np.repeat(shift, lengths)) ** 2, firsts)
     return np.array([n, mean, m2])
 
 
+@np.errstate(invalid="ignore", over="ignore")
 def merge_ranges(panes: np.ndarray, parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The moments of the pane numbers ``[start, end)``, for many ranges at once.
 
@@ -46,8 +50,27 @@ def merge_ranges(panes: np.ndarray, parts: np.ndarray, starts: np.ndarray, ends:
     totals = np.zeros((3, len(sizes)))
     for bit in range(int(sizes.max(initial=0)).bit_length()):
         width = 1 << bit
-        served = np.flatnonzero(sizes & width)
-        totals[:, served] = merge_pairs(totals.take(served, axis=1), parts.take(cursor[served], axis=1))
+        served = np.flatnonzero((sizes & width) != 0)
+        grown = _merge_pairs(totals.take(served, axis=1), parts.take(cursor[served], axis=1))
+        for total, values in zip(totals, grown):
+            total[served] = values
         cursor[served] += width
-        parts = merge_pairs(parts[:, :-width], parts[:, width:])
+        parts = _merge_pairs(parts[:, :-width], parts[:, width:])
     return totals.reshape(3, *first.shape)
+
+
+@np.errstate(divide="ignore", invalid="ignore", over="ignore")
+def zscores_within(prices: np.ndarray, summaries: np.ndarray) -> np.ndarray:
+    """Each price's z-score against its moments: 0 for one price or equal prices, and NaN spreads."""
+    n, mean, m2 = summaries
+    return np.where((n > 1) & (m2 != 0), (prices - mean) / np.sqrt(m2 / (n - 1)), 0.0)
+
+
+def _merge_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge two arrays of moments column by column. Only ``left`` may hold empty ones."""
+    totals = left + right
+    gap = right[1] - left[1]
+    shift = gap * (right[0] / totals[0])
+    np.copyto(totals[1], left[1] + shift, where=np.isfinite(gap))
+    totals[2] += gap * left[0] * shift
+    return totals

@@ -8,11 +8,11 @@ equal prices and NaN as soon as one price is not finite.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MOMENTS_TYPE = "STRUCT<n: BIGINT, mean: DOUBLE, m2: DOUBLE>"
+
 
 def moments(n: Column, mean: Column, m2: Column) -> Column:
     """Pack the three numbers into moments."""
@@ -40,20 +40,13 @@ def moments_around(base: Column, n: Column, offset_sum: Column, square_sum: Colu
     return moments(n, base + shift, F.greatest(square_sum - offset_sum * shift, F.lit(0.0)))
 
 
-def merged(*parts: str) -> Column:
-    """The moments of all prices in a few disjoint ``parts``, each given as a SQL expression."""
-
-    def total(terms: list[str]) -> str:
-        return "(" + (" + ".join(f"coalesce({term}, 0)" for term in terms) or "0") + ")"
-
-    n = total([f"{part}.n" for part in parts])
-    base = "coalesce(" + ", ".join(f"{part}.mean" for part in parts) + ")"
-    offsets = total([f"({part}.mean - {base}) * {part}.n" for part in parts])
+def merged(one: Column, other: Column) -> Column:
+    """The moments of two disjoint, non-empty sets of prices together."""
+    n, gap = one["n"] + other["n"], other["mean"] - one["mean"]
+    shift = gap * other["n"] / n
     # Differences of infinite means are NaN, but their plain sum is the right mean.
-    mean = f"nanvl({base} + {offsets} / {n}, {total([f'{part}.mean' for part in parts])})"
-    within = total([f"{part}.m2" for part in parts])
-    between = total([f"pow({a}.mean - {b}.mean, 2) * {a}.n * {b}.n" for a, b in combinations(parts, 2)])
-    return F.expr(f"if({n} > 0, struct({n} AS n, {mean} AS mean, {within} + {between} / {n} AS m2), null)")
+    mean = F.nanvl(one["mean"] + shift, one["mean"] + other["mean"])
+    return F.struct(n.alias("n"), mean.alias("mean"), (one["m2"] + other["m2"] + gap * shift * one["n"]).alias("m2"))
 
 
 def sample_std(summary: Column) -> Column:

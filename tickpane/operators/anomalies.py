@@ -12,7 +12,7 @@ from tickpane.functions.bodies import unpack
 from tickpane.functions.moments import moments_of, sample_std
 from tickpane.functions.numbers import is_finite
 from tickpane.functions.times import bucket_number, floor_time, micros, micros_between, parse_iso, utc_date
-from tickpane.operators.messages import has_label
+from tickpane.operators.labels import has_label
 from tickpane.operators.ordered import number_runs
 from tickpane.windows import LABELS, MINUTE
 

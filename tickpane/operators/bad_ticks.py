@@ -57,16 +57,16 @@ def _surroundings(ticks: DataFrame) -> DataFrame:
     trimmed_mean = F.when(n > 2, (total - F.min("level") - F.max("level")) / (n - 2)).otherwise(total / n)
     panes = ticks.groupBy("pane", "symbol").agg(trimmed_mean.alias("level"))
 
-    blocks = pane_blocks(_REACH)
+    blocks = pane_blocks(range(-_REACH, _REACH + 1))
 
     def neighbour(distance: int) -> Column:
         within_reach = F.abs(F.lead("pane", distance).over(blocks.in_order) - F.col("pane")) <= _REACH
         return F.when(within_reach, F.lead("level", distance).over(blocks.in_order))
 
     distances = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
-    nearby = blocks.spread(panes, _REACH, _REACH).withColumn("levels", F.array(*map(neighbour, distances)))
+    nearby = blocks.with_columns(panes, {"levels": F.array(*map(neighbour, distances))})
     levels = [F.col("levels")[place] for place in range(len(distances))]
-    return blocks.own_rows(nearby).select(
+    return nearby.select(
         "pane",
         "symbol",
         _middle(levels[:_NEIGHBOURS]).alias("before"),

@@ -5,13 +5,14 @@ Decoding and unpacking are stateless and work on tables and streams alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.bodies import decode_body, encode_body, unpack
+from tickpane.functions.bodies import decode_body, decode_tick_body, encode_body, unpack
 from tickpane.functions.times import iso_text
+from tickpane.operators.labels import has_label, one_row_per_label
 from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
 from tickpane.windows import LABELS
 
@@ -22,17 +23,19 @@ SCORE_KEY = ("symbol", "score_time", "window_label")
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Replace each price message's body by ``symbol, price, event_time``."""
-    return _decode(messages, TICK_BODY).drop("msg_value")
+    return _replace_body(messages, decode_tick_body(F.col("msg_value")))
 
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Replace each statistics message's body by ``window_start, symbol, windows``."""
-    return _decode(messages, STATS_BODY).drop("msg_value").withColumnRenamed("timestamp", "window_start")
+    decoded = _replace_body(messages, decode_body(F.col("msg_value"), STATS_BODY))
+    return decoded.withColumnRenamed("timestamp", "window_start")
 
 
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Replace each score message's body by ``score_time`` (its text, unparsed), ``symbol, zscores``."""
-    return _decode(messages, SCORE_BODY).drop("msg_value").withColumnRenamed("timestamp", "score_time")
+    decoded = _replace_body(messages, decode_body(F.col("msg_value"), SCORE_BODY))
+    return decoded.withColumnRenamed("timestamp", "score_time")
 
 
 def validate_ticks(messages: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
         .when(no_price, "no_price")
         .when(no_time, "no_time")
     )
-    return _decode(messages, TICK_BODY).withColumns(
+    return messages.select("*", unpack(decode_tick_body(F.col("msg_value")))).withColumns(
         {"status": fault.otherwise("ok"), "msg_value": F.when(fault.isNotNull(), F.col("msg_value"))}
     )
 
@@ -69,11 +72,6 @@ def score_entries(messages: DataFrame) -> DataFrame:
     return unnest(decode_scores(messages), "zscores")
 
 
-def has_label(labels: Sequence[str] = LABELS) -> Column:
-    """Whether ``window_label`` is exactly one of ``labels``; null for a null label."""
-    return F.col("window_label").isin(*labels)
-
-
 def routable(entries: DataFrame, key: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
     """The entries that have a known label and their whole ``key``."""
     return entries.where(has_label(labels)).dropna(subset=list(key))
@@ -90,9 +88,33 @@ def latest_entries(entries: DataFrame, key: Sequence[str], values: Sequence[str]
     return latest.select(*key, "last.*", "n_revisions")
 
 
+def entries_by_label(leading: Sequence[Column | str], values: Sequence[str], labels: Sequence[str]) -> list[Column]:
+    """One column per label for a decoded statistics message: its last entry with that label, or null.
+
+    Each is a struct of the message's ``leading`` columns and the entry's ``values``, and sorts accordingly.
+    """
+
+    def last_entry(label: str) -> Column:
+        place_from_end = F.array_position(F.reverse("windows.window"), label).cast("int")
+        entry = F.get("windows", F.size("windows") - place_from_end)
+        return F.when(entry.isNotNull(), F.struct(*leading, *[entry[name].alias(name) for name in values]))
+
+    return [last_entry(label).alias(label) for label in labels]
+
+
+def latest_windows(
+    messages: DataFrame, labels: Sequence[str] = LABELS, values: Sequence[str] = STATS_VALUES
+) -> DataFrame:
+    """Per symbol and start on a statistics topic, each label's last revision as ``msg_offset`` and ``values``."""
+    key = ["window_start", "symbol"]
+    revisions = decode_stats(messages).dropna(subset=key).select(*key, *entries_by_label(["msg_offset"], values, labels))
+    latest = revisions.groupBy(*key).agg(*[F.max(label).alias(label) for label in labels])
+    return latest.dropna(how="all", subset=list(labels))
+
+
 def latest_stats(messages: DataFrame, labels: Sequence[str] = LABELS, values: Sequence[str] = STATS_VALUES) -> DataFrame:
-    """The last published revision of every window on a statistics topic."""
-    return latest_entries(routable(stats_entries(messages), STATS_KEY, labels), STATS_KEY, values)
+    """:func:`latest_windows` with one row per window."""
+    return one_row_per_label(latest_windows(messages, labels, values), labels, "entry").select(*STATS_KEY, "entry.*")
 
 
 def score_documents(messages: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -111,6 +133,12 @@ def nested(values: Sequence[str], labels: Sequence[str] = LABELS) -> Column:
     return F.sort_array(F.collect_list(F.struct(rank.alias("rank"), entry.alias("entry"))))["entry"]
 
 
+def entry_list(labels: Sequence[str], values: Callable[[Column], Sequence[Column]]) -> Column:
+    """A message's list from one column per label: ``window`` and the ``values`` of each that is not null."""
+    entries = [F.array(F.struct(F.lit(label).alias("window"), *values(F.col(label)))) for label in labels]
+    return F.concat(*[F.when(F.isnull(label), F.array()).otherwise(entry) for label, entry in zip(labels, entries)])
+
+
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Turn ``event_time`` into its wire text and add the price message ``msg_value``."""
     return ticks.withColumn("event_time", iso_text("event_time")).withColumn("msg_value", encode_body(*TICK_BODY))
@@ -128,8 +156,8 @@ def encode_scores(scores: DataFrame) -> DataFrame:
 
 def compact_stats(messages: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """One statistics message per symbol and start, holding the last revision of each label."""
-    starts = latest_stats(messages, labels).groupBy("window_start", "symbol")
-    return encode_stats(starts.agg(nested(STATS_VALUES, labels).alias("windows")))
+    windows = entry_list(labels, lambda latest: [latest[name].alias(name) for name in STATS_VALUES])
+    return encode_stats(latest_windows(messages, labels).select("window_start", "symbol", windows.alias("windows")))
 
 
 def export_scores(documents: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -138,5 +166,5 @@ def export_scores(documents: DataFrame, labels: Sequence[str] = LABELS) -> DataF
     return encode_scores(times.agg(nested(["zscore_price"], labels).alias("zscores")))
 
 
-def _decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return messages.select("*", unpack(decode_body(F.col("msg_value"), fields)))
+def _replace_body(messages: DataFrame, fields: Column) -> DataFrame:
+    return messages.select("*", unpack(fields)).drop("msg_value")

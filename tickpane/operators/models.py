@@ -16,7 +16,7 @@ from tickpane.functions.moments import sample_std, varies
 from tickpane.functions.numbers import is_finite
 from tickpane.functions.times import bucket_start, parse_iso
 from tickpane.operators.anomalies import scores_side_by_side
-from tickpane.operators.sliding import pane_moments, trailing_windows
+from tickpane.operators.sliding import every_window, pane_moments
 from tickpane.operators.ticks import plausible_ticks
 from tickpane.sources.scratch import staged
 from tickpane.windows import LABELS, MINUTE, Windows
@@ -42,17 +42,16 @@ def forecast_volatility(ticks: DataFrame, train_before: datetime, inputs: Window
     One least-squares model is fitted to all symbols' cases before ``train_before``, and the later cases
     are returned. ``predicted`` is null if the fit is not unique.
     """
-    history = trailing_windows(pane_moments(plausible_ticks(ticks), inputs.slide), inputs.spans)
-    cases = history.select(
+    ranges = {**inputs.behind, "actual": range(1)}
+    cases = every_window(pane_moments(plausible_ticks(ticks), inputs.slide), ranges).select(
         "symbol",
         bucket_start(F.col("pane"), inputs.slide).alias("forecast_time"),
-        _log_relative_std(F.col("moments")).alias("actual"),
-        *[_log_relative_std(F.col(label)).alias(label) for label in inputs.labels],
+        *[_log_relative_std(F.col(name)).alias(name) for name in ranges],
     )
     cases = staged(cases.dropna(), "forecast-cases")
     is_training = F.col("forecast_time") < F.lit(train_before)
 
-    mean, covariance = _describe(cases.where(is_training), [*inputs.labels, "actual"])
+    mean, covariance = _describe(cases.where(is_training), list(ranges))
     predicted = F.lit(None).cast("double")
     if _is_regular(covariance[:-1, :-1]):
         slopes = np.linalg.solve(covariance[:-1, :-1], covariance[:-1, -1])

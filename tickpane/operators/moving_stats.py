@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.moments import moments_around, moments_of, statistics
 from tickpane.functions.times import bucket_number, bucket_start, floor_div, floor_time, micros
+from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.skew import TimeBlocks
-from tickpane.operators.sliding import forward_windows, one_row_per_label, pane_blocks, pane_moments
+from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
 from tickpane.operators.ticks import complete_ticks, plausible_ticks
 from tickpane.windows import MINUTE, SECOND, SLIDE, STANDARD_WINDOWS, Windows, parse_duration
 
 WINDOW_KEY = ("symbol", "window_start", "window_label")
+_PANES_PER_STANDING_BLOCK = 60
 
 
 def moving_stats(ticks: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Count, mean and sample deviation of every window that holds a complete tick."""
-    panes = pane_moments(complete_ticks(ticks), windows.slide)
-    return window_rows(forward_windows(panes, windows.spans), windows)
+    return window_rows(window_moments(ticks, windows), windows)
+
+
+def window_moments(ticks: DataFrame, windows: Windows) -> DataFrame:
+    """``symbol, pane`` and one column of moments per label, for the windows that start with that pane."""
+    return every_window(pane_moments(complete_ticks(ticks), windows.slide), windows.ahead)
 
 
 def window_rows(wide: DataFrame, windows: Windows) -> DataFrame:
@@ -52,9 +58,8 @@ def window_revisions(ticks: DataFrame, windows: Windows, cadence: timedelta = SL
         .agg(moments_of("price").alias("part"))
     )
     # Shuffling before the fan-out moves each delivery once rather than once per window.
-    reach = max(windows.spans.values()) - 1
-    blocks = pane_blocks(reach)
-    placed = blocks.spread(deliveries, look_ahead=reach).repartition("block", "symbol")
+    blocks = pane_blocks(*windows.ahead.values())
+    placed = blocks.spread(deliveries).repartition("block", "symbol")
     starts = {label: F.sequence(F.col("pane") - (span - 1), "pane") for label, span in windows.spans.items()}
     labelled = one_row_per_label(placed.withColumns(starts), windows.labels, "starts")
     gains = blocks.own_rows(labelled.withColumn("pane", F.explode("starts")))
@@ -112,30 +117,32 @@ def time_weighted_stats(
     A price stands until the symbol's next tick, but at most ``max_hold``. ``covered_seconds`` is the
     part of the window in which any price stood.
     """
-    windows = Windows((label,), slide)
-    pane_length, pane = micros(slide), F.col("pane")
-    panes_touched = F.sequence(floor_div(F.col("since"), pane_length), floor_div(F.col("until") - 1, pane_length))
-    pieces = _standing_prices(plausible_ticks(ticks), max_hold).withColumn("pane", F.explode(panes_touched))
-    weight = F.least("until", (pane + 1) * pane_length) - F.greatest("since", pane * pane_length)
-    longest_standing = F.max_by("price", weight).over(Window.partitionBy("pane", "symbol"))
-    offset = F.col("price") - F.col("base")
-    summary = moments_around(F.col("base"), F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
-    panes = pieces.withColumn("base", longest_standing).groupBy("pane", "symbol", "base").agg(summary.alias("moments"))
-
-    window = F.col(label)
-    return forward_windows(panes.drop("base"), windows.spans).select(
+    panes, window = _standing_moments(plausible_ticks(ticks), slide, max_hold), F.col(label)
+    return every_window(panes, Windows((label,), slide).ahead).select(
         "symbol",
-        bucket_start(pane, slide).alias("window_start"),
+        bucket_start(F.col("pane"), slide).alias("window_start"),
         (window["n"] / micros(SECOND)).alias("covered_seconds"),
         window["mean"].alias("avg_price"),
         F.sqrt(window["m2"] / window["n"]).alias("std_price"),
     )
 
 
-def _standing_prices(ticks: DataFrame, max_hold: timedelta) -> DataFrame:
-    """``symbol, price, since, until`` in epoch microseconds. Of ticks that share a time, the last stands."""
-    instants = ticks.groupBy("symbol", F.unix_micros("event_time").alias("since"))
+def _standing_moments(ticks: DataFrame, slide: timedelta, max_hold: timedelta) -> DataFrame:
+    """``symbol, pane, moments``, where a price weighs as many microseconds as it stood within the pane."""
+    pane_length, hold = micros(slide), micros(max_hold)
+    since, until, pane = F.col("since"), F.col("until"), F.col("pane")
+    # Of ticks that share a time, only the last stands.
+    instants = ticks.groupBy(F.unix_micros("event_time").alias("since"), "symbol")
     prices = instants.agg(F.max_by("price", "tick_id").alias("price"))
-    blocks = TimeBlocks("since", micros(5 * max_hold))
-    until = F.least(F.lead("since").over(blocks.in_order), F.col("since") + micros(max_hold))
-    return blocks.own_rows(blocks.spread(prices, look_ahead=micros(max_hold)).withColumn("until", until))
+
+    # A block also gets the prices that reach into it, so its panes are summed without another shuffle.
+    blocks = TimeBlocks("since", _PANES_PER_STANDING_BLOCK * pane_length, look_back=hold)
+    stands = blocks.spread(prices).withColumn("until", F.least(F.lead(since).over(blocks.in_order), since + hold))
+    touched = F.sequence(floor_div(since, pane_length), floor_div(until - 1, pane_length))
+    within_pane = {"since": F.greatest(since, pane * pane_length), "until": F.least(until, (pane + 1) * pane_length)}
+    pieces = blocks.own_rows(stands.withColumn("pane", F.explode(touched)).withColumns(within_pane))
+
+    group, weight, offset = ["pane", "block", "symbol"], until - since, F.col("price") - F.col("base")
+    centred = pieces.withColumn("base", F.max_by("price", weight).over(Window.partitionBy(*group)))
+    summary = moments_around(F.col("base"), F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset))
+    return centred.groupBy(*group, "base").agg(summary.alias("moments"))

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-# A 64-bit position is cut into three digits, so no window partition exceeds 2**24 rows.
-_CHUNK_BITS = (16, 24)
+from tickpane.operators.skew import GROUP_LIMIT
+
+_MAX_CHUNKS = 20_000
 
 State = tuple[float, ...]
 
 
-def max_before(rows: DataFrame, position: str, value: str, chunk_bits: Sequence[int] = _CHUNK_BITS) -> DataFrame:
+def max_before(rows: DataFrame, position: str, value: str, chunk_rows: int = GROUP_LIMIT) -> DataFrame:
     """Add ``front``: the greatest ``value`` among all rows with a lower, unique ``position``.
 
-    A window over the whole table would run in one task. This takes the running maximum within
-    chunks of positions, and gets what came before a chunk from the same computation over the chunks.
+    A window over the whole table would run in one task. This cuts the positions at their quantiles
+    into chunks of about ``chunk_rows`` rows, however they are spaced, and takes the running maximum
+    within each. What precedes a chunk comes from a table with one row for each of at most
+    ``_MAX_CHUNKS`` chunks. ``rows`` is read several times, so it should be a stored table.
     """
-
-    def running_max(partition: Column | str) -> Column:
-        earlier = Window.partitionBy(partition).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max(value).over(earlier)
-
-    if not chunk_bits:
-        return rows.withColumn("front", running_max(F.isnotnull(position)))
-    chunked = rows.withColumn("chunk", F.shiftright(position, chunk_bits[0]))
-    peaks = chunked.groupBy(F.col("chunk").alias(position)).agg(F.max(value).alias(value))
-    carried = max_before(peaks, position, value, chunk_bits[1:]).select(
-        F.col(position).alias("chunk"), F.col("front").alias("carried")
-    )
-    front = F.greatest("carried", running_max("chunk"))
-    return chunked.join(carried, "chunk").select(*rows.columns, front.alias("front"))
+    wanted = max(math.ceil(rows.count() / chunk_rows), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_chunks = min(wanted, _MAX_CHUNKS)
+    cuts = rows.approxQuantile(position, [place / n_chunks for place in range(1, n_chunks)], 0.25 / n_chunks)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    chunked = Bucketizer(splits=splits, inputCol=position, outputCol="chunk").transform(rows)
+
+    def running_max(order: WindowSpec) -> Column:
+        return F.max(value).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    peaks = chunked.groupBy("chunk").agg(F.max(value).alias(value))
+    carried = peaks.select("chunk", running_max(Window.orderBy("chunk")).alias("carried"))
+    within = chunked.withColumn("front", running_max(Window.partitionBy("chunk").orderBy(position)))
+    front = F.greatest("carried", "front").alias("front")
+    return within.join(F.broadcast(carried), "chunk").select(*rows.columns, front)
 
 
 def number_runs(rows: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpane.functions.bodies import decode_body, unpack
 from tickpane.functions.moments import zscore
 from tickpane.functions.times import bucket_number, micros, micros_between, on_grid
-from tickpane.operators.messages import STATS_VALUES, decode_ticks, routable, stats_entries
+from tickpane.operators.labels import one_row_per_label
+from tickpane.operators.messages import STATS_VALUES, decode_stats, decode_ticks, entries_by_label, latest_windows
 from tickpane.operators.skew import GROUP_LIMIT, large_groups
-from tickpane.operators.sliding import one_row_per_label
+from tickpane.sources.scratch import staged
 from tickpane.windows import LABELS, MILLISECOND, MINUTE, SECOND, SLIDE, TICK_STEP
 
 _GRIDS = (SLIDE, SECOND, TICK_STEP, MILLISECOND)
@@ -20,13 +20,12 @@ _GRIDS = (SLIDE, SECOND, TICK_STEP, MILLISECOND)
 _SAMPLES_PER_LANE = 500
 
 
-def published_grid(stats_messages: DataFrame) -> timedelta:
-    """The coarsest usual grid on which every published window start lies; normally the slide.
+def published_grid(stats: DataFrame) -> timedelta:
+    """The coarsest usual grid on which every ``window_start`` of ``stats`` lies; normally the slide.
 
     Ticks off that grid cannot match a start, and ticks within one of its steps share all windows.
     """
-    starts = stats_messages.select(unpack(decode_body(F.col("msg_value"), {"timestamp": "TIMESTAMP"})))
-    misses = starts.agg(*[F.count_if(~on_grid("timestamp", grid)) for grid in _GRIDS]).first()
+    misses = stats.agg(*[F.count_if(~on_grid("window_start", grid)) for grid in _GRIDS]).first()
     return next((grid for grid, n_misses in zip(_GRIDS, misses) if not n_misses), timedelta.resolution)
 
 
@@ -45,6 +44,17 @@ def published_score() -> Column:
     return zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price")
 
 
+def scores_against_latest(
+    tick_messages: DataFrame, stats_messages: DataFrame, labels: tuple[str, ...] = LABELS
+) -> DataFrame:
+    """Score each tick against the last published revision of every window that starts at its time."""
+    latest = staged(latest_windows(stats_messages, labels), "latest-windows")
+    candidates = decode_ticks(tick_messages).where(on_grid("event_time", published_grid(latest)))
+    pairs = one_row_per_label(match_starts(candidates, latest), labels, "entry").select("*", "entry.*")
+    stats_offset = F.col("msg_offset").alias("stats_offset")
+    return pairs.select("tick_offset", "window_label", "symbol", "event_time", stats_offset, published_score())
+
+
 def scores_as_of_arrival(
     tick_messages: DataFrame,
     stats_messages: DataFrame,
@@ -102,10 +112,11 @@ def _versions(stats_messages: DataFrame, labels: tuple[str, ...], period_length:
         F.struct(period.alias("period"), "arrived_at"),
         F.struct((period + 1).alias("period"), F.lit(None).cast("timestamp").alias("arrived_at")),
     )
-    entry = F.struct(F.col("arrived_at").alias("published_at"), "msg_offset", "entry_index", *STATS_VALUES)
+    entries = entries_by_label([F.col("arrived_at").alias("published_at"), "msg_offset"], STATS_VALUES, labels)
     return (
-        routable(stats_entries(stats_messages), ["symbol"], labels)
-        .select("symbol", "window_label", entry.alias("entry"), F.inline(places))
+        decode_stats(stats_messages)
+        .where(F.isnotnull("symbol"))
+        .select("symbol", *entries, F.inline(places))
         .groupBy("arrived_at", "period", "symbol")
-        .agg(*[F.max(F.when(F.col("window_label") == label, F.col("entry"))).alias(label) for label in labels])
+        .agg(*[F.max(label).alias(label) for label in labels])
     )

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +34,15 @@ def moving_quantiles(
     quantile's rank by less than ``n_ticks / points_per_pane``.
     """
     span = Windows((label,), slide).spans[label]
-    blocks = TimeBlocks("pane", _WINDOWS_PER_BLOCK * span)
-    block_size, quantiles = blocks.size, dict(quantiles)
+    blocks = TimeBlocks("pane", _WINDOWS_PER_BLOCK * span, look_ahead=span - 1)
+    quantiles = dict(quantiles)
 
-    def rank_block(key: tuple[pa.Scalar, ...], points: pa.Table) -> pa.Table:
-        block, symbol = key
-        first_pane = block.as_py() * block_size
+    def rank_block(points: pa.Table, owned: range) -> dict[str, ArrayLike]:
         points = points.sort_by("price")
         # Each point joins its windows. A stable sort by window leaves every window in price order.
-        starts = (points["pane"].to_numpy() - first_pane)[:, None] - np.arange(span)
-        member, nth = np.nonzero((starts >= 0) & (starts < block_size))
-        window = starts[member, nth].astype(np.min_scalar_type(block_size))
+        starts = (points["pane"].to_numpy() - owned.start)[:, None] - np.arange(span)
+        member, nth = np.nonzero((starts >= 0) & (starts < len(owned)))
+        window = starts[member, nth].astype(np.min_scalar_type(len(owned)))
         member = member[np.argsort(window, kind="stable")]
         running_weight = np.cumsum(points["weight"].to_numpy()[member])
 
@@ -51,17 +50,16 @@ def moving_quantiles(
         occupied = np.flatnonzero(sizes)
         weight_through = running_weight[np.cumsum(sizes)[occupied] - 1]
         weight = np.diff(weight_through, prepend=0)
-        result = {"symbol": pa.repeat(symbol, len(occupied)), "pane": first_pane + occupied}
-        result["n_ticks"] = weight // points_per_pane
+        result = {"pane": owned.start + occupied, "n_ticks": weight // points_per_pane}
         for name, share in quantiles.items():
             target = weight_through - weight + np.maximum(np.ceil(share * weight).astype(np.int64), 1)
             result[name] = points["price"].take(member[np.searchsorted(running_weight, target)])
-        return pa.table(result)
+        return result
 
-    schema = ", ".join(["symbol STRING, pane BIGINT, n_ticks BIGINT", *[f"{name} DOUBLE" for name in quantiles]])
-    points = _weighted_points(plausible_ticks(ticks), slide, block_size, points_per_pane)
-    ranked = blocks.spread(points, look_ahead=span - 1).groupBy("block", "symbol").applyInArrow(rank_block, schema)
-    return ranked.select("symbol", bucket_start(F.col("pane"), slide).alias("window_start"), "n_ticks", *quantiles)
+    columns = {"pane": "BIGINT", "n_ticks": "BIGINT", **dict.fromkeys(quantiles, "DOUBLE")}
+    points = _weighted_points(plausible_ticks(ticks), slide, blocks.size, points_per_pane)
+    start = bucket_start(F.col("pane"), slide).alias("window_start")
+    return blocks.apply(points, rank_block, columns).select("symbol", start, "n_ticks", *quantiles)
 
 
 def _weighted_points(ticks: DataFrame, slide: timedelta, block_size: int, points_per_pane: int) -> DataFrame:

@@ -12,6 +12,9 @@ from tickpane.functions.numbers import parse_number
 from tickpane.functions.times import floor_time
 from tickpane.windows import TICK_STEP
 
+# Nearly every answer has this shape, and needs no JSON parser.
+_USUAL_ANSWER = r'\A\{"symbol":"[\w./-]*+","price":"\d++\.\d++"\}\z'
+
 
 def assess_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``price``, or else the ``reason`` why it has none.
@@ -20,16 +23,16 @@ def assess_responses(responses: DataFrame) -> DataFrame:
     missing or null) and ``bad_price`` (neither a number nor text that spells one).
     """
     payload, answer = F.col("payload"), F.col("answer")
-    parsed = responses.select("*", F.explode(F.array(parse_object(payload, {"price": "STRING"}))).alias("answer"))
+    usual_price = F.when(payload.rlike(_USUAL_ANSWER), F.substring_index(F.substring_index(payload, '"', 8), '"', -1))
+    glanced = responses.select("*", unpack(F.struct(usual_price.cast("double").alias("usual_price"))))
+    full_parse = F.when(F.isnull("usual_price"), parse_object(payload, {"price": "STRING"}))
+    parsed = glanced.select("*", unpack(F.struct(full_parse.alias("answer"))))
+
     # A bare NaN or Infinity does not survive being read as text, so odd prices get a second look.
     second_look = F.when(answer["price"].isNotNull(), parse_object(payload, {"price": "DOUBLE"})["price"])
-    priced = parsed.select("*", unpack(F.struct(F.coalesce(parse_number(answer["price"]), second_look).alias("price"))))
-    reason = (
-        F.when(answer.isNull(), "not_json")
-        .when(answer["price"].isNull(), "no_price")
-        .when(F.isnull("price"), "bad_price")
-    )
-    return priced.select(*responses.columns, "price", reason.alias("reason"))
+    price = F.coalesce("usual_price", parse_number(answer["price"]), second_look)
+    fault = F.when(answer.isNull(), "not_json").when(answer["price"].isNull(), "no_price").otherwise("bad_price")
+    return parsed.select(*responses.columns, price.alias("price"), F.when(price.isNull(), fault).alias("reason"))
 
 
 def accepted_ticks(assessed: DataFrame, step: timedelta = TICK_STEP) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Correcting a stored statistics table with ticks that arrived after it was computed."""
+"""A stored statistics table that can be corrected with ticks that arrive after it was computed."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.moments import merged, statistics
-from tickpane.functions.times import micros, micros_between
-from tickpane.operators.moving_stats import WINDOW_KEY, moving_stats
+from tickpane.functions.times import bucket_start, micros, micros_between
+from tickpane.operators.labels import one_row_per_label
+from tickpane.operators.moving_stats import WINDOW_KEY, window_moments
 from tickpane.operators.ticks import complete_ticks
 from tickpane.sources.segments import BatchId
-from tickpane.sources.tables import Table
+from tickpane.sources.tables import Table, by_hour
 from tickpane.windows import STANDARD_WINDOWS, STATS_LATENESS, Windows
 
 
@@ -21,30 +22,47 @@ def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
     return micros_between("event_time", "arrived_at") > micros(lateness)
 
 
-def store_repairable_stats(ticks: DataFrame, table: Table, windows: Windows = STANDARD_WINDOWS) -> None:
-    """Replace ``table`` by the moving statistics of ``ticks``, with a count ``n_late`` of 0."""
-    table.replace(moving_stats(ticks, windows).withColumn("n_late", F.lit(0).cast("long")))
+class RepairableStats:
+    """Moving statistics under ``path``, to which late ticks are added without reading the earlier ones.
 
+    A stored row holds the moments of all windows of one symbol and start, each with ``n_late``, the
+    number of ticks that repairs have added. A repair rewrites only the hours that it touches.
+    """
 
-def merge_late_ticks(late_ticks: DataFrame, table: Table, windows: Windows = STANDARD_WINDOWS) -> None:
-    """Add ``late_ticks`` to the windows that hold them, without reading the earlier ticks again.
+    def __init__(self, spark: SparkSession, path: str, windows: Windows = STANDARD_WINDOWS) -> None:
+        self._table = Table(spark, path, by_hour("window_start"))
+        self._windows = windows
 
-    The table remembers each repair by a digest of its tick ids, so a repeat changes nothing.
-    Different repairs must not share ticks.
-    """
-    late_ticks = complete_ticks(late_ticks)
-    n_ticks, digest = late_ticks.agg(F.count("*"), F.bit_xor(F.xxhash64("tick_id"))).first()
-    corrected = F.struct(
-        "stored.window_end",
-        *statistics(merged(_moments_behind("stored"), _moments_behind("incoming"))),
-        (F.col("stored.n_late") + F.col("incoming.n_late")).alias("n_late"),
-    )
-    additions = moving_stats(late_ticks, windows).withColumn("n_late", F.col("n_ticks"))
-    table.upsert(additions, WINDOW_KEY, corrected, BatchId(f"repair:{n_ticks}:{digest}", 0))
-
-
-def _moments_behind(row: str) -> str:
-    """SQL for the moments from which the struct ``row`` of published statistics was derived."""
-    # A lone price has no deviation. Its m2 is 0, or NaN if the price is not finite.
-    m2 = f"coalesce(pow({row}.std_price, 2) * ({row}.n_ticks - 1), {row}.avg_price - {row}.avg_price)"
-    return f"struct({row}.n_ticks AS n, {row}.avg_price AS mean, {m2} AS m2)"
+    def rebuild(self, ticks: DataFrame) -> None:
+        """Replace the table by the statistics of ``ticks``."""
+        self._table.replace(self._rows(ticks, late=False))
+
+    def merge_late(self, ticks: DataFrame) -> None:
+        """Add ``ticks`` to the windows that hold them; all other windows keep their values.
+
+        The table remembers each repair by a digest of its tick ids, so a repeat changes nothing.
+        Different repairs must not share ticks.
+        """
+        n_ticks, digest = complete_ticks(ticks).agg(F.count("*"), F.bit_xor(F.xxhash64("tick_id"))).first()
+        repair = BatchId(f"repair:{n_ticks}:{digest}", 0)
+        corrected = F.struct(*[_corrected(label).alias(label) for label in self._windows.labels])
+        self._table.upsert(self._rows(ticks, late=True), ["window_start", "symbol"], corrected, repair)
+
+    def read(self) -> DataFrame:
+        """One row per window, with its statistics and ``n_late``."""
+        windows = one_row_per_label(self._table.read(), self._windows.labels)
+        return windows.select(*WINDOW_KEY, *statistics(F.col("moments")), "moments.n_late")
+
+    def _rows(self, ticks: DataFrame, late: bool) -> DataFrame:
+        start = bucket_start(F.col("pane"), self._windows.slide).alias("window_start")
+        counted = [
+            F.col(label).withField("n_late", F.col(label)["n"] * int(late)).alias(label)
+            for label in self._windows.labels
+        ]
+        return window_moments(ticks, self._windows).select("symbol", start, *counted)
+
+
+def _corrected(label: str) -> Column:
+    stored, incoming = F.col("stored")[label], F.col("incoming")[label]
+    both = merged(stored, incoming).withField("n_late", stored["n_late"] + incoming["n_late"])
+    return F.when(stored.isNull(), incoming).when(incoming.isNull(), stored).otherwise(both)

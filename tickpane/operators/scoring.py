@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickpane.functions.moment_arrays import merge_ranges, merge_runs, run_starts, single_prices, zscores_within
 from tickpane.functions.moments import zscore_within
 from tickpane.functions.times import bucket_number, on_grid
-from tickpane.operators.sliding import one_row_per_label, pane_moments, windows_at
+from tickpane.operators.labels import one_row_per_label
+from tickpane.operators.skew import GROUP_LIMIT, split_busy_symbols
+from tickpane.operators.sliding import Ranges, pane_blocks, pane_moments, range_bounds, windows_at
 from tickpane.operators.ticks import complete_ticks, on_tick_step, plausible_ticks, timed_ticks
 from tickpane.windows import LABELS, STANDARD_WINDOWS, TICK_STEP, Windows
 
@@ -22,45 +26,62 @@ def forward_scores(ticks: DataFrame, windows: Windows = STANDARD_WINDOWS) -> Dat
     a price. A window covers the tick and what *follows* it, so this score is hindsight;
     :func:`trailing_scores` is the one that could have been known at the time.
     """
-    scored = _with_windows(timed_ticks(ticks), on_grid("event_time", windows.slide), windows.slide, ahead(windows))
+    scored = _with_windows(timed_ticks(ticks), on_grid("event_time", windows.slide), windows.slide, windows.ahead)
     score = zscore_within(F.col("price"), F.col("moments")).alias("zscore_price")
     return one_row_per_label(scored, windows.labels).select(*ticks.columns, "window_label", score)
 
 
-def every_tick_scores(ticks: DataFrame, labels: tuple[str, ...] = LABELS, step: timedelta = TICK_STEP) -> DataFrame:
+def every_tick_scores(
+    ticks: DataFrame, labels: tuple[str, ...] = LABELS, step: timedelta = TICK_STEP, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Add ``z_<label>`` to every complete tick, with forward windows that start at its rounded time."""
-    windows = Windows(labels, step)
-    rounded = on_tick_step(complete_ticks(ticks), step)
-    return _with_windows(rounded, F.lit(True), step, ahead(windows)).select(*ticks.columns, *_scores(windows))
+    return _score_all(on_tick_step(complete_ticks(ticks), step), step, Windows(labels, step).ahead, group_limit)
 
 
-def trailing_scores(ticks: DataFrame, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
+def trailing_scores(
+    ticks: DataFrame, windows: Windows = STANDARD_WINDOWS, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Add ``z_<label>`` to every plausible tick, against the latest windows that ended before it.
 
     A score is null where the window is empty.
     """
-    scored = _with_windows(plausible_ticks(ticks), F.lit(True), windows.slide, behind(windows))
-    return scored.select(*ticks.columns, *_scores(windows))
+    return _score_all(plausible_ticks(ticks), windows.slide, windows.behind, group_limit)
 
 
-def ahead(windows: Windows) -> dict[str, tuple[int, int]]:
-    """The pane ranges of the windows that start with a pane."""
-    return {label: (0, span) for label, span in windows.spans.items()}
+def _score_all(ticks: DataFrame, slide: timedelta, ranges: Ranges, group_limit: int) -> DataFrame:
+    """Ordinary symbols are scored block by block after a single shuffle.
 
-
-def behind(windows: Windows) -> dict[str, tuple[int, int]]:
-    """The pane ranges of the windows that end where a pane begins."""
-    return {label: (-span, 0) for label, span in windows.spans.items()}
+    A block of a busy symbol would not fit a task, so its ticks are aggregated by pane and then joined
+    to their windows.
+    """
+    quiet, busy = split_busy_symbols(ticks, pane_blocks(*ranges.values()).size * slide, group_limit)
+    scores = {f"z_{label}": zscore_within(F.col("price"), F.col(label)) for label in ranges}
+    scored = _score_within_tasks(quiet, slide, ranges).select(*ticks.columns, *scores)
+    if busy is None:
+        return scored
+    return scored.union(_with_windows(busy, F.lit(True), slide, ranges).withColumns(scores).select(scored.columns))
 
 
-def _with_windows(
-    ticks: DataFrame, is_scored: Column, slide: timedelta, ranges: Mapping[str, tuple[int, int]]
-) -> DataFrame:
-    """The scored ticks, each with the moments of the ``ranges`` around its pane."""
+def _with_windows(ticks: DataFrame, is_scored: Column, slide: timedelta, ranges: Ranges) -> DataFrame:
+    """The scored ticks, each with the moments of the ``ranges`` at its pane."""
     panes = pane_moments(ticks, slide, F.bool_or(is_scored).alias("wanted"))
     scored = ticks.where(is_scored).withColumn("pane", bucket_number("event_time", slide))
     return scored.join(windows_at(panes, ranges), ["pane", "symbol"])
 
 
-def _scores(windows: Windows) -> list[Column]:
-    return [zscore_within(F.col("price"), F.col(label)).alias(f"z_{label}") for label in windows.labels]
+def _score_within_tasks(ticks: DataFrame, slide: timedelta, ranges: Ranges) -> DataFrame:
+    kept = {name: sql_type for name, sql_type in ticks.dtypes if name != "symbol"}
+    names = [f"z_{label}" for label in ranges]
+
+    def score_block(rows: pa.Table, owned: range) -> dict[str, pa.Array]:
+        pane, price = rows["pane"].to_numpy(), rows["price"].to_numpy()
+        firsts = run_starts(pane)
+        own = slice(*np.searchsorted(pane, [owned.start, owned.stop]))
+        at, n_ticks = np.unique(pane[own], return_counts=True)
+        windows = merge_ranges(pane[firsts], merge_runs(single_prices(price), firsts), *range_bounds(at, ranges))
+        windows = windows.repeat(n_ticks, axis=-1)
+        scores = [pa.array(score, mask=n == 0) for score, n in zip(zscores_within(price[own], windows), windows[0])]
+        return {name: rows[name][own] for name in kept} | dict(zip(names, scores))
+
+    placed = ticks.withColumn("pane", bucket_number("event_time", slide))
+    return pane_blocks(*ranges.values()).apply(placed, score_block, kept | dict.fromkeys(names, "DOUBLE"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickpane.functions.moments import for_threshold, varies, zscore_within
 from tickpane.functions.times import bucket_start, floor_div, micros, millis_between
 from tickpane.operators.ordered import State, recurrence
-from tickpane.operators.sliding import pane_blocks, pane_moments, trailing_windows
+from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
 from tickpane.operators.ticks import closing_prices, in_tick_order, plausible_ticks
 from tickpane.windows import MINUTE, SLIDE, Windows
 
@@ -31,13 +31,12 @@ def fill_grid(ticks: DataFrame, step: timedelta = SLIDE, max_age: timedelta = 5
         .groupBy(first_pane_from(F.unix_micros("event_time")).alias("pane"), "symbol")
         .agg(F.max(in_tick_order()).alias("tick"))
     )
-    reach = math.ceil(max_age / step)
-    blocks = pane_blocks(reach)
+    blocks = pane_blocks(range(math.ceil(max_age / step) + 1))
     expiry = first_pane_from(F.unix_micros("tick.event_time") + micros(max_age))
     stop = F.least(F.lead("pane").over(blocks.in_order), expiry)
     grid_time = bucket_start(F.col("pane"), step)
     return (
-        blocks.own_rows(blocks.spread(sources, look_ahead=reach).withColumn("stop", stop))
+        blocks.with_columns(sources, {"stop": stop})
         .where(F.col("pane") < F.col("stop"))
         .withColumn("pane", F.explode(F.sequence("pane", F.col("stop") - 1)))
         .select(
@@ -58,15 +57,15 @@ def mean_crossovers(ticks: DataFrame, fast: str = "1m", slow: str = "15m", slide
     panes = pane_moments(plausible_ticks(ticks), slide)
     lead = F.col("fast_avg") - F.col("slow_avg")
     sides = (
-        trailing_windows(panes, Windows((fast, slow), slide).spans)
+        every_window(panes, Windows((fast, slow), slide).behind)
         .select("symbol", "pane", F.col(fast)["mean"].alias("fast_avg"), F.col(slow)["mean"].alias("slow_avg"))
         .where(F.abs(lead) > _TIE * F.col("slow_avg"))
         .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
     )
     # The previous side may lie any time back. Blocks first thin the series to changes and first rows.
-    blocks = pane_blocks(0)
+    blocks = pane_blocks()
     direction, previous = F.col("direction"), F.col("previous")
-    candidates = blocks.spread(sides).withColumn("previous", F.lag(direction).over(blocks.in_order))
+    candidates = blocks.with_columns(sides, {"previous": F.lag(direction).over(blocks.in_order)})
     return (
         candidates.where(~direction.eqNullSafe(previous))
         .withColumn("previous", F.lag(direction).over(Window.partitionBy("symbol").orderBy("pane")))
@@ -114,15 +113,9 @@ def returns_after_scores(
     a close no older than ``max_age`` both then and one horizon later.
     """
     panes = pane_moments(plausible_ticks(ticks), SLIDE, F.max(in_tick_order())["price"].alias("close"))
-    grid = trailing_windows(panes, Windows((baseline,)).spans).drop("moments")
     back, forward = max_age // SLIDE, horizon // SLIDE
-    blocks = pane_blocks(back + forward)
-
-    def close_before(distance: int) -> Column:
-        return F.last("close", ignorenulls=True).over(blocks.in_order.rangeBetween(distance - back, distance - 1))
-
-    closes = {"now": close_before(0), "later": close_before(forward)}
-    cases = blocks.own_rows(blocks.spread(grid, back, forward).withColumns(closes)).where(
+    closes = {"now": range(-back, 0), "later": range(forward - back, forward)}
+    cases = every_window(panes, Windows((baseline,)).behind, closes).where(
         F.isnotnull("now") & F.isnotnull("later") & varies(F.col(baseline), min_prices)
     )
     score = for_threshold(zscore_within(F.col("now"), F.col(baseline)))

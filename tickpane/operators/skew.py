@@ -2,53 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickpane.functions.times import floor_div
+from tickpane.functions.times import bucket_number, floor_div
 from tickpane.sources.scratch import staged
 
 # Groups up to this many rows are handled inside one task; larger ones take a distributed route.
 GROUP_LIMIT = 500_000
 
+BlockFunction = Callable[[pa.Table, range], Mapping[str, ArrayLike]]
+
 
 @dataclass(frozen=True)
 class TimeBlocks:
     """Cuts each symbol's series into blocks of ``size`` consecutive values of the column ``position``.
 
-    Ordered work then runs per symbol and block. Rows near a block's edge are copied into the
-    neighbouring block as context, and :meth:`own_rows` drops those copies afterwards.
+    Ordered work then runs per symbol and block. So that it can see ``look_back`` positions back and
+    ``look_ahead`` positions ahead, rows near an edge are copied into the neighbouring block as context.
     """
 
     position: str
     size: int
+    look_back: int = 0
+    look_ahead: int = 0
 
-    def spread(self, rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-        """Add ``block``, with enough copies for every row to see that many positions back and ahead."""
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``, and the copies."""
         position = F.col(self.position)
-        blocks = F.sequence(floor_div(position - look_ahead, self.size), floor_div(position + look_back, self.size))
-        return rows.withColumn("block", F.explode(blocks))
+        first, last = floor_div(position - self.look_ahead, self.size), floor_div(position + self.look_back, self.size)
+        return rows.withColumn("block", F.explode(F.sequence(first, last)))
 
     @property
     def in_order(self) -> WindowSpec:
         """The window over one block of one symbol."""
         return Window.partitionBy("block", "symbol").orderBy(self.position)
 
-    @property
-    def first_position(self) -> Column:
-        """The lowest position that a row's block owns."""
-        return F.col("block") * self.size
-
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the copies."""
         return rows.where(floor_div(F.col(self.position), self.size) == F.col("block"))
 
+    def with_columns(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add ``columns`` that are window functions over :attr:`in_order`."""
+        return self.own_rows(self.spread(rows).withColumns(columns))
+
+    def apply(self, rows: DataFrame, compute: BlockFunction, columns: Mapping[str, str]) -> DataFrame:
+        """``symbol`` and the ``columns`` (name to SQL type) that ``compute`` returns for each block.
+
+        It runs in a task and is given the block's rows in order, copies included, and the positions
+        that the block owns. The caller has to make sure that a block's rows are of bounded number.
+        """
+        position, size = self.position, self.size
+
+        def compute_block(key: tuple[pa.Scalar, ...], block_rows: pa.Table) -> pa.Table:
+            block, symbol = key
+            owned = range(block.as_py() * size, (block.as_py() + 1) * size)
+            result = pa.table(compute(block_rows.drop_columns(["block", "symbol"]).sort_by(position), owned))
+            return result.append_column("symbol", pa.repeat(symbol, len(result)))
+
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {"symbol": "STRING", **columns}.items())
+        return self.spread(rows).groupBy("block", "symbol").applyInArrow(compute_block, schema)
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFrame | None:
-    """The ``keys`` and ``n_rows`` of the groups with more than ``limit`` rows, or None without any."""
+
+def large_groups(rows: DataFrame, keys: Sequence[Column | str], limit: float) -> DataFrame | None:
+    """The ``keys`` and ``n_rows`` of the groups with more than ``limit`` rows, or None without any.
+
+    They come as a written table, so Spark knows their size when it decides whether to broadcast them.
+    """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     large = staged(sizes.where(F.col("n_rows") > limit), "large-groups")
     return None if large.isEmpty() else large
@@ -56,7 +82,16 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: float) -> DataFram
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups if there are any."""
-    large = large_groups(rows, keys, limit)
+    return _split(rows, large_groups(rows, keys, limit), list(keys))
+
+
+def split_busy_symbols(ticks: DataFrame, period: timedelta, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The ticks of symbols that never exceed ``limit`` ticks per ``period``, and the others if there are any."""
+    busy = large_groups(ticks, [bucket_number("event_time", period).alias("period"), "symbol"], limit)
+    return _split(ticks, busy, ["symbol"])
+
+
+def _split(rows: DataFrame, large: DataFrame | None, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     if large is None:
         return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")

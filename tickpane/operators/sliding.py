@@ -1,8 +1,12 @@
 """Sliding windows built from panes.
 
 With the standard settings a tick lies in 669 windows, and ``window(time, length, slide)`` would copy
-it that often. Here ticks are first reduced to one row of moments per symbol and pane, which also
-takes the weight off busy symbols, and windows are merged from those rows within blocks of time.
+it that often. Here Spark first aggregates ticks to one row of moments per symbol and pane, which takes
+the weight off busy symbols, and then groups those rows by symbol and block of time. Each group, whose
+size the block's length bounds, is merged into windows inside a task.
+
+A range frame could do that last step, but Spark aggregates such a frame anew for every row: 669 panes
+each time at the standard slide, and 66,900 at a slide of 100 ms.
 """
 
 from __future__ import annotations
@@ -16,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.moment_arrays import FIELDS, merge_ranges
-from tickpane.functions.moments import merged, moments_of
+from tickpane.functions.moments import MOMENTS_TYPE, moments_of
 from tickpane.functions.times import bucket_number
 from tickpane.operators.skew import TimeBlocks
 
-MOMENTS_TYPE = "STRUCT<n: BIGINT, mean: DOUBLE, m2: DOUBLE>"
+# Named windows, each given by its panes' distances from the pane at which it is evaluated.
+Ranges = Mapping[str, range]
 
-# A block spans this many of the longest window, so about a sixth of the panes are copied.
-_WINDOWS_PER_BLOCK = 6
-_MIN_BLOCK_PANES = 720
-_MAX_PARTS = 5
+# A block is this many times as long as its context, so that only a small share of the panes is copied.
+_CONTEXTS_PER_BLOCK = 8
+_MIN_BLOCK_PANES = 2160
 
 
 def pane_moments(ticks: DataFrame, slide: timedelta, *extras: Column) -> DataFrame:
@@ -34,105 +38,69 @@ def pane_moments(ticks: DataFrame, slide: timedelta, *extras: Column) -> DataFra
     return panes.agg(moments_of("price").alias("moments"), *extras)
 
 
-def pane_blocks(reach: int) -> TimeBlocks:
-    """Blocks of panes for work that looks ``reach`` panes away."""
-    return TimeBlocks("pane", max(_WINDOWS_PER_BLOCK * reach, _MIN_BLOCK_PANES))
+def pane_blocks(*reaches: range) -> TimeBlocks:
+    """Blocks of panes for work that looks at the panes at these distances."""
+    look_back = max([0, *[-reach.start for reach in reaches]])
+    look_ahead = max([0, *[reach.stop for reach in reaches]])
+    size = max(_CONTEXTS_PER_BLOCK * (look_back + look_ahead), _MIN_BLOCK_PANES)
+    return TimeBlocks("pane", size, look_back, look_ahead)
 
 
-def forward_windows(panes: DataFrame, spans: Mapping[str, int]) -> DataFrame:
-    """Add, under each name in ``spans``, the moments of the panes ``[pane, pane + span)``.
+def every_window(panes: DataFrame, ranges: Ranges, closes: Ranges | None = None) -> DataFrame:
+    """``symbol, pane`` and the moments of each of ``ranges``, wherever at least one of them holds a price.
 
-    The result has a row for every pane at which a non-empty window starts. Where that pane itself is
-    empty, the input's other columns are null.
+    Each of ``closes`` adds the ``close`` of the last pane within it, for which ``panes`` needs that column.
     """
-    return _slide(panes, spans, gap=0)
+    closes = closes or {}
+    blocks = pane_blocks(*ranges.values(), *closes.values())
+    look_back, look_ahead = blocks.look_back, blocks.look_ahead
 
+    def merge_block(rows: pa.Table, owned: range) -> dict[str, pa.Array]:
+        pane = rows["pane"].to_numpy()
+        at = np.arange(max(owned.start, pane[0] - look_ahead), min(owned.stop, pane[-1] + look_back + 1))
+        first, stop = np.searchsorted(pane, range_bounds(at, ranges))
+        at = at[(first < stop).any(axis=0)]
+        return {"pane": at, **_merged(rows, at, ranges), **_last_closes(rows, at, closes)}
 
-def trailing_windows(panes: DataFrame, spans: Mapping[str, int]) -> DataFrame:
-    """Like :func:`forward_windows`, for the panes ``[pane - span, pane)``."""
-    mirror = -F.col("pane")
-    return _slide(panes.withColumn("pane", mirror), spans, gap=1).withColumn("pane", mirror)
+    flat = panes.select("symbol", "pane", "moments.*", *(["close"] if closes else []))
+    columns = {"pane": "BIGINT", **dict.fromkeys(ranges, MOMENTS_TYPE), **dict.fromkeys(closes, "DOUBLE")}
+    return blocks.apply(flat, merge_block, columns)
 
 
-def windows_at(panes: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """The moments of ``[pane + first, pane + stop)`` for each named range, only where ``wanted`` is true.
+def windows_at(panes: DataFrame, ranges: Ranges) -> DataFrame:
+    """Like :func:`every_window`, but only at the rows of ``panes`` whose column ``wanted`` is true.
 
-    ``panes`` has the columns ``symbol, pane, moments, wanted``. Unlike :func:`forward_windows` this
-    never visits an empty pane, so it suits few starts, sparse series and fine slides. A range frame
-    would do the same, but Spark aggregates such a frame anew for every row, which at a slide of 100 ms
-    means up to 36,000 panes each time. A group is one block of one symbol, and so of bounded size.
+    Such a row needs no moments of its own.
     """
-    firsts, stops = np.array(list(ranges.values())).T
-    look_back, look_ahead = max(0, -int(firsts.min())), max(0, int(stops.max()) - 1)
-    blocks = pane_blocks(look_back + look_ahead)
-    block_size, names = blocks.size, list(ranges)
-
-    def merge_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        block, symbol = key
-        rows = rows.sort_by("pane")
-        pane, parts = rows["pane"].to_numpy(), np.array([rows[name].to_numpy() for name in FIELDS], dtype=float)
-        filled = parts[0] > 0
-        at = pane[rows["wanted"].to_numpy() & (pane // block_size == block.as_py())]
-        totals = merge_ranges(pane[filled], parts[:, filled], at + firsts[:, None], at + stops[:, None])
-        columns = {
-            name: pa.StructArray.from_arrays([n.astype(np.int64), mean, m2], FIELDS, mask=pa.array(n == 0))
-            for name, n, mean, m2 in zip(names, *totals)
-        }
-        return pa.table({"symbol": pa.repeat(symbol, len(at)), "pane": at, **columns})
-
-    schema = ", ".join(["symbol STRING, pane BIGINT", *[f"`{name}` {MOMENTS_TYPE}" for name in names]])
+
+    def merge_block(rows: pa.Table, owned: range) -> dict[str, pa.Array]:
+        pane = rows["pane"].to_numpy()
+        at = pane[rows["wanted"].to_numpy() & (pane >= owned.start) & (pane < owned.stop)]
+        return {"pane": at, **_merged(rows.drop_null(), at, ranges)}
+
     flat = panes.select("symbol", "pane", "wanted", "moments.*")
-    return blocks.spread(flat, look_back, look_ahead).groupBy("block", "symbol").applyInArrow(merge_block, schema)
+    columns = {"pane": "BIGINT", **dict.fromkeys(ranges, MOMENTS_TYPE)}
+    return pane_blocks(*ranges.values()).apply(flat, merge_block, columns)
 
 
-def one_row_per_label(windows: DataFrame, labels: tuple[str, ...], name: str = "moments") -> DataFrame:
-    """Turn one column per label into rows of ``window_label`` and ``name``, leaving out nulls."""
-    others = [column for column in windows.columns if column not in (*labels, name)]
-    pairs = [part for label in labels for part in (F.lit(label), F.col(label))]
-    stacked = F.stack(F.lit(len(labels)), *pairs).alias("window_label", name)
-    return windows.select(*others, stacked).where(F.isnotnull(name))
+def range_bounds(at: np.ndarray, ranges: Ranges) -> np.ndarray:
+    """The first panes and the exclusive ends of ``ranges`` at the panes ``at``, with one row per range."""
+    distances = np.array([(reach.start, reach.stop) for reach in ranges.values()], dtype=np.int64).reshape(-1, 2)
+    return at + distances.T[:, :, None]
 
 
-def _slide(panes: DataFrame, spans: Mapping[str, int], gap: int) -> DataFrame:
-    """Merge the windows that begin ``gap`` panes after each row.
+def _merged(rows: pa.Table, at: np.ndarray, ranges: Ranges) -> dict[str, pa.Array]:
+    parts = np.array([rows[name].to_numpy() for name in FIELDS], dtype=float)
+    totals = merge_ranges(rows["pane"].to_numpy(), parts, *range_bounds(at, ranges))
+    return {
+        name: pa.StructArray.from_arrays([n.astype(np.int64), mean, m2], FIELDS, mask=pa.array(n == 0))
+        for name, n, mean, m2 in zip(ranges, *totals)
+    }
 
-    On a gapless run of panes, a long window is a few shorter ones laid end to end, and ``lead``
-    fetches those. The six standard windows take 16 such parts per row and a single shuffle.
-    """
-    reach = max(spans.values()) - 1 + gap
-    blocks = pane_blocks(reach)
-    rows = _fill_gaps(blocks.spread(panes, look_ahead=reach), blocks, reach)
-
-    def ahead(column: str, distance: int) -> Column:
-        return F.lead(column, distance).over(blocks.in_order) if distance else F.col(column)
-
-    rows = rows.withColumn("span_1", ahead("moments", gap))
-    for span, lengths in _tilings(set(spans.values())).items():
-        parts = {f"part_{i}": ahead(f"span_{length}", sum(lengths[:i])) for i, length in enumerate(lengths)}
-        rows = rows.withColumns(parts).select(*rows.columns, merged(*parts).alias(f"span_{span}"))
-    named = [F.col(f"span_{span}").alias(name) for name, span in spans.items()]
-    return blocks.own_rows(rows).select(*panes.columns, *named)
-
-
-def _fill_gaps(panes: DataFrame, blocks: TimeBlocks, reach: int) -> DataFrame:
-    """Put an empty row on each missing pane up to ``reach`` before a filled one."""
-    pane, start = F.col("pane"), F.col("start")
-    first = F.greatest(F.lag(pane).over(blocks.in_order) + 1, pane - reach, blocks.first_position)
-    filled = panes.withColumn("start", first).withColumn("start", F.explode(F.sequence(start, pane)))
-    values = [name for name in panes.columns if name not in ("block", "symbol", "pane")]
-    kept = [F.when(start == pane, F.col(name)).alias(name) for name in values]
-    return filled.select("block", "symbol", start.alias("pane"), *kept)
-
-
-def _tilings(spans: set[int]) -> dict[int, list[int]]:
-    """For each span, the shorter spans that add up to it. Big jumps get stepping stones."""
-    known, tilings = [1], {}
-    for target in sorted(spans):
-        while known[-1] < target:
-            span = min(target, known[-1] * _MAX_PARTS)
-            lengths: list[int] = []
-            for length in reversed(known):
-                lengths += [length] * ((span - sum(lengths)) // length)
-            tilings[span] = lengths
-            known.append(span)
-    return tilings
+
+def _last_closes(rows: pa.Table, at: np.ndarray, ranges: Ranges) -> dict[str, pa.Array]:
+    firsts, stops = np.searchsorted(rows["pane"].to_numpy(), range_bounds(at, ranges))
+    return {
+        name: rows["close"].take(pa.array(stop - 1, mask=first == stop))
+        for name, first, stop in zip(ranges, firsts, stops)
+    }

@@ -9,41 +9,40 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.bodies import decode_body, unpack
 from tickpane.functions.numbers import is_finite
 from tickpane.functions.times import bucket_number, floor_time, on_grid, parse_iso
+from tickpane.operators.labels import has_label, one_row_per_label
 from tickpane.operators.messages import (
     SCORE_KEY,
     STATS_KEY,
     decode_scores,
     decode_stats,
     decode_ticks,
-    has_label,
     in_topic_order,
     latest_entries,
-    latest_stats,
+    latest_windows,
     routable,
     score_documents,
     score_entries,
     stats_entries,
 )
 from tickpane.operators.published_scores import published_grid
-from tickpane.operators.sliding import one_row_per_label, pane_moments, windows_at
+from tickpane.operators.sliding import pane_moments, windows_at
 from tickpane.operators.ticks import complete_ticks, timed_ticks
 from tickpane.sources.scratch import staged
 from tickpane.windows import HOUR, LABELS, SLIDE, parse_duration
 
 UNROUTED = "unrouted"
-# The field that dates a message on each topic, and its type on the wire.
-_TIME_FIELDS = {"price": ("event_time", "TIMESTAMP"), "stats": ("timestamp", "TIMESTAMP"), "score": ("timestamp", "STRING")}
 
 
 def message_times(messages: DataFrame, topic: str) -> DataFrame:
     """``topic, msg_offset, arrived_at, time`` for the ``price``, ``stats`` or ``score`` topic."""
-    name, wire_type = _TIME_FIELDS[topic]
-    dated = messages.select("msg_offset", "arrived_at", unpack(decode_body(F.col("msg_value"), {name: wire_type})))
-    time = parse_iso(F.col(name)) if wire_type == "STRING" else F.col(name)
-    return dated.select(F.lit(topic).alias("topic"), "msg_offset", "arrived_at", time.alias("time"))
+    decode, time = {
+        "price": (decode_ticks, F.col("event_time")),
+        "stats": (decode_stats, F.col("window_start")),
+        "score": (decode_scores, parse_iso(F.col("score_time"))),
+    }[topic]
+    return decode(messages).select(F.lit(topic).alias("topic"), "msg_offset", "arrived_at", time.alias("time"))
 
 
 def load_outcomes(entries: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -155,16 +154,20 @@ def reconcile_means(
 
     ``status`` is ``no_ticks``, ``not_comparable``, ``agrees`` (within the relative ``tolerance``) or ``differs``.
     """
-    grid = published_grid(stats_messages)
-    published = latest_stats(stats_messages, labels, ["avg_price"]).select(
-        *STATS_KEY, F.col("avg_price").alias("published_avg"), bucket_number("window_start", grid).alias("pane")
-    )
-    published = staged(published, "published-means")
-    starts = published.select("symbol", "pane", F.lit(True).alias("wanted")).distinct()
+    latest = staged(latest_windows(stats_messages, labels, ["avg_price"]), "published-means")
+    grid = published_grid(latest)
+    latest = latest.withColumn("pane", bucket_number("window_start", grid))
+    starts = latest.select("symbol", "pane", F.lit(True).alias("wanted"))
     panes = pane_moments(complete_ticks(decode_ticks(tick_messages)), grid, F.lit(False).alias("wanted"))
-    ranges = {label: (0, parse_duration(label) // grid) for label in labels}
-    recomputed = one_row_per_label(windows_at(panes.unionByName(starts, allowMissingColumns=True), ranges), labels)
+    ranges = {f"actual_{label}": range(parse_duration(label) // grid) for label in labels}
+    recomputed = windows_at(panes.unionByName(starts, allowMissingColumns=True), ranges)
+
+    def both_sides(label: str) -> Column:
+        sides = F.struct(F.col(label)["avg_price"].alias("published_avg"), F.col(f"actual_{label}").alias("moments"))
+        return F.when(F.isnotnull(label), sides)
 
+    compared = latest.join(recomputed, ["pane", "symbol"]).withColumns({label: both_sides(label) for label in labels})
+    windows = one_row_per_label(compared, labels, "sides").select(*STATS_KEY, "sides.*")
     claimed, actual = F.col("published_avg"), F.col("moments.mean")
     status = (
         F.when(F.isnull("moments"), "no_ticks")
@@ -172,7 +175,7 @@ def reconcile_means(
         .when(F.abs(claimed - actual) <= tolerance * F.abs(actual), "agrees")
         .otherwise("differs")
     )
-    return published.join(recomputed, ["pane", "symbol", "window_label"], "left").select(
+    return windows.select(
         "symbol",
         "window_start",
         "window_label",

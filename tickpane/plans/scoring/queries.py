@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickpane import schemas
 from tickpane.operators import robust, scoring, signals
-from tickpane.operators.messages import decode_scores, decode_ticks, latest_stats, unnest
-from tickpane.operators.published_scores import match_starts, published_grid, published_score, scores_as_of_arrival
+from tickpane.operators.messages import decode_scores, decode_stats, unnest
+from tickpane.operators.published_scores import published_grid, scores_against_latest, scores_as_of_arrival
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import stored
@@ -38,7 +38,7 @@ def quotes_to_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the score job over the price and statistics topics and return every entry it published."""
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores", Mode.DRAIN)
-    scores, limits = replay.topic("scores"), JoinLimits(grid=published_grid(feed.stats_messages.read()))
+    scores, limits = replay.topic("scores"), JoinLimits(grid=published_grid(decode_stats(feed.stats_messages.read())))
     start_scores(feed.tick_messages, feed.stats_messages, scores, replay.run, limits)
     return _published_entries(scores)
 
@@ -53,7 +53,7 @@ def zscore_live_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, replay = Feed(spark, data_dir).tick_messages, Replay(spark, "live", Mode.LIVE)
     stats, scores = replay.topic("stats"), replay.topic("scores")
     with ExitStack() as running:
-        statistics_job = start_statistics(prices, stats, replay.run.stage("statistics"))
+        statistics_job = start_statistics(prices, stats, replay.run.stage("stats"), ticked_starts_only=True)
         running.callback(statistics_job.stop)
         await_trigger(statistics_job)
         score_job = start_scores(prices, stats, scores, replay.run.stage("scores"), JoinLimits(grid=SLIDE))
@@ -69,7 +69,7 @@ def zscore_restart(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAUL
     Waiting rows still find their partners, and input behind the 1-second limit is dropped.
     """
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores-restart")
-    limits = JoinLimits(grid=published_grid(feed.stats_messages.read()))
+    limits = JoinLimits(grid=published_grid(decode_stats(feed.stats_messages.read())))
     for prices, stats in replay.in_two_deliveries(cutoff, feed.tick_messages, feed.stats_messages):
         start_pair_log(prices, stats, replay.output, replay.run, limits)
     return spark.read.parquet(replay.output)
@@ -113,19 +113,18 @@ def event_series_zscore(
 
 def zscore_every_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every archived tick, by letting the six forward windows slide with the 100 ms tick step."""
-    return scoring.every_tick_scores(Feed(spark, data_dir).ticks.read()).drop("price", "arrived_at")
+    return scoring.every_tick_scores(Feed(spark, data_dir).ticks.read().drop("arrived_at")).drop("price")
 
 
 def zscore_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every archived tick against the six latest windows that ended before it."""
-    return scoring.trailing_scores(Feed(spark, data_dir).ticks.read()).drop("price", "arrived_at")
+    return scoring.trailing_scores(Feed(spark, data_dir).ticks.read().drop("arrived_at")).drop("price")
 
 
 def zscore_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the price topic again, against only the last published revision of each window."""
     feed = Feed(spark, data_dir)
-    pairs = match_starts(decode_ticks(feed.tick_messages.read()), latest_stats(feed.stats_messages.read()))
-    return pairs.select("tick_offset", "window_label", "symbol", "event_time", "stats_offset", published_score())
+    return scores_against_latest(feed.tick_messages.read(), feed.stats_messages.read())
 
 
 def zscore_asof_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import stored
 from tickpane.sources.feed import Feed
 from tickpane.sources.scratch import scratch_folder
-from tickpane.sources.tables import Table, by_hour
 from tickpane.streaming.statistics import start_closed_windows, start_statistics
 from tickpane.windows import Windows
 
@@ -59,9 +58,9 @@ def moving_stats_revisions(spark: SparkSession, data_dir: str, labels: tuple[str
 def stats_late_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the statistics of punctual ticks, merge the late ones in, and return the windows that changed."""
     ticks = Feed(spark, data_dir).ticks.read()
-    table = Table(spark, output or scratch_folder(spark, "repair"), by_hour("window_start"))
-    repair.store_repairable_stats(ticks.where(~repair.is_late()), table)
-    repair.merge_late_ticks(ticks.where(repair.is_late()), table)
+    table = repair.RepairableStats(spark, output or scratch_folder(spark, "repair"))
+    table.rebuild(ticks.where(~repair.is_late()))
+    table.merge_late(ticks.where(repair.is_late()))
     action = F.when(F.col("n_late") == F.col("n_ticks"), "inserted").otherwise("updated").alias("merge_action")
     return table.read().where(F.col("n_late") > 0).select(*WINDOW_KEY, action, "n_ticks", "n_late", *STATS_VALUES)
 

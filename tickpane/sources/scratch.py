@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickpane.session import runs_locally
 from tickpane.sources.files import Files
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether the session runs in a single JVM rather than on a cluster."""
-    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder that every executor can reach. It is deleted when the application ends."""
     root = _shared_root(spark)
@@ -33,6 +30,16 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for several uses. The lineage stays, so a lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

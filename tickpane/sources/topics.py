@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane import schemas
-from tickpane.functions.times import floor_div
 from tickpane.sources.files import Files
 from tickpane.sources.parquet import ParquetSource
+from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId, SegmentFolder
 
 
@@ -61,13 +61,16 @@ class FolderTopic:
         return ParquetSource(self.spark, self.path, schemas.TOPIC).stream(skip_missing)
 
     def portions(self, messages: DataFrame, max_messages: int | None) -> Iterator[DataFrame]:
-        if max_messages is None or messages.count() <= max_messages:
+        if max_messages is None:
             yield messages
             return
-        # Offsets are unique, so a range of max_messages offsets holds no more messages than that.
-        range_start = floor_div(F.col("msg_offset"), max_messages) * max_messages
-        for (first,) in messages.select(range_start.alias("first")).distinct().orderBy("first").toLocalIterator():
-            yield messages.where(F.col("msg_offset").between(first, first + max_messages - 1))
+        offset, waiting = F.col("msg_offset"), messages
+        with cached(messages):
+            for _ in range(max_messages, messages.count(), max_messages):
+                last = waiting.select(offset).orderBy(offset).limit(max_messages).agg(F.max(offset)).first()[0]
+                yield waiting.where(offset <= last)
+                waiting = messages.where(offset > last)
+            yield waiting
 
     def publish(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         stamped = messages.select(F.current_timestamp().alias("arrived_at"), F.col("msg_value").cast("binary"))

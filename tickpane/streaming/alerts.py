@@ -21,10 +21,11 @@ from tickpane.operators.messages import decode_ticks
 from tickpane.operators.ordered import State, recurrence
 from tickpane.operators.sliding import pane_moments, windows_at
 from tickpane.operators.ticks import plausible_ticks
+from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId, SegmentFolder
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import Topic
-from tickpane.streaming.runtime import Run, cached
+from tickpane.streaming.runtime import Run
 from tickpane.windows import MINUTE, SLIDE, STATS_LATENESS
 
 
@@ -101,7 +102,7 @@ def _judge_batch(
 
 def _first_breaches(ticks: DataFrame, panes: DataFrame, rule: AlertRule) -> DataFrame:
     """The breaching ticks with their score. Of those at one instant only the first can raise an alert."""
-    baselines = windows_at(panes, {"baseline": (-(rule.baseline // SLIDE), 0)})
+    baselines = windows_at(panes, {"baseline": range(-(rule.baseline // SLIDE), 0)})
     return (
         ticks.join(baselines.where(varies(F.col("baseline"), rule.min_prices)), ["pane", "symbol"])
         .withColumn("zscore_price", zscore_within(F.col("price"), F.col("baseline")))

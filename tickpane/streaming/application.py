@@ -42,18 +42,23 @@ def start_application(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.CLOSED,
+    all_starts: bool = False,
 ) -> list[StreamingQuery]:
     """Take the stream ``responses`` all the way into ``store``. Each stage has its own checkpoint.
 
     Live stages run side by side; otherwise each finishes before the next starts. By default a tick is
     scored against completed windows, and so about an hour later. With ``Emit.UPDATES`` it is scored
     within seconds, against what its windows hold by then, which depends on the timing of batches.
+
+    The statistics topic gets the windows that start at a tick, which are all that the scores need. Set
+    ``all_starts`` if it has other readers.
     """
     waits_for_closing = emit is Emit.CLOSED
     limits = JoinLimits.for_closed_windows(windows, lateness) if waits_for_closing else JoinLimits(grid=windows.slide)
+    prices, stats, scores = topics.prices, topics.stats, topics.scores
     return [
-        start_ingest(responses, topics.prices, quarantine, run.stage("ingest")),
-        start_statistics(topics.prices, topics.stats, run.stage("statistics"), windows, lateness, emit),
-        start_scores(topics.prices, topics.stats, topics.scores, run.stage("scores"), limits),
-        start_load(topics.scores, store, run.stage("load"), windows.labels),
+        start_ingest(responses, prices, quarantine, run.stage("ingest")),
+        start_statistics(prices, stats, run.stage("stats"), windows, lateness, emit, ticked_starts_only=not all_starts),
+        start_scores(prices, stats, scores, run.stage("scores"), limits),
+        start_load(scores, store, run.stage("load"), windows.labels),
     ]

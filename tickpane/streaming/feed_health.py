@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickpane.functions.times import interval_text, millis_between
 from tickpane.operators.messages import decode_ticks
 from tickpane.operators.ticks import complete_ticks, timed_ticks
+from tickpane.session import settings
 from tickpane.sources.topics import Topic
-from tickpane.streaming.runtime import Run, settings
+from tickpane.streaming.runtime import Run
 from tickpane.windows import MINUTE, STATS_LATENESS
 
 

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpane.operators.messages import encode_ticks
 from tickpane.operators.quotes import accepted_ticks, assess_responses, rejected_responses
+from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId, SegmentFolder
 from tickpane.sources.topics import Topic
-from tickpane.streaming.runtime import Run, cached
+from tickpane.streaming.runtime import Run
 from tickpane.windows import TICK_STEP
 
 _log = logging.getLogger(__name__)

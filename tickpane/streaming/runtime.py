@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
@@ -14,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickpane.functions.bodies import unpack
 from tickpane.functions.times import interval_text
+from tickpane.session import runs_locally, settings
 from tickpane.sources.files import Files
-from tickpane.sources.scratch import runs_locally
 from tickpane.sources.segments import BatchId
 from tickpane.windows import SECOND
 
@@ -107,32 +106,6 @@ class Run:
         return query
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for a while. A streaming query keeps those it was started with."""
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the several writes of one micro-batch."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def await_trigger(query: StreamingQuery, without_input: bool = False) -> None:
     """Wait until a live query has finished a trigger or, with ``without_input``, one that found nothing new."""
     while (progress := query.lastProgress) is None or (without_input and progress.numInputRows):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickpane.functions.moment_arrays import FIELDS, merge_ranges, merge_runs
+from tickpane.functions.moment_arrays import FIELDS, merge_ranges, merge_runs, run_starts
 from tickpane.functions.moments import moments
 from tickpane.functions.times import bucket_number, on_grid
 from tickpane.operators.sliding import pane_blocks
@@ -69,12 +69,11 @@ def streamed_windows(
     # Spark drops input behind the watermark, and a pane matters until its longest window has closed.
     panes = run.watermarked(panes.withColumn("newest", F.timestamp_micros("newest")), "newest", lateness + windows.longest)
 
-    reach = max(windows.spans.values()) - 1
-    blocks = pane_blocks(reach)
+    blocks = pane_blocks(*windows.ahead.values())
     keeper = _PaneKeeper(windows.spans, windows.slide // MILLISECOND, blocks.size, emit is Emit.CLOSED, ticked_starts_only)
     numbers = [f"{field}_{label} DOUBLE" for field in FIELDS for label in windows.labels]
     due = (
-        blocks.spread(panes, look_ahead=reach)
+        blocks.spread(panes)
         .groupBy("block", "symbol")
         .applyInPandasWithState(
             lambda key, arrivals, state: keeper.advance(*key, arrivals, state),
@@ -109,7 +108,7 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge_equal_panes(rows: pa.RecordBatch) -> pa.RecordBatch:
     symbols, panes = rows["symbol"].dictionary_encode().indices.to_numpy(), rows["pane"].to_numpy()
     order = np.lexsort((panes, symbols))
-    firsts = _run_starts(symbols[order], panes[order])
+    firsts = run_starts(symbols[order], panes[order])
 
     def ordered(name: str) -> np.ndarray:
         return rows[name].to_numpy(zero_copy_only=False)[order]
@@ -120,11 +119,6 @@ def _merge_equal_panes(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*keys, *totals, *greatest], names=rows.schema.names)
 
 
-def _run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
-    changed = np.any([key[1:] != key[:-1] for key in sorted_keys], axis=0)
-    return np.flatnonzero(np.concatenate([[True], changed]))
-
-
 @dataclass(frozen=True)
 class _PaneKeeper:
     """The state logic for one symbol and block.
@@ -166,7 +160,7 @@ class _PaneKeeper:
             return known
         panes = np.hstack([known, new])
         panes = panes[:, np.argsort(panes[0], kind="stable")]
-        firsts = _run_starts(panes[0])
+        firsts = run_starts(panes[0])
         return np.vstack([panes[0, firsts], merge_runs(panes[1:4], firsts), np.maximum.reduceat(panes[4], firsts)])
 
     def _starts(self, block: int, panes: np.ndarray) -> np.ndarray:

@@ -58,6 +58,16 @@ class Windows:
         """Each label's length in panes."""
         return {label: parse_duration(label) // self.slide for label in self.labels}
 
+    @property
+    def ahead(self) -> dict[str, range]:
+        """The panes of each label's window that starts with pane 0."""
+        return {label: range(span) for label, span in self.spans.items()}
+
+    @property
+    def behind(self) -> dict[str, range]:
+        """The panes of each label's window that ends where pane 0 begins."""
+        return {label: range(-span, 0) for label, span in self.spans.items()}
+
     @property
     def longest(self) -> timedelta:
         """The length of the longest window."""
