@@ -5,12 +5,27 @@ Moments are the columns of a float array with three rows: count, mean and ``m2``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 
 FIELDS = ("n", "mean", "m2")
 
 
-@np.errstate(invalid="ignore")
+def _spreading_nan(function: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Prices that are not finite are meant to give NaN, so numpy need not warn about it."""
+
+    # np.errstate works as a decorator too, but cannot be pickled for the executors.
+    @wraps(function)
+    def without_warnings(*arrays: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            return function(*arrays)
+
+    return without_warnings
+
+
+@_spreading_nan
 def single_prices(prices: np.ndarray) -> np.ndarray:
     """The moments of each price on its own; ``m2`` is NaN for a price that is not finite."""
     return np.array([np.ones(len(prices)), prices, prices - prices])
@@ -22,7 +37,7 @@ def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changed]))
 
 
-@np.errstate(invalid="ignore", over="ignore")
+@_spreading_nan
 def merge_runs(parts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Merge runs of neighbouring columns; ``firsts`` holds the position at which each run begins."""
     counts, means, m2s = parts
@@ -36,7 +51,7 @@ def merge_runs(parts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.array([n, mean, m2])
 
 
-@np.errstate(invalid="ignore", over="ignore")
+@_spreading_nan
 def merge_ranges(panes: np.ndarray, parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The moments of the pane numbers ``[start, end)``, for many ranges at once.
 
@@ -59,7 +74,7 @@ def merge_ranges(panes: np.ndarray, parts: np.ndarray, starts: np.ndarray, ends:
     return totals.reshape(3, *first.shape)
 
 
-@np.errstate(divide="ignore", invalid="ignore", over="ignore")
+@_spreading_nan
 def zscores_within(prices: np.ndarray, summaries: np.ndarray) -> np.ndarray:
     """Each price's z-score against its moments: 0 for one price or equal prices, and NaN spreads."""
     n, mean, m2 = summaries
