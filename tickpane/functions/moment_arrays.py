@@ -39,16 +39,20 @@ def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
 
 @_spreading_nan
 def merge_runs(parts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Merge runs of neighbouring columns; ``firsts`` holds the position at which each run begins."""
+    """Merge runs of neighbouring columns; ``firsts`` holds the position at which each run begins.
+
+    A column of three zeros stands for no prices.
+    """
     counts, means, m2s = parts
     lengths = np.diff(firsts, append=len(counts))
     n = np.add.reduceat(counts, firsts)
-    offsets = means - np.repeat(means[firsts], lengths)
+    base = np.maximum.reduceat(np.where(counts > 0, means, -np.inf), firsts)
+    offsets = means - np.repeat(base, lengths)
     shift = np.add.reduceat(counts * offsets, firsts) / n
     # Differences of infinite means are NaN, but their plain sum is the right mean.
-    mean = np.where(np.isfinite(shift), means[firsts] + shift, np.add.reduceat(means, firsts))
+    mean = np.where(np.isfinite(shift), base + shift, np.add.reduceat(means, firsts))
     m2 = np.add.reduceat(m2s + counts * (offsets - np.repeat(shift, lengths)) ** 2, firsts)
-    return np.array([n, mean, m2])
+    return np.where(n > 0, [n, mean, m2], 0.0)
 
 
 @_spreading_nan

@@ -41,12 +41,13 @@ def moments_around(base: Column, n: Column, offset_sum: Column, square_sum: Colu
 
 
 def merged(one: Column, other: Column) -> Column:
-    """The moments of two disjoint, non-empty sets of prices together."""
+    """The moments of two disjoint sets of prices together. Here an empty set is three zeros."""
     n, gap = one["n"] + other["n"], other["mean"] - one["mean"]
-    shift = gap * other["n"] / n
+    shift = gap * (other["n"] / F.greatest(n, F.lit(1)))
     # Differences of infinite means are NaN, but their plain sum is the right mean.
     mean = F.nanvl(one["mean"] + shift, one["mean"] + other["mean"])
-    return F.struct(n.alias("n"), mean.alias("mean"), (one["m2"] + other["m2"] + gap * shift * one["n"]).alias("m2"))
+    m2 = one["m2"] + other["m2"] + shift * one["n"] * gap
+    return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"))
 
 
 def sample_std(summary: Column) -> Column:

@@ -29,7 +29,8 @@ def dated_scores(documents: DataFrame) -> DataFrame:
 
 def scores_side_by_side(documents: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """One row per symbol and time text, with each label's score as ``z_<label>``."""
-    columns = [F.max(F.when(F.col("window_label") == label, F.col("zscore_price"))).alias(f"z_{label}") for label in labels]
+    score = F.col("zscore_price")
+    columns = [F.max(F.when(F.col("window_label") == label, score)).alias(f"z_{label}") for label in labels]
     return documents.where(has_label(labels)).groupBy("symbol", "score_time").agg(*columns)
 
 
@@ -126,7 +127,8 @@ def score_profile(documents: DataFrame) -> DataFrame:
     ]
     # A rollup of no rows has no grand total.
     total_if_empty = documents.limit(1).agg(*measures).where(F.col("n_documents") == 0)
-    return documents.rollup("window_label", "symbol").agg(*measures).unionByName(total_if_empty, allowMissingColumns=True)
+    profile = documents.rollup("window_label", "symbol").agg(*measures)
+    return profile.unionByName(total_if_empty, allowMissingColumns=True)
 
 
 def score_thresholds(

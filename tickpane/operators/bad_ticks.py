@@ -7,6 +7,7 @@ side. The model's inputs measure that, both outright and against how much the sy
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,17 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import bucket_number
-from tickpane.operators.sliding import pane_blocks
+from tickpane.operators.returns import MINUTES_PER_DAY
+from tickpane.operators.skew import TimeBlocks
 from tickpane.operators.ticks import plausible_ticks
 from tickpane.sources.scratch import staged
-from tickpane.windows import HOUR, SLIDE
+from tickpane.windows import HOUR, MINUTE
 
-# A pane's neighbours are the nearest panes with ticks on either side, up to an hour away.
+# A minute's neighbours are the nearest minutes with ticks on either side, up to an hour away.
 _NEIGHBOURS = 3
-_REACH = HOUR // SLIDE
+_REACH = HOUR // MINUTE
 # As log price changes: an everyday move, and the least movement assumed even for a frozen price.
 _ORDINARY_MOVE = 1e-3
 _LEAST_MOVE = 2e-5
+_PLACE = ["minute", "symbol"]
 
 
 def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_before: datetime) -> DataFrame:
@@ -33,46 +36,47 @@ def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_before: datetime) ->
     The logistic model learns only from verdicts on ticks before ``train_before``. If these lack
     either class, every probability is 0.5.
     """
-    ticks = plausible_ticks(ticks).select(
-        "tick_id", "symbol", "event_time", bucket_number("event_time", SLIDE).alias("pane"), F.log("price").alias("level")
-    )
+    minute, level = bucket_number("event_time", MINUTE).alias("minute"), F.log("price").alias("level")
+    ticks = plausible_ticks(ticks).select("tick_id", "symbol", "event_time", minute, level)
     decided = reviews.where(F.isnotnull("is_bad"))
-    verdicts = decided.groupBy("tick_id").agg(F.max_by("is_bad", "review_id").alias("verdict"))
+    verdicts = staged(decided.groupBy("tick_id").agg(F.max_by("is_bad", "review_id").alias("verdict")), "verdicts")
     surroundings = staged(_surroundings(ticks), "tick-surroundings")
 
     examples = (
         ticks.where(F.col("event_time") < F.lit(train_before))
         .join(verdicts, "tick_id")
-        .join(surroundings, ["pane", "symbol"])
+        .join(surroundings, _PLACE)
         .select(F.array(*_inputs()).alias("inputs"), F.col("verdict").cast("double").alias("label"))
     )
-    probability = _fit(staged(examples, "reviewed-ticks"))
-    rated = ticks.join(surroundings, ["pane", "symbol"]).withColumn("bad_probability", probability)
-    return rated.join(verdicts, "tick_id", "left").select("tick_id", "symbol", "event_time", "verdict", "bad_probability")
+    return (
+        ticks.join(surroundings, _PLACE)
+        .withColumn("bad_probability", _fit(staged(examples, "reviewed-ticks")))
+        .join(verdicts, "tick_id", "left")
+        .select("tick_id", "symbol", "event_time", "verdict", "bad_probability")
+    )
 
 
 def _surroundings(ticks: DataFrame) -> DataFrame:
-    """Per pane: the typical log price ``before``, ``after`` and ``around`` it, and the ``usual_move`` there."""
+    """Per minute: the typical log price ``before``, ``after`` and ``around`` it, and the ``usual_move`` there."""
     n, total = F.count("*"), F.sum("level")
     trimmed_mean = F.when(n > 2, (total - F.min("level") - F.max("level")) / (n - 2)).otherwise(total / n)
-    panes = ticks.groupBy("pane", "symbol").agg(trimmed_mean.alias("level"))
+    minutes = ticks.groupBy(*_PLACE).agg(trimmed_mean.alias("level"))
 
-    blocks = pane_blocks(range(-_REACH, _REACH + 1))
+    days = TimeBlocks("minute", MINUTES_PER_DAY, look_back=_REACH, look_ahead=_REACH)
 
     def neighbour(distance: int) -> Column:
-        within_reach = F.abs(F.lead("pane", distance).over(blocks.in_order) - F.col("pane")) <= _REACH
-        return F.when(within_reach, F.lead("level", distance).over(blocks.in_order))
+        within_reach = F.abs(F.lead("minute", distance).over(days.in_order) - F.col("minute")) <= _REACH
+        return F.when(within_reach, F.lead("level", distance).over(days.in_order))
 
     distances = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
-    nearby = blocks.with_columns(panes, {"levels": F.array(*map(neighbour, distances))})
+    nearby = days.with_columns(minutes, {"levels": F.array(*map(neighbour, distances))})
     levels = [F.col("levels")[place] for place in range(len(distances))]
     return nearby.select(
-        "pane",
-        "symbol",
+        *_PLACE,
         _middle(levels[:_NEIGHBOURS]).alias("before"),
         _middle(levels[-_NEIGHBOURS:]).alias("after"),
         _middle(levels).alias("around"),
-        _middle([F.abs(later - earlier) for earlier, later in zip(levels, levels[1:])]).alias("usual_move"),
+        _middle([F.abs(later - earlier) for earlier, later in pairwise(levels)]).alias("usual_move"),
     )
 
 
@@ -83,9 +87,8 @@ def _middle(values: list[Column]) -> Column:
 
 
 def _inputs() -> list[Column]:
-    level = F.col("level")
-    from_middle = F.abs(level - F.col("around"))
-    from_nearer_side = F.coalesce(F.least(F.abs(level - F.col("before")), F.abs(level - F.col("after"))), from_middle)
+    from_middle, from_before, from_after = (F.abs(F.col("level") - F.col(at)) for at in ("around", "before", "after"))
+    from_nearer_side = F.coalesce(F.least(from_before, from_after), from_middle)
     scales = [F.lit(_ORDINARY_MOVE), F.coalesce("usual_move", F.lit(_ORDINARY_MOVE)) + _LEAST_MOVE]
     return [F.log1p(distance / scale) for distance in (from_middle, from_nearer_side) for scale in scales]
 

@@ -150,7 +150,8 @@ def lateness_profile(times: DataFrame, limits_seconds: Sequence[int] = (1, 10, 3
         F.struct(F.lit(limit).alias("limit_seconds"), F.count_if(delay > micros(limit * SECOND)).alias("n_late"))
         for limit in limits_seconds
     ]
-    totals = max_before(timed, "msg_offset", "time").agg(F.count("*").alias("n_messages"), F.array(*counts).alias("counts"))
+    with_fronts = max_before(timed, "msg_offset", "time")
+    totals = with_fronts.agg(F.count("*").alias("n_messages"), F.array(*counts).alias("counts"))
     return totals.select("n_messages", F.inline("counts")).select(
         "limit_seconds", "n_messages", "n_late", F.try_divide("n_late", "n_messages").alias("late_share")
     )
@@ -179,7 +180,11 @@ def feed_cardinality(ticks: DataFrame) -> DataFrame:
 
     Ticks are sketched once, by hour; a day is the union of its hours' sketches.
     """
-    distinct = {"n_symbols": ["symbol"], "n_tick_times": ["symbol", "event_time"], "n_price_levels": ["symbol", "price"]}
+    distinct = {
+        "n_symbols": ["symbol"],
+        "n_tick_times": ["symbol", "event_time"],
+        "n_price_levels": ["symbol", "price"],
+    }
     sketches = [F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS).alias(name) for name, columns in distinct.items()]
     hours = plausible_ticks(ticks).groupBy(floor_time("event_time", HOUR).alias("hour"))
     periods = [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.bodies import decode_body, decode_tick_body, encode_body, unpack
-from tickpane.functions.times import iso_text
+from tickpane.functions.times import iso_text, parse_iso
 from tickpane.operators.labels import has_label, one_row_per_label
 from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
 from tickpane.windows import LABELS
@@ -38,6 +38,18 @@ def decode_scores(messages: DataFrame) -> DataFrame:
     return decoded.withColumnRenamed("timestamp", "score_time")
 
 
+def message_times(messages: DataFrame, topic: str) -> DataFrame:
+    """``topic, msg_offset, arrived_at, time`` for the ``price``, ``stats`` or ``score`` topic. Lists are skipped."""
+    body = F.col("msg_value")
+    fields, time = {
+        "price": (decode_tick_body(body), F.col("event_time")),
+        "stats": (decode_body(body, {"timestamp": STATS_BODY["timestamp"]}), F.col("timestamp")),
+        "score": (decode_body(body, {"timestamp": SCORE_BODY["timestamp"]}), parse_iso(F.col("timestamp"))),
+    }[topic]
+    decoded = _replace_body(messages, fields)
+    return decoded.select(F.lit(topic).alias("topic"), "msg_offset", "arrived_at", time.alias("time"))
+
+
 def validate_ticks(messages: DataFrame) -> DataFrame:
     """Decode price messages and add a ``status``: ``ok``, or the first thing that is missing.
 
@@ -83,36 +95,39 @@ def in_topic_order(*values: str) -> Column:
 
 
 def latest_entries(entries: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The last published entry of each ``key``, with ``n_revisions``, the number of its entries."""
-    latest = entries.groupBy(*key).agg(F.max(in_topic_order(*values)).alias("last"), F.count("*").alias("n_revisions"))
-    return latest.select(*key, "last.*", "n_revisions")
+    """The last published entry of each ``key``, as ``msg_offset``, ``entry_index`` and ``values``."""
+    return entries.groupBy(*key).agg(F.max(in_topic_order(*values)).alias("last")).select(*key, "last.*")
 
 
-def entries_by_label(leading: Sequence[Column | str], values: Sequence[str], labels: Sequence[str]) -> list[Column]:
-    """One column per label for a decoded statistics message: its last entry with that label, or null.
-
-    Each is a struct of the message's ``leading`` columns and the entry's ``values``, and sorts accordingly.
-    """
+def entries_by_label(decoded: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Replace each decoded statistics message's list by one column per label: its last such entry, or null."""
 
     def last_entry(label: str) -> Column:
-        place_from_end = F.array_position(F.reverse("windows.window"), label).cast("int")
-        entry = F.get("windows", F.size("windows") - place_from_end)
-        return F.when(entry.isNotNull(), F.struct(*leading, *[entry[name].alias(name) for name in values]))
+        place_from_end = F.array_position("labels_from_end", label).cast("int")
+        return F.get("windows", F.size("windows") - place_from_end)
 
-    return [last_entry(label).alias(label) for label in labels]
+    indexed = decoded.withColumn("labels_from_end", F.reverse("windows.window"))
+    return indexed.withColumns({label: last_entry(label) for label in labels}).drop("windows", "labels_from_end")
 
 
 def latest_windows(
     messages: DataFrame, labels: Sequence[str] = LABELS, values: Sequence[str] = STATS_VALUES
 ) -> DataFrame:
     """Per symbol and start on a statistics topic, each label's last revision as ``msg_offset`` and ``values``."""
+
+    def last_revision(label: str) -> Column:
+        offset = F.when(F.isnotnull(label), F.col("msg_offset"))
+        numbers = [F.max_by(F.col(label)[name], offset).alias(name) for name in values]
+        return F.when(F.max(offset).isNotNull(), F.struct(F.max(offset).alias("msg_offset"), *numbers)).alias(label)
+
     key = ["window_start", "symbol"]
-    revisions = decode_stats(messages).dropna(subset=key).select(*key, *entries_by_label(["msg_offset"], values, labels))
-    latest = revisions.groupBy(*key).agg(*[F.max(label).alias(label) for label in labels])
-    return latest.dropna(how="all", subset=list(labels))
+    revisions = entries_by_label(decode_stats(messages).dropna(subset=key), labels)
+    return revisions.groupBy(*key).agg(*map(last_revision, labels)).dropna(how="all", subset=list(labels))
 
 
-def latest_stats(messages: DataFrame, labels: Sequence[str] = LABELS, values: Sequence[str] = STATS_VALUES) -> DataFrame:
+def latest_stats(
+    messages: DataFrame, labels: Sequence[str] = LABELS, values: Sequence[str] = STATS_VALUES
+) -> DataFrame:
     """:func:`latest_windows` with one row per window."""
     return one_row_per_label(latest_windows(messages, labels, values), labels, "entry").select(*STATS_KEY, "entry.*")
 

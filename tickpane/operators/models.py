@@ -96,7 +96,8 @@ def joint_outliers(
     """
     scores = [f"z_{label}" for label in labels]
     points = scores_side_by_side(documents.where(is_finite("zscore_price")), labels).dropna()
-    points = staged(points.withColumn("is_training", parse_iso(F.col("score_time")) < F.lit(train_before)), "score-points")
+    is_training = parse_iso(F.col("score_time")) < F.lit(train_before)
+    points = staged(points.withColumn("is_training", is_training), "score-points")
 
     mean, covariance = _describe(points.where("is_training"), scores)
     distance = F.lit(None).cast("double")

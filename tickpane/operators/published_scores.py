@@ -39,6 +39,12 @@ def match_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:
     return left.join(right, ["event_time", "symbol"])
 
 
+def match_stored_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`match_starts` for tables. Ticks off the grid of the starts, 99 in 100, are never shuffled."""
+    stats = staged(stats, "published-starts")
+    return match_starts(ticks.where(on_grid("event_time", published_grid(stats))), stats)
+
+
 def published_score() -> Column:
     """``zscore_price`` for a row that has a tick's price and a statistics entry."""
     return zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price")
@@ -48,9 +54,8 @@ def scores_against_latest(
     tick_messages: DataFrame, stats_messages: DataFrame, labels: tuple[str, ...] = LABELS
 ) -> DataFrame:
     """Score each tick against the last published revision of every window that starts at its time."""
-    latest = staged(latest_windows(stats_messages, labels), "latest-windows")
-    candidates = decode_ticks(tick_messages).where(on_grid("event_time", published_grid(latest)))
-    pairs = one_row_per_label(match_starts(candidates, latest), labels, "entry").select("*", "entry.*")
+    matches = match_stored_starts(decode_ticks(tick_messages), latest_windows(stats_messages, labels))
+    pairs = one_row_per_label(matches, labels, "entry").select("*", "entry.*")
     stats_offset = F.col("msg_offset").alias("stats_offset")
     return pairs.select("tick_offset", "window_label", "symbol", "event_time", stats_offset, published_score())
 
@@ -112,11 +117,14 @@ def _versions(stats_messages: DataFrame, labels: tuple[str, ...], period_length:
         F.struct(period.alias("period"), "arrived_at"),
         F.struct((period + 1).alias("period"), F.lit(None).cast("timestamp").alias("arrived_at")),
     )
-    entries = entries_by_label([F.col("arrived_at").alias("published_at"), "msg_offset"], STATS_VALUES, labels)
+
+    def newest(label: str) -> Column:
+        version = F.struct("published_at", "msg_offset", *[F.col(label)[name].alias(name) for name in STATS_VALUES])
+        return F.max(F.when(F.isnotnull(label), version)).alias(label)
+
     return (
-        decode_stats(stats_messages)
-        .where(F.isnotnull("symbol"))
-        .select("symbol", *entries, F.inline(places))
+        entries_by_label(decode_stats(stats_messages).where(F.isnotnull("symbol")), labels)
+        .select("symbol", F.col("arrived_at").alias("published_at"), "msg_offset", *labels, F.inline(places))
         .groupBy("arrived_at", "period", "symbol")
-        .agg(*[F.max(label).alias(label) for label in labels])
+        .agg(*map(newest, labels))
     )

@@ -17,7 +17,7 @@ from tickpane.operators.ticks import plausible_ticks
 from tickpane.windows import SLIDE, Windows
 
 PRICE_BAND = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-_WINDOWS_PER_BLOCK = 12
+_WINDOWS_PER_BLOCK = 36
 
 
 def moving_quantiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickpane.functions.bodies import parse_object, unpack
 from tickpane.functions.numbers import parse_number
 from tickpane.functions.times import floor_time
-from tickpane.windows import TICK_STEP
+from tickpane.windows import HOUR, TICK_STEP
 
 # Nearly every answer has this shape, and needs no JSON parser.
 _USUAL_ANSWER = r'\A\{"symbol":"[\w./-]*+","price":"\d++\.\d++"\}\z'
@@ -44,3 +44,15 @@ def accepted_ticks(assessed: DataFrame, step: timedelta = TICK_STEP) -> DataFram
 def rejected_responses(assessed: DataFrame) -> DataFrame:
     """The responses that yield no tick, unchanged and with their reason."""
     return assessed.where(F.isnotnull("reason")).select("quote_id", "symbol", "received_at", "payload", "reason")
+
+
+def poll_health(responses: DataFrame) -> DataFrame:
+    """Per symbol and hour: the responses, those rejected for each reason, and those that name another symbol.
+
+    The last kind is accepted, so it puts a foreign price among the symbol's ticks.
+    """
+    reason = F.col("reason")
+    rejects = [F.count_if(reason == fault).alias(f"n_{fault}") for fault in ("not_json", "no_price", "bad_price")]
+    foreign = reason.isNull() & (F.get_json_object("payload", "$.symbol") != F.col("symbol"))
+    hours = assess_responses(responses).groupBy("symbol", floor_time("received_at", HOUR).alias("hour_start"))
+    return hours.agg(F.count("*").alias("n_responses"), *rejects, F.count_if(foreign).alias("n_other_symbol"))

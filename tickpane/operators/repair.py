@@ -1,20 +1,25 @@
-"""A stored statistics table that can be corrected with ticks that arrive after it was computed."""
+"""Moving statistics in a form to which late ticks can be added without reading the earlier ones.
+
+A *repairable* row belongs to one symbol and start. For each label it has the columns ``n_<label>``,
+``mean_<label>`` and ``m2_<label>`` with the window's moments, and ``n_late_<label>`` with the number of
+ticks that repairs have added. All four are 0 for an empty window.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.moments import merged, statistics
 from tickpane.functions.times import bucket_start, micros, micros_between
-from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.moving_stats import WINDOW_KEY, window_moments
-from tickpane.operators.ticks import complete_ticks
-from tickpane.sources.segments import BatchId
-from tickpane.sources.tables import Table, by_hour
-from tickpane.windows import STANDARD_WINDOWS, STATS_LATENESS, Windows
+from tickpane.windows import STATS_LATENESS, Windows
+
+_KEY = ["window_start", "symbol"]
+_NUMBERS = {"n": "BIGINT", "mean": "DOUBLE", "m2": "DOUBLE", "n_late": "BIGINT"}
 
 
 def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
@@ -22,47 +27,46 @@ def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
     return micros_between("event_time", "arrived_at") > micros(lateness)
 
 
-class RepairableStats:
-    """Moving statistics under ``path``, to which late ticks are added without reading the earlier ones.
+def repairable_schema(labels: Sequence[str]) -> str:
+    """The columns of repairable rows."""
+    numbers = [f"{name}_{label} {sql_type}" for label in labels for name, sql_type in _NUMBERS.items()]
+    return ", ".join(["window_start TIMESTAMP", "symbol STRING", *numbers])
+
+
+def repairable_rows(ticks: DataFrame, windows: Windows, late: bool) -> DataFrame:
+    """The windows of ``ticks``, which count either all as ``late`` or none."""
+
+    def numbers(label: str) -> list[Column]:
+        n, mean, m2 = (F.coalesce(F.col(label)[name], F.lit(0)) for name in ("n", "mean", "m2"))
+        return _named(label, n, mean, m2, n * int(late))
+
+    start = bucket_start(F.col("pane"), windows.slide).alias("window_start")
+    columns = [column for label in windows.labels for column in numbers(label)]
+    return window_moments(ticks, windows).select(start, "symbol", *columns)
+
 
-    A stored row holds the moments of all windows of one symbol and start, each with ``n_late``, the
-    number of ticks that repairs have added. A repair rewrites only the hours that it touches.
-    """
+def repaired(stored: DataFrame, late: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The repairable rows for the ticks of both sides together."""
 
-    def __init__(self, spark: SparkSession, path: str, windows: Windows = STANDARD_WINDOWS) -> None:
-        self._table = Table(spark, path, by_hour("window_start"))
-        self._windows = windows
+    def numbers(label: str) -> list[Column]:
+        before, added = _window(label, "stored."), _window(label, "late.")
+        both = merged(before, added)
+        return _named(label, both["n"], both["mean"], both["m2"], before["n_late"] + added["n_late"])
 
-    def rebuild(self, ticks: DataFrame) -> None:
-        """Replace the table by the statistics of ``ticks``."""
-        self._table.replace(self._rows(ticks, late=False))
+    pairs = stored.alias("stored").join(late.alias("late"), _KEY, "full")
+    return pairs.select(*_KEY, *[column for label in labels for column in numbers(label)])
 
-    def merge_late(self, ticks: DataFrame) -> None:
-        """Add ``ticks`` to the windows that hold them; all other windows keep their values.
 
-        The table remembers each repair by a digest of its tick ids, so a repeat changes nothing.
-        Different repairs must not share ticks.
-        """
-        n_ticks, digest = complete_ticks(ticks).agg(F.count("*"), F.bit_xor(F.xxhash64("tick_id"))).first()
-        repair = BatchId(f"repair:{n_ticks}:{digest}", 0)
-        corrected = F.struct(*[_corrected(label).alias(label) for label in self._windows.labels])
-        self._table.upsert(self._rows(ticks, late=True), ["window_start", "symbol"], corrected, repair)
+def repaired_windows(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per window that holds a tick, with its statistics and ``n_late``."""
+    cells = [cell for label in labels for cell in (F.lit(label), *[f"{name}_{label}" for name in _NUMBERS])]
+    windows = rows.select(*_KEY, F.stack(F.lit(len(labels)), *cells).alias("window_label", *_NUMBERS))
+    return windows.where(F.col("n") > 0).select(*WINDOW_KEY, *statistics(F.struct(*_NUMBERS)), "n_late")
 
-    def read(self) -> DataFrame:
-        """One row per window, with its statistics and ``n_late``."""
-        windows = one_row_per_label(self._table.read(), self._windows.labels)
-        return windows.select(*WINDOW_KEY, *statistics(F.col("moments")), "moments.n_late")
 
-    def _rows(self, ticks: DataFrame, late: bool) -> DataFrame:
-        start = bucket_start(F.col("pane"), self._windows.slide).alias("window_start")
-        counted = [
-            F.col(label).withField("n_late", F.col(label)["n"] * int(late)).alias(label)
-            for label in self._windows.labels
-        ]
-        return window_moments(ticks, self._windows).select("symbol", start, *counted)
+def _window(label: str, side: str) -> Column:
+    return F.struct(*[F.coalesce(f"{side}{name}_{label}", F.lit(0)).alias(name) for name in _NUMBERS])
 
 
-def _corrected(label: str) -> Column:
-    stored, incoming = F.col("stored")[label], F.col("incoming")[label]
-    both = merged(stored, incoming).withField("n_late", stored["n_late"] + incoming["n_late"])
-    return F.when(stored.isNull(), incoming).when(incoming.isNull(), stored).otherwise(both)
+def _named(label: str, *numbers: Column) -> list[Column]:
+    return [number.alias(f"{name}_{label}") for name, number in zip(_NUMBERS, numbers)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.moments import for_threshold, moments, moments_around, sample_std, zscore_within
 from tickpane.functions.times import bucket_number, bucket_start
-from tickpane.operators.skew import GROUP_LIMIT, split_by_size
+from tickpane.operators.skew import GROUP_LIMIT, apply_to_groups, split_by_size
 from tickpane.operators.ticks import plausible_ticks
 from tickpane.sources.scratch import staged
 from tickpane.windows import HOUR, MINUTE
@@ -30,7 +30,8 @@ _GROUP = ["bucket", "symbol"]
 def robust_scores(ticks: DataFrame, length: timedelta = 15 * MINUTE, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Score plausible ticks by the exact median and median absolute deviation of their symbol and bucket."""
     bucket = bucket_number("event_time", length).alias("bucket")
-    small, large = split_by_size(plausible_ticks(ticks).select(bucket, "symbol", "tick_id", "price"), _GROUP, group_limit)
+    prices = plausible_ticks(ticks).select(bucket, "symbol", "tick_id", "price")
+    small, large = split_by_size(prices, _GROUP, group_limit)
     deviation = F.col("price") - F.col("median_price")
 
     group = Window.partitionBy(*_GROUP)
@@ -94,7 +95,7 @@ def sigma_clipped_stats(
 
 
 def _clip_within_tasks(levels: DataFrame, sigmas: float) -> DataFrame:
-    def clip_group(rows: pa.Table) -> pa.Table:
+    def clip_group(rows: pa.Table) -> dict[str, list]:
         prices, weights = rows["price"].to_numpy(), rows["weight"].to_numpy()
         n_ticks, n_rounds = weights.sum(), 0
         while True:
@@ -108,12 +109,12 @@ def _clip_within_tasks(levels: DataFrame, sigmas: float) -> DataFrame:
             if not outlying.any():
                 break
             prices, weights, n_rounds = prices[~outlying], weights[~outlying], n_rounds + 1
-        result = {"n_ticks": n_ticks, "n_rounds": np.int32(n_rounds), "n": n, "mean": prices[0] + shift, "m2": m2}
-        return pa.table({key: rows[key][:1] for key in _GROUP} | {name: [value] for name, value in result.items()})
+        result = {"n_ticks": n_ticks, "n_rounds": n_rounds, "n": n, "mean": prices[0] + shift, "m2": m2}
+        return {name: [value] for name, value in result.items()}
 
-    schema = "bucket BIGINT, symbol STRING, n_ticks BIGINT, n_rounds INT, n BIGINT, mean DOUBLE, m2 DOUBLE"
+    columns = {"n_ticks": "BIGINT", "n_rounds": "INT", "n": "BIGINT", "mean": "DOUBLE", "m2": "DOUBLE"}
     kept = moments(F.col("n"), F.col("mean"), F.col("m2")).alias("kept")
-    return levels.groupBy(*_GROUP).applyInArrow(clip_group, schema).select(*_GROUP, "n_ticks", "n_rounds", kept)
+    return apply_to_groups(levels, _GROUP, clip_group, columns).select(*_GROUP, "n_ticks", "n_rounds", kept)
 
 
 def _clip_across_tasks(levels: DataFrame, sigmas: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.moment_arrays import merge_ranges, merge_runs, run_starts, single_prices, zscores_within
 from tickpane.functions.moments import zscore_within
-from tickpane.functions.times import bucket_number, on_grid
+from tickpane.functions.times import bucket_number, iso_text, on_grid
 from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.skew import GROUP_LIMIT, split_busy_symbols
 from tickpane.operators.sliding import Ranges, pane_blocks, pane_moments, range_bounds, windows_at
@@ -31,6 +31,12 @@ def forward_scores(ticks: DataFrame, windows: Windows = STANDARD_WINDOWS) -> Dat
     return one_row_per_label(scored, windows.labels).select(*ticks.columns, "window_label", score)
 
 
+def greatest_scores(scores: DataFrame) -> DataFrame:
+    """:func:`forward_scores` as a store keeps them: per symbol, ``score_time`` and label, the greatest."""
+    places = scores.groupBy("symbol", iso_text("event_time").alias("score_time"), "window_label")
+    return places.agg(F.max("zscore_price").alias("zscore_price"))
+
+
 def every_tick_scores(
     ticks: DataFrame, labels: tuple[str, ...] = LABELS, step: timedelta = TICK_STEP, group_limit: int = GROUP_LIMIT
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tickpane.functions.moments import for_threshold, varies, zscore_within
 from tickpane.functions.times import bucket_start, floor_div, micros, millis_between
 from tickpane.operators.ordered import State, recurrence
 from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
-from tickpane.operators.ticks import closing_prices, in_tick_order, plausible_ticks
+from tickpane.operators.ticks import closing_prices, of_last_tick, plausible_ticks
 from tickpane.windows import MINUTE, SLIDE, Windows
 
 # Relative to the price: means closer than this are a tie, and a smaller deviation is no deviation.
@@ -29,23 +29,18 @@ def fill_grid(ticks: DataFrame, step: timedelta = SLIDE, max_age: timedelta = 5
     sources = (
         plausible_ticks(ticks)
         .groupBy(first_pane_from(F.unix_micros("event_time")).alias("pane"), "symbol")
-        .agg(F.max(in_tick_order()).alias("tick"))
+        .agg(F.max("event_time").alias("seen"), *[of_last_tick(name).alias(name) for name in ("tick_id", "price")])
     )
     blocks = pane_blocks(range(math.ceil(max_age / step) + 1))
-    expiry = first_pane_from(F.unix_micros("tick.event_time") + micros(max_age))
+    expiry = first_pane_from(F.unix_micros("seen") + micros(max_age))
     stop = F.least(F.lead("pane").over(blocks.in_order), expiry)
     grid_time = bucket_start(F.col("pane"), step)
     return (
         blocks.with_columns(sources, {"stop": stop})
         .where(F.col("pane") < F.col("stop"))
         .withColumn("pane", F.explode(F.sequence("pane", F.col("stop") - 1)))
-        .select(
-            "symbol",
-            grid_time.alias("grid_time"),
-            "tick.tick_id",
-            "tick.price",
-            millis_between("tick.event_time", grid_time).alias("age_ms"),
-        )
+        .withColumns({"grid_time": grid_time, "age_ms": millis_between("seen", grid_time)})
+        .select("symbol", "grid_time", "tick_id", "price", "age_ms")
     )
 
 
@@ -112,7 +107,7 @@ def returns_after_scores(
     Every grid time is a case if its ``baseline`` holds ``min_prices`` prices that vary, and if there is
     a close no older than ``max_age`` both then and one horizon later.
     """
-    panes = pane_moments(plausible_ticks(ticks), SLIDE, F.max(in_tick_order())["price"].alias("close"))
+    panes = pane_moments(plausible_ticks(ticks), SLIDE, of_last_tick("price").alias("close"))
     back, forward = max_age // SLIDE, horizon // SLIDE
     closes = {"now": range(-back, 0), "later": range(forward - back, forward)}
     cases = every_window(panes, Windows((baseline,)).behind, closes).where(

@@ -5,18 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickpane.functions.times import bucket_number, floor_div
+from tickpane.session import task_count
 from tickpane.sources.scratch import staged
 
 # Groups up to this many rows are handled inside one task; larger ones take a distributed route.
 GROUP_LIMIT = 500_000
 
+GroupFunction = Callable[[pa.Table], Mapping[str, ArrayLike]]
 BlockFunction = Callable[[pa.Table, range], Mapping[str, ArrayLike]]
 
 
@@ -60,14 +66,38 @@ class TimeBlocks:
         """
         position, size = self.position, self.size
 
-        def compute_block(key: tuple[pa.Scalar, ...], block_rows: pa.Table) -> pa.Table:
-            block, symbol = key
-            owned = range(block.as_py() * size, (block.as_py() + 1) * size)
-            result = pa.table(compute(block_rows.drop_columns(["block", "symbol"]).sort_by(position), owned))
-            return result.append_column("symbol", pa.repeat(symbol, len(result)))
+        def compute_block(block_rows: pa.Table) -> Mapping[str, ArrayLike]:
+            block = block_rows["block"][0].as_py()
+            ordered = block_rows.drop_columns(["block", "symbol"]).sort_by(position)
+            return compute(ordered, range(block * size, (block + 1) * size))
 
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {"symbol": "STRING", **columns}.items())
-        return self.spread(rows).groupBy("block", "symbol").applyInArrow(compute_block, schema)
+        return apply_to_groups(self.spread(rows), ["block", "symbol"], compute_block, columns).drop("block")
+
+
+def apply_to_groups(rows: DataFrame, keys: list[str], compute: GroupFunction, columns: Mapping[str, str]) -> DataFrame:
+    """The non-null ``keys`` and the ``columns`` (name to SQL type) that ``compute`` returns for each group.
+
+    The caller has to make sure that a group's rows are of bounded number.
+    """
+    types = dict(rows.select(keys).dtypes) | dict(columns)
+    schema = StructType.fromDDL(", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items()))
+    arrow_schema = to_arrow_schema(schema)
+
+    def compute_groups(remaining: pa.Table) -> pa.Table:
+        remaining, results = remaining.drop_columns("key_hash"), []
+        while len(remaining):
+            key = {name: remaining[name][0] for name in keys}
+            same_key = reduce(pc.and_, [pc.equal(remaining[name], value) for name, value in key.items()])
+            result = pa.table(compute(remaining.filter(same_key))).select(list(columns))
+            repeated_key = [pa.repeat(value, len(result)) for value in key.values()]
+            results.append(pa.table([*repeated_key, *result.columns], schema=arrow_schema))
+            remaining = remaining.filter(pc.invert(same_key))
+        return pa.concat_tables(results)
+
+    # Spark sorts by one number faster than by text; keys with equal hashes are parted in the task.
+    # The number of tasks is fixed because a small input, which Spark would give to one, can be much work.
+    placed = rows.withColumn("key_hash", F.xxhash64(*keys)).repartition(task_count(rows.sparkSession), "key_hash")
+    return placed.groupBy("key_hash").applyInArrow(compute_groups, schema)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[Column | str], limit: float) -> DataFrame | None:

@@ -17,7 +17,6 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickpane.functions.moment_arrays import FIELDS, merge_ranges
 from tickpane.functions.moments import MOMENTS_TYPE, moments_of

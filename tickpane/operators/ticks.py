@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,20 @@ def series_as_ticks(rows: DataFrame, key: str, value: str, time: str, step: time
     )
 
 
-def in_tick_order() -> Column:
-    """A tick as a struct that sorts by time, then id; ``min`` and ``max`` give the first and last tick."""
-    return F.struct("event_time", "tick_id", "price")
+def tick_order() -> Column:
+    """A number that sorts ticks by time, then id.
+
+    A struct would sort alike, but Spark can aggregate structs only after sorting all input rows.
+    """
+    return F.unix_micros("event_time") * F.lit(Decimal(2**64)) + F.col("tick_id")
+
+
+def of_last_tick(column: str) -> Column:
+    """Aggregate: ``column`` of the group's last tick by time, then id."""
+    return F.max_by(column, tick_order())
 
 
 def closing_prices(ticks: DataFrame, length: timedelta) -> DataFrame:
     """``symbol, bucket, close_price``: the last price in every numbered bucket that holds a tick."""
     buckets = ticks.groupBy(bucket_number("event_time", length).alias("bucket"), "symbol")
-    return buckets.agg(F.max(in_tick_order())["price"].alias("close_price"))
+    return buckets.agg(of_last_tick("price").alias("close_price"))

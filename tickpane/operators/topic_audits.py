@@ -9,12 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickpane.functions.moments import zscore
 from tickpane.functions.numbers import is_finite
 from tickpane.functions.times import bucket_number, floor_time, on_grid, parse_iso
+from tickpane.operators.anomalies import EXTREME
 from tickpane.operators.labels import has_label, one_row_per_label
 from tickpane.operators.messages import (
     SCORE_KEY,
     STATS_KEY,
+    STATS_VALUES,
     decode_scores,
     decode_stats,
     decode_ticks,
@@ -26,7 +29,7 @@ from tickpane.operators.messages import (
     score_entries,
     stats_entries,
 )
-from tickpane.operators.published_scores import published_grid
+from tickpane.operators.published_scores import match_stored_starts, published_grid
 from tickpane.operators.sliding import pane_moments, windows_at
 from tickpane.operators.ticks import complete_ticks, timed_ticks
 from tickpane.sources.scratch import staged
@@ -35,21 +38,12 @@ from tickpane.windows import HOUR, LABELS, SLIDE, parse_duration
 UNROUTED = "unrouted"
 
 
-def message_times(messages: DataFrame, topic: str) -> DataFrame:
-    """``topic, msg_offset, arrived_at, time`` for the ``price``, ``stats`` or ``score`` topic."""
-    decode, time = {
-        "price": (decode_ticks, F.col("event_time")),
-        "stats": (decode_stats, F.col("window_start")),
-        "score": (decode_scores, parse_iso(F.col("score_time"))),
-    }[topic]
-    return decode(messages).select(F.lit(topic).alias("topic"), "msg_offset", "arrived_at", time.alias("time"))
-
-
 def load_outcomes(entries: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Add what the load job does with each score entry: unrouted, no_key, overwritten or loaded."""
     place = ["msg_offset", "entry_index"]
     # Joining on an entry's place, which is unique, keeps a much-repeated key from piling up in one task.
-    winners = latest_entries(routable(entries, SCORE_KEY, labels), SCORE_KEY, []).select(*place, F.lit(True).alias("wins"))
+    winners = latest_entries(routable(entries, SCORE_KEY, labels), SCORE_KEY, [])
+    winners = winners.select(*place, F.lit(True).alias("wins"))
     outcome = (
         F.when(~has_label(labels).eqNullSafe(True), UNROUTED)
         .when(F.isnull("symbol") | F.isnull("score_time"), "no_key")
@@ -71,7 +65,8 @@ def route_counts(score_messages: DataFrame, labels: Sequence[str] = LABELS) -> D
         .groupBy("route", "symbol", "score_time")
         .agg(F.count("*").alias("n_entries"), F.count_if(first_in_message).alias("n_messages"))
     )
-    zeros = score_messages.sparkSession.range(1).select(routes, F.lit(0).alias("n_entries"), F.lit(0).alias("n_messages"))
+    all_routes = score_messages.sparkSession.range(1).select(routes)
+    zeros = all_routes.withColumns({"n_entries": F.lit(0), "n_messages": F.lit(0)})
     return (
         keys.unionByName(zeros, allowMissingColumns=True)
         .groupBy("route")
@@ -107,14 +102,17 @@ def store_differences(score_messages: DataFrame, documents: DataFrame, labels: S
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*SCORE_KEY, F.col("zscore_price").alias(f"{name}_score"), F.lit(True).alias(name))
 
-    both = side(score_documents(score_messages, labels), "topic").join(side(documents, "stored"), list(SCORE_KEY), "full")
+    topic, stored = side(score_documents(score_messages, labels), "topic"), side(documents, "stored")
     status = (
         F.when(F.isnull("stored"), "missing")
         .when(F.isnull("topic"), "store_only")
         .when(~F.col("topic_score").eqNullSafe(F.col("stored_score")), "outdated")
     )
-    compared = both.select("window_label", "symbol", "score_time", status.alias("status"), "topic_score", "stored_score")
-    return compared.where(F.isnotnull("status"))
+    return (
+        topic.join(stored, list(SCORE_KEY), "full")
+        .select("window_label", "symbol", "score_time", status.alias("status"), "topic_score", "stored_score")
+        .where(F.isnotnull("status"))
+    )
 
 
 def score_coverage(
@@ -128,10 +126,11 @@ def score_coverage(
     def sightings(rows: DataFrame, time: Column, kind: Column) -> DataFrame:
         return rows.select("symbol", time.alias("instant"), kind.alias("kind"))
 
+    scored_at = parse_iso(F.col("score_time"))
     seen = [
         sightings(timed_ticks(decode_ticks(tick_messages)), instant, F.when(aligned, "on_grid").otherwise("off_grid")),
         sightings(decode_stats(stats_messages).where(F.size("windows") > 0), F.col("window_start"), F.lit("stats")),
-        sightings(decode_scores(score_messages).where(F.size("zscores") > 0), parse_iso(F.col("score_time")), F.lit("score")),
+        sightings(decode_scores(score_messages).where(F.size("zscores") > 0), scored_at, F.lit("score")),
     ]
     kinds = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("on_grid", "off_grid", "stats", "score")]
     instants = reduce(DataFrame.unionByName, seen).groupBy("symbol", "instant").agg(*kinds)
@@ -143,7 +142,12 @@ def score_coverage(
     return (
         instants.where(n_ticks > 0)
         .groupBy("symbol", floor_time("instant", HOUR).alias("hour_start"))
-        .agg(F.sum(n_ticks).alias("n_ticks"), F.sum("on_grid").alias("n_on_grid"), matched_by("stats"), matched_by("score"))
+        .agg(
+            F.sum(n_ticks).alias("n_ticks"),
+            F.sum("on_grid").alias("n_on_grid"),
+            matched_by("stats"),
+            matched_by("score"),
+        )
     )
 
 
@@ -205,3 +209,30 @@ def revision_drift(stats_messages: DataFrame, labels: Sequence[str] = LABELS) ->
         F.avg("drift").alias("avg_drift"),
         F.max("drift").alias("max_drift"),
     )
+
+
+def early_score_errors(
+    tick_messages: DataFrame, stats_messages: DataFrame, labels: Sequence[str] = LABELS, threshold: float = EXTREME
+) -> DataFrame:
+    """Per symbol and label: how far scores against a window's first revision lay from those against its last.
+
+    A false alarm is extreme only at first, and a missed one only at last. Both scores must be finite.
+    """
+    entries, revision = routable(stats_entries(stats_messages), STATS_KEY, labels), in_topic_order(*STATS_VALUES)
+    windows = entries.groupBy(*STATS_KEY).agg(F.min(revision).alias("first"), F.max(revision).alias("last"))
+    early, settled = (
+        zscore(F.col("price"), F.col(f"{side}.avg_price"), F.col(f"{side}.std_price")) for side in ("first", "last")
+    )
+    error, alarmed, confirmed = F.abs(early - settled), F.abs(early) >= threshold, F.abs(settled) >= threshold
+    return (
+        match_stored_starts(decode_ticks(tick_messages), windows)
+        .where(is_finite(early) & is_finite(settled))
+        .groupBy("symbol", "window_label")
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.avg(error).alias("avg_error"),
+            F.max(error).alias("max_error"),
+            F.count_if(alarmed & ~confirmed).alias("n_false_alarms"),
+            F.count_if(confirmed & ~alarmed).alias("n_missed"),
+        )
+    )

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.operators import bad_ticks, feed_quality
-from tickpane.operators.messages import decode_ticks
-from tickpane.operators.topic_audits import message_times
+from tickpane.operators.messages import decode_ticks, message_times
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.sources.feed import Feed
 from tickpane.streaming.feed_health import start_sessions, with_outages

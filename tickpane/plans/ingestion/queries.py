@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.times import iso_text
 from tickpane.operators.messages import decode_ticks, encode_ticks, validate_ticks
-from tickpane.operators.quotes import assess_responses, rejected_responses
+from tickpane.operators.quotes import assess_responses, poll_health, rejected_responses
 from tickpane.operators.ticks import complete_ticks, on_tick_step
 from tickpane.plans.replay import Replay
 from tickpane.plans.results import published, stored
@@ -30,6 +30,11 @@ def quote_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored(rejected_responses(assess_responses(Feed(spark, data_dir).quote_responses.read())), output)
 
 
+def quote_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and hour, how many polls failed and why, and how many were answered for another symbol."""
+    return poll_health(Feed(spark, data_dir).quote_responses.read())
+
+
 def tick_topic_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the price topic into a typed archive and a quarantine that keeps the raw bytes.
 

@@ -6,27 +6,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickpane.operators import comovement, models, returns, signals
+from tickpane import schemas
+from tickpane.operators import comovement, current, models, returns, signals
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.sources.feed import Feed
-from tickpane.sources.tables import Table, by_hour
-from tickpane.streaming.current_tables import bar_prices, flag_quiet_feeds, start_latest_prices, start_price_bars
+from tickpane.streaming.current_tables import start_latest_prices, start_price_bars
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into a table of current prices, and show which feeds have gone quiet."""
     replay = Replay(spark, "latest-prices")
-    table = Table(spark, replay.output)
-    start_latest_prices(Feed(spark, data_dir).ticks.stream(), table, replay.run)
-    return flag_quiet_feeds(table.read())
+    start_latest_prices(Feed(spark, data_dir).ticks.stream(), replay.output, replay.run)
+    return current.flag_quiet_feeds(replay.result(schemas.LATEST_PRICES))
 
 
 def price_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into a table of one-minute open, high, low and close bars."""
     replay = Replay(spark, "price-bars")
-    table = Table(spark, replay.output, by_hour("bar_start"))
-    start_price_bars(Feed(spark, data_dir).ticks.stream(), table, replay.run)
-    return bar_prices(table.read())
+    start_price_bars(Feed(spark, data_dir).ticks.stream(), replay.output, replay.run)
+    return replay.result(schemas.PRICE_BARS).drop("opened", "closed")
 
 
 def price_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT symbol, grid, arg_max(price, (t, tick_id)) FILTER (t >= grid - 60000000) AS close_price,
-           avg(price) AS avg_price, stddev_samp(price) AS std_price, count(*) >= 10 AND min(price) < max(price) AS is_usable
+           avg(price) AS avg_price, stddev_samp(price) AS std_price,
+           count(*) >= 10 AND min(price) < max(price) AS is_usable
     FROM (SELECT *, unnest(range((t // 10000000 + 1) * 10000000, t + 900000001, 10000000)) AS grid FROM used_ticks)
     GROUP BY symbol, grid
 ),

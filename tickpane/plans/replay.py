@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.sources.scratch import scratch_folder
+from tickpane.sources.tables import Table
 from tickpane.sources.topics import FolderTopic
 from tickpane.streaming.runtime import Mode, Run
 
@@ -29,6 +30,10 @@ class Replay:
         """A topic in the working folder."""
         return FolderTopic.create(self._spark, f"{self.folder}/{name}")
 
+    def result(self, schema: str) -> DataFrame:
+        """The table at ``output``; without rows if the job has written none."""
+        return Table(self._spark, self.output, schema).read()
+
     def in_two_deliveries(self, cutoff: datetime, *recorded: FolderTopic) -> Iterator[list[FolderTopic]]:
         """Yield copies of topics twice: as they stood at ``cutoff``, and again after the rest has arrived."""
         inboxes = [self.topic(f"inbox-{number}") for number in range(len(recorded))]

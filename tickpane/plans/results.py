@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickpane.sources.scratch import scratch_folder
 from tickpane.sources.tables import Table
@@ -13,7 +12,7 @@ from tickpane.sources.topics import open_topic
 def stored(rows: DataFrame, output: str | None, *partition_by: str) -> DataFrame:
     """Replace the table ``output``, or a new working table, by ``rows``, and read it back."""
     spark = rows.sparkSession
-    table = Table(spark, output or scratch_folder(spark, "result"), {name: F.col(name) for name in partition_by})
+    table = Table(spark, output or scratch_folder(spark, "result"), rows.schema, partition_by)
     table.replace(rows)
     return table.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickpane import schemas
 from tickpane.operators import robust, scoring, signals
-from tickpane.operators.messages import decode_scores, decode_stats, unnest
+from tickpane.operators.messages import decode_scores, message_times, unnest
 from tickpane.operators.published_scores import published_grid, scores_against_latest, scores_as_of_arrival
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
@@ -31,15 +31,16 @@ def quotes_to_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages over the landed responses and return the documents in the score store."""
     replay = Replay(spark, "application", Mode.DRAIN)
     responses, store = Feed(spark, data_dir).quote_responses.stream(), ParquetScoreStore(spark, replay.output)
-    start_application(responses, Topics.in_folder(spark, replay.folder), store, f"{replay.folder}/quarantine", replay.run)
+    topics = Topics(*map(replay.topic, ("prices", "stats", "scores")))
+    start_application(responses, topics, store, f"{replay.folder}/quarantine", replay.run)
     return store.read().drop("doc_id")
 
 
 def zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the score job over the price and statistics topics and return every entry it published."""
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores", Mode.DRAIN)
-    scores, limits = replay.topic("scores"), JoinLimits(grid=published_grid(decode_stats(feed.stats_messages.read())))
-    start_scores(feed.tick_messages, feed.stats_messages, scores, replay.run, limits)
+    scores = replay.topic("scores")
+    start_scores(feed.tick_messages, feed.stats_messages, scores, replay.run, _recorded_limits(feed))
     return _published_entries(scores)
 
 
@@ -69,7 +70,7 @@ def zscore_restart(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAUL
     Waiting rows still find their partners, and input behind the 1-second limit is dropped.
     """
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores-restart")
-    limits = JoinLimits(grid=published_grid(decode_stats(feed.stats_messages.read())))
+    limits = _recorded_limits(feed)
     for prices, stats in replay.in_two_deliveries(cutoff, feed.tick_messages, feed.stats_messages):
         start_pair_log(prices, stats, replay.output, replay.run, limits)
     return spark.read.parquet(replay.output)
@@ -100,7 +101,8 @@ def price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def zscore_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score archived ticks against the six completed windows that start at them, into one folder per label."""
     scores = scoring.forward_scores(Feed(spark, data_dir).ticks.read())
-    return stored(scores.select("tick_id", "window_label", "symbol", "event_time", "zscore_price"), output, "window_label")
+    scores = scores.select("tick_id", "window_label", "symbol", "event_time", "zscore_price")
+    return stored(scores, output, "window_label")
 
 
 def event_series_zscore(
@@ -143,6 +145,12 @@ def ewma_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.exponential_scores(Feed(spark, data_dir).ticks.read())
 
 
+def _recorded_limits(feed: Feed) -> JoinLimits:
+    """The standard limits, with the grid that a live deployment would be told taken from the recording."""
+    starts = message_times(feed.stats_messages.read(), "stats").withColumnRenamed("time", "window_start")
+    return JoinLimits(grid=published_grid(starts))
+
+
 def _published_entries(scores: Topic) -> DataFrame:
     messages = decode_scores(scores.read()).withColumn("n_entries", F.size("zscores").cast("long"))
     return unnest(messages, "zscores").select("score_time", "symbol", "window_label", "zscore_price", "n_entries")

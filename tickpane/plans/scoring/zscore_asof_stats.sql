@@ -1,6 +1,8 @@
 WITH versions AS (
     SELECT * FROM stats_entries SEMI JOIN window_lengths USING (window_label)
-    QUALIFY row_number() OVER (PARTITION BY symbol, window_label, arrived_at ORDER BY msg_offset DESC, entry_index DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, window_label, arrived_at ORDER BY msg_offset DESC, entry_index DESC
+    ) = 1
 ),
 wanted AS (SELECT * FROM topic_ticks, window_lengths WHERE price IS NOT NULL)
 SELECT tick.msg_offset AS tick_offset, tick.window_label, tick.symbol, entry.msg_offset AS stats_offset,

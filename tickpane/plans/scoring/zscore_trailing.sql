@@ -4,7 +4,8 @@ WITH scores AS (
                 ELSE (price - avg(price) OVER behind) / stddev_samp(price) OVER behind END AS score
     FROM used_ticks, window_lengths
     WINDOW behind AS (
-        PARTITION BY symbol, window_label ORDER BY t // 10000000 * 10000000 RANGE BETWEEN length PRECEDING AND 1 PRECEDING
+        PARTITION BY symbol, window_label ORDER BY t // 10000000 * 10000000
+        RANGE BETWEEN length PRECEDING AND 1 PRECEDING
     )
 )
 SELECT tick_id, symbol, event_time,

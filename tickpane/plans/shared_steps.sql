@@ -67,8 +67,10 @@ stats_entries AS (
            CASE WHEN json_type(entry, '$.avg_price') <> 'VARCHAR' OR NOT isfinite(mean) THEN mean END AS avg_price,
            CASE WHEN json_type(entry, '$.std_price') <> 'VARCHAR' OR NOT isfinite(std) THEN std END AS std_price
     FROM (
-        SELECT *, TRY_CAST(entry ->> '$.avg_price' AS DOUBLE) AS mean, TRY_CAST(entry ->> '$.std_price' AS DOUBLE) AS std
-        FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM topic_stats)
+        SELECT *, TRY_CAST(entry ->> '$.avg_price' AS DOUBLE) AS mean,
+               TRY_CAST(entry ->> '$.std_price' AS DOUBLE) AS std
+        FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+              FROM topic_stats)
     )
 )
 
@@ -86,10 +88,12 @@ topic_scores AS (
 
 score_entries AS (
     SELECT msg_offset, (place - 1)::INTEGER AS entry_index, score_time, symbol, entry ->> '$.window' AS window_label,
-           CASE WHEN json_type(entry, '$.zscore_price') <> 'VARCHAR' OR NOT isfinite(score) THEN score END AS zscore_price
+           CASE WHEN json_type(entry, '$.zscore_price') <> 'VARCHAR' OR NOT isfinite(score)
+                THEN score END AS zscore_price
     FROM (
         SELECT *, TRY_CAST(entry ->> '$.zscore_price' AS DOUBLE) AS score
-        FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM topic_scores)
+        FROM (SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+              FROM topic_scores)
     )
 )
 
@@ -100,7 +104,9 @@ routed_scores AS (
 
 last_scores AS (
     SELECT * FROM routed_scores
-    QUALIFY row_number() OVER (PARTITION BY window_label, symbol, score_time ORDER BY msg_offset DESC, entry_index DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY window_label, symbol, score_time ORDER BY msg_offset DESC, entry_index DESC
+    ) = 1
 )
 
 dated_documents AS (
@@ -120,7 +126,8 @@ topic_memberships AS (
 
 -- Both directions of every link.
 linked_symbols AS (
-    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_minutes, corr(a.log_return, b.log_return) AS correlation
+    SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_minutes,
+           corr(a.log_return, b.log_return) AS correlation
     FROM minute_returns a JOIN minute_returns b ON a.minute = b.minute AND a.symbol <> b.symbol
     GROUP BY ALL
     HAVING n_minutes >= 30 AND round(correlation, 6) >= 0.6

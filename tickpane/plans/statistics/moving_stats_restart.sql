@@ -7,5 +7,6 @@ SELECT symbol, make_timestamptz(start) AS window_start, window_label, count(*) A
             WHEN min(price) = max(price) THEN 0
             ELSE stddev_samp(price) FILTER (isfinite(price)) END AS std_price
 FROM topic_memberships
-WHERE arrived_at < TIMESTAMPTZ '2025-03-01 00:00:00Z' OR coalesce(start + length > (SELECT watermark FROM first_run), true)
+WHERE arrived_at < TIMESTAMPTZ '2025-03-01 00:00:00Z'
+   OR coalesce(start + length > (SELECT watermark FROM first_run), true)
 GROUP BY symbol, start, window_label

@@ -12,6 +12,7 @@ from tickpane.operators.messages import STATS_VALUES, decode_ticks, latest_stats
 from tickpane.operators.moving_stats import WINDOW_KEY
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import stored
+from tickpane.plans.statistics.late_ticks import RepairableStats
 from tickpane.sources.feed import Feed
 from tickpane.sources.scratch import scratch_folder
 from tickpane.streaming.statistics import start_closed_windows, start_statistics
@@ -58,7 +59,7 @@ def moving_stats_revisions(spark: SparkSession, data_dir: str, labels: tuple[str
 def stats_late_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the statistics of punctual ticks, merge the late ones in, and return the windows that changed."""
     ticks = Feed(spark, data_dir).ticks.read()
-    table = repair.RepairableStats(spark, output or scratch_folder(spark, "repair"))
+    table = RepairableStats(spark, output or scratch_folder(spark, "repair"))
     table.rebuild(ticks.where(~repair.is_late()))
     table.merge_late(ticks.where(repair.is_late()))
     action = F.when(F.col("n_late") == F.col("n_ticks"), "inserted").otherwise("updated").alias("merge_action")
@@ -82,4 +83,5 @@ def moving_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means and deviations after removing prices beyond three deviations until none is left."""
-    return robust.sigma_clipped_stats(Feed(spark, data_dir).ticks.read()).withColumnRenamed("bucket_start", "hour_start")
+    clipped = robust.sigma_clipped_stats(Feed(spark, data_dir).ticks.read())
+    return clipped.withColumnRenamed("bucket_start", "hour_start")

@@ -8,5 +8,6 @@ SELECT breaches.symbol, breaches.window_label,
        first(zscore_price ORDER BY abs(zscore_price) DESC, t, zscore_price DESC) AS peak_score,
        make_timestamptz(first(t ORDER BY abs(zscore_price) DESC, t)) AS peak_time
 FROM breaches
-ASOF JOIN openings ON openings.symbol = breaches.symbol AND openings.window_label = breaches.window_label AND t >= opened
+ASOF JOIN openings
+  ON openings.symbol = breaches.symbol AND openings.window_label = breaches.window_label AND t >= opened
 GROUP BY breaches.symbol, breaches.window_label, opened

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickpane import schemas
 from tickpane.functions.times import iso_text
 from tickpane.operators import topic_audits
-from tickpane.operators.messages import STATS_KEY, STATS_VALUES, compact_stats, score_entries, stats_entries
+from tickpane.operators.messages import (
+    STATS_KEY,
+    STATS_VALUES,
+    compact_stats,
+    export_scores,
+    score_entries,
+    stats_entries,
+)
+from tickpane.operators.scoring import forward_scores, greatest_scores
 from tickpane.plans.replay import Replay
 from tickpane.plans.results import published, stored
 from tickpane.sources.feed import Feed
 from tickpane.sources.scratch import staged
-from tickpane.sources.tables import Table, by_hour
 from tickpane.streaming.current_tables import start_latest_stats
 
 
@@ -24,9 +32,8 @@ def stats_topic_flatten(spark: SparkSession, data_dir: str, output: str | None =
 def stats_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the statistics topic into a keyed table that holds each window's last revision."""
     replay = Replay(spark, "latest-stats")
-    table = Table(spark, replay.output, by_hour("window_start"))
-    start_latest_stats(Feed(spark, data_dir).stats_messages, table, replay.run)
-    return table.read()
+    start_latest_stats(Feed(spark, data_dir).stats_messages, replay.output, replay.run)
+    return replay.result(schemas.LATEST_STATS).drop("entry_index")
 
 
 def stats_topic_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,6 +54,18 @@ def stats_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.revision_drift(Feed(spark, data_dir).stats_messages.read())
 
 
+def early_score_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong scores against a window's first revision were, and how many alarms they raised or missed."""
+    feed = Feed(spark, data_dir)
+    return topic_audits.early_score_errors(feed.tick_messages.read(), feed.stats_messages.read())
+
+
+def score_topic_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive's scores as score messages, so that the load job can fill a store after an outage."""
+    documents = greatest_scores(forward_scores(Feed(spark, data_dir).ticks.read()))
+    return published(staged(export_scores(documents), "backfilled-scores"), output)
+
+
 def score_topic_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the score topic as a flat history table that says what the load job does with each entry."""
     entries = score_entries(Feed(spark, data_dir).score_messages.read())
@@ -67,4 +86,5 @@ def score_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and hour, how many ticks could be scored, had statistics, and got a published score."""
     feed = Feed(spark, data_dir)
-    return topic_audits.score_coverage(feed.tick_messages.read(), feed.stats_messages.read(), feed.score_messages.read())
+    ticks, stats, scores = feed.tick_messages.read(), feed.stats_messages.read(), feed.score_messages.read()
+    return topic_audits.score_coverage(ticks, stats, scores)

@@ -7,7 +7,8 @@ WITH compared AS (
 )
 SELECT *,
        CASE WHEN n_ticks = 0 THEN 'no_ticks'
-            WHEN published_avg IS NULL OR NOT isfinite(published_avg) OR NOT isfinite(recomputed_avg) THEN 'not_comparable'
+            WHEN published_avg IS NULL OR NOT isfinite(published_avg) OR NOT isfinite(recomputed_avg)
+            THEN 'not_comparable'
             WHEN abs(published_avg - recomputed_avg) <= 0.001 * abs(recomputed_avg) THEN 'agrees'
             ELSE 'differs' END AS status
 FROM compared

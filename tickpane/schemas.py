@@ -1,4 +1,4 @@
-"""Declared schemas of the feed's tables and of the JSON bodies on its three topics."""
+"""Declared schemas of the feed's tables, of the jobs' result tables and of the JSON bodies on its three topics."""
 
 TOPIC = "msg_offset BIGINT, arrived_at TIMESTAMP, msg_value BINARY"
 QUOTE_RESPONSES = "quote_id BIGINT, symbol STRING, payload STRING, received_at TIMESTAMP"
@@ -11,6 +11,15 @@ WINDOW_STATS = (
 )
 FINAL_SCORES = "msg_offset BIGINT, window_label STRING, symbol STRING, event_time TIMESTAMP, zscore_price DOUBLE"
 ALERTS = "msg_offset BIGINT, symbol STRING, event_time TIMESTAMP, price DOUBLE, zscore_price DOUBLE"
+LATEST_PRICES = "symbol STRING, tick_id BIGINT, event_time TIMESTAMP, price DOUBLE, n_ticks BIGINT"
+LATEST_STATS = (
+    "symbol STRING, window_start TIMESTAMP, window_label STRING, avg_price DOUBLE, std_price DOUBLE, "
+    "msg_offset BIGINT, entry_index INT, n_revisions BIGINT"
+)
+PRICE_BARS = (
+    "symbol STRING, bar_start TIMESTAMP, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, "
+    "close_price DOUBLE, n_ticks BIGINT, opened DECIMAL(38, 0), closed DECIMAL(38, 0)"
+)
 
 # The wire format: the fields of each topic's JSON body, in the order they are written, and the
 # pattern of the times in them.

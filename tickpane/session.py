@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the session runs in a single JVM rather than on a cluster."""
@@ -30,6 +32,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle gets where Spark cannot adapt their number to the data.
+
+    That is the session's setting, except that a single JVM gains nothing from more than it has cores.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if runs_locally(spark) else configured
+
+
 def unless_configured(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
     """Those of ``values`` on which the session has no setting of its own."""
     return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}

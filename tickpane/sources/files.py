@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,12 +50,13 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.reveal(draft, name)
+        self.move(draft, name)
 
-    def reveal(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name in one step. An existing ``name`` is an error."""
-        if self.exists(name) or not self._system.rename(self._path(draft), self._path(name)):
-            raise FileExistsError(f"cannot create {self._path(name).toString()}; is another job writing there?")
+    def move(self, name: str, target: str) -> None:
+        """Give a file or folder a new name in one step. An existing ``target`` is an error."""
+        self.ensure_folder(posixpath.dirname(target) or ".")
+        if self.exists(target) or not self._system.rename(self._path(name), self._path(target)):
+            raise FileExistsError(f"cannot create {self._path(target).toString()}; is another job writing there?")
 
     def discard(self, name: str) -> None:
         """Delete a file or folder that the caller created in this run."""

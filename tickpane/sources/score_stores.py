@@ -9,15 +9,16 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import parse_iso
 from tickpane.schemas import SCORE_DOCUMENTS
-from tickpane.sources.tables import Table, by_hour, newer_row
+from tickpane.sources.tables import Table
 
 DOCUMENT_KEY = ("window_label", "symbol", "score_time")
 COLLECTION_PREFIX = "zscore-"
+_VERSION = ("doc_id", "zscore_price", "msg_offset")
 
 
 class ScoreStore(Protocol):
@@ -34,24 +35,30 @@ class ParquetScoreStore:
     whatever order and however often batches are loaded.
     """
 
-    _COLUMNS = (*DOCUMENT_KEY, "doc_id", "zscore_price")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        partitions = {"window_label": F.col("window_label"), **by_hour(parse_iso(F.col("score_time")))}
-        self._spark = spark
-        self._table = Table(spark, path, partitions)
+        schema = f"{SCORE_DOCUMENTS}, msg_offset BIGINT"
+        self._table = Table(spark, path, schema, ["window_label"], time=parse_iso(F.col("score_time")))
 
     def restore(self, documents: DataFrame) -> None:
         """Start over from ``documents``. They count as older than any message."""
-        self._table.replace(documents.select(*self._COLUMNS, F.lit(None).cast("long").alias("msg_offset")))
+        self._table.replace(documents.withColumn("msg_offset", F.lit(None).cast("long")))
 
     def upsert(self, documents: DataFrame) -> None:
-        self._table.upsert(documents.select(*self._COLUMNS, "msg_offset"), DOCUMENT_KEY, newer_row("msg_offset"))
+        self._table.upsert(documents.select(*DOCUMENT_KEY, *_VERSION), _newest_documents)
 
     def read(self) -> DataFrame:
         """The documents of all collections; none before the first load."""
-        documents = self._table.read() if self._table.exists() else self._spark.createDataFrame([], SCORE_DOCUMENTS)
-        return documents.select(*self._COLUMNS)
+        return self._table.read().select(*DOCUMENT_KEY, "doc_id", "zscore_price")
+
+
+def _newest_documents(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    pairs = stored.alias("stored").join(loaded.alias("loaded"), ["symbol", "score_time", "window_label"], "full")
+    stays = F.isnull("loaded.msg_offset") | (F.col("stored.msg_offset") > F.col("loaded.msg_offset"))
+
+    def newest(name: str) -> Column:
+        return F.when(stays, F.col(f"stored.{name}")).otherwise(F.col(f"loaded.{name}")).alias(name)
+
+    return pairs.select(*DOCUMENT_KEY, *map(newest, _VERSION))
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ class BatchId(NamedTuple):
 
 
 class SegmentFolder:
-    """A folder with one Parquet subfolder per append, named ``<last offset>_<writer>_<batch>``.
+    """A folder with one Parquet subfolder per append, named ``segment=<last offset>_<writer>_<batch>``.
 
     A segment is written under a hidden name and then renamed, so readers see all of it or nothing.
     Like a streaming checkpoint, this needs storage with atomic renames and one writer at a time.
@@ -42,10 +42,12 @@ class SegmentFolder:
         A repeated or empty batch adds nothing.
         """
         writer, number = batch or BatchId(uuid.uuid4().hex, 0)
-        if self._files.last_match(f"[0-9]*_{writer}_{number}"):
+        if self._files.last_match(f"segment=*_{writer}_{number}"):
+            # A stream's state and watermark advance only if the batch is computed.
+            rows.write.save(format="noop", mode="append")
             return False
-        previous = self._files.last_match("[0-9]*_*_*")
-        first_offset = int(previous.partition("_")[0]) + 1 if previous else 0
+        previous = self._files.last_match("segment=*")
+        first_offset = int(previous.removeprefix("segment=").partition("_")[0]) + 1 if previous else 0
         numbered = rows.withColumn(offset_column, _offset_within_batch() + first_offset)
 
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -53,7 +55,7 @@ class SegmentFolder:
         numbered.write.parquet(draft_rows)
         last_offset = self._spark.read.schema(numbered.schema).parquet(draft_rows).agg(F.max(offset_column)).first()[0]
         if last_offset is not None:
-            self._files.reveal(f"{draft}/rows", f"{last_offset:019d}_{writer}_{number}")
+            self._files.move(f"{draft}/rows", f"segment={last_offset:019d}_{writer}_{number}")
         self._files.discard(draft)
         return last_offset is not None
 

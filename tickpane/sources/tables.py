@@ -1,147 +1,136 @@
-"""Parquet result tables that can be replaced or upserted without ever being half-written."""
+"""Result tables in plain Parquet that can be replaced or upserted, and that survive a failed write."""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections import deque
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickpane.functions.times import bucket_number
 from tickpane.sources.files import Files
+from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId
 from tickpane.windows import HOUR
 
-# Readers that are still on one of this many recent versions keep their files.
-_VERSIONS_KEPT = 10
+# Takes the stored rows and the changes, and returns the rows to store in their place.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-def by_hour(time: Column | str) -> dict[str, Column]:
-    """A partitioning by the UTC hour of ``time``."""
-    return {"epoch_hour": bucket_number(time, HOUR)}
-
-
-def newer_row(*order: str) -> Column:
-    """For :meth:`Table.upsert`: whichever of the two rows is greater in the ``order`` columns."""
-    stored, incoming = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("stored", "incoming"))
-    return F.when(incoming >= stored, F.col("incoming")).otherwise(F.col("stored"))
-
-
-@dataclass(frozen=True)
-class _Version:
-    """What a table holds: each partition's current write folder and each writer's last batch."""
-
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: BatchId | None) -> bool:
-        return batch is not None and batch.number <= self.applied.get(batch.writer, -1)
+_HOUR_FOLDER = "epoch_hour"
 
 
 class Table:
-    """A result table under ``path``, with one writer at a time.
+    """A table under ``path`` that ``spark.read.parquet`` can open, with one writer at a time.
 
-    Plain Parquet has no MERGE, and overwriting in place loses the table if the job dies halfway. So
-    every write goes to a new ``write=<id>`` folder, and a small file in ``_versions`` then names the
-    current folder of each partition. A ``Table`` clears away only its own outdated writes; nothing
-    that was under ``path`` before is ever deleted.
+    It has folders for the ``partition_by`` columns and, below them, for the UTC hours of ``time``.
 
-    ``partitions`` maps folder names to their expressions. A name that is not one of the rows' own
-    columns exists only in the folder layout.
+    Overwriting in place would lose the table if the job died halfway, and cannot read what it replaces.
+    So new files are written to a hidden folder and then moved in, following a list that the next run
+    completes if need be. Replaced files are deleted only if this object wrote them. All others go to the
+    hidden folder ``_replaced``, for the table's owner to restore or expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: Mapping[str, Column] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        time: Column | str | None = None,
+    ) -> None:
         self._spark = spark
         self._path = path
-        self._partitions = dict(partitions or {})
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._hour = {} if time is None else {_HOUR_FOLDER: bucket_number(time, HOUR)}
+        self._levels = [*partition_by, *self._hour]
+        self._data_files = "*=*/" * len(self._levels) + "part-*"
+        self._written: set[str] = set()
         self._files = Files(spark, path)
-        self._created: set[str] = set()
-        self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
-
-    def exists(self) -> bool:
-        """Whether anything was ever written, be it no rows."""
-        return self._current().schema is not None
-
-    def includes(self, batch: BatchId) -> bool:
-        """Whether ``batch`` has been applied."""
-        return self._current().includes(batch)
+        self._files.ensure_folder()
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not show in the returned DataFrame."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._path}")
-        return self._scan(version.folders, StructType.fromJson(version.schema))
+        """The current rows."""
+        return self._scan([""])
+
+    def has_applied(self, batch: BatchId | None) -> bool:
+        """Complete any interrupted write, and say whether ``batch`` is then part of the table."""
+        for moves in self._files.matches("_draft-*/_moves.json"):
+            self._move(json.loads(self._files.read_text(moves)))
+        notes = self._files.matches(f"_batch_{batch.writer}_*") if batch else []
+        return any(int(note.rpartition("_")[2]) >= batch.number for note in notes)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        version = self._current()
-        if not version.includes(batch):
-            applied = dict([batch] if batch else [])
-            self._commit(_Version(version.number + 1, rows.schema.jsonValue(), self._write(rows), applied))
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], when_matched: Column, batch: BatchId | None = None) -> None:
-        """Merge ``changes``, which hold one row per non-null ``key``, into the table.
-
-        New keys are inserted. For a known key, ``when_matched`` builds the struct of all other
-        columns from the structs ``stored`` and ``incoming``. Only partitions that receive a change are
-        read and rewritten, so the key must determine the partition. A repeated ``batch`` is ignored.
+        """Make ``rows`` the whole table, and forget all earlier batches. A repeated ``batch`` is ignored."""
+        if not self.has_applied(batch):
+            self._swap_in(rows, self._files.matches(self._data_files) + self._files.matches("_batch_*"), batch)
+
+    def upsert(self, changes: DataFrame, merge: Merge, batch: BatchId | None = None) -> None:
+        """Merge ``changes``, which hold one row per key, into the table. A repeated ``batch`` is ignored.
+
+        Only folders that receive a change are read and rewritten, so a key must determine its folder.
         """
-        version = self._current()
-        if version.includes(batch):
+        if self.has_applied(batch):
+            return
+        if not self._files.last_match("*=*" if self._levels else self._data_files):
+            self._swap_in(changes, [], batch)
             return
-        written = self._write(changes)
-        shared = written.keys() & version.folders.keys()
-        if shared:
-            stored = self._scan({name: version.folders[name] for name in shared}, changes.schema)
-            incoming = self._scan({name: written[name] for name in shared}, changes.schema)
-            written |= self._write(_merge(stored, incoming, list(key), when_matched))
-        applied = version.applied | dict([batch] if batch else [])
-        self._commit(_Version(version.number + 1, changes.schema.jsonValue(), version.folders | written, applied))
-
-    def _current(self) -> _Version:
-        newest = self._files.last_match("_versions/*.json")
-        return _Version(**json.loads(self._files.read_text(newest))) if newest else _Version()
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        self._created.add(folder)
-        if not self._partitions:
-            rows.write.parquet(f"{self._path}/{folder}")
-            return {"": folder}
-        rows.withColumns(self._partitions).write.parquet(f"{self._path}/{folder}", partitionBy=list(self._partitions))
-        names = self._files.matches(folder + "/*=*" * len(self._partitions))
-        return {name.removeprefix(f"{folder}/"): folder for name in names}
-
-    def _scan(self, folders: Mapping[str, str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], schema)
-        paths = [f"{self._path}/{folder}/{partition}" for partition, folder in folders.items()]
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*paths).select(schema.names)
-
-    def _commit(self, version: _Version) -> None:
-        name = f"_versions/{version.number:019d}.json"
-        self._files.ensure_folder("_versions")
-        self._files.publish_text(name, json.dumps(asdict(version)))
-        self._created.add(name)
-        self._recently_used.append({name, *version.folders.values()})
-        for outdated in self._created.difference(*self._recently_used):
-            self._files.discard(outdated)
-            self._created.remove(outdated)
-
-
-def _merge(stored: DataFrame, incoming: DataFrame, key: list[str], when_matched: Column) -> DataFrame:
-    values = F.struct(*[name for name in incoming.columns if name not in key])
-    pairs = stored.select(*key, values.alias("stored")).join(
-        incoming.select(*key, values.alias("incoming")), key, "full"
-    )
-    matched = F.isnotnull("stored") & F.isnotnull("incoming")
-    row = F.when(matched, when_matched).otherwise(F.coalesce("stored", "incoming"))
-    return pairs.select(*key, F.inline(F.array(row))).select(incoming.columns)
+        with cached(changes):
+            touched = {folder: self._files.matches(f"{folder}part-*") for folder in self._folders_of(changes)}
+            filled = [folder for folder, names in touched.items() if names]
+            if touched:
+                rows = merge(self._scan(filled), changes) if filled else changes
+                self._swap_in(rows, [name for folder in filled for name in touched[folder]], batch)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*[f"{self._path}/{folder}" for folder in folders]).select(self._schema.names)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        places = rows.withColumns(self._hour).select(self._levels).distinct().collect()
+        return ["".join(map(_folder_name, self._levels, place)) for place in places]
+
+    def _swap_in(self, rows: DataFrame, outdated: list[str], batch: BatchId | None) -> None:
+        write_id = uuid.uuid4().hex
+        draft = f"_draft-{write_id}"
+        fresh = self._write(rows, draft)
+        if batch:
+            outdated = outdated + self._files.matches(f"_batch_{batch.writer}_*")
+            fresh.append(f"_batch_{batch.writer}_{batch.number}")
+            self._files.publish_text(f"{draft}/{fresh[-1]}", "")
+
+        moves = {
+            **{name: f"_replaced/{write_id}/{name}" for name in outdated},
+            **{f"{draft}/{name}": name for name in fresh},
+            f"{draft}/_moves.json": f"{draft}/_moved.json",
+        }
+        # Once the list is there, the write counts as done.
+        self._files.publish_text(f"{draft}/_moves.json", json.dumps(moves))
+        for name in self._written.intersection(outdated):
+            self._files.discard(name)
+        self._move(moves)
+        self._files.discard(draft)
+        self._written = self._written.difference(outdated).union(fresh)
+
+    def _write(self, rows: DataFrame, draft: str) -> list[str]:
+        rows = rows.select(self._schema.names)
+        if self._hour:
+            # Otherwise every task would leave a small file in every hour.
+            rows = rows.withColumns(self._hour).hint("rebalance", *self._levels)
+        rows.write.parquet(f"{self._path}/{draft}", partitionBy=self._levels)
+        return [name.removeprefix(f"{draft}/") for name in self._files.matches(f"{draft}/{self._data_files}")]
+
+    def _move(self, moves: Mapping[str, str]) -> None:
+        for name, target in moves.items():
+            if self._files.exists(name):
+                self._files.move(name, target)
+
+
+def _folder_name(column: str, value: str | int | None) -> str:
+    """The folder in which Spark puts a partition's rows, for values that it does not have to escape."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    if not re.fullmatch(r"[\w.-]+", text, re.ASCII):
+        raise ValueError(f"cannot upsert rows whose {column} is {value!r}")
+    return f"{column}={text}/"

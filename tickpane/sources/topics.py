@@ -113,14 +113,15 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in properties.items()}
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in the folder ``address``.
 
     The option ``startingOffsets`` says where a new checkpoint begins; all others go to the client.
+    With ``create``, a missing folder is made.
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(spark, address)
+        return FolderTopic.create(spark, address) if create else FolderTopic(spark, address)
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError("a Kafka address needs servers and a topic: kafka://host:port/name")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpane.functions.moments import for_threshold, varies, zscore_within
+from tickpane import schemas
+from tickpane.functions.moments import MOMENTS_TYPE, for_threshold, varies, zscore_within
 from tickpane.functions.times import bucket_number, floor_div, micros
 from tickpane.operators.messages import decode_ticks
 from tickpane.operators.ordered import State, recurrence
@@ -28,6 +29,9 @@ from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.windows import MINUTE, SLIDE, STATS_LATENESS
 
+# A row of the job's memory is the horizon, a waiting tick, a recent pane or a recent alert.
+_MEMORY = f"kind STRING, pane BIGINT, moments {MOMENTS_TYPE}, {schemas.ALERTS}"
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -56,10 +60,10 @@ def start_alerts(
     """
     ticks = plausible_ticks(decode_ticks(prices.stream())).select("msg_offset", "symbol", "event_time", "price")
     alerts = SegmentFolder(ticks.sparkSession, path)
-    memory = Table(ticks.sparkSession, f"{run.checkpoint}/memory")
+    memory = Table(ticks.sparkSession, f"{run.checkpoint}/memory", _MEMORY)
 
     def judge(arrivals: DataFrame, batch: BatchId) -> None:
-        if not memory.includes(batch):
+        if not memory.has_applied(batch):
             with cached(arrivals.withColumn("pane", bucket_number("event_time", SLIDE))) as new_ticks:
                 _judge_batch(new_ticks, batch, memory, alerts, rule, lateness)
 
@@ -70,17 +74,18 @@ def _judge_batch(
     new_ticks: DataFrame, batch: BatchId, memory: Table, alerts: SegmentFolder, rule: AlertRule, lateness: timedelta
 ) -> None:
     """Judge the panes that this batch settles, then store the waiting ticks, recent panes and recent alerts."""
-    remembered = memory.read() if memory.exists() else None
+    remembered = memory.read()
 
     def with_earlier(kind: str, rows: DataFrame) -> DataFrame:
-        return rows if remembered is None else rows.union(remembered.where(F.col("kind") == kind).select(rows.columns))
+        return rows.union(remembered.where(F.col("kind") == kind).select(rows.columns))
 
     # Panes before a horizon are settled.
     pane = F.col("pane")
-    reached = new_ticks.agg(floor_div(F.max(F.unix_micros("event_time")) - micros(lateness), micros(SLIDE))).first()[0]
+    front = floor_div(F.max(F.unix_micros("event_time")) - micros(lateness), micros(SLIDE))
+    earlier_horizon = remembered.where(F.col("kind") == "horizon").select(pane).scalar()
+    reached, settled_before = new_ticks.agg(front).select("*", earlier_horizon).first()
     if reached is None:
         return
-    settled_before = None if remembered is None else remembered.where(F.col("kind") == "horizon").first()["pane"]
     horizon = reached if settled_before is None else max(reached, settled_before)
     unjudged = F.lit(True) if settled_before is None else pane >= settled_before
 

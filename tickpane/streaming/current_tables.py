@@ -6,83 +6,47 @@ order, so these jobs need no watermark and no row is ever too late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpane.functions.times import floor_time, micros
-from tickpane.operators.messages import STATS_KEY, STATS_VALUES, latest_entries, stats_entries
-from tickpane.operators.ticks import in_tick_order, plausible_ticks
+from tickpane import schemas
+from tickpane.operators import current
 from tickpane.sources.segments import BatchId
-from tickpane.sources.tables import Table, newer_row
+from tickpane.sources.tables import Table
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.windows import MINUTE
 
 
-def start_latest_prices(ticks: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Keep each symbol's newest plausible tick, and the number of its ticks, in ``table``."""
-    newest = newer_row("event_time", "tick_id").withField("n_ticks", _added("n_ticks"))
+def start_latest_prices(ticks: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Keep each symbol's newest plausible tick, and the number of its ticks, in the table ``path``."""
+    table = Table(ticks.sparkSession, path, schemas.LATEST_PRICES)
+    return _keep_current(current.single_prices(ticks), current.combine_prices, table, run)
 
-    def merge(rows: DataFrame, batch: BatchId) -> None:
-        symbols = rows.groupBy("symbol").agg(F.max(in_tick_order()).alias("tick"), F.count("*").alias("n_ticks"))
-        changes = symbols.select("symbol", "tick.tick_id", "tick.event_time", "tick.price", "n_ticks")
-        table.upsert(changes, ["symbol"], newest, batch)
 
-    return run.for_each_batch(plausible_ticks(ticks).select("symbol", "tick_id", "event_time", "price"), merge)
+def start_latest_stats(stats: Topic, path: str, run: Run) -> StreamingQuery:
+    """Keep each window's last published revision, and the number of its revisions, in the table ``path``."""
+    revisions = current.single_revisions(stats.stream())
+    table = Table(revisions.sparkSession, path, schemas.LATEST_STATS, time="window_start")
+    return _keep_current(revisions, current.combine_revisions, table, run)
 
 
-def flag_quiet_feeds(latest_prices: DataFrame, silence: timedelta = MINUTE) -> DataFrame:
-    """Add ``is_quiet``: whether a symbol's newest tick lies more than ``silence`` behind the newest of all."""
-    instant = F.unix_micros("event_time")
-    front = latest_prices.agg(F.max(instant)).scalar()
-    return latest_prices.withColumn("is_quiet", front - instant > micros(silence))
+def start_price_bars(ticks: DataFrame, path: str, run: Run, length: timedelta = MINUTE) -> StreamingQuery:
+    """Keep one row of open, high, low and close per symbol and bar of plausible ticks in the table ``path``."""
+    table = Table(ticks.sparkSession, path, schemas.PRICE_BARS, time="bar_start")
+    return _keep_current(current.single_bars(ticks, length), current.combine_bars, table, run)
 
 
-def start_latest_stats(stats: Topic, table: Table, run: Run) -> StreamingQuery:
-    """Keep each window's last published revision, and the number of its revisions, in ``table``."""
-    latest = newer_row("msg_offset").withField("n_revisions", _added("n_revisions"))
+def _keep_current(
+    stream: DataFrame, combine: Callable[[DataFrame], DataFrame], table: Table, run: Run
+) -> StreamingQuery:
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return combine(stored.unionByName(changes))
 
-    def merge(messages: DataFrame, batch: BatchId) -> None:
-        entries = stats_entries(messages).dropna(subset=list(STATS_KEY))
-        changes = latest_entries(entries, STATS_KEY, STATS_VALUES).select(
-            "symbol", "window_start", "window_label", *STATS_VALUES, "msg_offset", "n_revisions"
-        )
-        table.upsert(changes, STATS_KEY, latest, batch)
+    def upsert(rows: DataFrame, batch: BatchId) -> None:
+        table.upsert(combine(rows), merge, batch)
 
-    return run.for_each_batch(stats.stream(), merge)
-
-
-def start_price_bars(ticks: DataFrame, table: Table, run: Run, length: timedelta = MINUTE) -> StreamingQuery:
-    """Keep one row per symbol and bar of plausible ticks in ``table``; see :func:`bar_prices`."""
-    combined = F.struct(
-        F.least("stored.first_tick", "incoming.first_tick").alias("first_tick"),
-        F.greatest("stored.last_tick", "incoming.last_tick").alias("last_tick"),
-        F.greatest("stored.high_price", "incoming.high_price").alias("high_price"),
-        F.least("stored.low_price", "incoming.low_price").alias("low_price"),
-        _added("n_ticks").alias("n_ticks"),
-    )
-
-    def merge(rows: DataFrame, batch: BatchId) -> None:
-        changes = rows.groupBy(floor_time("event_time", length).alias("bar_start"), "symbol").agg(
-            F.min(in_tick_order()).alias("first_tick"),
-            F.max(in_tick_order()).alias("last_tick"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.count("*").alias("n_ticks"),
-        )
-        table.upsert(changes, ["bar_start", "symbol"], combined, batch)
-
-    return run.for_each_batch(plausible_ticks(ticks).select("symbol", "tick_id", "event_time", "price"), merge)
-
-
-def bar_prices(bars: DataFrame) -> DataFrame:
-    """Stored bars as open, high, low and close, without the tick times that merging needs."""
-    open_price, close_price = F.col("first_tick.price").alias("open_price"), F.col("last_tick.price").alias("close_price")
-    return bars.select("symbol", "bar_start", open_price, "high_price", "low_price", close_price, "n_ticks")
-
-
-def _added(count: str) -> Column:
-    return F.col(f"stored.{count}") + F.col(f"incoming.{count}")
+    return run.for_each_batch(stream, upsert)

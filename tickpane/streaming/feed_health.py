@@ -35,7 +35,9 @@ def start_sessions(
     """Append to the table ``path`` each finished stretch of a symbol's ticks with no gap above ``max_gap``."""
     times = run.watermarked(timed_ticks(ticks).select("symbol", "event_time"), "event_time", lateness)
     sessions = times.groupBy("symbol", F.session_window("event_time", interval_text(max_gap))).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("n_ticks")
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("n_ticks"),
     )
     # Sessions are shuffled by symbol alone, so every task first merges what it has.
     with settings(ticks.sparkSession, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):

@@ -6,6 +6,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane.operators.messages import encode_ticks
@@ -34,4 +35,5 @@ def start_ingest(
             if rejects.append(rejected_responses(assessed), "reject_offset", batch):
                 _log.info("batch %d: responses without a usable price went to %s", batch.number, quarantine)
 
-    return run.for_each_batch(assess_responses(responses), route)
+    only_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+    return run.for_each_batch(assess_responses(responses).withColumn("payload", only_if_rejected), route)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickpane.functions.bodies import unpack
 from tickpane.functions.times import interval_text
-from tickpane.session import runs_locally, settings
+from tickpane.session import SHUFFLE_PARTITIONS, settings, task_count, unless_configured
 from tickpane.sources.files import Files
 from tickpane.sources.segments import BatchId
 from tickpane.windows import SECOND
@@ -21,7 +21,14 @@ from tickpane.windows import SECOND
 TRIGGER_INTERVAL = 10 * SECOND
 # In epoch microseconds: later than any real time, yet far from overflowing.
 _END_OF_TIME = 2**62
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A backlog can put more rows into a join's or a deduplication's state than the executors' heaps hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Mode(Enum):
@@ -92,12 +99,9 @@ class Run:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         live = self.mode is Mode.LIVE
-        writer = writer.trigger(processingTime=interval_text(self.interval)) if live else writer.trigger(availableNow=True)
-        # Every partition keeps its own state files, and one JVM gains nothing from more than it has cores.
-        cores = spark.sparkContext.defaultParallelism
-        oversized = runs_locally(spark) and int(spark.conf.get(_SHUFFLE_PARTITIONS)) > cores
-        with settings(spark, {_SHUFFLE_PARTITIONS: str(cores)} if oversized else {}):
-            query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
+        trigger = {"processingTime": interval_text(self.interval)} if live else {"availableNow": True}
+        with settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark)), **unless_configured(spark, _STATE_ON_DISK)}):
+            query = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
         if not live:
             try:
                 query.awaitTermination()
@@ -111,3 +115,13 @@ def await_trigger(query: StreamingQuery, without_input: bool = False) -> None:
     while (progress := query.lastProgress) is None or (without_input and progress.numInputRows):
         if query.awaitTermination(0.1):
             return
+
+
+def await_first_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of a job's live queries ends or fails, and then stop the others."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -96,14 +96,15 @@ def start_final_scores(
     symbol may have any number, wait as separate rows of join state.
     """
     closed_path = f"{run.checkpoint}/closed-windows"
-    closing = start_closed_windows(prices, closed_path, run.stage("windows"), windows, lateness, ticked_starts_only=True)
+    closing, joining = run.stage("windows"), run.stage("scores")
+    window_query = start_closed_windows(prices, closed_path, closing, windows, lateness, ticked_starts_only=True)
 
-    joining = run.stage("scores")
     ticks = complete_ticks(decode_ticks(prices.stream()))
     closed = ticks.sparkSession.readStream.schema(schemas.WINDOW_STATS).parquet(closed_path)
     pairs = match_starts(*_waiting(ticks, closed, joining, JoinLimits.for_closed_windows(windows, lateness)))
-    scores = pairs.select(F.col("tick_offset").alias("msg_offset"), "window_label", "symbol", "event_time", published_score())
-    return [closing, joining.append_to(scores, path, ["window_label"])]
+    offset = F.col("tick_offset").alias("msg_offset")
+    scores = pairs.select(offset, "window_label", "symbol", "event_time", published_score())
+    return [window_query, joining.append_to(scores, path, ["window_label"])]
 
 
 def _waiting(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -> tuple[DataFrame, DataFrame]:

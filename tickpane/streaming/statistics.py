@@ -12,6 +12,7 @@ from tickpane.functions.moments import statistics
 from tickpane.functions.times import bucket_start
 from tickpane.operators.messages import decode_ticks, encode_stats, entry_list
 from tickpane.operators.moving_stats import window_rows
+from tickpane.operators.ticks import complete_ticks
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.streaming.window_state import Emit, streamed_windows
@@ -54,5 +55,6 @@ def start_closed_windows(
     ticked_starts_only: bool = False,
 ) -> StreamingQuery:
     """Append each window's final statistics to the table ``path``, once, when it has closed."""
-    closed = streamed_windows(decode_ticks(prices.stream()), run, windows, lateness, Emit.CLOSED, ticked_starts_only)
+    ticks = complete_ticks(decode_ticks(prices.stream()))
+    closed = streamed_windows(ticks, run, windows, lateness, Emit.CLOSED, ticked_starts_only)
     return run.append_to(window_rows(closed, windows), path)

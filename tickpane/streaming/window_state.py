@@ -10,6 +10,7 @@ Lateness is judged per window, as Spark does it: a window closes once the greate
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -24,13 +25,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickpane.functions.moment_arrays import FIELDS, merge_ranges, merge_runs, run_starts
 from tickpane.functions.moments import moments
-from tickpane.functions.times import bucket_number, on_grid
+from tickpane.functions.times import bucket_number, micros, on_grid
 from tickpane.operators.sliding import pane_blocks
-from tickpane.operators.ticks import complete_ticks
+from tickpane.operators.ticks import timed_ticks
 from tickpane.streaming.runtime import Run
 from tickpane.windows import MILLISECOND, Windows
 
 _ROWS_PER_COMBINE = 500_000
+# What is kept of a pane. It is *ticked* if a tick lies exactly on its start.
+_PANE_FIELDS = ("pane", *FIELDS, "ticked")
+_NUMBER, _COUNT, _MOMENTS, _TICKED = 0, 1, slice(1, 4), 4
 # A pane number before all others: the closing boundary until there is a watermark.
 _NOTHING_CLOSED = -(2**62)
 
@@ -52,32 +56,19 @@ def streamed_windows(
 ) -> DataFrame:
     """``symbol, pane`` and one column of moments per label, which is null unless that window is due.
 
-    With ``ticked_starts_only``, only windows with a tick exactly on their start are emitted.
+    With ``ticked_starts_only``, only windows with a tick exactly on their start are emitted. That tick
+    needs no price, since the score job pairs it all the same.
     """
-    single_ticks = complete_ticks(ticks).select(
-        "symbol",
-        bucket_number("event_time", windows.slide).alias("pane"),
-        F.lit(1.0).alias("n"),
-        F.col("price").alias("mean"),
-        (F.col("price") - F.col("price")).alias("m2"),
-        on_grid("event_time", windows.slide).alias("ticked"),
-        F.unix_micros("event_time").alias("newest"),
-    )
-    # Combining on both sides of a shuffle leaves one row per pane, however many tasks saw its ticks.
-    schema = single_ticks.schema.toNullable()
-    panes = single_ticks.mapInArrow(_combine, schema).repartition("symbol", "pane").mapInArrow(_combine, schema)
     # Spark drops input behind the watermark, and a pane matters until its longest window has closed.
-    panes = run.watermarked(panes.withColumn("newest", F.timestamp_micros("newest")), "newest", lateness + windows.longest)
-
-    blocks = pane_blocks(*windows.ahead.values())
-    keeper = _PaneKeeper(windows.spans, windows.slide // MILLISECOND, blocks.size, emit is Emit.CLOSED, ticked_starts_only)
-    numbers = [f"{field}_{label} DOUBLE" for field in FIELDS for label in windows.labels]
+    panes = run.watermarked(_arriving_panes(ticks, windows, ticked_starts_only), "newest", lateness + windows.longest)
+    blocks, slide_ms = pane_blocks(*windows.ahead.values()), windows.slide // MILLISECOND
+    keeper = _PaneKeeper(windows.spans, slide_ms, blocks.size, emit is Emit.CLOSED, ticked_starts_only)
     due = (
         blocks.spread(panes)
         .groupBy("block", "symbol")
         .applyInPandasWithState(
             lambda key, arrivals, state: keeper.advance(*key, arrivals, state),
-            ", ".join(["symbol STRING, pane BIGINT", *numbers]),
+            ", ".join(["symbol STRING, pane BIGINT", *[f"{name} DOUBLE" for name in keeper.number_columns]]),
             "panes BINARY, closed_through BIGINT",
             emit.output_mode,
             GroupStateTimeout.EventTimeTimeout,
@@ -88,9 +79,28 @@ def streamed_windows(
         for label in windows.labels
     ]
     # pandas hands NaN to Spark as null.
-    return due.fillna(float("nan"), [name for name in due.columns if name.startswith(("mean_", "m2_"))]).select(
-        "symbol", "pane", *packed
+    return due.fillna(math.nan, keeper.number_columns).select("symbol", "pane", *packed)
+
+
+def _arriving_panes(ticks: DataFrame, windows: Windows, with_priceless_starts: bool) -> DataFrame:
+    """One row per symbol, pane and batch, with the ``newest`` event time in it."""
+    counted, ticked = F.isnotnull("price"), on_grid("event_time", windows.slide)
+    price, instant = F.coalesce("price", F.lit(0.0)), F.unix_micros("event_time")
+    wanted = timed_ticks(ticks).where(counted | ticked if with_priceless_starts else counted)
+    single_ticks = wanted.select(
+        "symbol",
+        bucket_number("event_time", windows.slide).alias("pane"),
+        counted.cast("double").alias("n"),
+        price.alias("mean"),
+        (price - price).alias("m2"),
+        ticked.alias("ticked"),
+        # A tick without a price is dated back, so that it closes no windows.
+        F.when(counted, instant).otherwise(instant - micros(windows.longest)).alias("newest"),
     )
+    # Combining on both sides of a shuffle leaves one row per pane, however many tasks saw its ticks.
+    schema = single_ticks.schema.toNullable()
+    panes = single_ticks.mapInArrow(_combine, schema).repartition("symbol", "pane").mapInArrow(_combine, schema)
+    return panes.withColumn("newest", F.timestamp_micros("newest"))
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +133,8 @@ def _merge_equal_panes(rows: pa.RecordBatch) -> pa.RecordBatch:
 class _PaneKeeper:
     """The state logic for one symbol and block.
 
-    Panes are the columns of an array with the rows pane number, ``n``, ``mean``, ``m2`` and ``ticked``.
-    ``closed_through`` is the pane boundary at or before which every window end is closed.
+    Panes are the columns of an array with one row for each of ``_PANE_FIELDS``. ``closed_through`` is the
+    pane boundary at or before which every window end is closed.
     """
 
     spans: dict[str, int]
@@ -133,14 +143,24 @@ class _PaneKeeper:
     emit_closed: bool
     ticked_starts_only: bool
 
-    def advance(self, block: int, symbol: str, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    @property
+    def number_columns(self) -> list[str]:
+        return [f"{field}_{label}" for field in FIELDS for label in self.spans]
+
+    @property
+    def _longest(self) -> int:
+        return max(self.spans.values())
+
+    def advance(
+        self, block: int, symbol: str, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         stored, closed_before = state.get if state.exists else (b"", _NOTHING_CLOSED)
-        known = np.frombuffer(stored).reshape(5, -1)
-        new = np.hstack([rows[["pane", *FIELDS, "ticked"]].to_numpy(dtype=float).T for rows in arrivals])
+        known = np.frombuffer(stored).reshape(len(_PANE_FIELDS), -1)
+        new = np.hstack([[rows[name].to_numpy(float) for name in _PANE_FIELDS] for rows in arrivals])
         panes = self._add(known, new)
 
-        longest, watermark_ms = max(self.spans.values()), state.getCurrentWatermarkMs()
-        closed_through = watermark_ms // self.slide_ms + longest if watermark_ms > 0 else _NOTHING_CLOSED
+        watermark_ms = state.getCurrentWatermarkMs()
+        closed_through = watermark_ms // self.slide_ms + self._longest if watermark_ms > 0 else _NOTHING_CLOSED
         # The watermark stems from earlier batches, so this batch's ticks are too late for what closes now.
         source = known if self.emit_closed else panes
         starts = self._starts(block, source)
@@ -148,36 +168,36 @@ class _PaneKeeper:
         if self.emit_closed:
             due = (ends > closed_before) & (ends <= closed_through)
         else:
-            touched = np.sort(new[0])
+            touched = np.sort(new[_NUMBER])
             due = (ends > closed_through) & (np.searchsorted(touched, starts) < np.searchsorted(touched, ends))
         if due.any():
-            yield self._windows(symbol, source, starts, np.where(due, ends, starts))
-        self._keep(panes[:, panes[0] + longest > closed_through], closed_through, state)
+            yield self._windows(symbol, source[:, source[_COUNT] > 0], starts, np.where(due, ends, starts))
+        self._keep(panes[:, panes[_NUMBER] + self._longest > closed_through], closed_through, state)
 
     @staticmethod
     def _add(known: np.ndarray, new: np.ndarray) -> np.ndarray:
         if not new.size:
             return known
         panes = np.hstack([known, new])
-        panes = panes[:, np.argsort(panes[0], kind="stable")]
-        firsts = run_starts(panes[0])
-        return np.vstack([panes[0, firsts], merge_runs(panes[1:4], firsts), np.maximum.reduceat(panes[4], firsts)])
+        panes = panes[:, np.argsort(panes[_NUMBER], kind="stable")]
+        firsts = run_starts(panes[_NUMBER])
+        ticked = np.maximum.reduceat(panes[_TICKED], firsts)
+        return np.vstack([panes[_NUMBER, firsts], merge_runs(panes[_MOMENTS], firsts), ticked])
 
     def _starts(self, block: int, panes: np.ndarray) -> np.ndarray:
         """The block's own window starts that can reach one of ``panes``."""
-        numbers = panes[0].astype(np.int64)
+        numbers = panes[_NUMBER].astype(np.int64)
         if self.ticked_starts_only or not len(numbers):
-            starts = numbers[panes[4] > 0]
+            starts = numbers[panes[_TICKED] > 0]
         else:
-            starts = np.arange(numbers[0] - max(self.spans.values()) + 1, numbers[-1] + 1)
+            starts = np.arange(numbers[0] - self._longest + 1, numbers[-1] + 1)
         return starts[starts // self.block_size == block]
 
     def _windows(self, symbol: str, panes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
-        totals = merge_ranges(panes[0], panes[1:4], starts, ends)
+        totals = merge_ranges(panes[_NUMBER], panes[_MOMENTS], starts, ends)
         filled = totals[0].any(axis=0)
-        names = [f"{field}_{label}" for field in FIELDS for label in self.spans]
-        numbers = pd.DataFrame(totals.reshape(len(names), -1)[:, filled].T, columns=names)
-        return numbers.assign(symbol=symbol, pane=starts[filled])
+        numbers = totals.reshape(-1, len(starts)).compress(filled, axis=1)
+        return pd.DataFrame({"symbol": symbol, "pane": starts[filled], **dict(zip(self.number_columns, numbers))})
 
     def _keep(self, panes: np.ndarray, closed_through: int, state: GroupState) -> None:
         """Store the panes that open windows need, and ask to be called when there is more to do."""
@@ -185,7 +205,7 @@ class _PaneKeeper:
             state.remove()
             return
         state.update((panes.tobytes(), closed_through))
-        longest = max(self.spans.values())
-        next_boundary = max(closed_through, int(panes[0, 0])) + 1 if self.emit_closed else int(panes[0, -1]) + longest
+        first, last = int(panes[_NUMBER, 0]), int(panes[_NUMBER, -1])
+        next_boundary = max(closed_through, first) + 1 if self.emit_closed else last + self._longest
         # A timeout fires once the watermark is strictly past it.
-        state.setTimeoutTimestamp(max(1, (next_boundary - longest) * self.slide_ms - 1))
+        state.setTimeoutTimestamp(max(1, (next_boundary - self._longest) * self.slide_ms - 1))

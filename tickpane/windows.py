@@ -31,6 +31,11 @@ def parse_duration(text: str) -> timedelta:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def duration_text(duration: timedelta) -> str:
+    """The shortest text that :func:`parse_duration` reads as this number of whole milliseconds."""
+    return next(f"{duration // length}{unit}" for unit, length in reversed(_UNITS.items()) if not duration % length)
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows ``[start, start + length)`` that start at every epoch multiple of ``slide``.
