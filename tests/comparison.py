@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tickpane.plans.catalog import all_queries
+from tickpane.plans.plain_sql import plain_sql
+
 RELATIVE_TOLERANCE = 1e-7
 ABSOLUTE_TOLERANCE = 1e-13
 SCORE_TOLERANCE = 1e-6
@@ -25,6 +28,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def expected_rows(query_name: str, data_dir: str) -> pa.Table:
+    """What the plain SQL of a ready-made query returns for a recorded feed."""
+    return connect(data_dir).sql(plain_sql(all_queries()[query_name])).to_arrow_table()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and the same bag of rows. Floats may differ by rounding; null and NaN are told apart."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
@@ -46,9 +54,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted(rows: pa.Table) -> pa.Table:
     """Sorted by the exact columns, then by the floats, with all instants in UTC."""
-    in_utc = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in rows.columns
-    ]
+    instant = pa.timestamp("us", "UTC")
+    in_utc = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in rows.columns]
     rows = pa.table(in_utc, names=rows.column_names)
     fields = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in fields])
