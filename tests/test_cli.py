@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox
+from tests.builders import Inbox, bodies
 from tests.comparison import assert_same_rows, connect, expected_rows
 from tickpane.cli import main
 from tickpane.jobs import JOBS
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.sources.feed import Feed
+from tickpane.sources.topics import FolderTopic
 from tickpane.windows import MINUTE, Windows
 
+APPLICATION_FOLDERS = ("prices", "stats", "scores", "store", "quarantine", "checkpoint")
+
 
 def command(*words, **options):
     main([*words, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
@@ -30,12 +34,23 @@ def test_every_command_explains_itself(name, capsys):
 
 def test_the_application_can_be_stopped_and_resumed(spark, odd_feed, tmp_path):
     inbox = Inbox(spark, tmp_path / "responses")
-    folders = {name: tmp_path / name for name in ("prices", "stats", "scores", "store", "quarantine", "checkpoint")}
+    folders = {name: tmp_path / name for name in APPLICATION_FOLDERS}
     for comparison, mode in (("<", "catch-up"), (">=", "drain")):
         landed = connect(odd_feed).sql(f"FROM quote_responses WHERE received_at {comparison} '2025-03-01 00:20:00Z'")
         inbox.land(landed.to_arrow_table())
         command("application", responses=inbox.path, mode=mode, **folders)
     assert_holds(spark, folders["store"], expected_rows("quotes_to_scores_stream", odd_feed))
+    assert {len(body["zscores"]) for body in bodies(FolderTopic(spark, str(folders["scores"])))} == {6}
+
+
+def test_a_failure_of_one_live_stage_stops_the_whole_application(spark, tmp_path):
+    folders = {name: tmp_path / name for name in (*APPLICATION_FOLDERS, "responses")}
+    folders["responses"].mkdir()
+    # Deliberately not Parquet.
+    (folders["responses"] / "broken.parquet").write_text("made up for the test")
+    with pytest.raises(StreamingQueryException, match="broken.parquet"):
+        command("application", **folders)
+    assert spark.streams.active == []
 
 
 def test_a_second_backfill_replaces_the_first(spark, odd_feed, tmp_path):

@@ -19,6 +19,11 @@ from tickpane.streaming.runtime import Mode, Run, await_first_end
 from tickpane.streaming.window_state import Emit
 from tickpane.windows import Windows, duration_text, parse_duration
 
+
+def _comma_separated(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 # How each parameter of a job is read from text, and what it means.
 _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "responses": (str, "Parquet folder in which ticker responses land"),
@@ -34,7 +39,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "checkpoint": (str, "folder for the job's progress; give the same one to resume"),
     "mode": (Mode, "live; catch-up to work off what is there and stop; drain if no more input will come"),
     "interval": (parse_duration, "time between the batches of a live run"),
-    "labels": (lambda text: tuple(text.split(",")), "window lengths, separated by commas"),
+    "labels": (_comma_separated, "window lengths, separated by commas"),
     "slide": (parse_duration, "distance between window starts"),
     "step": (parse_duration, "times are rounded down to a multiple of this"),
     "emit": (Emit, "updates to publish a window whenever it changes; closed to publish it once"),
@@ -45,6 +50,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "grid": (parse_duration, "the slide of the statistics, if known; ticks off it then need no join state"),
     "max_messages": (int, "messages per upsert; unless given, 1000 when live and otherwise all"),
     "collection_prefix": (str, "what precedes the label in the name of a MongoDB collection"),
+    "id_columns": (_comma_separated, "what makes up a MongoDB id; score_time alone suits only a single symbol"),
     "baseline": (parse_duration, "length of the trailing window"),
     "threshold": (float, "half the width of the band, in standard deviations"),
     "cooldown": (parse_duration, "least time between two alerts for one symbol"),

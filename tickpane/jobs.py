@@ -12,15 +12,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
+from tickpane.operators.alerts import STANDARD_RULE, AlertRule
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.operators.scoring import forward_scores
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.results import stored
 from tickpane.plans.statistics.late_ticks import RepairableStats
 from tickpane.sources.parquet import ParquetSource
-from tickpane.sources.score_stores import COLLECTION_PREFIX, ParquetScoreStore, open_score_store
+from tickpane.sources.score_stores import COLLECTION_PREFIX, ID_COLUMNS, ParquetScoreStore, open_score_store
 from tickpane.sources.topics import open_topic
-from tickpane.streaming.alerts import STANDARD_RULE, AlertRule, start_alerts
+from tickpane.streaming.alerts import start_alerts
 from tickpane.streaming.application import Topics, start_application
 from tickpane.streaming.current_tables import start_latest_prices, start_latest_stats, start_price_bars
 from tickpane.streaming.feed_health import start_deduplication, start_sessions
@@ -78,9 +79,10 @@ def load(
     labels: tuple[str, ...] = LABELS,
     max_messages: int | None = None,
     collection_prefix: str = COLLECTION_PREFIX,
+    id_columns: tuple[str, ...] = ID_COLUMNS,
 ) -> StreamingQuery:
     """Upsert score messages into one keyed collection per window label."""
-    collections = open_score_store(spark, store, collection_prefix)
+    collections = open_score_store(spark, store, collection_prefix, id_columns)
     return start_load(open_topic(spark, scores), collections, run, labels, max_messages)
 
 
@@ -98,11 +100,13 @@ def application(
     emit: Emit = Emit.CLOSED,
     all_starts: bool = False,
     collection_prefix: str = COLLECTION_PREFIX,
+    id_columns: tuple[str, ...] = ID_COLUMNS,
 ) -> list[StreamingQuery]:
     """Run extract, statistics, score and load together."""
     landed = ParquetSource(spark, responses, schemas.QUOTE_RESPONSES).stream()
-    topics = Topics(*[open_topic(spark, address, create=True) for address in (prices, stats, scores)])
-    collections = open_score_store(spark, store, collection_prefix)
+    # A stage may well have published before the next one starts.
+    topics = Topics(*[open_topic(spark, address, create=True, start="earliest") for address in (prices, stats, scores)])
+    collections = open_score_store(spark, store, collection_prefix, id_columns)
     return start_application(landed, topics, collections, quarantine, run, windows, lateness, emit, all_starts)
 
 

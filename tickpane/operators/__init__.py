@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths, topics or triggers."""
+"""Transformations from DataFrames to DataFrames. They know nothing of paths, topics or triggers.
+
+Most are lazy. Those that must know sizes or fit a model first run Spark jobs when they are called.
+"""

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.moment_arrays import merge_ranges, merge_runs, run_starts, single_prices, zscores_within
@@ -16,6 +16,7 @@ from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.skew import GROUP_LIMIT, split_busy_symbols
 from tickpane.operators.sliding import Ranges, pane_blocks, pane_moments, range_bounds, windows_at
 from tickpane.operators.ticks import complete_ticks, on_tick_step, plausible_ticks, timed_ticks
+from tickpane.sources.scratch import staged
 from tickpane.windows import LABELS, STANDARD_WINDOWS, TICK_STEP, Windows
 
 
@@ -26,7 +27,9 @@ def forward_scores(ticks: DataFrame, windows: Windows = STANDARD_WINDOWS) -> Dat
     a price. A window covers the tick and what *follows* it, so this score is hindsight;
     :func:`trailing_scores` is the one that could have been known at the time.
     """
-    scored = _with_windows(timed_ticks(ticks), on_grid("event_time", windows.slide), windows.slide, windows.ahead)
+    is_scored = on_grid("event_time", windows.slide)
+    panes = pane_moments(timed_ticks(ticks), windows.slide, F.bool_or(is_scored).alias("wanted"))
+    scored = _with_windows(ticks.where(is_scored), windows_at(panes, windows.ahead), windows.slide)
     score = zscore_within(F.col("price"), F.col("moments")).alias("zscore_price")
     return one_row_per_label(scored, windows.labels).select(*ticks.columns, "window_label", score)
 
@@ -58,21 +61,19 @@ def _score_all(ticks: DataFrame, slide: timedelta, ranges: Ranges, group_limit:
     """Ordinary symbols are scored block by block after a single shuffle.
 
     A block of a busy symbol would not fit a task, so its ticks are aggregated by pane and then joined
-    to their windows.
+    to their windows. These are written first, so that Spark can broadcast them if they turn out small.
     """
     quiet, busy = split_busy_symbols(ticks, pane_blocks(*ranges.values()).size * slide, group_limit)
     scores = {f"z_{label}": zscore_within(F.col("price"), F.col(label)) for label in ranges}
     scored = _score_within_tasks(quiet, slide, ranges).select(*ticks.columns, *scores)
     if busy is None:
         return scored
-    return scored.union(_with_windows(busy, F.lit(True), slide, ranges).withColumns(scores).select(scored.columns))
+    windows = staged(windows_at(pane_moments(busy, slide, F.lit(True).alias("wanted")), ranges), "busy-windows")
+    return scored.union(_with_windows(busy, windows, slide).withColumns(scores).select(scored.columns))
 
 
-def _with_windows(ticks: DataFrame, is_scored: Column, slide: timedelta, ranges: Ranges) -> DataFrame:
-    """The scored ticks, each with the moments of the ``ranges`` at its pane."""
-    panes = pane_moments(ticks, slide, F.bool_or(is_scored).alias("wanted"))
-    scored = ticks.where(is_scored).withColumn("pane", bucket_number("event_time", slide))
-    return scored.join(windows_at(panes, ranges), ["pane", "symbol"])
+def _with_windows(ticks: DataFrame, windows: DataFrame, slide: timedelta) -> DataFrame:
+    return ticks.withColumn("pane", bucket_number("event_time", slide)).join(windows, ["pane", "symbol"])
 
 
 def _score_within_tasks(ticks: DataFrame, slide: timedelta, ranges: Ranges) -> DataFrame:

@@ -18,6 +18,7 @@ from tickpane.sources.tables import Table
 
 DOCUMENT_KEY = ("window_label", "symbol", "score_time")
 COLLECTION_PREFIX = "zscore-"
+ID_COLUMNS = ("symbol", "score_time")
 _VERSION = ("doc_id", "zscore_price", "msg_offset")
 
 
@@ -71,7 +72,7 @@ class MongoScoreStore:
     uri: str = field(repr=False)
     database: str
     collection_prefix: str = COLLECTION_PREFIX
-    id_columns: tuple[str, ...] = ("symbol", "score_time")
+    id_columns: tuple[str, ...] = ID_COLUMNS
 
     def upsert(self, documents: DataFrame) -> None:
         escaped = [F.regexp_replace(name, r"([|\\])", r"\\$1") for name in self.id_columns]
@@ -98,7 +99,12 @@ class MongoScoreStore:
         }
 
 
-def open_score_store(spark: SparkSession, address: str, collection_prefix: str = COLLECTION_PREFIX) -> ScoreStore:
+def open_score_store(
+    spark: SparkSession,
+    address: str,
+    collection_prefix: str = COLLECTION_PREFIX,
+    id_columns: tuple[str, ...] = ID_COLUMNS,
+) -> ScoreStore:
     """The store at ``mongodb://host:port/database``, or else in the folder ``address``."""
     parts = urlsplit(address)
     if parts.scheme not in ("mongodb", "mongodb+srv"):
@@ -106,4 +112,4 @@ def open_score_store(spark: SparkSession, address: str, collection_prefix: str =
     database = parts.path.strip("/")
     if not database:
         raise ValueError("a MongoDB address needs a database: mongodb://host:port/database")
-    return MongoScoreStore(address, database, collection_prefix)
+    return MongoScoreStore(address, database, collection_prefix, id_columns)

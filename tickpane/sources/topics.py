@@ -113,11 +113,11 @@ class KafkaTopic:
         return {f"kafka.{name}": value for name, value in properties.items()}
 
 
-def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic:
+def open_topic(spark: SparkSession, address: str, create: bool = False, start: str = "latest") -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in the folder ``address``.
 
-    The option ``startingOffsets`` says where a new checkpoint begins; all others go to the client.
-    With ``create``, a missing folder is made.
+    The option ``startingOffsets`` says where a new checkpoint begins, if not at ``start``; all others go to
+    the client. With ``create``, a missing folder is made.
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
@@ -126,7 +126,7 @@ def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic
     if not parts.netloc or not name:
         raise ValueError("a Kafka address needs servers and a topic: kafka://host:port/name")
     options = dict(parse_qsl(parts.query))
-    starting_offsets = options.pop("startingOffsets", "latest")
+    starting_offsets = options.pop("startingOffsets", start)
     return KafkaTopic(spark, parts.netloc, name, starting_offsets, options)
 
 

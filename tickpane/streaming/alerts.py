@@ -1,13 +1,12 @@
-"""The alert job: a price leaves its trailing band, and the symbol has been quiet for a while.
+"""The alert job: tick messages in, alerts out.
 
 An alert needs a window, a join and a sequential rule in a row, which Spark's stateful operators
 cannot be chained into without parking every tick in the state store. So each micro-batch runs as a
-batch job, and a small table in the checkpoint carries over what the next one needs.
+batch job, and a table in the checkpoint, the *memory*, carries over what the next one needs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -16,40 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
-from tickpane.functions.moments import MOMENTS_TYPE, for_threshold, varies, zscore_within
+from tickpane.functions.moments import MOMENTS_TYPE
 from tickpane.functions.times import bucket_number, floor_div, micros
+from tickpane.operators.alerts import STANDARD_RULE, AlertRule, after_cooldown, breaches
 from tickpane.operators.messages import decode_ticks
-from tickpane.operators.ordered import State, recurrence
-from tickpane.operators.sliding import pane_moments, windows_at
+from tickpane.operators.sliding import pane_moments
 from tickpane.operators.ticks import plausible_ticks
 from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId, SegmentFolder
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
-from tickpane.windows import MINUTE, SLIDE, STATS_LATENESS
+from tickpane.windows import SLIDE, STATS_LATENESS
 
-# A row of the job's memory is the horizon, a waiting tick, a recent pane or a recent alert.
+# A row of the memory is a waiting tick, a recent pane, a recent alert, or the horizon: the first pane
+# that has not been judged.
 _MEMORY = f"kind STRING, pane BIGINT, moments {MOMENTS_TYPE}, {schemas.ALERTS}"
 
 
-@dataclass(frozen=True)
-class AlertRule:
-    """A tick breaches if it lies ``threshold`` deviations from the ``baseline`` that ends where its pane begins.
-
-    The baseline must hold ``min_prices`` prices that vary. A breach raises an alert unless the symbol had
-    one less than ``cooldown`` before; suppressed breaches do not extend the wait.
-    """
-
-    baseline: timedelta = 5 * MINUTE
-    min_prices: int = 10
-    threshold: float = 3.0
-    cooldown: timedelta = 5 * MINUTE
-
-
-STANDARD_RULE = AlertRule()
-
-
 def start_alerts(
     prices: Topic, path: str, run: Run, rule: AlertRule = STANDARD_RULE, lateness: timedelta = STATS_LATENESS
 ) -> StreamingQuery:
@@ -73,58 +56,37 @@ def start_alerts(
 def _judge_batch(
     new_ticks: DataFrame, batch: BatchId, memory: Table, alerts: SegmentFolder, rule: AlertRule, lateness: timedelta
 ) -> None:
-    """Judge the panes that this batch settles, then store the waiting ticks, recent panes and recent alerts."""
-    remembered = memory.read()
+    """Judge the panes that this batch settles, and then renew the memory."""
+    remembered, pane = memory.read(), F.col("pane")
 
     def with_earlier(kind: str, rows: DataFrame) -> DataFrame:
         return rows.union(remembered.where(F.col("kind") == kind).select(rows.columns))
 
-    # Panes before a horizon are settled.
-    pane = F.col("pane")
     front = floor_div(F.max(F.unix_micros("event_time")) - micros(lateness), micros(SLIDE))
-    earlier_horizon = remembered.where(F.col("kind") == "horizon").select(pane).scalar()
-    reached, settled_before = new_ticks.agg(front).select("*", earlier_horizon).first()
+    stored_horizon = remembered.where(F.col("kind") == "horizon").select(pane).scalar()
+    reached, earlier_horizon = new_ticks.agg(front).select("*", stored_horizon).first()
     if reached is None:
         return
-    horizon = reached if settled_before is None else max(reached, settled_before)
-    unjudged = F.lit(True) if settled_before is None else pane >= settled_before
+    horizon = reached if earlier_horizon is None else max(reached, earlier_horizon)
+    unjudged = F.lit(True) if earlier_horizon is None else pane >= earlier_horizon
 
+    # The row without a symbol is the end marker.
     ticks = with_earlier("tick", new_ticks.where(F.isnotnull("symbol")))
     due = ticks.where(pane < horizon)
     with cached(with_earlier("pane", pane_moments(due, SLIDE))) as panes:
-        breaches = _first_breaches(due.where(unjudged), panes.withColumn("wanted", unjudged), rule)
-        with cached(_after_cooldown(with_earlier("alert", breaches), rule.cooldown)) as raised:
+        candidates = with_earlier("alert", breaches(due.where(unjudged), panes.withColumn("wanted", unjudged), rule))
+        with cached(after_cooldown(candidates, rule.cooldown)) as raised:
             alerts.append(raised.where(unjudged).drop("pane"), "alert_offset", batch)
-            carried = {
-                "horizon": new_ticks.sparkSession.range(horizon, horizon + 1, numPartitions=1).toDF("pane"),
-                "tick": ticks.where(pane >= horizon),
-                "pane": panes.where(pane >= horizon - rule.baseline // SLIDE),
-                "alert": raised.where(F.unix_micros("event_time") > horizon * micros(SLIDE) - micros(rule.cooldown)),
-            }
-            parts = [rows.withColumn("kind", F.lit(kind)) for kind, rows in carried.items()]
-            memory.replace(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), batch)
-
-
-def _first_breaches(ticks: DataFrame, panes: DataFrame, rule: AlertRule) -> DataFrame:
-    """The breaching ticks with their score. Of those at one instant only the first can raise an alert."""
-    baselines = windows_at(panes, {"baseline": range(-(rule.baseline // SLIDE), 0)})
-    return (
-        ticks.join(baselines.where(varies(F.col("baseline"), rule.min_prices)), ["pane", "symbol"])
-        .withColumn("zscore_price", zscore_within(F.col("price"), F.col("baseline")))
-        .where(for_threshold(F.abs("zscore_price")) >= rule.threshold)
-        .groupBy("event_time", "pane", "symbol")
-        .agg(F.min(F.struct("msg_offset", "price", "zscore_price")).alias("first"))
-        .select("event_time", "pane", "symbol", "first.*")
-    )
-
-
-def _after_cooldown(breaches: DataFrame, cooldown: timedelta) -> DataFrame:
-    """The ``breaches`` that raise an alert."""
-    wait = micros(cooldown)
-
-    def last_alert(state: State | None, instant: float) -> State:
-        return (instant,) if state is None or instant - state[0] >= wait else state
-
-    timed = breaches.withColumn("instant", F.unix_micros("event_time"))
-    followed = recurrence(timed, "instant", "instant", last_alert, ["last_alert"])
-    return followed.where(F.col("last_alert") == F.col("instant")).select(breaches.columns)
+            carried = _as_memory(
+                horizon=new_ticks.sparkSession.range(horizon, horizon + 1, numPartitions=1).toDF("pane"),
+                tick=ticks.where(pane >= horizon),
+                pane=panes.where(pane >= horizon - rule.baseline // SLIDE),
+                alert=raised.where(F.unix_micros("event_time") > horizon * micros(SLIDE) - micros(rule.cooldown)),
+            )
+            memory.replace(carried, batch)
+
+
+def _as_memory(**kinds: DataFrame) -> DataFrame:
+    parts = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
+    # Without rebalancing, every batch would turn each file of the memory into several.
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).hint("rebalance")

@@ -54,6 +54,6 @@ def start_application(
     return [
         start_ingest(responses, prices, quarantine, run.stage("ingest")),
         start_statistics(prices, stats, run.stage("stats"), windows, lateness, emit, ticked_starts_only=not all_starts),
-        start_scores(prices, stats, scores, run.stage("scores"), limits),
+        start_scores(prices, stats, scores, run.stage("scores"), limits, greatest_only=True),
         start_load(scores, store, run.stage("load"), windows.labels),
     ]

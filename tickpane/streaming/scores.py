@@ -42,31 +42,34 @@ class JoinLimits:
 STANDARD_LIMITS = JoinLimits()
 
 
-def scored_pairs(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -> DataFrame:
-    """The stream of every decoded tick with every entry published for its symbol and time, and their score."""
-    pairs = unnest(match_starts(*_waiting(ticks, stats, run, limits)), "windows")
-    return pairs.select(
-        "event_time", "symbol", "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
-    )
-
-
 def start_scores(
-    prices: Topic, stats: Topic, scores: Topic, run: Run, limits: JoinLimits = STANDARD_LIMITS
+    prices: Topic,
+    stats: Topic,
+    scores: Topic,
+    run: Run,
+    limits: JoinLimits = STANDARD_LIMITS,
+    greatest_only: bool = False,
 ) -> StreamingQuery:
     """Publish one score message per symbol and time with pairs, once no more partners can come.
 
     Nothing is deduplicated. A label's scores are in ascending order, so the load job keeps the greatest.
+    With ``greatest_only``, only the highest of a symbol's prices at one time is scored. That leaves the
+    same documents, and a flood of copies can then neither fill one task nor blow up one message.
     """
-    pairs = scored_pairs(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
-    times = pairs.groupBy("event_time", "symbol").agg(nested(["zscore_price"]).alias("zscores"))
-    return run.for_each_batch(encode_scores(times.withColumn("score_time", iso_text("event_time"))), scores.publish)
+    ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
+    if greatest_only:
+        instants = ticks.groupBy("event_time", "symbol")
+        ticks = instants.agg(F.max("price").alias("price"), F.max_by("msg_offset", "price").alias("msg_offset"))
+    times = _scored_pairs(ticks, messages).groupBy("event_time", "symbol")
+    lists = times.agg(nested(["zscore_price"]).alias("zscores")).withColumn("score_time", iso_text("event_time"))
+    return run.for_each_batch(encode_scores(lists), scores.publish)
 
 
 def start_pair_log(
     prices: Topic, stats: Topic, path: str, run: Run, limits: JoinLimits = STANDARD_LIMITS
 ) -> StreamingQuery:
     """Append each of the score job's pairs to the table ``path`` as soon as it is found."""
-    pairs = scored_pairs(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
+    pairs = _scored_pairs(*_waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits))
     return run.append_to(pairs.drop("event_time", "symbol"), path)
 
 
@@ -112,3 +115,10 @@ def _waiting(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -
     ticks = run.watermarked(ticks.drop("arrived_at"), "event_time", limits.tick_lateness)
     stats = run.watermarked(stats.drop("arrived_at"), "window_start", limits.stats_lateness)
     return (ticks.where(on_grid("event_time", limits.grid)) if limits.grid else ticks), stats
+
+
+def _scored_pairs(ticks: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every decoded tick with every entry published for its symbol and time, and their score."""
+    return unnest(match_starts(ticks, stats), "windows").select(
+        "event_time", "symbol", "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
+    )
