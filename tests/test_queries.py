@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_same_rows, expected_rows
@@ -23,3 +26,8 @@ def test_query_matches_its_sql(spark, request, name, feed):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_gives_no_rows_for_an_empty_feed(spark, empty_feed, name):
     assert QUERIES[name](spark, empty_feed).collect() == []
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)

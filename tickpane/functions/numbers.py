@@ -1,8 +1,9 @@
-"""Tests on floating-point values, and strict conversion of text to them."""
+"""Testing, parsing and ordering numbers."""
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,11 @@ def parse_number(text: Column) -> Column:
     accept Java's own spellings, such as ``1.5f`` and ``0x1p3``.
     """
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+
+def sort_key(major: Column, minor: Column, minor_bits: int = 64) -> Column:
+    """One number that sorts like the pair of integers ``major, minor``.
+
+    A struct would sort alike, but Spark can aggregate by structs only after sorting all input rows.
+    """
+    return major * F.lit(Decimal(2**minor_bits)) + minor

@@ -19,10 +19,12 @@ from tickpane.functions.times import floor_div
 from tickpane.operators.components import connected_components
 from tickpane.operators.returns import MIN_MINUTES, MINUTES_PER_DAY, minute_returns
 from tickpane.operators.ticks import plausible_ticks
+from tickpane.session import task_count
 from tickpane.sources.scratch import staged
 
 MIN_CORRELATION = 0.6
-TEAM_SYMBOLS = 512
+# A symbol's returns are shuffled once per team, so teams are as large as a task's memory comfortably allows.
+TEAM_SYMBOLS = 1500
 _TEAM_RETURNS = 4_000_000
 # A variance below this share of the sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
@@ -89,17 +91,19 @@ def comoving_groups(
 def _meetings(ticks: DataFrame, min_minutes: int, team_size: int) -> GroupedData:
     """One group per pair of teams ``home <= away``, with a row of return arrays per symbol and day."""
     minute = F.col("minute")
+    minute_of_day = F.pmod(minute, MINUTES_PER_DAY).cast("short").alias("minute")
     days = (
         minute_returns(ticks)
         .groupBy("symbol", floor_div(minute, MINUTES_PER_DAY).alias("day"))
-        .agg(F.collect_list(F.struct(F.pmod(minute, MINUTES_PER_DAY).alias("minute"), "log_return")).alias("series"))
+        .agg(F.collect_list(F.struct(minute_of_day, "log_return")).alias("series"))
         .select("symbol", "day", F.col("series.minute").alias("minutes"), F.col("series.log_return").alias("returns"))
     )
     days = staged(days, "daily-returns")
     lengths = days.groupBy("symbol").agg(F.sum(F.size("minutes")).alias("n_returns"))
     eligible = lengths.where(F.col("n_returns") >= min_minutes)
     n_symbols, n_returns = eligible.agg(F.count("*"), F.sum("n_returns")).first()
-    n_teams = max(1, math.ceil(n_symbols / team_size), math.ceil((n_returns or 0) / _TEAM_RETURNS))
+    to_occupy_all_tasks = math.sqrt(2 * task_count(ticks.sparkSession))
+    n_teams = math.ceil(max(to_occupy_all_tasks, n_symbols / team_size, (n_returns or 0) / _TEAM_RETURNS))
     return (
         days.join(eligible, "symbol", "left_semi")
         .withColumn("team", F.pmod(F.xxhash64("symbol"), n_teams))

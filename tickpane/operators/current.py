@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import floor_time, micros
-from tickpane.operators.messages import STATS_KEY, STATS_VALUES, in_topic_order, stats_entries
+from tickpane.operators.messages import STATS_KEY, STATS_VALUES, latest_entries, stats_entries
 from tickpane.operators.ticks import of_last_tick, plausible_ticks, tick_order
 from tickpane.windows import MINUTE
 
@@ -47,10 +47,7 @@ def single_revisions(stats_messages: DataFrame) -> DataFrame:
 
 def combine_revisions(revisions: DataFrame) -> DataFrame:
     """Each window's last published revision and the number of its revisions."""
-    windows = revisions.groupBy(*STATS_KEY).agg(
-        F.max(in_topic_order(*STATS_VALUES)).alias("last"), F.sum("n_revisions").alias("n_revisions")
-    )
-    return windows.select(*STATS_KEY, "last.*", "n_revisions")
+    return latest_entries(revisions, STATS_KEY, STATS_VALUES, F.sum("n_revisions").alias("n_revisions"))
 
 
 def single_bars(ticks: DataFrame, length: timedelta = MINUTE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.functions.bodies import decode_body, decode_tick_body, encode_body, unpack
+from tickpane.functions.numbers import sort_key
 from tickpane.functions.times import iso_text, parse_iso
 from tickpane.operators.labels import has_label, one_row_per_label
 from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
@@ -89,14 +90,15 @@ def routable(entries: DataFrame, key: Sequence[str], labels: Sequence[str] = LAB
     return entries.where(has_label(labels)).dropna(subset=list(key))
 
 
-def in_topic_order(*values: str) -> Column:
-    """An entry as a struct that sorts by offset, then position in the message, and carries ``values``."""
-    return F.struct("msg_offset", "entry_index", *values)
+def entry_order() -> Column:
+    """A number that sorts entries by offset, then position in the message."""
+    return sort_key(F.col("msg_offset"), F.col("entry_index"), minor_bits=32)
 
 
-def latest_entries(entries: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The last published entry of each ``key``, as ``msg_offset``, ``entry_index`` and ``values``."""
-    return entries.groupBy(*key).agg(F.max(in_topic_order(*values)).alias("last")).select(*key, "last.*")
+def latest_entries(entries: DataFrame, key: Sequence[str], values: Sequence[str], *extras: Column) -> DataFrame:
+    """The ``msg_offset``, ``entry_index`` and ``values`` of each ``key``'s last entry, and ``extras`` aggregates."""
+    of_last = [F.max_by(name, entry_order()).alias(name) for name in ("entry_index", *values)]
+    return entries.groupBy(*key).agg(F.max("msg_offset").alias("msg_offset"), *of_last, *extras)
 
 
 def entries_by_label(decoded: DataFrame, labels: Sequence[str]) -> DataFrame:

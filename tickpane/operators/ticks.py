@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
+from tickpane.functions.numbers import sort_key
 from tickpane.functions.times import bucket_number, floor_time, parse_iso, wall_clock_as_utc
 from tickpane.windows import TICK_STEP
 
@@ -55,11 +55,8 @@ def series_as_ticks(rows: DataFrame, key: str, value: str, time: str, step: time
 
 
 def tick_order() -> Column:
-    """A number that sorts ticks by time, then id.
-
-    A struct would sort alike, but Spark can aggregate structs only after sorting all input rows.
-    """
-    return F.unix_micros("event_time") * F.lit(Decimal(2**64)) + F.col("tick_id")
+    """A number that sorts ticks by time, then id."""
+    return sort_key(F.unix_micros("event_time"), F.col("tick_id"))
 
 
 def of_last_tick(column: str) -> Column:

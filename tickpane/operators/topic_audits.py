@@ -21,7 +21,7 @@ from tickpane.operators.messages import (
     decode_scores,
     decode_stats,
     decode_ticks,
-    in_topic_order,
+    entry_order,
     latest_entries,
     latest_windows,
     routable,
@@ -196,7 +196,7 @@ def revision_drift(stats_messages: DataFrame, labels: Sequence[str] = LABELS) ->
     Drift is relative to the last mean. Only entries with a finite mean above 0 count.
     """
     entries = routable(stats_entries(stats_messages), STATS_KEY, labels)
-    first, last = (pick(in_topic_order("avg_price"))["avg_price"] for pick in (F.min, F.max))
+    first, last = (pick("avg_price", entry_order()) for pick in (F.min_by, F.max_by))
     windows = (
         entries.where((F.col("avg_price") > 0) & is_finite("avg_price"))
         .groupBy(*STATS_KEY)
@@ -218,11 +218,13 @@ def early_score_errors(
 
     A false alarm is extreme only at first, and a missed one only at last. Both scores must be finite.
     """
-    entries, revision = routable(stats_entries(stats_messages), STATS_KEY, labels), in_topic_order(*STATS_VALUES)
-    windows = entries.groupBy(*STATS_KEY).agg(F.min(revision).alias("first"), F.max(revision).alias("last"))
-    early, settled = (
-        zscore(F.col("price"), F.col(f"{side}.avg_price"), F.col(f"{side}.std_price")) for side in ("first", "last")
-    )
+    picks = {"first": F.min_by, "last": F.max_by}
+    revisions = [
+        F.struct(*[pick(name, entry_order()).alias(name) for name in STATS_VALUES]).alias(side)
+        for side, pick in picks.items()
+    ]
+    windows = routable(stats_entries(stats_messages), STATS_KEY, labels).groupBy(*STATS_KEY).agg(*revisions)
+    early, settled = (zscore(F.col("price"), F.col(f"{side}.avg_price"), F.col(f"{side}.std_price")) for side in picks)
     error, alarmed, confirmed = F.abs(early - settled), F.abs(early) >= threshold, F.abs(settled) >= threshold
     return (
         match_stored_starts(decode_ticks(tick_messages), windows)

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.sources.parquet import write_parquet
 from tickpane.sources.scratch import scratch_folder
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import FolderTopic
@@ -40,5 +41,5 @@ class Replay:
         early = F.col("arrived_at") < F.lit(cutoff)
         for delivery, condition in (("early", early), ("rest", ~early)):
             for source, inbox in zip(recorded, inboxes):
-                source.read().where(condition).write.parquet(f"{inbox.path}/{delivery}")
+                write_parquet(source.read().where(condition), f"{inbox.path}/{delivery}")
             yield inboxes

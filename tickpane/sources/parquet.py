@@ -1,11 +1,17 @@
-"""Parquet input with a declared schema, as a table or as a stream."""
+"""Parquet input with a declared schema, as a table or as a stream, and Parquet output."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickpane.session import settings, unless_configured
+
+# Spark's default, INT96, is slower and has no statistics by which readers could skip rows.
+STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -26,3 +32,12 @@ class ParquetSource:
         """
         reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", skip_missing)
         return reader.parquet(self.path, recursiveFileLookup=True)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to the new folder ``path``."""
+    # Unlike prices, computed numbers hardly repeat, and building dictionaries for them only takes time.
+    computed = [name for name, sql_type in rows.dtypes if sql_type == "double" and name != "price"]
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in computed}
+    with settings(rows.sparkSession, unless_configured(rows.sparkSession, STANDARD_TIMESTAMPS)):
+        rows.write.options(**options).parquet(path, partitionBy=list(partition_by))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickpane.session import runs_locally
 from tickpane.sources.files import Files
+from tickpane.sources.parquet import write_parquet
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,7 +27,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now and return them as a written table, which outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

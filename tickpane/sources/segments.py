@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.sources.files import Files
+from tickpane.sources.parquet import write_parquet
 
 # Each writing task numbers its rows in a range of its own, so tasks need no coordination.
 _OFFSETS_PER_TASK = 1 << 28
@@ -52,7 +53,7 @@ class SegmentFolder:
 
         draft = f"_draft-{uuid.uuid4().hex}"
         draft_rows = f"{self._path}/{draft}/rows"
-        numbered.write.parquet(draft_rows)
+        write_parquet(numbered, draft_rows)
         last_offset = self._spark.read.schema(numbered.schema).parquet(draft_rows).agg(F.max(offset_column)).first()[0]
         if last_offset is not None:
             self._files.move(f"{draft}/rows", f"segment={last_offset:019d}_{writer}_{number}")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickpane.functions.times import bucket_number
 from tickpane.sources.files import Files
+from tickpane.sources.parquet import write_parquet
 from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId
 from tickpane.windows import HOUR
@@ -119,7 +120,7 @@ class Table:
         if self._hour:
             # Otherwise every task would leave a small file in every hour.
             rows = rows.withColumns(self._hour).hint("rebalance", *self._levels)
-        rows.write.parquet(f"{self._path}/{draft}", partitionBy=self._levels)
+        write_parquet(rows, f"{self._path}/{draft}", self._levels)
         return [name.removeprefix(f"{draft}/") for name in self._files.matches(f"{draft}/{self._data_files}")]
 
     def _move(self, moves: Mapping[str, str]) -> None:

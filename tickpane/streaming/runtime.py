@@ -15,6 +15,7 @@ from tickpane.functions.bodies import unpack
 from tickpane.functions.times import interval_text
 from tickpane.session import SHUFFLE_PARTITIONS, settings, task_count, unless_configured
 from tickpane.sources.files import Files
+from tickpane.sources.parquet import STANDARD_TIMESTAMPS
 from tickpane.sources.segments import BatchId
 from tickpane.windows import SECOND
 
@@ -100,7 +101,8 @@ class Run:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         live = self.mode is Mode.LIVE
         trigger = {"processingTime": interval_text(self.interval)} if live else {"availableNow": True}
-        with settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark)), **unless_configured(spark, _STATE_ON_DISK)}):
+        defaults = unless_configured(spark, _STATE_ON_DISK | STANDARD_TIMESTAMPS)
+        with settings(spark, defaults | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
             query = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
         if not live:
             try:
