@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickpane.sources.topics import FolderTopic
 
 MIDNIGHT = datetime(2025, 3, 1, tzinfo=timezone.utc)
+# The first instant of 1970, in seconds after midnight.
+EPOCH = -int(MIDNIGHT.timestamp())
 
 _ID, _TEXT, _NUMBER, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")
 _TOPIC = {"msg_offset": _ID, "arrived_at": _TIME, "msg_value": pa.binary()}

@@ -14,8 +14,16 @@ from tests.odd_feed import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Spark's default manager starts a process for every rename on a local disk.
-_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+# None of these changes a result. They let streams share compiled code, and save the processes that Hadoop
+# starts for every file operation on a local disk.
+_FOR_SPEED = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -28,10 +36,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.streaming.checkpointFileManagerClass", _CHECKPOINT_MANAGER)
-        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=_FOR_SPEED)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

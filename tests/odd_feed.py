@@ -7,7 +7,7 @@ import math
 import random
 from datetime import timedelta, timezone
 
-from tests.builders import at, score_body, stats_body, text_at, tick_body
+from tests.builders import EPOCH, at, score_body, stats_body, text_at, tick_body
 from tickpane.windows import LABELS
 
 # Ticks per minute and starting price. The first symbol holds more than a third of the rows.
@@ -56,7 +56,8 @@ def _observations(rng: random.Random) -> list[tuple]:
     odd_keys = [(None, 10, 1.0), ("HOT", None, 1.0), (None, None, None), ("", 0, 5.0), ("X" * 300, -0.000001, 5.0)]
     on_boundaries = [("EDGE", time, 7.0) for time in (-3600, -60, 0, 60, 120, 180.000001, 420, 720, 3600)]
     one_instant = [("HOT", 12.3, 41_000.0)] * 60 + [("HOT", 30, 41_000.0 + cents / 100) for cents in range(5)]
-    return ticks + odd_prices + odd_keys + on_boundaries + one_instant + rng.sample(ticks, 40)
+    unset_clocks = [(symbol, EPOCH + time, 1.0 + time) for symbol in _MARKETS for time in (0, 5)]
+    return ticks + odd_prices + odd_keys + on_boundaries + one_instant + unset_clocks + rng.sample(ticks, 40)
 
 
 def _arrival(rng: random.Random, time: float | None) -> float:

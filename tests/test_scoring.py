@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, at, tick_table, values, visible_files
+from tests.builders import EPOCH, at, tick_table, values, visible_files
 from tests.comparison import assert_same_rows
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.operators.scoring import forward_scores, trailing_scores
@@ -37,7 +37,7 @@ def test_worked_example_of_the_statistics_table(spark):
     assert sum(n_ticks for _, n_ticks in stats) == 669 * len(EXAMPLE)
 
 
-@pytest.mark.parametrize("centre", [0, -int(MIDNIGHT.timestamp())], ids=["across a block edge", "across the epoch"])
+@pytest.mark.parametrize("centre", [0, EPOCH], ids=["across a block edge", "across the epoch"])
 def test_panes_agree_with_the_sliding_windows_of_spark(spark, centre):
     ticks = tick_table(spark, random_ticks(150, centre - 200, centre + 200))
     native = ticks.groupBy("symbol", F.window("event_time", "45 seconds", "5 seconds")).agg(

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    EPOCH,
     Inbox,
     arrow_table,
     at,
@@ -126,6 +127,13 @@ def test_a_late_tick_enters_only_open_windows_even_after_a_failed_batch(spark, i
     assert (means[at(0), "30s"], means[at(10), "30s"], means[at(0), "5m"]) == (1, 2, 2)
 
 
+def test_a_backlog_may_hold_times_from_any_century(spark, inbox, output, catch_up):
+    times = [EPOCH - 10**9, 0, 10**11]
+    inbox.send(*[tick_body("A", time, 1) for time in times])
+    jobs.statistics(spark, inbox.path, output, catch_up, Windows(("10s",)))
+    assert sorted(body["timestamp"] for body in bodies(FolderTopic(spark, output))) == list(map(text_at, times))
+
+
 def test_closed_windows_are_forgotten(spark, inbox, output, catch_up):
     inbox.send(*[tick_body(symbol, 1000, 1) for symbol in "ABC"], tick_body("A", 90_000, 1))
     query = jobs.closed_windows(spark, inbox.path, output, catch_up, SHORT)

@@ -149,7 +149,7 @@ def _careful_correlation(meeting: pd.DataFrame, one: int, other: int) -> float:
 
     def series(position: int) -> pd.Series:
         days = meeting[meeting["position"] == position]
-        minutes = [day * MINUTES_PER_DAY + within for day, within in zip(days["day"], days["minutes"])]
+        minutes = [day * MINUTES_PER_DAY + within.astype(int) for day, within in zip(days["day"], days["minutes"])]
         return pd.Series(np.concatenate(days["returns"].to_list()), index=np.concatenate(minutes))
 
     x, y = series(one).align(series(other), join="inner")

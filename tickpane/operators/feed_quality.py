@@ -98,22 +98,25 @@ def _join_runs(runs: DataFrame, stretch: list[str]) -> DataFrame:
 
     ``opens`` and ``closes`` say that a run touches the beginning or the end of the stretch in which it
     was found. Two runs are neighbours only if one closes its stretch and the other opens the next.
+    A run that neither grows nor touches an edge is too short for good, and is left out.
     """
     order = Window.partitionBy(*stretch).orderBy("run_start", "first_tick_id")
     continues = F.lag("closes").over(order) & F.col("opens") & (F.lag("price").over(order) == F.col("price"))
     placed = runs.withColumns(
-        {"continues": continues, "place": F.row_number().over(order), "is_last": F.lead("price").over(order).isNull()}
+        {"continues": continues, "place": F.row_number().over(order), "next_price": F.lead("price").over(order)}
     )
+    is_first, is_last = F.col("place") == 1, F.isnull("next_price")
+    may_grow = F.col("continues") | (F.col("next_price") == F.col("price"))
     return (
-        number_runs(placed, order, F.col("continues"))
+        number_runs(placed.where(is_first | is_last | may_grow), order, F.col("continues"))
         .groupBy(*stretch, "run", "price")
         .agg(
             F.min("run_start").alias("run_start"),
             F.min_by("first_tick_id", "place").alias("first_tick_id"),
             F.max("run_end").alias("run_end"),
             F.sum("n_ticks").alias("n_ticks"),
-            (F.min("place") == 1).alias("opens"),
-            F.bool_or("is_last").alias("closes"),
+            F.bool_or(is_first).alias("opens"),
+            F.bool_or(is_last).alias("closes"),
         )
         .drop("run")
     )

@@ -32,11 +32,13 @@ def published_grid(stats: DataFrame) -> timedelta:
 def match_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:
     """Pair each decoded tick with the statistics of its symbol whose window starts at its time.
 
-    The two offsets become ``tick_offset`` and ``stats_offset``. Works on tables and on streams.
+    The two offsets become ``tick_offset`` and ``stats_offset``. Works on tables, and on streams that are
+    watermarked by a column ``clock``.
     """
-    left = ticks.select(F.col("msg_offset").alias("tick_offset"), "symbol", "price", "event_time")
+    key = [*(["clock"] if ticks.isStreaming else []), "event_time", "symbol"]
+    left = ticks.select(*key, F.col("msg_offset").alias("tick_offset"), "price")
     right = stats.drop("arrived_at").withColumnsRenamed({"msg_offset": "stats_offset", "window_start": "event_time"})
-    return left.join(right, ["event_time", "symbol"])
+    return left.join(right, key)
 
 
 def match_stored_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpane.functions.times import interval_text, millis_between
+from tickpane.functions.times import interval_text, micros, millis_between
 from tickpane.operators.messages import decode_ticks
 from tickpane.operators.ticks import complete_ticks, timed_ticks
 from tickpane.session import settings
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
-from tickpane.windows import MINUTE, STATS_LATENESS
+from tickpane.windows import DAY, MINUTE, STATS_LATENESS
+
+# Sessions are cut on a clock that runs this far ahead, on which times before 1970 keep their distances.
+_CLOCK_LEAD = 1_000_000 * DAY
 
 
 def start_deduplication(prices: Topic, path: str, run: Run, lateness: timedelta = STATS_LATENESS) -> StreamingQuery:
@@ -25,16 +28,17 @@ def start_deduplication(prices: Topic, path: str, run: Run, lateness: timedelta
     """
     ticks = complete_ticks(decode_ticks(prices.stream())).select("symbol", "event_time", "price")
     # Unlike dropDuplicates, an aggregation thins out a flood of copies before the shuffle.
-    distinct = run.watermarked(ticks, "event_time", lateness).groupBy(ticks.columns).count()
-    return run.append_to(distinct.drop("count"), path)
+    distinct = run.watermarked(ticks, "event_time", lateness).groupBy("clock", *ticks.columns).count()
+    return run.append_to(distinct.select(ticks.columns), path)
 
 
 def start_sessions(
     ticks: DataFrame, path: str, run: Run, max_gap: timedelta = MINUTE, lateness: timedelta = STATS_LATENESS
 ) -> StreamingQuery:
     """Append to the table ``path`` each finished stretch of a symbol's ticks with no gap above ``max_gap``."""
-    times = run.watermarked(timed_ticks(ticks).select("symbol", "event_time"), "event_time", lateness)
-    sessions = times.groupBy("symbol", F.session_window("event_time", interval_text(max_gap))).agg(
+    shifted = F.timestamp_micros(F.unix_micros("event_time") + micros(_CLOCK_LEAD))
+    times = run.watermarked(timed_ticks(ticks).select("symbol", "event_time"), shifted, lateness)
+    sessions = times.groupBy("symbol", F.session_window("clock", interval_text(max_gap))).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count("*").alias("n_ticks"),

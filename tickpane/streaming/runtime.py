@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -73,14 +73,20 @@ class Run:
             marker.select(F.timestamp_micros(F.lit(_END_OF_TIME)).alias(time)), allowMissingColumns=True
         )
 
-    def watermarked(self, stream: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+    def watermarked(self, stream: DataFrame, time: Column | str, lateness: timedelta) -> DataFrame:
         """The rows that have a ``time``, under a watermark that trails the greatest one by ``lateness``.
 
-        Every such row moves the watermark, even if the caller goes on to filter it out.
+        Every such row moves the watermark, even if the caller goes on to filter it out. The watermark
+        is on the added column ``clock``, which stateful operators need among their keys. It equals
+        ``time`` from 1970 on; Spark would drop earlier times as late even from a new job's backlog.
         """
-        marked = self.with_end_marker(stream, time).withWatermark(time, interval_text(lateness))
-        others = F.struct(*[name for name in stream.columns if name != time])
-        return marked.where(F.unix_micros(time) != _END_OF_TIME).select(time, unpack(others))
+        clock = F.when(F.isnotnull(time), F.timestamp_micros(F.greatest(F.unix_micros(time), F.lit(1))))
+        marked = self.with_end_marker(stream.withColumn("clock", clock), "clock")
+        return (
+            marked.withWatermark("clock", interval_text(lateness))
+            .where(F.unix_micros("clock") != _END_OF_TIME)
+            .select("clock", unpack(F.struct(*stream.columns)))
+        )
 
     def for_each_batch(
         self, stream: DataFrame, write: Callable[[DataFrame, BatchId], None], output_mode: str = "append"

@@ -19,6 +19,8 @@ from tickpane.streaming.runtime import Run
 from tickpane.streaming.statistics import start_closed_windows
 from tickpane.windows import JOIN_LATENESS, SLIDE, STANDARD_WINDOWS, STATS_LATENESS, Windows
 
+_INSTANT = ["clock", "event_time", "symbol"]
+
 
 @dataclass(frozen=True)
 class JoinLimits:
@@ -58,9 +60,9 @@ def start_scores(
     """
     ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
     if greatest_only:
-        instants = ticks.groupBy("event_time", "symbol")
+        instants = ticks.groupBy(_INSTANT)
         ticks = instants.agg(F.max("price").alias("price"), F.max_by("msg_offset", "price").alias("msg_offset"))
-    times = _scored_pairs(ticks, messages).groupBy("event_time", "symbol")
+    times = _scored_pairs(ticks, messages).groupBy(_INSTANT)
     lists = times.agg(nested(["zscore_price"]).alias("zscores")).withColumn("score_time", iso_text("event_time"))
     return run.for_each_batch(encode_scores(lists), scores.publish)
 
@@ -70,7 +72,7 @@ def start_pair_log(
 ) -> StreamingQuery:
     """Append each of the score job's pairs to the table ``path`` as soon as it is found."""
     pairs = _scored_pairs(*_waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits))
-    return run.append_to(pairs.drop("event_time", "symbol"), path)
+    return run.append_to(pairs.drop(*_INSTANT), path)
 
 
 def start_unscored_ticks(
@@ -80,13 +82,13 @@ def start_unscored_ticks(
     ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
     published = (
         messages.where((F.size("windows") > 0) & on_grid("window_start", slide))
-        .select(F.col("window_start").alias("event_time"), "symbol")
+        .select("clock", F.col("window_start").alias("event_time"), "symbol")
         .dropDuplicates()
         .withColumn("matched", F.lit(True))
     )
     eligible = ticks.where(F.isnotnull("symbol") & on_grid("event_time", slide))
     # Streams have no anti join.
-    unmatched = eligible.join(published, ["event_time", "symbol"], "left").where(F.isnull("matched"))
+    unmatched = eligible.join(published, _INSTANT, "left").where(F.isnull("matched"))
     return run.append_to(unmatched.select("msg_offset", "symbol", "event_time", "price"), path)
 
 
@@ -120,5 +122,5 @@ def _waiting(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -
 def _scored_pairs(ticks: DataFrame, stats: DataFrame) -> DataFrame:
     """Every decoded tick with every entry published for its symbol and time, and their score."""
     return unnest(match_starts(ticks, stats), "windows").select(
-        "event_time", "symbol", "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
+        *_INSTANT, "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
     )

@@ -37,6 +37,8 @@ _PANE_FIELDS = ("pane", *FIELDS, "ticked")
 _NUMBER, _COUNT, _MOMENTS, _TICKED = 0, 1, slice(1, 4), 4
 # A pane number before all others: the closing boundary until there is a watermark.
 _NOTHING_CLOSED = -(2**62)
+# In epoch microseconds, the year 2255. The watermarked column passes through pandas, which holds little more.
+_LAST_PANDAS_INSTANT = 9 * 10**15
 
 
 class Emit(Enum):
@@ -60,7 +62,8 @@ def streamed_windows(
     needs no price, since the score job pairs it all the same.
     """
     # Spark drops input behind the watermark, and a pane matters until its longest window has closed.
-    panes = run.watermarked(_arriving_panes(ticks, windows, ticked_starts_only), "newest", lateness + windows.longest)
+    delay, newest = lateness + windows.longest, F.timestamp_micros(F.least("newest", F.lit(_LAST_PANDAS_INSTANT)))
+    panes = run.watermarked(_arriving_panes(ticks, windows, ticked_starts_only), newest, delay).drop("newest")
     blocks, slide_ms = pane_blocks(*windows.ahead.values()), windows.slide // MILLISECOND
     keeper = _PaneKeeper(windows.spans, slide_ms, blocks.size, emit is Emit.CLOSED, ticked_starts_only)
     due = (
@@ -83,7 +86,7 @@ def streamed_windows(
 
 
 def _arriving_panes(ticks: DataFrame, windows: Windows, with_priceless_starts: bool) -> DataFrame:
-    """One row per symbol, pane and batch, with the ``newest`` event time in it."""
+    """One row per symbol, pane and batch, with the ``newest`` event time in it as epoch microseconds."""
     counted, ticked = F.isnotnull("price"), on_grid("event_time", windows.slide)
     price, instant = F.coalesce("price", F.lit(0.0)), F.unix_micros("event_time")
     wanted = timed_ticks(ticks).where(counted | ticked if with_priceless_starts else counted)
@@ -99,8 +102,7 @@ def _arriving_panes(ticks: DataFrame, windows: Windows, with_priceless_starts: b
     )
     # Combining on both sides of a shuffle leaves one row per pane, however many tasks saw its ticks.
     schema = single_ticks.schema.toNullable()
-    panes = single_ticks.mapInArrow(_combine, schema).repartition("symbol", "pane").mapInArrow(_combine, schema)
-    return panes.withColumn("newest", F.timestamp_micros("newest"))
+    return single_ticks.mapInArrow(_combine, schema).repartition("symbol", "pane").mapInArrow(_combine, schema)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
