@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, tick_table, values
 from tests.comparison import assert_same_rows, expected_rows
+from tickpane import jobs
 from tickpane.operators import comovement, feed_quality, robust, scoring, skew
 from tickpane.operators.components import connected_components
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.operators.ordered import max_before
 from tickpane.operators.published_scores import scores_as_of_arrival
 from tickpane.sources.feed import Feed
+from tickpane.streaming.runtime import Mode, Run
 
 
 @pytest.fixture
@@ -57,6 +59,20 @@ def test_as_of_scores_in_lanes(spark, odd_feed):
     assert_same_rows(scores, expected_rows("zscore_asof_stats", odd_feed))
 
 
+@pytest.mark.parametrize(
+    "query, job, topics, mode",
+    [
+        ("zscore_completed_stream", jobs.final_scores, ["tick_messages"], Mode.CATCH_UP),
+        ("unscored_ticks_stream", jobs.unscored_ticks, ["tick_messages", "stats_messages"], Mode.DRAIN),
+    ],
+)
+def test_streaming_joins_in_lanes(spark, odd_feed, tmp_path, query, job, topics, mode):
+    output, run = str(tmp_path / "output"), Run(str(tmp_path / "checkpoint"), mode)
+    job(spark, *[f"{odd_feed}/{name}.parquet" for name in topics], output, run, lanes=3)
+    expected = expected_rows(query, odd_feed)
+    assert_same_rows(spark.read.parquet(output).select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize(
     "query, find",
     [("symbol_correlations", comovement.correlated_pairs), ("comoving_symbol_groups", comovement.comoving_groups)],

@@ -48,6 +48,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "tick_lateness": (parse_duration, "how far a tick may lie behind the newest tick"),
     "stats_lateness": (parse_duration, "how far a window start may lie behind the newest start"),
     "grid": (parse_duration, "the slide of the statistics, if known; ticks off it then need no join state"),
+    "lanes": (int, "tasks over which the ticks of one symbol and time are spread"),
     "max_messages": (int, "messages per upsert; unless given, 1000 when live and otherwise all"),
     "collection_prefix": (str, "what precedes the label in the name of a MongoDB collection"),
     "id_columns": (_comma_separated, "what makes up a MongoDB id; score_time alone suits only a single symbol"),

@@ -129,9 +129,10 @@ def final_scores(
     run: Run,
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
+    lanes: int = 1,
 ) -> list[StreamingQuery]:
     """Score ticks from the price topic alone, each when its window has closed."""
-    return start_final_scores(open_topic(spark, prices), output, run, windows, lateness)
+    return start_final_scores(open_topic(spark, prices), output, run, windows, lateness, lanes)
 
 
 def unscored_ticks(
@@ -143,10 +144,11 @@ def unscored_ticks(
     tick_lateness: timedelta = JOIN_LATENESS,
     stats_lateness: timedelta = JOIN_LATENESS,
     slide: timedelta = SLIDE,
+    lanes: int = 1,
 ) -> StreamingQuery:
     """Record the ticks on a window start that the score job drops for lack of statistics."""
     sources = open_topic(spark, prices), open_topic(spark, stats)
-    return start_unscored_ticks(*sources, output, run, JoinLimits(tick_lateness, stats_lateness), slide)
+    return start_unscored_ticks(*sources, output, run, JoinLimits(tick_lateness, stats_lateness, lanes=lanes), slide)
 
 
 def alerts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,16 +30,15 @@ def published_grid(stats: DataFrame) -> timedelta:
     return next((grid for grid, n_misses in zip(_GRIDS, misses) if not n_misses), timedelta.resolution)
 
 
-def match_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:
+def match_starts(ticks: DataFrame, stats: DataFrame, key: Sequence[str] = ("event_time", "symbol")) -> DataFrame:
     """Pair each decoded tick with the statistics of its symbol whose window starts at its time.
 
-    The two offsets become ``tick_offset`` and ``stats_offset``. Works on tables, and on streams that are
-    watermarked by a column ``clock``.
+    The two offsets become ``tick_offset`` and ``stats_offset``. Works on tables and on streams, which
+    add their watermarked column to the ``key``.
     """
-    key = [*(["clock"] if ticks.isStreaming else []), "event_time", "symbol"]
     left = ticks.select(*key, F.col("msg_offset").alias("tick_offset"), "price")
     right = stats.drop("arrived_at").withColumnsRenamed({"msg_offset": "stats_offset", "window_start": "event_time"})
-    return left.join(right, key)
+    return left.join(right, list(key))
 
 
 def match_stored_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tickpane.functions.times import bucket_start, micros, micros_between
 from tickpane.operators.moving_stats import WINDOW_KEY, window_moments
 from tickpane.windows import STATS_LATENESS, Windows
 
-_KEY = ["window_start", "symbol"]
+_KEY = ["symbol", "window_start"]
 _NUMBERS = {"n": "BIGINT", "mean": "DOUBLE", "m2": "DOUBLE", "n_late": "BIGINT"}
 
 
@@ -30,7 +30,7 @@ def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
 def repairable_schema(labels: Sequence[str]) -> str:
     """The columns of repairable rows."""
     numbers = [f"{name}_{label} {sql_type}" for label in labels for name, sql_type in _NUMBERS.items()]
-    return ", ".join(["window_start TIMESTAMP", "symbol STRING", *numbers])
+    return ", ".join(["symbol STRING", "window_start TIMESTAMP", *numbers])
 
 
 def repairable_rows(ticks: DataFrame, windows: Windows, late: bool) -> DataFrame:
@@ -42,7 +42,7 @@ def repairable_rows(ticks: DataFrame, windows: Windows, late: bool) -> DataFrame
 
     start = bucket_start(F.col("pane"), windows.slide).alias("window_start")
     columns = [column for label in windows.labels for column in numbers(label)]
-    return window_moments(ticks, windows).select(start, "symbol", *columns)
+    return window_moments(ticks, windows).select("symbol", start, *columns)
 
 
 def repaired(stored: DataFrame, late: DataFrame, labels: Sequence[str]) -> DataFrame:

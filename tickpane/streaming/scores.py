@@ -20,6 +20,7 @@ from tickpane.streaming.statistics import start_closed_windows
 from tickpane.windows import JOIN_LATENESS, SLIDE, STANDARD_WINDOWS, STATS_LATENESS, Windows
 
 _INSTANT = ["clock", "event_time", "symbol"]
+_JOIN_KEY = [*_INSTANT, "lane"]
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,23 @@ class JoinLimits:
 
     Rows are dropped once they lie behind both inputs' greatest time less that input's lateness. If all
     window starts are known to be multiples of ``grid``, other ticks need not wait at all, which makes
-    the join's state about a hundred times smaller.
+    the join's state about a hundred times smaller. Where one symbol and time can draw a flood of ticks,
+    ``lanes`` spreads them over that many tasks, at the price of as many copies of the statistics.
     """
 
     tick_lateness: timedelta = JOIN_LATENESS
     stats_lateness: timedelta = JOIN_LATENESS
     grid: timedelta | None = None
+    lanes: int = 1
+
+    def __post_init__(self) -> None:
+        if self.lanes < 1:
+            raise ValueError(f"a join needs at least one lane, not {self.lanes}")
 
     @classmethod
-    def for_closed_windows(cls, windows: Windows, lateness: timedelta) -> JoinLimits:
+    def for_closed_windows(cls, windows: Windows, lateness: timedelta, lanes: int = 1) -> JoinLimits:
         """Limits under which a tick waits until even its longest window has closed."""
-        return cls(lateness, windows.longest + windows.slide, windows.slide)
+        return cls(lateness, windows.longest + windows.slide, windows.slide, lanes)
 
 
 STANDARD_LIMITS = JoinLimits()
@@ -60,7 +67,7 @@ def start_scores(
     """
     ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
     if greatest_only:
-        instants = ticks.groupBy(_INSTANT)
+        instants = ticks.groupBy(_JOIN_KEY)
         ticks = instants.agg(F.max("price").alias("price"), F.max_by("msg_offset", "price").alias("msg_offset"))
     times = _scored_pairs(ticks, messages).groupBy(_INSTANT)
     lists = times.agg(nested(["zscore_price"]).alias("zscores")).withColumn("score_time", iso_text("event_time"))
@@ -82,18 +89,23 @@ def start_unscored_ticks(
     ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
     published = (
         messages.where((F.size("windows") > 0) & on_grid("window_start", slide))
-        .select("clock", F.col("window_start").alias("event_time"), "symbol")
+        .select("clock", F.col("window_start").alias("event_time"), "symbol", "lane")
         .dropDuplicates()
         .withColumn("matched", F.lit(True))
     )
     eligible = ticks.where(F.isnotnull("symbol") & on_grid("event_time", slide))
     # Streams have no anti join.
-    unmatched = eligible.join(published, _INSTANT, "left").where(F.isnull("matched"))
+    unmatched = eligible.join(published, _JOIN_KEY, "left").where(F.isnull("matched"))
     return run.append_to(unmatched.select("msg_offset", "symbol", "event_time", "price"), path)
 
 
 def start_final_scores(
-    prices: Topic, path: str, run: Run, windows: Windows = STANDARD_WINDOWS, lateness: timedelta = STATS_LATENESS
+    prices: Topic,
+    path: str,
+    run: Run,
+    windows: Windows = STANDARD_WINDOWS,
+    lateness: timedelta = STATS_LATENESS,
+    lanes: int = 1,
 ) -> list[StreamingQuery]:
     """Score ticks on a window start against each window as it closes, into one folder per label under ``path``.
 
@@ -106,21 +118,25 @@ def start_final_scores(
 
     ticks = complete_ticks(decode_ticks(prices.stream()))
     closed = ticks.sparkSession.readStream.schema(schemas.WINDOW_STATS).parquet(closed_path)
-    pairs = match_starts(*_waiting(ticks, closed, joining, JoinLimits.for_closed_windows(windows, lateness)))
+    limits = JoinLimits.for_closed_windows(windows, lateness, lanes)
+    pairs = match_starts(*_waiting(ticks, closed, joining, limits), _JOIN_KEY)
     offset = F.col("tick_offset").alias("msg_offset")
     scores = pairs.select(offset, "window_label", "symbol", "event_time", published_score())
     return [window_query, joining.append_to(scores, path, ["window_label"])]
 
 
 def _waiting(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -> tuple[DataFrame, DataFrame]:
-    """Both join inputs under their watermarks."""
+    """Both join inputs under their watermarks, with each tick in one lane and the statistics in all."""
     ticks = run.watermarked(ticks.drop("arrived_at"), "event_time", limits.tick_lateness)
     stats = run.watermarked(stats.drop("arrived_at"), "window_start", limits.stats_lateness)
-    return (ticks.where(on_grid("event_time", limits.grid)) if limits.grid else ticks), stats
+    if limits.grid:
+        ticks = ticks.where(on_grid("event_time", limits.grid))
+    own_lane, all_lanes = F.pmod(F.hash("msg_offset"), limits.lanes), F.explode(F.lit(list(range(limits.lanes))))
+    return ticks.withColumn("lane", own_lane), stats.withColumn("lane", all_lanes)
 
 
 def _scored_pairs(ticks: DataFrame, stats: DataFrame) -> DataFrame:
     """Every decoded tick with every entry published for its symbol and time, and their score."""
-    return unnest(match_starts(ticks, stats), "windows").select(
+    return unnest(match_starts(ticks, stats, _JOIN_KEY), "windows").select(
         *_INSTANT, "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
     )
