@@ -50,7 +50,7 @@ def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often published windows are revised and how far their means move, to judge early scores."""
+    """How often published windows are revised and how far their means move, to assess early scores."""
     return topic_audits.revision_drift(Feed(spark, data_dir).stats_messages.read())
 
 

@@ -29,7 +29,7 @@ from tickpane.streaming.runtime import Run
 from tickpane.windows import SLIDE, STATS_LATENESS
 
 # A row of the memory is a waiting tick, a recent pane, a recent alert, or the horizon: the first pane
-# that has not been judged.
+# that has not been checked.
 _MEMORY = f"kind STRING, pane BIGINT, moments {MOMENTS_TYPE}, {schemas.ALERTS}"
 
 
@@ -38,25 +38,25 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append each alert once to the folder ``path``.
 
-    Ticks are judged in event-time order, when the newest tick is ``lateness`` past the end of their pane.
+    Ticks are checked in event-time order, when the newest tick is ``lateness`` past the end of their pane.
     A tick that comes after that still counts towards later baselines but raises no alert.
     """
     ticks = plausible_ticks(decode_ticks(prices.stream())).select("msg_offset", "symbol", "event_time", "price")
     alerts = SegmentFolder(ticks.sparkSession, path)
     memory = Table(ticks.sparkSession, f"{run.checkpoint}/memory", _MEMORY)
 
-    def judge(arrivals: DataFrame, batch: BatchId) -> None:
+    def raise_alerts(arrivals: DataFrame, batch: BatchId) -> None:
         if not memory.has_applied(batch):
             with cached(arrivals.withColumn("pane", bucket_number("event_time", SLIDE))) as new_ticks:
-                _judge_batch(new_ticks, batch, memory, alerts, rule, lateness)
+                _check_batch(new_ticks, batch, memory, alerts, rule, lateness)
 
-    return run.for_each_batch(run.with_end_marker(ticks, "event_time"), judge)
+    return run.for_each_batch(run.with_end_marker(ticks, "event_time"), raise_alerts)
 
 
-def _judge_batch(
+def _check_batch(
     new_ticks: DataFrame, batch: BatchId, memory: Table, alerts: SegmentFolder, rule: AlertRule, lateness: timedelta
 ) -> None:
-    """Judge the panes that this batch settles, and then renew the memory."""
+    """Check the panes that this batch settles, and then renew the memory."""
     remembered, pane = memory.read(), F.col("pane")
 
     def with_earlier(kind: str, rows: DataFrame) -> DataFrame:
@@ -68,15 +68,15 @@ def _judge_batch(
     if reached is None:
         return
     horizon = reached if earlier_horizon is None else max(reached, earlier_horizon)
-    unjudged = F.lit(True) if earlier_horizon is None else pane >= earlier_horizon
+    unchecked = F.lit(True) if earlier_horizon is None else pane >= earlier_horizon
 
     # The row without a symbol is the end marker.
     ticks = with_earlier("tick", new_ticks.where(F.isnotnull("symbol")))
     due = ticks.where(pane < horizon)
     with cached(with_earlier("pane", pane_moments(due, SLIDE))) as panes:
-        candidates = with_earlier("alert", breaches(due.where(unjudged), panes.withColumn("wanted", unjudged), rule))
+        candidates = with_earlier("alert", breaches(due.where(unchecked), panes.withColumn("wanted", unchecked), rule))
         with cached(after_cooldown(candidates, rule.cooldown)) as raised:
-            alerts.append(raised.where(unjudged).drop("pane"), "alert_offset", batch)
+            alerts.append(raised.where(unchecked).drop("pane"), "alert_offset", batch)
             carried = _as_memory(
                 horizon=new_ticks.sparkSession.range(horizon, horizon + 1, numPartitions=1).toDF("pane"),
                 tick=ticks.where(pane >= horizon),
