@@ -44,10 +44,14 @@ class Files:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
