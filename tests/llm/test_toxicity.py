@@ -53,16 +53,16 @@ def test_wide_filters_learn_word_order():
     words[:, 3], words[:, 4] = labels, 1 - labels
     texts, buckets = Ragged.of_lengths(words.ravel(), np.full(600, 8)), np.arange(12)[:, None]
 
-    network = train(texts.take(np.arange(400)), buckets, labels[:400], CnnSettings(word_dropout=0))
+    network = train(texts.take(np.arange(400)), buckets, labels[:400])
 
     assert np.mean((network.logits(texts, buckets) > 0)[400:] == labels[400:]) > 0.98
 
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
-    network = TextCnn(CnnSettings(dimensions=3, filters_per_width=2), random)
-    network.embeddings[:20] = random.normal(size=(20, 3))
     buckets, labels = np.arange(20).reshape(10, 2), np.array([1, 0, 1])
+    network = TextCnn(buckets, CnnSettings(dimensions=3, filters_per_width=2), random)
+    network.embeddings[:20] = random.normal(size=(20, 3))
     texts = Ragged.of_lengths(np.arange(10), np.array([4, 0, 6]))
 
     def slope(parameter: np.ndarray, at: tuple) -> float:
