@@ -7,7 +7,6 @@ rejects a document which the others vouch for.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,33 +23,43 @@ PRESUMED_ACCURACY, PRESUMED_VOTES = 0.8, 10
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on ``measure``, an SQL expression: good inside ``good``, bad outside ``tolerable``, otherwise not."""
+    """Two SQL conditions on a measured document: when the rule votes against it, and else when for it."""
 
     name: str
-    measure: str
-    tolerable: tuple[float, float]
-    good: tuple[float, float] | None = None
+    bad: str
+    good: str = "false"
 
     def vote(self) -> Column:
-        """``GOOD``, ``BAD`` or, also for a null measure, ``ABSTAIN``."""
-        value = F.expr(self.measure)
-        verdict = F.when(~value.between(*self.tolerable), BAD)
-        return (verdict.when(value.between(*self.good), GOOD) if self.good else verdict).otherwise(ABSTAIN)
+        """``BAD``, ``GOOD`` or, if neither condition is true, ``ABSTAIN``."""
+        return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
-# Only signs of running prose vote for a document. That one kind of junk is absent says nothing about the others.
+# Only signs of running prose vote for a document, since the absence of one kind of junk says nothing about the
+# others. Such signs count only where there is enough text that is not a repetition.
+_TELLING = "n_words - 2 * n_repeat_words >= 20"
 PROSE_RULES = (
-    Rule("length", "n_words", (20, math.inf)),
-    Rule("word_length", "try_divide(word_chars, n_words)", (3, 10)),
-    Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.1)),
-    Rule("capitals", "try_divide(n_upper_words, n_words)", (0, 0.3)),
-    Rule("letter_words", "try_divide(n_letter_words, n_words)", (0.8, 1)),
-    Rule("top_word", "try_divide(n_top_word, n_words)", (0, 0.2)),
-    Rule("repeated_phrases", "try_divide(n_repeat_words, n_words)", (0, 0.4)),
-    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.3)),
-    Rule("punctuation", "try_divide(n_punctuation, n_words)", (0.02, 0.5), good=(0.05, 0.35)),
-    Rule("function_words", "try_divide(n_short_words, n_words)", (0.1, 0.8), good=(0.15, 0.65)),
-    Rule("variety", "try_divide(ln(n_distinct_words), ln(n_words))", (0.65, 1), good=(0.8, 0.98)),
+    Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule("symbols", "n_symbols >= 0.1 * n_words"),
+    Rule("capitals", "n_upper_words >= 0.3 * n_words"),
+    Rule("letter_words", "n_letter_words <= 0.8 * n_words"),
+    Rule("top_word", "n_top_word >= 0.2 * n_words"),
+    Rule("repeated_phrases", "n_repeat_words >= 0.4 * n_words"),
+    Rule("repeated_lines", "n_dup_lines >= 0.3 * n_lines"),
+    Rule(
+        "punctuation",
+        bad="n_punctuation NOT BETWEEN 0.02 * n_words AND 0.5 * n_words",
+        good=f"{_TELLING} AND n_punctuation BETWEEN 0.05 * n_words AND 0.35 * n_words",
+    ),
+    Rule(
+        "function_words",
+        bad="n_short_words NOT BETWEEN 0.1 * n_words AND 0.8 * n_words",
+        good=f"{_TELLING} AND n_short_words BETWEEN 0.15 * n_words AND 0.65 * n_words",
+    ),
+    Rule(
+        "variety",
+        bad="n_distinct_words <= pow(n_words, 0.65)",
+        good=f"{_TELLING} AND n_distinct_words BETWEEN pow(n_words, 0.8) AND pow(n_words, 0.98)",
+    ),
 )
 
 
