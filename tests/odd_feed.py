@@ -66,7 +66,7 @@ def _arrival(rng: random.Random, time: float | None) -> float:
 
 def _responses(ticks: list[tuple]) -> list[tuple]:
     usual = [
-        (number, symbol, json.dumps({"symbol": "ANY", "price": str(price)}, separators=(",", ":")), at(time + 0.04))
+        (number, symbol, f'{{"symbol":"ANY","price":"{json.dumps(price)}"}}', at(time + 0.04))
         for number, symbol, time, price, _ in ticks
         if symbol is not None and time is not None
     ]

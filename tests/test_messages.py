@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from tests.builders import MIDNIGHT, arrow_table, at, bodies, message_table, stats_body, tick_body, values
 from tests.comparison import assert_same_rows, connect, expected_rows
-from tickpane.functions.bodies import decode_body, unpack
+from tickpane.functions.bodies import decode_body, decode_nested_body, unpack
 from tickpane.operators import messages
 from tickpane.operators.quotes import assess_responses
 from tickpane.plans.ingestion.queries import tick_replay_publish
 from tickpane.plans.plain_sql import with_shared_steps
 from tickpane.plans.store.queries import score_store_export
 from tickpane.plans.topics.queries import score_topic_backfill, stats_topic_compact
-from tickpane.schemas import TICK_BODY
+from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
 from tickpane.sources.feed import Feed
 from tickpane.sources.topics import FolderTopic
 from tickpane.windows import LABELS
 
 NOTHING = (None, None, None)
+NO_TIMES = ('"12:30:00"', '"123456"', '"2025-3-1 1:2:3"', '"2025-03-01 00:00:00 PST"', '"1740787200"', "9" * 17)
 
 
 def tick_text(price="1.5", time='"2025-03-01T00:00:00.000Z"', symbol='"A"'):
@@ -46,6 +47,9 @@ TICK_CASES = {
     tick_text(time='"2025-03-01T00:00:00.000123"'): ("A", 1.5, at(0.000123)),
     tick_text(time="1740787200"): ("A", 1.5, MIDNIGHT),
     **{tick_text(time=time): ("A", 1.5, None) for time in ('"pending"', '""', "1.5", '"2025-02-30T00:00:00.000Z"')},
+    **{tick_text(time=time): ("A", 1.5, None) for time in NO_TIMES},
+    **{tick_text(symbol=symbol): (None, 1.5, MIDNIGHT) for symbol in ("123", "true", '{"a":1}', '["A"]')},
+    tick_text() + ",{}] junk": NOTHING,
     '{"extra": {"price": 9}, "Price": 8, "symbol": "A"}': ("A", None, None),
     **dict.fromkeys([None, "", "null", "7", "<html>", "{'symbol': 'A'}", b'{"symbol": "\xff"}'], NOTHING),
     **dict.fromkeys([tick_text()[:-1], tick_text("01"), f"[{tick_text()}]", tick_text() + "x"], NOTHING),
@@ -69,6 +73,18 @@ def test_the_shortcut_for_usual_ticks_agrees_with_the_json_parser(spark, medium_
     assert_same_rows(messages.decode_ticks(topic).drop("arrived_at"), parsed)
 
 
+@pytest.mark.parametrize("table, fields", [("stats_messages", STATS_BODY), ("score_messages", SCORE_BODY)])
+def test_the_shortcut_for_usual_lists_agrees_with_the_careful_reading(spark, medium_feed, table, fields):
+    topic = spark.read.parquet(f"{medium_feed}/{table}.parquet")
+    quick, careful = (decode(F.col("msg_value"), fields) for decode in (decode_nested_body, decode_body))
+    assert topic.where(~quick.eqNullSafe(careful)).collect() == []
+
+
+def test_only_iso_text_and_epoch_seconds_are_window_starts(spark):
+    topic = message_table(spark, [f'{{"timestamp": {time}, "symbol": "A"}}' for time in (*NO_TIMES, "1740787200")])
+    assert values(messages.decode_stats(topic), "window_start", "symbol") == [(None, "A")] * 6 + [(MIDNIGHT, "A")]
+
+
 def test_an_unreadable_field_in_an_entry_leaves_the_rest_intact(spark):
     entries = [("30s", "1.5", 2), ("1m", {"window": "x"}, 3), (None, 4, []), ("5m", 5)]
     topic = message_table(
@@ -79,6 +95,7 @@ def test_an_unreadable_field_in_an_entry_leaves_the_rest_intact(spark):
             stats_body("C", 0),
             '{"symbol": "D", "windows": null}',
             '{"symbol": "E", "windows": "none"}',
+            '{"symbol": "F", "windows": [7, {"window": "1m", "avg_price": 6}]}',
         ],
     )
     columns = ("symbol", "entry_index", "window_start", "window_label", "avg_price", "std_price")
@@ -88,6 +105,8 @@ def test_an_unreadable_field_in_an_entry_leaves_the_rest_intact(spark):
         ("A", 2, MIDNIGHT, None, 4, None),
         ("A", 3, MIDNIGHT, "5m", 5, None),
         ("B", 0, None, "1h", None, None),
+        ("F", 0, None, None, None, None),
+        ("F", 1, None, "1m", 6, None),
     ]
 
 
@@ -103,10 +122,11 @@ def test_only_incomplete_messages_keep_their_bytes(spark):
 def test_responses_get_a_price_or_a_reason(spark):
     prices = {'"41587.60"': 41587.6, "7": 7, "1e-7": 1e-7, '" -1e2 "': -100, '"NaN"': "NaN", "NaN": "NaN"}
     prices |= {"-Infinity": -math.inf, "0.12345678901234568": 0.12345678901234568, "null": "no_price"}
-    prices |= dict.fromkeys(['""', '"n/a"', '"12,50"', "true", "[1]", '{"price": 1}'], "bad_price")
+    prices |= dict.fromkeys(['""', '"n/a"', '"12,50"', '"inf"', "true", "[1]", '{"price": 1}'], "bad_price")
     cases = {f'{{"symbol":"B","price":{text}}}': outcome for text, outcome in prices.items()}
     cases |= dict.fromkeys(["{}", '{"Price": 1}', '{"data": {"price": 1}}'], "no_price")
     cases |= dict.fromkeys([None, "", " ", "<html>", '{"price":1', '{"price":1} x', '[{"price":1}]', "1"], "not_json")
+    cases['{"price":1},{}] junk'] = "not_json"
     responses = arrow_table("quote_responses", [(place, "A", payload, MIDNIGHT) for place, payload in enumerate(cases)])
     assessed = values(assess_responses(spark.createDataFrame(responses)), "quote_id", "payload", "price", "reason")
     assert {payload: reason or price for _, payload, price, reason in map(comparable, assessed)} == cases

@@ -127,6 +127,13 @@ def test_a_late_tick_enters_only_open_windows_even_after_a_failed_batch(spark, i
     assert (means[at(0), "30s"], means[at(10), "30s"], means[at(0), "5m"]) == (1, 2, 2)
 
 
+def test_an_unreadable_time_closes_no_windows(spark, inbox, output, catch_up):
+    for body in ('{"symbol": "A", "price": 1, "event_time": "123456"}', tick_body("B", 0, 1)):
+        inbox.send(body)
+        jobs.statistics(spark, inbox.path, output, catch_up)
+    assert values(latest_stats(FolderTopic(spark, output).read()), "symbol") == [("B",)] * 669
+
+
 def test_a_backlog_may_hold_times_from_any_century(spark, inbox, output, catch_up):
     times = [EPOCH - 10**9, 0, 10**11]
     inbox.send(*[tick_body("A", time, 1) for time in times])

@@ -1,4 +1,8 @@
-"""Reading and writing JSON bodies."""
+"""Reading and writing JSON bodies.
+
+``from_json`` is lenient: it reads ``"12:30"`` as a time of today and ``123`` as text. It is therefore trusted only
+with bodies of the usual shape, which a pattern has checked. All others are read value by value, by their JSON type.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,59 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickpane.functions.times import parse_iso
 from tickpane.schemas import TICK_BODY
 
+# Names with their SQL types, or with the fields of a list's entries.
+Fields = Mapping[str, "str | Fields"]
+
 _READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-# A tick body as producers write it: the three fields in order, a plain symbol and a UTC time.
-_USUAL_TICK = (
-    r'\A\{"symbol": ?"[\w./-]*+", ?'
-    r'"price": ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?, ?'
-    r'"event_time": ?"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"\}\z'
-)
+# Values as producers write them.
+_USUAL_VALUES = {
+    "STRING": r'"[\w.:/-]*+"',
+    "DOUBLE": r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?",
+    "BIGINT": r"(?:0|[1-9]\d{0,17})",
+    "TIMESTAMP": r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"',
+}
 _TIME_LENGTH = len("2025-03-01T00:00:09.900Z")
+# The first and the last second of the years 1 to 9999.
+_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
+def parse_object(text: Column, fields: Fields) -> Column:
+    """The ``fields`` of a JSON object as ``from_json`` reads them; null unless ``text`` is exactly one object."""
+    # from_json ignores whatever follows a value. Here it has to reach a seal that the text cannot forge.
+    seal = F.xxhash64(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    elements = F.from_json(enclosed, f"ARRAY<{_struct_type({**fields, '_seal': 'BIGINT'})}>", _READ_OPTIONS)
+    sealed = F.filter(F.array(elements), lambda parsed: F.get(parsed, 1)["_seal"] == seal)
+    return F.get(F.get(sealed, 0), 0)
 
-def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """The ``fields`` (name to SQL type) of a JSON object, as a struct.
 
-    The struct is null unless ``text`` is exactly one complete object. A missing or unreadable field
-    is null and leaves the others intact.
+def decode_body(body: Column, fields: Fields) -> Column:
+    """The ``fields`` of a message as a struct, which is null unless its bytes are one UTF-8 JSON object.
+
+    A missing or unreadable field is null and leaves the others intact. Text must be a JSON string. A number is a
+    JSON number, or NaN or Infinity, bare or quoted. A time is ISO-8601 text or whole epoch seconds. A list element
+    that is no object is an entry whose fields are all null.
     """
-    # from_json ignores whatever follows an object. Inside a list, it has to reach the closing null.
-    struct_type = ", ".join(f"{name}: {sql_type}" for name, sql_type in fields.items())
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(enclosed, f"ARRAY<STRUCT<{struct_type}>>", _READ_OPTIONS)
-    return F.get(F.get(F.filter(F.array(elements), lambda parsed: F.size(parsed) == 2), 0), 0)
+    as_they_are = {name: "VARIANT" if isinstance(kind, str) else "ARRAY<VARIANT>" for name, kind in fields.items()}
+
+    def typed(values: Column) -> Column:
+        return F.when(values.isNotNull(), F.struct(*[_typed(values[name], fields[name]).alias(name) for name in fields]))
 
+    return F.transform(F.array(parse_object(F.try_validate_utf8(body.cast("string")), as_they_are)), typed)[0]
 
-def decode_body(body: Column, fields: Mapping[str, str]) -> Column:
-    """:func:`parse_object` for raw message bytes. Bytes that are not UTF-8 are no object."""
-    return parse_object(F.try_validate_utf8(body.cast("string")), fields)
+
+def has_usual_shape(body: Column, fields: Fields) -> Column:
+    """Whether a body has exactly ``fields``, in order and with plain values. Entries may omit their numbers."""
+    return body.cast("string").rlike(rf"\A{_usual_object(fields)}\z")
+
+
+def decode_nested_body(body: Column, fields: Fields) -> Column:
+    """:func:`decode_body` for the statistics and score topics, several times as fast for usual bodies."""
+    usual = F.from_json(body.cast("string"), _struct_type(fields), _READ_OPTIONS)
+    return F.when(has_usual_shape(body, fields), usual).otherwise(decode_body(body, fields))
 
 
 def decode_tick_body(body: Column) -> Column:
@@ -49,7 +78,7 @@ def decode_tick_body(body: Column) -> Column:
         F.substring_index(F.substring_index(text, ",", 2), ":", -1).try_cast("double").alias("price"),
         F.substring(body, -_TIME_LENGTH - 2, _TIME_LENGTH).cast("string").try_cast("timestamp").alias("event_time"),
     )
-    return F.when(text.rlike(_USUAL_TICK), usual).otherwise(decode_body(body, TICK_BODY))
+    return F.when(has_usual_shape(body, TICK_BODY), usual).otherwise(decode_body(body, TICK_BODY))
 
 
 def encode_body(*fields: Column | str) -> Column:
@@ -64,3 +93,40 @@ def unpack(struct: Column) -> Column:
     and so parse each body several times.
     """
     return F.inline(F.array(struct))
+
+
+def _typed(value: Column, kind: str | Fields) -> Column:
+    """A variant, or a list of them, as the given type; null if its JSON type does not fit."""
+    if not isinstance(kind, str):
+
+        def entry(element: Column) -> Column:
+            found = {name: F.try_variant_get(element, f"$.{name}", "variant") for name in kind}
+            return F.struct(*[_typed(found[name], kind[name]).alias(name) for name in kind])
+
+        return F.transform(value, entry)
+
+    json_type = F.schema_of_variant(value)
+    text = F.when(json_type == "STRING", value.try_cast("string"))
+    whole = F.when(json_type == "BIGINT", value.try_cast("bigint"))
+    if kind == "DOUBLE":
+        is_number = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") | text.rlike(r"\A(NaN|[+-]?Infinity)\z")
+        return F.when(is_number, value.try_cast("double"))
+    if kind == "TIMESTAMP":
+        return F.coalesce(F.timestamp_seconds(F.when(whole.between(*_EPOCH_SECONDS), whole)), parse_iso(text))
+    return {"STRING": text, "BIGINT": whole}[kind]
+
+
+def _struct_type(fields: Fields) -> str:
+    types = {name: kind if isinstance(kind, str) else f"ARRAY<{_struct_type(kind)}>" for name, kind in fields.items()}
+    return f"STRUCT<{', '.join(f'{name}: {sql_type}' for name, sql_type in types.items())}>"
+
+
+def _usual_object(fields: Fields, is_entry: bool = False) -> str:
+    def value(kind: str | Fields) -> str:
+        if isinstance(kind, str):
+            return _USUAL_VALUES[kind]
+        entry = _usual_object(kind, is_entry=True)
+        return rf"\[{entry}(?:, ?{entry})*+\]"
+
+    first, *others = [f'"{name}": ?{value(kind)}' for name, kind in fields.items()]
+    return r"\{" + first + "".join(f"(?:, ?{other})?+" if is_entry else f", ?{other}" for other in others) + r"\}"

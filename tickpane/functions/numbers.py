@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TEXT = r"(?i)\A\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*\z"
+_NUMBER_TEXT = r"(?i)\A\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|infinity)\s*\z"
 
 
 def is_finite(number: Column | str) -> Column:

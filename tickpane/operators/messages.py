@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.bodies import decode_body, decode_tick_body, encode_body, unpack
+from tickpane.functions.bodies import decode_body, decode_nested_body, decode_tick_body, encode_body, unpack
 from tickpane.functions.numbers import sort_key
 from tickpane.functions.times import iso_text, parse_iso
 from tickpane.operators.labels import has_label, one_row_per_label
@@ -29,13 +29,13 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Replace each statistics message's body by ``window_start, symbol, windows``."""
-    decoded = _replace_body(messages, decode_body(F.col("msg_value"), STATS_BODY))
+    decoded = _replace_body(messages, decode_nested_body(F.col("msg_value"), STATS_BODY))
     return decoded.withColumnRenamed("timestamp", "window_start")
 
 
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Replace each score message's body by ``score_time`` (its text, unparsed), ``symbol, zscores``."""
-    decoded = _replace_body(messages, decode_body(F.col("msg_value"), SCORE_BODY))
+    decoded = _replace_body(messages, decode_nested_body(F.col("msg_value"), SCORE_BODY))
     return decoded.withColumnRenamed("timestamp", "score_time")
 
 

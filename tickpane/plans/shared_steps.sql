@@ -27,7 +27,7 @@ minute_returns AS (
 
 assessed_responses AS (
     SELECT * EXCLUDE (body, price_text),
-           CASE WHEN regexp_full_match(price_text, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)')
+           CASE WHEN regexp_full_match(price_text, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity)')
                 THEN TRY_CAST(price_text AS DOUBLE) END AS price,
            CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
                 WHEN price_text IS NULL THEN 'no_price'

@@ -22,16 +22,13 @@ PRICE_BARS = (
 )
 
 # The wire format: the fields of each topic's JSON body, in the order they are written, and the
-# pattern of the times in them.
+# pattern of the times in them. A nested dictionary stands for a list of objects with those fields.
 TICK_BODY = {"symbol": "STRING", "price": "DOUBLE", "event_time": "TIMESTAMP"}
 STATS_BODY = {
     "timestamp": "TIMESTAMP",
     "symbol": "STRING",
-    "windows": "ARRAY<STRUCT<window: STRING, avg_price: DOUBLE, std_price: DOUBLE, n_ticks: BIGINT>>",
-}
-SCORE_BODY = {
-    "timestamp": "STRING",
-    "symbol": "STRING",
-    "zscores": "ARRAY<STRUCT<window: STRING, zscore_price: DOUBLE>>",
+    "windows": {"window": "STRING", "avg_price": "DOUBLE", "std_price": "DOUBLE", "n_ticks": "BIGINT"},
 }
+SCORE_BODY = {"timestamp": "STRING", "symbol": "STRING", "zscores": {"window": "STRING", "zscore_price": "DOUBLE"}}
+BODIES = {"price": TICK_BODY, "stats": STATS_BODY, "score": SCORE_BODY}
 TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
