@@ -69,6 +69,16 @@ def test_moving_quantiles_of_a_symbol_that_is_condensed(spark, tmp_path):
     assert_quantiles(moving_quantiles(ticks), prices, ["symbol", "window_start"], "n_ticks", PRICE_BAND, 0.01)
 
 
+def test_moving_quantiles_depend_only_on_a_windows_own_ticks(spark):
+    def burst(n_ticks, first_ms):
+        time = F.timestamp_millis(first_ms + F.col("id") * 20 % 100_000).alias("event_time")
+        return spark.range(n_ticks).select(F.lit("A").alias("symbol"), time, (F.hash("id") % 1000 + 1000.0).alias("price"))
+
+    quiet = burst(5000, 0)
+    before_the_flood = moving_quantiles(quiet.union(burst(250_000, 7_000_000))).where(F.unix_seconds("window_start") < 100)
+    assert_same_rows(before_the_flood, moving_quantiles(quiet))
+
+
 def test_score_thresholds(spark, feed):
     sizes = """
         SELECT window_label, unnest([symbol, NULL]) AS symbol, abs(zscore_price) AS number

@@ -8,10 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, tick_table, values
+from tests.builders import at, message_table, stats_body, tick_body, tick_table, values
 from tests.comparison import assert_same_rows, expected_rows
 from tickpane import jobs
-from tickpane.operators import comovement, feed_quality, robust, scoring, skew
+from tickpane.operators import comovement, feed_quality, robust, scoring, signals, skew, sliding, topic_audits
 from tickpane.operators.components import connected_components
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.operators.ordered import max_before
@@ -53,6 +53,19 @@ def test_frozen_prices_in_busy_minutes(ticks, odd_feed):
     assert_same_rows(feed_quality.frozen_prices(ticks, group_limit=2), expected_rows("stale_price_runs", odd_feed))
 
 
+def test_a_start_off_the_grid_is_reconciled_exactly_while_tasks_still_get_panes(spark, monkeypatch):
+    def merge_few_panes(rows, at, ranges, merge=sliding._merged):
+        if len(rows) > 6:
+            raise ValueError("a task got more than one row per pane")
+        return merge(rows, at, ranges)
+
+    monkeypatch.setattr(sliding, "_merged", merge_few_panes)
+    ticks = message_table(spark, [tick_body("A", step / 100, step) for step in range(6000)])
+    stats = message_table(spark, [stats_body("A", start, ("30s", 1.0, 1.0)) for start in (10, 12.345, 12.35)])
+    found = values(topic_audits.reconcile_means(ticks, stats), "window_start", "n_ticks", "recomputed_avg")
+    assert [row[1:] for row in found] == [(3000, pytest.approx(mean)) for mean in (2499.5, 2734.5, 2734.5)]
+
+
 def test_as_of_scores_in_lanes(spark, odd_feed):
     feed = Feed(spark, odd_feed)
     scores = scores_as_of_arrival(feed.tick_messages.read(), feed.stats_messages.read(), lane_size=40)

@@ -40,6 +40,11 @@ def moments_around(base: Column, n: Column, offset_sum: Column, square_sum: Colu
     return moments(n, base + shift, F.greatest(square_sum - offset_sum * shift, F.lit(0.0)))
 
 
+def or_zeros(summary: Column) -> Column:
+    """Moments with three zeros for no prices, as :func:`merged` takes them."""
+    return F.struct(*[F.coalesce(summary[name], F.lit(0)).alias(name) for name in ("n", "mean", "m2")])
+
+
 def merged(one: Column, other: Column) -> Column:
     """The moments of two disjoint sets of prices together. Here an empty set is three zeros."""
     n, gap = one["n"] + other["n"], other["mean"] - one["mean"]
@@ -60,6 +65,11 @@ def statistics(summary: Column) -> list[Column]:
     return [summary["n"].alias("n_ticks"), summary["mean"].alias("avg_price"), sample_std(summary).alias("std_price")]
 
 
+def moments_from(n_ticks: Column, avg_price: Column, std_price: Column) -> Column:
+    """The inverse of :func:`statistics`."""
+    return moments(n_ticks, avg_price, F.coalesce(std_price * std_price * (n_ticks - 1), avg_price - avg_price))
+
+
 def zscore(price: Column, mean: Column, std: Column) -> Column:
     """``(price - mean) / std``, or 0 where ``std`` is null or not positive. NaN spreads."""
     return F.when(std > 0, (price - mean) / std).otherwise(0.0)

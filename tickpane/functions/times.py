@@ -50,9 +50,14 @@ def floor_time(time: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, micros(step)))
 
 
+def phase(time: Column | str, step: timedelta) -> Column:
+    """The microseconds by which ``time`` lies after an epoch multiple of ``step``."""
+    return F.pmod(F.unix_micros(time), micros(step))
+
+
 def on_grid(time: Column | str, step: timedelta) -> Column:
     """Whether ``time`` is an epoch multiple of ``step``."""
-    return F.pmod(F.unix_micros(time), micros(step)) == 0
+    return phase(time, step) == 0
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

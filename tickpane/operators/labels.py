@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.windows import LABELS
+from tickpane.functions.times import micros
+from tickpane.windows import LABELS, parse_duration
 
 
 def has_label(labels: Sequence[str] = LABELS) -> Column:
@@ -19,6 +20,11 @@ def has_label(labels: Sequence[str] = LABELS) -> Column:
     return F.col("window_label").isin(*labels)
 
 
+def label_micros(labels: Sequence[str] = LABELS) -> Column:
+    """The length that ``window_label`` names, in microseconds; null unless it is one of ``labels``."""
+    return F.coalesce(*[F.when(F.col("window_label") == label, micros(parse_duration(label))) for label in labels])
+
+
 def one_row_per_label(wide: DataFrame, labels: Sequence[str], name: str = "moments") -> DataFrame:
     """Turn one column per label into rows of ``window_label`` and ``name``, leaving out nulls."""
     others = [column for column in wide.columns if column not in (*labels, name)]

@@ -9,27 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpane.functions.moments import zscore
-from tickpane.functions.times import bucket_number, micros, micros_between, on_grid
+from tickpane.functions.times import bucket_number, micros, micros_between, phase
 from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.messages import STATS_VALUES, decode_stats, decode_ticks, entries_by_label, latest_windows
 from tickpane.operators.skew import GROUP_LIMIT, large_groups
 from tickpane.sources.scratch import staged
-from tickpane.windows import LABELS, MILLISECOND, MINUTE, SECOND, SLIDE, TICK_STEP
+from tickpane.windows import LABELS, MINUTE, SLIDE
 
-_GRIDS = (SLIDE, SECOND, TICK_STEP, MILLISECOND)
 # Sampled ticks that stand for one full lane when the as-of join estimates how busy a symbol is.
 _SAMPLES_PER_LANE = 500
 
 
-def published_grid(stats: DataFrame) -> timedelta:
-    """The coarsest usual grid on which every ``window_start`` of ``stats`` lies; normally the slide.
-
-    Ticks off that grid cannot match a start, and ticks within one of its steps share all windows.
-    """
-    misses = stats.agg(*[F.count_if(~on_grid("window_start", grid)) for grid in _GRIDS]).first()
-    return next((grid for grid, n_misses in zip(_GRIDS, misses) if not n_misses), timedelta.resolution)
-
-
 def match_starts(ticks: DataFrame, stats: DataFrame, key: Sequence[str] = ("event_time", "symbol")) -> DataFrame:
     """Pair each decoded tick with the statistics of its symbol whose window starts at its time.
 
@@ -42,9 +32,14 @@ def match_starts(ticks: DataFrame, stats: DataFrame, key: Sequence[str] = ("even
 
 
 def match_stored_starts(ticks: DataFrame, stats: DataFrame) -> DataFrame:
-    """:func:`match_starts` for tables. Ticks off the grid of the starts, 99 in 100, are never shuffled."""
+    """:func:`match_starts` for tables.
+
+    Starts lie at few distances from the grid, normally at none. Ticks at other distances, 99 in 100, are
+    dropped before the shuffle.
+    """
     stats = staged(stats, "published-starts")
-    return match_starts(ticks.where(on_grid("event_time", published_grid(stats))), stats)
+    phases = staged(stats.select(phase("window_start", SLIDE).alias("phase")).distinct(), "published-phases")
+    return match_starts(ticks.join(phases, phase("event_time", SLIDE) == F.col("phase"), "semi"), stats)
 
 
 def published_score() -> Column:

@@ -8,11 +8,11 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.times import bucket_number, bucket_start, floor_div
-from tickpane.operators.skew import TimeBlocks, split_by_size
+from tickpane.functions.times import bucket_number, bucket_start
+from tickpane.operators.skew import TimeBlocks
 from tickpane.operators.ticks import plausible_ticks
 from tickpane.windows import SLIDE, Windows
 
@@ -29,9 +29,9 @@ def moving_quantiles(
 ) -> DataFrame:
     """The exact count and the named price ``quantiles`` of every window with a plausible tick.
 
-    Every quantile is one of the window's prices. It is exact where a symbol is quiet. Where it is
-    busy, each pane is first condensed to ``points_per_pane`` equally heavy prices, which moves a
-    quantile's rank by less than ``n_ticks / points_per_pane``.
+    Every quantile is one of the window's prices. Each pane is first condensed to at most
+    ``points_per_pane`` equally heavy prices, which moves a quantile's rank by less than
+    ``n_ticks / points_per_pane``. A window's quantiles so depend only on its own ticks.
     """
     span = Windows((label,), slide).spans[label]
     blocks = TimeBlocks("pane", _WINDOWS_PER_BLOCK * span, look_ahead=span - 1)
@@ -57,24 +57,24 @@ def moving_quantiles(
         return result
 
     columns = {"pane": "BIGINT", "n_ticks": "BIGINT", **dict.fromkeys(quantiles, "DOUBLE")}
-    points = _weighted_points(plausible_ticks(ticks), slide, blocks.size, points_per_pane)
+    points = _weighted_points(plausible_ticks(ticks), slide, points_per_pane)
     start = bucket_start(F.col("pane"), slide).alias("window_start")
     return blocks.apply(points, rank_block, columns).select("symbol", start, "n_ticks", *quantiles)
 
 
-def _weighted_points(ticks: DataFrame, slide: timedelta, block_size: int, points_per_pane: int) -> DataFrame:
-    """``symbol, pane, price, weight``, at most ``points_per_pane`` rows per pane on a block's average.
+def _weighted_points(ticks: DataFrame, slide: timedelta, points_per_pane: int) -> DataFrame:
+    """``symbol, pane, price, weight``: each pane's prices at evenly spaced ranks, one per tick at most.
 
     Weights are whole numbers: one tick weighs ``points_per_pane``.
     """
-    pane = bucket_number("event_time", slide)
-    prices = ticks.select("symbol", pane.alias("pane"), "price", floor_div(pane, block_size).alias("block"))
-    quiet, busy = split_by_size(prices, ["block", "symbol"], block_size * points_per_pane)
-    points = quiet.select("symbol", "pane", "price", F.lit(points_per_pane).cast("long").alias("weight"))
-    if busy is None:
-        return points
     midpoints = [(point + 0.5) / points_per_pane for point in range(points_per_pane)]
-    condensed = busy.groupBy("pane", "symbol").agg(
-        F.percentile_approx("price", midpoints, 10 * points_per_pane).alias("prices"), F.count("*").alias("weight")
+    panes = ticks.groupBy(bucket_number("event_time", slide).alias("pane"), "symbol").agg(
+        F.percentile_approx("price", midpoints, 10 * points_per_pane).alias("prices"), F.count("*").alias("n_ticks")
     )
-    return points.unionByName(condensed.select("symbol", "pane", F.explode("prices").alias("price"), "weight"))
+    n_points = F.least("n_ticks", F.lit(points_per_pane))
+
+    def price_at(point: Column) -> Column:
+        return F.get("prices", ((point + 0.5) * points_per_pane / n_points).cast("int"))
+
+    price = F.explode(F.transform(F.sequence(F.lit(0), n_points - 1), price_at)).alias("price")
+    return panes.select("symbol", "pane", price, F.greatest("n_ticks", F.lit(points_per_pane)).alias("weight"))

@@ -11,17 +11,20 @@ each time at the standard slide, and 66,900 at a slide of 100 ms.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickpane.functions.moment_arrays import FIELDS, merge_ranges
 from tickpane.functions.moments import MOMENTS_TYPE, moments_of
-from tickpane.functions.times import bucket_number
+from tickpane.functions.times import bucket_number, floor_div, micros, on_grid
+from tickpane.operators.labels import label_micros
 from tickpane.operators.skew import TimeBlocks
+from tickpane.sources.scratch import staged
 
 # Named windows, each given by its panes' distances from the pane at which it is evaluated.
 Ranges = Mapping[str, range]
@@ -82,6 +85,19 @@ def windows_at(panes: DataFrame, ranges: Ranges) -> DataFrame:
     return pane_blocks(*ranges.values()).apply(flat, merge_block, columns)
 
 
+def edge_ticks(windows: DataFrame, ticks: DataFrame, slide: timedelta, labels: Sequence[str]) -> DataFrame:
+    """Pair each window that starts off the grid with its ticks in the two panes that it covers only in part.
+
+    ``windows`` has ``symbol, window_start, window_label``. Without such windows, ``ticks`` is not read.
+    """
+    start, instant = F.unix_micros("window_start"), F.unix_micros("event_time")
+    end = start + label_micros(labels)
+    cut_panes = F.explode(F.array(floor_div(start, micros(slide)), floor_div(end, micros(slide))))
+    edges = staged(windows.where(~on_grid("window_start", slide)).withColumn("pane", cut_panes), "window-edges")
+    nearby = ticks.withColumn("pane", bucket_number("event_time", slide)).join(edges, ["pane", "symbol"])
+    return nearby.where((start <= instant) & (instant < end))
+
+
 def range_bounds(at: np.ndarray, ranges: Ranges) -> np.ndarray:
     """The first panes and the exclusive ends of ``ranges`` at the panes ``at``, with one row per range."""
     distances = np.array([(reach.start, reach.stop) for reach in ranges.values()], dtype=np.int64).reshape(-1, 2)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.moments import zscore
+from tickpane.functions.moments import merged, moments_of, or_zeros, zscore
 from tickpane.functions.numbers import is_finite
 from tickpane.functions.times import bucket_number, floor_time, on_grid, parse_iso
 from tickpane.operators.anomalies import EXTREME
@@ -29,11 +29,11 @@ from tickpane.operators.messages import (
     score_entries,
     stats_entries,
 )
-from tickpane.operators.published_scores import match_stored_starts, published_grid
-from tickpane.operators.sliding import pane_moments, windows_at
+from tickpane.operators.published_scores import match_stored_starts
+from tickpane.operators.sliding import edge_ticks, pane_moments, windows_at
 from tickpane.operators.ticks import complete_ticks, timed_ticks
 from tickpane.sources.scratch import staged
-from tickpane.windows import HOUR, LABELS, SLIDE, parse_duration
+from tickpane.windows import HOUR, LABELS, SLIDE, Windows
 
 UNROUTED = "unrouted"
 
@@ -159,34 +159,35 @@ def reconcile_means(
     ``status`` is ``no_ticks``, ``not_comparable``, ``agrees`` (within the relative ``tolerance``) or ``differs``.
     """
     latest = staged(latest_windows(stats_messages, labels, ["avg_price"]), "published-means")
-    grid = published_grid(latest)
-    latest = latest.withColumn("pane", bucket_number("window_start", grid))
-    starts = latest.select("symbol", "pane", F.lit(True).alias("wanted"))
-    panes = pane_moments(complete_ticks(decode_ticks(tick_messages)), grid, F.lit(False).alias("wanted"))
-    ranges = {f"actual_{label}": range(parse_duration(label) // grid) for label in labels}
-    recomputed = windows_at(panes.unionByName(starts, allowMissingColumns=True), ranges)
+    ticks = complete_ticks(decode_ticks(tick_messages))
+    placed = latest.withColumn("pane", bucket_number("window_start", SLIDE))
+    starts = placed.select("symbol", "pane", F.lit(True).alias("wanted")).distinct()
+    panes = pane_moments(ticks, SLIDE, F.lit(False).alias("wanted")).unionByName(starts, allowMissingColumns=True)
+    inner_panes = {f"inner_{label}": range(1, span) for label, span in Windows(labels).spans.items()}
+    compared = placed.join(windows_at(panes, {"first_pane": range(1), **inner_panes}), ["pane", "symbol"])
 
     def both_sides(label: str) -> Column:
-        sides = F.struct(F.col(label)["avg_price"].alias("published_avg"), F.col(f"actual_{label}").alias("moments"))
-        return F.when(F.isnotnull(label), sides)
+        sides = F.struct(F.col(label)["avg_price"].alias("published_avg"), F.col(f"inner_{label}").alias("inner"))
+        return F.when(F.isnotnull(label), sides).alias(label)
 
-    compared = latest.join(recomputed, ["pane", "symbol"]).withColumns({label: both_sides(label) for label in labels})
-    windows = one_row_per_label(compared, labels, "sides").select(*STATS_KEY, "sides.*")
-    claimed, actual = F.col("published_avg"), F.col("moments.mean")
+    sides = compared.select("symbol", "window_start", "first_pane", *map(both_sides, labels))
+    windows = one_row_per_label(sides, labels, "sides").select(*STATS_KEY, "first_pane", "sides.*")
+    at_edges = edge_ticks(one_row_per_label(latest, labels).select(*STATS_KEY), ticks, SLIDE, labels)
+    edges = staged(at_edges.groupBy(*STATS_KEY).agg(moments_of("price").alias("edges")), "edge-moments")
+
+    outer = F.when(on_grid("window_start", SLIDE), F.col("first_pane")).otherwise(F.col("edges"))
+    whole = merged(or_zeros(F.col("inner")), or_zeros(outer))
+    n_ticks, claimed, actual = F.col("n_ticks"), F.col("published_avg"), F.col("recomputed_avg")
     status = (
-        F.when(F.isnull("moments"), "no_ticks")
+        F.when(n_ticks == 0, "no_ticks")
         .when(claimed.isNull() | ~is_finite(claimed) | ~is_finite(actual), "not_comparable")
         .when(F.abs(claimed - actual) <= tolerance * F.abs(actual), "agrees")
         .otherwise("differs")
     )
-    return windows.select(
-        "symbol",
-        "window_start",
-        "window_label",
-        "published_avg",
-        F.coalesce("moments.n", F.lit(0)).alias("n_ticks"),
-        actual.alias("recomputed_avg"),
-        status.alias("status"),
+    return (
+        windows.join(edges, list(STATS_KEY), "left")
+        .withColumns({"n_ticks": whole["n"], "recomputed_avg": F.when(whole["n"] > 0, whole["mean"])})
+        .select("symbol", "window_start", "window_label", claimed, n_ticks, actual, status.alias("status"))
     )
 
 

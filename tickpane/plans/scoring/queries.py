@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickpane import schemas
 from tickpane.operators import robust, scoring, signals
-from tickpane.operators.messages import decode_scores, message_times, unnest
-from tickpane.operators.published_scores import published_grid, scores_against_latest, scores_as_of_arrival
+from tickpane.operators.messages import decode_scores, unnest
+from tickpane.operators.published_scores import scores_against_latest, scores_as_of_arrival
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import stored
@@ -40,7 +40,7 @@ def zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the score job over the price and statistics topics and return every entry it published."""
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores", Mode.DRAIN)
     scores = replay.topic("scores")
-    start_scores(feed.tick_messages, feed.stats_messages, scores, replay.run, _recorded_limits(feed))
+    start_scores(feed.tick_messages, feed.stats_messages, scores, replay.run)
     return _published_entries(scores)
 
 
@@ -70,9 +70,8 @@ def zscore_restart(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAUL
     Waiting rows still find their partners, and input behind the 1-second limit is dropped.
     """
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores-restart")
-    limits = _recorded_limits(feed)
     for prices, stats in replay.in_two_deliveries(cutoff, feed.tick_messages, feed.stats_messages):
-        start_pair_log(prices, stats, replay.output, replay.run, limits)
+        start_pair_log(prices, stats, replay.output, replay.run)
     return spark.read.parquet(replay.output)
 
 
@@ -145,12 +144,6 @@ def ewma_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.exponential_scores(Feed(spark, data_dir).ticks.read())
 
 
-def _recorded_limits(feed: Feed) -> JoinLimits:
-    """The standard limits, with the grid that a live deployment would be told taken from the recording."""
-    starts = message_times(feed.stats_messages.read(), "stats").withColumnRenamed("time", "window_start")
-    return JoinLimits(grid=published_grid(starts))
-
-
 def _published_entries(scores: Topic) -> DataFrame:
     messages = decode_scores(scores.read()).withColumn("n_entries", F.size("zscores").cast("long"))
     return unnest(messages, "zscores").select("score_time", "symbol", "window_label", "zscore_price", "n_entries")
