@@ -43,11 +43,11 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "slide": (parse_duration, "distance between window starts"),
     "step": (parse_duration, "times are rounded down to a multiple of this"),
     "emit": (Emit, "updates to publish a window whenever it changes; closed to publish it once"),
-    "all_starts": (bool, "also publish the windows on whose start no tick lies"),
     "lateness": (parse_duration, "how far a tick may lie behind the newest"),
     "tick_lateness": (parse_duration, "how far a tick may lie behind the newest tick"),
     "stats_lateness": (parse_duration, "how far a window start may lie behind the newest start"),
     "grid": (parse_duration, "the slide of the statistics, if known; ticks off it then need no join state"),
+    "max_ticks": (int, "ticks per score message; unless given, all of one symbol and time"),
     "lanes": (int, "tasks over which the ticks of one symbol and time are spread"),
     "max_messages": (int, "messages per upsert; unless given, 1000 when live and otherwise all"),
     "collection_prefix": (str, "what precedes the label in the name of a MongoDB collection"),

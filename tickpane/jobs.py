@@ -28,7 +28,7 @@ from tickpane.streaming.feed_health import start_deduplication, start_sessions
 from tickpane.streaming.ingest import start_ingest
 from tickpane.streaming.load import start_load
 from tickpane.streaming.runtime import Run
-from tickpane.streaming.scores import JoinLimits, start_final_scores, start_scores, start_unscored_ticks
+from tickpane.streaming.scores import LANES, JoinLimits, start_final_scores, start_scores, start_unscored_ticks
 from tickpane.streaming.statistics import start_closed_windows, start_statistics
 from tickpane.streaming.window_state import Emit
 from tickpane.windows import JOIN_LATENESS, LABELS, MINUTE, SLIDE, STANDARD_WINDOWS, STATS_LATENESS, TICK_STEP, Windows
@@ -65,10 +65,11 @@ def score(
     tick_lateness: timedelta = JOIN_LATENESS,
     stats_lateness: timedelta = JOIN_LATENESS,
     grid: timedelta | None = None,
+    max_ticks: int | None = None,
 ) -> StreamingQuery:
     """Join ticks to the published windows that start at them, and publish their z-scores."""
     sources, target = (open_topic(spark, prices), open_topic(spark, stats)), open_topic(spark, scores, create=True)
-    return start_scores(*sources, target, run, JoinLimits(tick_lateness, stats_lateness, grid))
+    return start_scores(*sources, target, run, JoinLimits(tick_lateness, stats_lateness, grid), max_ticks)
 
 
 def load(
@@ -98,7 +99,6 @@ def application(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.CLOSED,
-    all_starts: bool = False,
     collection_prefix: str = COLLECTION_PREFIX,
     id_columns: tuple[str, ...] = ID_COLUMNS,
 ) -> list[StreamingQuery]:
@@ -107,7 +107,7 @@ def application(
     # A stage may well have published before the next one starts.
     topics = Topics(*[open_topic(spark, address, create=True, start="earliest") for address in (prices, stats, scores)])
     collections = open_score_store(spark, store, collection_prefix, id_columns)
-    return start_application(landed, topics, collections, quarantine, run, windows, lateness, emit, all_starts)
+    return start_application(landed, topics, collections, quarantine, run, windows, lateness, emit)
 
 
 def closed_windows(
@@ -129,7 +129,7 @@ def final_scores(
     run: Run,
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
-    lanes: int = 1,
+    lanes: int = LANES,
 ) -> list[StreamingQuery]:
     """Score ticks from the price topic alone, each when its window has closed."""
     return start_final_scores(open_topic(spark, prices), output, run, windows, lateness, lanes)
@@ -144,7 +144,7 @@ def unscored_ticks(
     tick_lateness: timedelta = JOIN_LATENESS,
     stats_lateness: timedelta = JOIN_LATENESS,
     slide: timedelta = SLIDE,
-    lanes: int = 1,
+    lanes: int = LANES,
 ) -> StreamingQuery:
     """Record the ticks on a window start that the score job drops for lack of statistics."""
     sources = open_topic(spark, prices), open_topic(spark, stats)

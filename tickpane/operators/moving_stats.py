@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickpane.functions.moments import moments_around, moments_of, statistics
 from tickpane.functions.times import bucket_number, bucket_start, floor_div, floor_time, micros
 from tickpane.operators.labels import one_row_per_label
+from tickpane.operators.messages import encode_stats, entry_list
 from tickpane.operators.skew import TimeBlocks
 from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
 from tickpane.operators.ticks import complete_ticks, plausible_ticks
@@ -42,6 +43,17 @@ def window_rows(wide: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+def window_messages(wide: DataFrame, windows: Windows, with_counts: bool = False) -> DataFrame:
+    """The statistics message for each such row. ``with_counts`` adds the field ``n_ticks`` to its entries."""
+
+    def values(summary: Column) -> list[Column]:
+        n_ticks, avg_price, std_price = statistics(summary)
+        return [avg_price, std_price, *([n_ticks] if with_counts else [])]
+
+    start = bucket_start(F.col("pane"), windows.slide).alias("window_start")
+    return encode_stats(wide.select("symbol", start, entry_list(windows.labels, values).alias("windows")))
+
+
 def window_revisions(ticks: DataFrame, windows: Windows, cadence: timedelta = SLIDE) -> DataFrame:
     """What was known about each window after every ``cadence`` of arrivals that added a tick to it.
 

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpane.functions.moments import zscore
-from tickpane.functions.times import bucket_number, micros, micros_between, phase
+from tickpane.functions.times import bucket_number, floor_div, iso_text, micros, micros_between, phase
 from tickpane.operators.labels import one_row_per_label
-from tickpane.operators.messages import STATS_VALUES, decode_stats, decode_ticks, entries_by_label, latest_windows
+from tickpane.operators.messages import (
+    STATS_VALUES,
+    decode_stats,
+    decode_ticks,
+    encode_scores,
+    entries_by_label,
+    latest_windows,
+)
 from tickpane.operators.skew import GROUP_LIMIT, large_groups
 from tickpane.sources.scratch import staged
 from tickpane.windows import LABELS, MINUTE, SLIDE
 
+_INSTANT = ["event_time", "symbol"]
 # Sampled ticks that stand for one full lane when the as-of join estimates how busy a symbol is.
 _SAMPLES_PER_LANE = 500
 
@@ -47,6 +55,35 @@ def published_score() -> Column:
     return zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price")
 
 
+def score_messages(prices: DataFrame, lists: DataFrame, max_ticks: int | None = None) -> DataFrame:
+    """One message per symbol and time, with a score for every tick and every entry published for it.
+
+    Both inputs have ``symbol, event_time, copies``, and ``price`` or ``windows``. A label's scores ascend. With
+    ``max_ticks``, the ticks of one time are dealt to several messages in ascending order of price. Either way, a
+    store in which the last entry wins keeps the greatest score against a completed window.
+    """
+    revisions = lists.groupBy(_INSTANT).agg(F.collect_list(F.struct("windows", "copies")).alias("revisions"))
+    matched = prices.join(lists, _INSTANT, "semi")
+    dealt = _in_parts(matched, max_ticks) if max_ticks else matched.withColumn("part", F.lit(0))
+    parts = dealt.groupBy(*_INSTANT, "part").agg(F.collect_list(F.struct("price", "copies")).alias("ticks"))
+
+    def pair(tick: Column, revision: Column, entry: Column) -> Column:
+        score = zscore(tick["price"], entry["avg_price"], entry["std_price"])
+        return F.struct(
+            F.array_position(F.lit(list(LABELS)), entry["window"]).alias("rank"),
+            F.struct(entry["window"].alias("window"), score.alias("zscore_price")).alias("scored"),
+            (tick["copies"] * revision["copies"]).cast("int").alias("copies"),
+        )
+
+    def pairs_with(revision: Column) -> Column:
+        return _flat_map(revision["windows"], lambda entry: F.transform("ticks", lambda tick: pair(tick, revision, entry)))
+
+    different = F.sort_array(_flat_map(F.col("revisions"), pairs_with))
+    zscores = _flat_map(different, lambda one: F.array_repeat(one["scored"], one["copies"])).alias("zscores")
+    in_order = parts.join(revisions, _INSTANT).repartition(*_INSTANT).sortWithinPartitions(*_INSTANT, "part")
+    return encode_scores(in_order.select("symbol", iso_text("event_time").alias("score_time"), zscores))
+
+
 def scores_against_latest(
     tick_messages: DataFrame, stats_messages: DataFrame, labels: tuple[str, ...] = LABELS
 ) -> DataFrame:
@@ -104,6 +141,21 @@ def scores_as_of_arrival(
     )
 
 
+def _in_parts(prices: DataFrame, max_ticks: int) -> DataFrame:
+    """Number each time's ticks by ascending price, and divide each price's ``copies`` among the parts they fall in."""
+    end, part = F.col("end"), F.col("part")
+    start = end - F.col("copies")
+    return (
+        prices.withColumn("end", F.sum("copies").over(Window.partitionBy(_INSTANT).orderBy("price")))
+        .withColumn("part", F.explode(F.sequence(floor_div(start, max_ticks), floor_div(end - 1, max_ticks))))
+        .withColumn("copies", F.least(end, (part + 1) * max_ticks) - F.greatest(start, part * max_ticks))
+    )
+
+
+def _flat_map(items: Column, function: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, function))
+
+
 def _versions(stats_messages: DataFrame, labels: tuple[str, ...], period_length: timedelta) -> DataFrame:
     """The newest entry of each label per symbol and arrival time.
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpane.sources.files import Files
 from tickpane.sources.parquet import write_parquet
 from tickpane.sources.scratch import scratch_folder
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import FolderTopic
-from tickpane.streaming.runtime import Mode, Run
+from tickpane.streaming.runtime import TRIGGER_INTERVAL, Mode, Run
 
 # The instant that divides a recording: restart drills stop there, and models learn from what precedes it.
 DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -21,11 +22,13 @@ DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 class Replay:
     """A new working folder for one streaming job, with its ``output`` path and its ``run``."""
 
-    def __init__(self, spark: SparkSession, purpose: str, mode: Mode = Mode.CATCH_UP) -> None:
+    def __init__(
+        self, spark: SparkSession, purpose: str, mode: Mode = Mode.CATCH_UP, interval: timedelta = TRIGGER_INTERVAL
+    ) -> None:
         self._spark = spark
         self.folder = scratch_folder(spark, purpose)
         self.output = f"{self.folder}/output"
-        self.run = Run(f"{self.folder}/checkpoint", mode)
+        self.run = Run(f"{self.folder}/checkpoint", mode, interval)
 
     def topic(self, name: str) -> FolderTopic:
         """A topic in the working folder."""
@@ -35,6 +38,20 @@ class Replay:
         """The table at ``output``; without rows if the job has written none."""
         return Table(self._spark, self.output, schema).read()
 
+    def inbox(self) -> str:
+        """The folder in which :meth:`deliveries` land; empty at first."""
+        Files(self._spark, self.folder).ensure_folder("inbox")
+        return f"{self.folder}/inbox"
+
+    def deliveries(self, rows: DataFrame, number: Column) -> Iterator[int]:
+        """Let ``rows`` land in the inbox, all those with one ``number`` at the same moment, and yield after each."""
+        files = Files(self._spark, self.folder)
+        numbered = rows.withColumn("delivery", number).hint("rebalance", "delivery")
+        write_parquet(numbered, f"{self.folder}/underway", ["delivery"])
+        for delivery in sorted(int(name.rpartition("=")[2]) for name in files.matches("underway/delivery=*")):
+            files.move(f"underway/delivery={delivery}", f"inbox/{delivery}")
+            yield delivery
+
     def in_two_deliveries(self, cutoff: datetime, *recorded: FolderTopic) -> Iterator[list[FolderTopic]]:
         """Yield copies of topics twice: as they stood at ``cutoff``, and again after the rest has arrived."""
         inboxes = [self.topic(f"inbox-{number}") for number in range(len(recorded))]

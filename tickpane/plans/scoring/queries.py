@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane import schemas
+from tickpane.functions.times import bucket_number, parse_iso
 from tickpane.operators import robust, scoring, signals
 from tickpane.operators.messages import decode_scores, unnest
 from tickpane.operators.published_scores import scores_against_latest, scores_as_of_arrival
@@ -18,13 +19,14 @@ from tickpane.plans.results import stored
 from tickpane.sources.feed import Feed
 from tickpane.sources.parquet import ParquetSource
 from tickpane.sources.score_stores import ParquetScoreStore
-from tickpane.sources.topics import Topic
+from tickpane.sources.topics import FolderTopic, Topic
 from tickpane.streaming.alerts import start_alerts
-from tickpane.streaming.application import Topics, start_application
-from tickpane.streaming.runtime import Mode, await_trigger
+from tickpane.streaming.application import Topics, drain_application, start_application
+from tickpane.streaming.runtime import TRIGGER_INTERVAL, Mode, await_trigger, running
 from tickpane.streaming.scores import JoinLimits, start_final_scores, start_pair_log, start_scores, start_unscored_ticks
 from tickpane.streaming.statistics import start_statistics
-from tickpane.windows import SLIDE
+from tickpane.streaming.window_state import Emit
+from tickpane.windows import MILLISECOND, MINUTE, SLIDE, STATS_LATENESS
 
 
 def quotes_to_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,24 @@ def quotes_to_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("doc_id")
 
 
+def application_live_loop(spark: SparkSession, data_dir: str, delivery: timedelta = 30 * MINUTE) -> DataFrame:
+    """Land the responses half an hour at a time while all four stages run, and return the scores published.
+
+    Every delivery revises the windows that it touches, and the running join drops the revisions that come late.
+    """
+    replay = Replay(spark, "live-application", Mode.LIVE, interval=250 * MILLISECOND)
+    responses = ParquetSource(spark, replay.inbox(), schemas.QUOTE_RESPONSES).stream()
+    topics, store = Topics(*map(replay.topic, ("prices", "stats", "scores"))), ParquetScoreStore(spark, replay.output)
+    stages = start_application(responses, topics, store, f"{replay.folder}/quarantine", replay.run, emit=Emit.UPDATES)
+    with running(stages):
+        for _ in replay.deliveries(Feed(spark, data_dir).quote_responses.read(), bucket_number("received_at", delivery)):
+            for stage in stages:
+                stage.processAllAvailable()
+        drain_application(spark, stages, replay.run)
+    time = parse_iso(F.col("score_time")).alias("score_time")
+    return _published_entries(topics.scores).select("symbol", time, "window_label", "zscore_price")
+
+
 def zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the score job over the price and statistics topics and return every entry it published."""
     feed, replay = Feed(spark, data_dir), Replay(spark, "scores", Mode.DRAIN)
@@ -44,23 +64,32 @@ def zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_entries(scores)
 
 
-def zscore_live_partial(spark: SparkSession, data_dir: str) -> DataFrame:
+def zscore_live_partial(
+    spark: SparkSession,
+    data_dir: str,
+    pauses: Sequence[datetime] = (DEFAULT_CUTOFF - 20 * MINUTE, DEFAULT_CUTOFF + 20 * MINUTE),
+    interval: timedelta = TRIGGER_INTERVAL,
+) -> DataFrame:
     """Run the statistics and score jobs live, side by side, and return the early scores they published.
 
-    Both fire every 10 seconds, and the join waits only 1 second. Ticks are therefore scored against
-    whatever their windows hold at the time: those of the recording's last hour are unfinished, and
-    its very last ticks are still waiting when the jobs are stopped.
+    The whole recording lands while both run, in deliveries that end at the arrival times ``pauses``. The join
+    waits only 1 second, so a tick is scored against what its windows hold after its own delivery, and later
+    revisions are dropped. At the end, the ticks that are still waiting are released.
     """
-    prices, replay = Feed(spark, data_dir).tick_messages, Replay(spark, "live", Mode.LIVE)
-    stats, scores = replay.topic("stats"), replay.topic("scores")
-    with ExitStack() as running:
-        statistics_job = start_statistics(prices, stats, replay.run.stage("stats"), ticked_starts_only=True)
-        running.callback(statistics_job.stop)
-        await_trigger(statistics_job)
-        score_job = start_scores(prices, stats, scores, replay.run.stage("scores"), JoinLimits(grid=SLIDE))
-        running.callback(score_job.stop)
-        for job in (statistics_job, score_job):
-            await_trigger(job, without_input=True)
+    replay = Replay(spark, "live", Mode.LIVE, interval)
+    prices, stats, scores = FolderTopic(spark, replay.inbox()), replay.topic("stats"), replay.topic("scores")
+    delivery = sum(((F.col("arrived_at") >= F.lit(pause)).cast("int") for pause in pauses), F.lit(0))
+    scoring_run = replay.run.stage("scores")
+    statistics_job = start_statistics(prices, stats, replay.run.stage("stats"))
+    score_job = start_scores(prices, stats, scores, scoring_run, JoinLimits(grid=SLIDE))
+    with running([statistics_job, score_job]):
+        for _ in replay.deliveries(Feed(spark, data_dir).tick_messages.read(), delivery):
+            await_trigger(statistics_job)
+            await_trigger(score_job)
+        scoring_run.end_input(spark)
+        # One trigger learns of the end, and the next releases what was waiting.
+        await_trigger(score_job)
+        await_trigger(score_job)
     return _published_entries(scores)
 
 
@@ -93,8 +122,8 @@ def unscored_ticks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream alerts for prices outside their trailing three-deviation band, one per symbol in five minutes."""
     replay = Replay(spark, "alerts", Mode.DRAIN)
-    start_alerts(Feed(spark, data_dir).tick_messages, replay.output, replay.run)
-    return ParquetSource(spark, replay.output, schemas.ALERTS).read()
+    start_alerts(Feed(spark, data_dir).tick_messages, replay.output, replay.run, STATS_LATENESS)
+    return spark.read.schema(schemas.ALERTS).parquet(replay.output)
 
 
 def zscore_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane.sources.score_stores import ScoreStore
@@ -18,6 +19,10 @@ from tickpane.streaming.statistics import start_statistics
 from tickpane.streaming.window_state import Emit
 from tickpane.windows import STANDARD_WINDOWS, STATS_LATENESS, Windows
 
+STAGES = ("ingest", "stats", "scores", "load")
+# With six labels, a score message for this many ticks has about 330 kB.
+TICKS_PER_MESSAGE = 1000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -37,23 +42,29 @@ def start_application(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.CLOSED,
-    all_starts: bool = False,
 ) -> list[StreamingQuery]:
     """Take the stream ``responses`` all the way into ``store``. Each stage has its own checkpoint.
 
     Live stages run side by side; otherwise each finishes before the next starts. By default a tick is
     scored against completed windows, and so about an hour later. With ``Emit.UPDATES`` it is scored
     within seconds, against what its windows hold by then, which depends on the timing of batches.
-
-    The statistics topic gets the windows that start at a tick, which are all that the scores need. Set
-    ``all_starts`` if it has other readers.
     """
-    waits_for_closing = emit is Emit.CLOSED
-    limits = JoinLimits.for_closed_windows(windows, lateness) if waits_for_closing else JoinLimits(grid=windows.slide)
+    if emit is Emit.CLOSED:
+        limits, max_ticks = JoinLimits.for_closed_windows(windows, lateness), TICKS_PER_MESSAGE
+    else:
+        limits, max_ticks = JoinLimits(grid=windows.slide), None
     prices, stats, scores = topics.prices, topics.stats, topics.scores
+    ingesting, averaging, scoring, loading = map(run.stage, STAGES)
     return [
-        start_ingest(responses, prices, quarantine, run.stage("ingest")),
-        start_statistics(prices, stats, run.stage("stats"), windows, lateness, emit, ticked_starts_only=not all_starts),
-        start_scores(prices, stats, scores, run.stage("scores"), limits, greatest_only=True),
-        start_load(scores, store, run.stage("load"), windows.labels),
+        start_ingest(responses, prices, quarantine, ingesting),
+        start_statistics(prices, stats, averaging, windows, lateness, emit),
+        start_scores(prices, stats, scores, scoring, limits, max_ticks),
+        start_load(scores, store, loading, windows.labels),
     ]
+
+
+def drain_application(spark: SparkSession, stages: Sequence[StreamingQuery], run: Run) -> None:
+    """Tell a live application that no more responses will land, and wait until all that was waiting is stored."""
+    for name, query in zip(STAGES, stages, strict=True):
+        run.stage(name).end_input(spark)
+        query.processAllAvailable()

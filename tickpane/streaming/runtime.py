@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,15 +60,20 @@ class Run:
         """The run of one query in a job that consists of several."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def end_input(self, spark: SparkSession) -> None:
+        """Declare that no more input will come. A live job then releases what is waiting, as a draining one does."""
+        files = Files(spark, self.checkpoint)
+        if not files.exists("end/marker"):
+            files.publish_text("end/marker", "end of input")
+
     def with_end_marker(self, stream: DataFrame, time: str) -> DataFrame:
         """``stream``, followed on draining by one row that has nothing but a ``time`` after all others."""
         files = Files(stream.sparkSession, self.checkpoint)
         files.ensure_folder("end")
-        drained = files.exists("end/marker")
-        if drained and self.mode is not Mode.DRAIN:
+        if self.mode is Mode.DRAIN:
+            self.end_input(stream.sparkSession)
+        elif files.exists("end/marker"):
             raise ValueError(f"the job at {self.checkpoint} was drained and would treat all new input as late")
-        if not drained and self.mode is Mode.DRAIN:
-            files.publish_text("end/marker", "end of input")
         marker = stream.sparkSession.readStream.text(f"{self.checkpoint}/end")
         return stream.unionByName(
             marker.select(F.timestamp_micros(F.lit(_END_OF_TIME)).alias(time)), allowMissingColumns=True
@@ -118,18 +124,26 @@ class Run:
         return query
 
 
-def await_trigger(query: StreamingQuery, without_input: bool = False) -> None:
-    """Wait until a live query has finished a trigger or, with ``without_input``, one that found nothing new."""
-    while (progress := query.lastProgress) is None or (without_input and progress.numInputRows):
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop live queries at the end of a block, however it ends."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def await_trigger(query: StreamingQuery) -> None:
+    """Wait until a live query has finished a trigger that began after this call."""
+    now = datetime.now(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    while (progress := query.lastProgress) is None or progress.timestamp <= now:
         if query.awaitTermination(0.1):
             return
 
 
 def await_first_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait until one of a job's live queries ends or fails, and then stop the others."""
-    try:
+    with running(queries):
         while not any(query.awaitTermination(1) for query in queries):
             pass
-    finally:
-        for query in queries:
-            query.stop()

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
-from tickpane.functions.times import iso_text, on_grid
-from tickpane.operators.messages import decode_stats, decode_ticks, encode_scores, nested, unnest
-from tickpane.operators.published_scores import match_starts, published_score
+from tickpane.functions.times import on_grid
+from tickpane.operators.messages import decode_stats, decode_ticks, unnest
+from tickpane.operators.published_scores import match_starts, published_score, score_messages
 from tickpane.operators.ticks import complete_ticks
+from tickpane.sources.scratch import cached
+from tickpane.sources.segments import BatchId
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.streaming.statistics import start_closed_windows
 from tickpane.windows import JOIN_LATENESS, SLIDE, STANDARD_WINDOWS, STATS_LATENESS, Windows
 
+LANES = 4
 _INSTANT = ["clock", "event_time", "symbol"]
-_JOIN_KEY = [*_INSTANT, "lane"]
+JOIN_KEY = [*_INSTANT, "lane"]
 
 
 @dataclass(frozen=True)
@@ -29,24 +32,36 @@ class JoinLimits:
 
     Rows are dropped once they lie behind both inputs' greatest time less that input's lateness. If all
     window starts are known to be multiples of ``grid``, other ticks need not wait at all, which makes
-    the join's state about a hundred times smaller. Where one symbol and time can draw a flood of ticks,
-    ``lanes`` spreads them over that many tasks, at the price of as many copies of the statistics.
+    the state about a hundred times smaller. Jobs that keep every tick apart spread those of one symbol
+    and time over ``lanes`` tasks, at the price of as many copies of the statistics.
     """
 
     tick_lateness: timedelta = JOIN_LATENESS
     stats_lateness: timedelta = JOIN_LATENESS
     grid: timedelta | None = None
-    lanes: int = 1
+    lanes: int = LANES
 
     def __post_init__(self) -> None:
         if self.lanes < 1:
             raise ValueError(f"a join needs at least one lane, not {self.lanes}")
 
     @classmethod
-    def for_closed_windows(cls, windows: Windows, lateness: timedelta, lanes: int = 1) -> JoinLimits:
+    def for_closed_windows(cls, windows: Windows, lateness: timedelta, lanes: int = LANES) -> JoinLimits:
         """Limits under which a tick waits until even its longest window has closed."""
         return cls(lateness, windows.longest + windows.slide, windows.slide, lanes)
 
+    def waiting(self, ticks: DataFrame, stats: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+        """Both inputs under their watermarks, which follow ``event_time`` and ``window_start``."""
+        ticks = run.watermarked(ticks.drop("arrived_at"), "event_time", self.tick_lateness)
+        stats = run.watermarked(stats.drop("arrived_at"), "window_start", self.stats_lateness)
+        return ticks.where(on_grid("event_time", self.grid)) if self.grid else ticks, stats
+
+    def in_lanes(self, ticks: DataFrame, stats: DataFrame, run: Run) -> tuple[DataFrame, DataFrame]:
+        """:meth:`waiting`, with each tick in one lane and the statistics in all."""
+        ticks, stats = self.waiting(ticks, stats, run)
+        own_lane, all_lanes = F.pmod(F.hash("msg_offset"), self.lanes), F.explode(F.lit(list(range(self.lanes))))
+        return ticks.withColumn("lane", own_lane), stats.withColumn("lane", all_lanes)
+
 
 STANDARD_LIMITS = JoinLimits()
 
@@ -57,28 +72,34 @@ def start_scores(
     scores: Topic,
     run: Run,
     limits: JoinLimits = STANDARD_LIMITS,
-    greatest_only: bool = False,
+    max_ticks: int | None = None,
 ) -> StreamingQuery:
     """Publish one score message per symbol and time with pairs, once no more partners can come.
 
-    Nothing is deduplicated. A label's scores are in ascending order, so the load job keeps the greatest.
-    With ``greatest_only``, only the highest of a symbol's prices at one time is scored. That leaves the
-    same documents, and a flood of copies can then neither fill one task nor blow up one message.
+    What waits in the state is each different price and list of statistics, with its number of copies. All
+    rows of one time are released in the same batch and joined there, so pairs are never shuffled or stored.
+    With ``max_ticks``, a time with more ticks than that gets several messages.
     """
-    ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
-    if greatest_only:
-        instants = ticks.groupBy(_JOIN_KEY)
-        ticks = instants.agg(F.max("price").alias("price"), F.max_by("msg_offset", "price").alias("msg_offset"))
-    times = _scored_pairs(ticks, messages).groupBy(_INSTANT)
-    lists = times.agg(nested(["zscore_price"]).alias("zscores")).withColumn("score_time", iso_text("event_time"))
-    return run.for_each_batch(encode_scores(lists), scores.publish)
+    ticks, lists = limits.waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run)
+    either = ticks.select(*_INSTANT, "price").unionByName(
+        lists.where(F.size("windows") > 0).withColumnRenamed("window_start", "event_time").select(*_INSTANT, "windows"),
+        allowMissingColumns=True,
+    )
+    settled = either.where(F.isnotnull("symbol")).groupBy(either.columns).agg(F.count("*").alias("copies"))
+
+    def publish(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows):
+            is_tick = F.isnull("windows")
+            scores.publish(score_messages(rows.where(is_tick), rows.where(~is_tick), max_ticks), batch)
+
+    return run.for_each_batch(settled, publish)
 
 
 def start_pair_log(
     prices: Topic, stats: Topic, path: str, run: Run, limits: JoinLimits = STANDARD_LIMITS
 ) -> StreamingQuery:
     """Append each of the score job's pairs to the table ``path`` as soon as it is found."""
-    pairs = _scored_pairs(*_waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits))
+    pairs = _scored_pairs(*limits.in_lanes(decode_ticks(prices.stream()), decode_stats(stats.stream()), run))
     return run.append_to(pairs.drop(*_INSTANT), path)
 
 
@@ -86,7 +107,7 @@ def start_unscored_ticks(
     prices: Topic, stats: Topic, path: str, run: Run, limits: JoinLimits = STANDARD_LIMITS, slide: timedelta = SLIDE
 ) -> StreamingQuery:
     """Append to the table ``path`` each tick on a window start that found no entry within the ``limits``."""
-    ticks, messages = _waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run, limits)
+    ticks, messages = limits.in_lanes(decode_ticks(prices.stream()), decode_stats(stats.stream()), run)
     published = (
         messages.where((F.size("windows") > 0) & on_grid("window_start", slide))
         .select("clock", F.col("window_start").alias("event_time"), "symbol", "lane")
@@ -95,7 +116,7 @@ def start_unscored_ticks(
     )
     eligible = ticks.where(F.isnotnull("symbol") & on_grid("event_time", slide))
     # Streams have no anti join.
-    unmatched = eligible.join(published, _JOIN_KEY, "left").where(F.isnull("matched"))
+    unmatched = eligible.join(published, JOIN_KEY, "left").where(F.isnull("matched"))
     return run.append_to(unmatched.select("msg_offset", "symbol", "event_time", "price"), path)
 
 
@@ -105,7 +126,7 @@ def start_final_scores(
     run: Run,
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
-    lanes: int = 1,
+    lanes: int = LANES,
 ) -> list[StreamingQuery]:
     """Score ticks on a window start against each window as it closes, into one folder per label under ``path``.
 
@@ -119,24 +140,14 @@ def start_final_scores(
     ticks = complete_ticks(decode_ticks(prices.stream()))
     closed = ticks.sparkSession.readStream.schema(schemas.WINDOW_STATS).parquet(closed_path)
     limits = JoinLimits.for_closed_windows(windows, lateness, lanes)
-    pairs = match_starts(*_waiting(ticks, closed, joining, limits), _JOIN_KEY)
+    pairs = match_starts(*limits.in_lanes(ticks, closed, joining), JOIN_KEY)
     offset = F.col("tick_offset").alias("msg_offset")
     scores = pairs.select(offset, "window_label", "symbol", "event_time", published_score())
     return [window_query, joining.append_to(scores, path, ["window_label"])]
 
 
-def _waiting(ticks: DataFrame, stats: DataFrame, run: Run, limits: JoinLimits) -> tuple[DataFrame, DataFrame]:
-    """Both join inputs under their watermarks, with each tick in one lane and the statistics in all."""
-    ticks = run.watermarked(ticks.drop("arrived_at"), "event_time", limits.tick_lateness)
-    stats = run.watermarked(stats.drop("arrived_at"), "window_start", limits.stats_lateness)
-    if limits.grid:
-        ticks = ticks.where(on_grid("event_time", limits.grid))
-    own_lane, all_lanes = F.pmod(F.hash("msg_offset"), limits.lanes), F.explode(F.lit(list(range(limits.lanes))))
-    return ticks.withColumn("lane", own_lane), stats.withColumn("lane", all_lanes)
-
-
 def _scored_pairs(ticks: DataFrame, stats: DataFrame) -> DataFrame:
     """Every decoded tick with every entry published for its symbol and time, and their score."""
-    return unnest(match_starts(ticks, stats, _JOIN_KEY), "windows").select(
+    return unnest(match_starts(ticks, stats, JOIN_KEY), "windows").select(
         *_INSTANT, "tick_offset", "stats_offset", "entry_index", "window_label", published_score()
     )

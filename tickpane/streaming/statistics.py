@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickpane.functions.moments import statistics
-from tickpane.functions.times import bucket_start
-from tickpane.operators.messages import decode_ticks, encode_stats, entry_list
-from tickpane.operators.moving_stats import window_rows
+from tickpane.operators.messages import decode_ticks
+from tickpane.operators.moving_stats import window_messages, window_rows
 from tickpane.operators.ticks import complete_ticks
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
@@ -27,23 +23,14 @@ def start_statistics(
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.UPDATES,
     with_counts: bool = False,
-    ticked_starts_only: bool = False,
 ) -> StreamingQuery:
     """Publish, per batch, one message for each symbol and window start with windows that are due.
 
     By default a window is due whenever new ticks touch it. A batch without any publishes nothing.
-    ``with_counts`` adds the field ``n_ticks`` to each entry. ``ticked_starts_only`` leaves out the
-    starts on which no tick lies; they are about 99 in 100, and the score job has no use for them.
+    ``with_counts`` adds the field ``n_ticks`` to each entry.
     """
-
-    def values(summary: Column) -> list[Column]:
-        n_ticks, avg_price, std_price = statistics(summary)
-        return [avg_price, std_price, *([n_ticks] if with_counts else [])]
-
-    due = streamed_windows(decode_ticks(prices.stream()), run, windows, lateness, emit, ticked_starts_only)
-    start = bucket_start(F.col("pane"), windows.slide).alias("window_start")
-    nested = due.select("symbol", start, entry_list(windows.labels, values).alias("windows"))
-    return run.for_each_batch(encode_stats(nested), stats.publish, emit.output_mode)
+    due = streamed_windows(decode_ticks(prices.stream()), run, windows, lateness, emit)
+    return run.for_each_batch(window_messages(due, windows, with_counts), stats.publish, emit.output_mode)
 
 
 def start_closed_windows(
