@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox, bodies
+from tests.builders import Inbox, arrow_table, at, bodies, text_at, values
 from tests.comparison import assert_same_rows, connect, expected_rows
 from tickpane.cli import main
+from tickpane.functions.times import iso_text
 from tickpane.jobs import JOBS
+from tickpane.operators.messages import SCORE_KEY, decode_ticks, score_entries, stats_entries
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.sources.feed import Feed
+from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.topics import FolderTopic
 from tickpane.windows import MINUTE, Windows
 
@@ -25,6 +28,10 @@ def assert_holds(spark, folder, expected):
     assert_same_rows(spark.read.parquet(str(folder)).select(expected.column_names), expected)
 
 
+def assert_stores(spark, folder, expected):
+    assert_same_rows(ParquetScoreStore(spark, str(folder)).read().select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("name", [*[job.__name__.replace("_", "-") for job in JOBS], "query"])
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -39,8 +46,26 @@ def test_the_application_can_be_stopped_and_resumed(spark, odd_feed, tmp_path):
         landed = connect(odd_feed).sql(f"FROM quote_responses WHERE received_at {comparison} '2025-03-01 00:20:00Z'")
         inbox.land(landed.to_arrow_table())
         command("application", responses=inbox.path, mode=mode, **folders)
-    assert_holds(spark, folders["store"], expected_rows("quotes_to_scores_stream", odd_feed))
-    assert {len(body["zscores"]) for body in bodies(FolderTopic(spark, str(folders["scores"])))} == {6}
+    assert_stores(spark, folders["store"], expected_rows("quotes_to_scores_stream", odd_feed))
+
+    prices, stats, scores = (FolderTopic(spark, str(folders[name])).read() for name in ("prices", "stats", "scores"))
+    every_window = moving_stats(decode_ticks(prices)).drop("window_end", "n_ticks")
+    assert_same_rows(stats_entries(stats).select(every_window.columns), every_window)
+    every_score = forward_scores(decode_ticks(prices)).withColumn("score_time", iso_text("event_time"))
+    assert_same_rows(*(rows.select(*SCORE_KEY, "zscore_price") for rows in (score_entries(scores), every_score)))
+
+
+def test_the_application_scores_unfinished_windows_when_it_emits_updates(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "responses")
+    folders = {name: tmp_path / name for name in APPLICATION_FOLDERS}
+    for prices, mode in (({0: 1, 11: 3}, "catch-up"), ({21: 8}, "drain")):
+        responses = [(time, "A", f'{{"price":{price}}}', at(time)) for time, price in prices.items()]
+        inbox.land(arrow_table("quote_responses", responses))
+        command("application", responses=inbox.path, mode=mode, emit="updates", labels="1m", **folders)
+    revisions = [body for body in bodies(FolderTopic(spark, str(folders["stats"]))) if body["timestamp"] == text_at(0)]
+    assert [body["windows"][0]["avg_price"] for body in revisions] == [2, 4]
+    stored = values(ParquetScoreStore(spark, str(folders["store"])).read(), "score_time", "zscore_price")
+    assert stored == [(text_at(0), pytest.approx(-(0.5**0.5)))]
 
 
 def test_a_failure_of_one_live_stage_stops_the_whole_application(spark, tmp_path):

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.builders import (
     EPOCH,
@@ -24,22 +23,20 @@ from tests.builders import (
     tick_body,
     values,
     visible_files,
+    write_feed,
 )
 from tests.comparison import assert_same_rows, connect, expected_rows
 from tickpane import jobs
-from tickpane.functions.times import iso_text
 from tickpane.operators.current import flag_quiet_feeds
-from tickpane.operators.messages import decode_ticks, latest_stats
-from tickpane.operators.scoring import forward_scores
+from tickpane.operators.messages import latest_stats
 from tickpane.plans.plain_sql import with_shared_steps
 from tickpane.plans.scoring.queries import zscore_live_partial
-from tickpane.sources.feed import Feed
 from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.topics import FolderTopic
 from tickpane.streaming.feed_health import with_outages
 from tickpane.streaming.runtime import Mode, Run
 from tickpane.streaming.statistics import start_statistics
-from tickpane.windows import MINUTE, SECOND, SLIDE, Windows
+from tickpane.windows import LABELS, MINUTE, SECOND, SLIDE, Windows
 
 SHORT = Windows(("30s", "5m"))
 
@@ -152,24 +149,37 @@ def test_closed_windows_are_forgotten(spark, inbox, output, catch_up):
 
 
 @pytest.mark.parametrize(
-    "query, job, drained",
-    [
-        ("moving_stats_closed_stream", jobs.closed_windows, False),
-        ("zscore_completed_stream", jobs.final_scores, False),
-        ("price_alert_stream", jobs.alerts, True),
-    ],
+    "query, job", [("moving_stats_closed_stream", jobs.closed_windows), ("zscore_completed_stream", jobs.final_scores)]
 )
-def test_a_topic_in_parts_gives_the_same_result_as_a_backlog(
-    spark, odd_feed, inbox, output, catch_up, drain, query, job, drained
-):
-    runs = [catch_up, catch_up, drain if drained else catch_up]
-    for part, run in zip(in_parts(price_topic_in_time_order(odd_feed), 3), runs):
+def test_a_topic_in_parts_gives_the_same_result_as_a_backlog(spark, odd_feed, inbox, output, catch_up, query, job):
+    for part in in_parts(price_topic_in_time_order(odd_feed), 3):
         inbox.land(part)
-        job(spark, inbox.path, output, run)
+        job(spark, inbox.path, output, catch_up)
     expected = expected_rows(query, odd_feed)
     assert_same_rows(spark.read.parquet(output).select(expected.column_names), expected)
 
 
+def test_alerts_do_not_depend_on_restarts_in_arrival_order(spark, tmp_path, odd_feed, inbox, output, catch_up, drain):
+    arrivals, late_ticks = pq.read_table(f"{odd_feed}/tick_messages.parquet").sort_by("arrived_at"), f"{tmp_path}/late"
+    for part, run in zip(in_parts(arrivals, 3), [catch_up, catch_up, drain]):
+        inbox.land(part)
+        jobs.alerts(spark, inbox.path, output, late_ticks, run, lateness=67 * MINUTE)
+    assert_same_rows(spark.read.parquet(output), expected_rows("price_alert_stream", odd_feed))
+    assert spark.read.parquet(late_ticks).collect() == []
+
+
+def test_the_cooldown_outlasts_a_restart_and_refused_ticks_are_kept(spark, tmp_path, inbox, output, catch_up, drain):
+    inbox.send(*[tick_body(symbol, time, 1 + time % 2) for symbol in "AB" for time in range(10)])
+    inbox.send(tick_body("A", 15, 50), tick_body("C", 40, 1))
+    jobs.alerts(spark, inbox.path, output, f"{tmp_path}/late", catch_up, lateness=10 * SECOND)
+    assert values(spark.read.parquet(output), "symbol", "event_time") == [("A", at(15))]
+
+    inbox.send(tick_body("A", 35, 5000), tick_body("B", 29.9, 50), tick_body("B", 30, 5000))
+    jobs.alerts(spark, inbox.path, output, f"{tmp_path}/late", drain, lateness=10 * SECOND)
+    assert values(spark.read.parquet(output), "symbol", "event_time") == [("A", at(15)), ("B", at(30))]
+    assert values(spark.read.parquet(f"{tmp_path}/late"), "symbol", "event_time") == [("B", at(29.9))]
+
+
 @pytest.mark.parametrize(
     "query, job, table",
     [
@@ -250,9 +260,36 @@ def test_a_later_tick_joins_two_open_sessions(spark, inbox, output, catch_up, dr
     ]
 
 
-def test_live_scores_use_what_windows_hold_so_far_and_the_newest_ticks_still_wait(spark, small_feed):
-    so_far = forward_scores(decode_ticks(Feed(spark, small_feed).tick_messages.read()))
-    newest_start = so_far.agg(F.max(F.unix_micros("event_time"))).first()[0]
-    released = so_far.where(F.unix_micros("event_time") < newest_start).withColumn("score_time", iso_text("event_time"))
-    live = zscore_live_partial(spark, small_feed).drop("n_entries")
-    assert_same_rows(live, released.select(live.columns))
+def test_many_ticks_and_revisions_make_one_message_but_no_pairs_in_the_state(spark, inbox, stats_inbox, output, drain):
+    inbox.send(*[tick_body("A", 0, tick % 30) for tick in range(60)])
+    stats_inbox.send(*[stats_body("A", 0, *[(label, revision, 1) for label in LABELS]) for revision in range(100)])
+    query = jobs.score(spark, inbox.path, stats_inbox.path, output, drain)
+
+    (message,) = bodies(FolderTopic(spark, output))
+    scores = sorted(tick % 30 - revision for tick in range(60) for revision in range(100))
+    assert [tuple(entry.values()) for entry in message["zscores"]] == [(label, z) for label in LABELS for z in scores]
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) == 30 + 100
+
+
+def test_bounded_messages_hold_every_score_with_the_greatest_last(spark, inbox, stats_inbox, output, drain):
+    inbox.send(*[tick_body("A", 0, price) for price in (9, 2, 2, 2, 2, 1, 5)])
+    stats_inbox.send(stats_body("A", 0, ("1m", 0, 1)))
+    jobs.score(spark, inbox.path, stats_inbox.path, output, drain, max_ticks=3)
+    published = [[entry["zscore_price"] for entry in body["zscores"]] for body in bodies(FolderTopic(spark, output))]
+    assert published == [[1, 2, 2], [2, 2, 5], [9]]
+
+
+def test_live_scores_use_what_windows_hold_so_far(spark, tmp_path):
+    prices = {0: 1, 10: 3, 21: 8, 41: 1}
+    messages = [(offset, at(time), tick_body("A", time, price)) for offset, (time, price) in enumerate(prices.items())]
+    feed = write_feed(tmp_path, {"tick_messages": messages})
+
+    live = zscore_live_partial(spark, feed, pauses=[at(20), at(40)], interval=SECOND).where("window_label = '1m'")
+
+    # The first tick meets only the prices 1 and 3; against its completed window it would score -0.68.
+    # The second is still waiting when its window is revised from 3 alone to 3 and 8.
+    assert values(live, "score_time", "zscore_price") == [
+        (text_at(0), pytest.approx(-(0.5**0.5))),
+        (text_at(10), pytest.approx(-(0.5**0.5))),
+        (text_at(10), 0),
+    ]

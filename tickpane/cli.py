@@ -35,6 +35,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "scores": (str, "score topic: a folder or kafka://host:port/name"),
     "store": (str, "score store: a folder or mongodb://host:port/database"),
     "quarantine": (str, "folder for responses without a usable price"),
+    "late_ticks": (str, "folder for ticks that came too late to be checked"),
     "output": (str, "folder of the result"),
     "checkpoint": (str, "folder for the job's progress; give the same one to resume"),
     "mode": (Mode, "live; catch-up to work off what is there and stop; drain if no more input will come"),

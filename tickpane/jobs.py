@@ -21,7 +21,7 @@ from tickpane.plans.statistics.late_ticks import RepairableStats
 from tickpane.sources.parquet import ParquetSource
 from tickpane.sources.score_stores import COLLECTION_PREFIX, ID_COLUMNS, ParquetScoreStore, open_score_store
 from tickpane.sources.topics import open_topic
-from tickpane.streaming.alerts import start_alerts
+from tickpane.streaming.alerts import start_alerts, start_late_ticks
 from tickpane.streaming.application import Topics, start_application
 from tickpane.streaming.current_tables import start_latest_prices, start_latest_stats, start_price_bars
 from tickpane.streaming.feed_health import start_deduplication, start_sessions
@@ -155,15 +155,18 @@ def alerts(
     spark: SparkSession,
     prices: str,
     output: str,
+    late_ticks: str,
     run: Run,
+    lateness: timedelta,
     baseline: timedelta = STANDARD_RULE.baseline,
     threshold: float = STANDARD_RULE.threshold,
     cooldown: timedelta = STANDARD_RULE.cooldown,
-    lateness: timedelta = STATS_LATENESS,
-) -> StreamingQuery:
-    """Record an alert when a price leaves its trailing band."""
-    rule = AlertRule(baseline=baseline, threshold=threshold, cooldown=cooldown)
-    return start_alerts(open_topic(spark, prices), output, run, rule, lateness)
+    lanes: int = 1,
+) -> list[StreamingQuery]:
+    """Record an alert when a price leaves its trailing band, and the ticks that came too late to be checked."""
+    topic, rule = open_topic(spark, prices), AlertRule(baseline=baseline, threshold=threshold, cooldown=cooldown)
+    alerting = start_alerts(topic, output, run, lateness, rule, lanes)
+    return [*alerting, start_late_ticks(topic, late_ticks, run.stage("late-ticks"), lateness)]
 
 
 def deduplicate(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.moments import for_threshold, varies, zscore_within
+from tickpane.functions.moments import for_threshold
 from tickpane.functions.times import micros
-from tickpane.operators.ordered import State, recurrence
-from tickpane.operators.sliding import windows_at
+from tickpane.operators.published_scores import published_score
 from tickpane.windows import MINUTE, SLIDE
 
 
@@ -32,34 +32,20 @@ class AlertRule:
         if self.baseline < SLIDE or self.baseline % SLIDE:
             raise ValueError(f"the baseline must be a positive multiple of {SLIDE}, not {self.baseline}")
 
+    def breaches(self, pairs: DataFrame) -> DataFrame:
+        """Of ticks that carry their baseline's statistics, those that breach it, with their score."""
+        is_band = (F.col("n_ticks") >= self.min_prices) & (F.col("std_price") > 0)
+        scored = pairs.where(is_band).select("*", published_score())
+        return scored.where(for_threshold(F.abs("zscore_price")) >= self.threshold)
 
-STANDARD_RULE = AlertRule()
-
-
-def breaches(ticks: DataFrame, panes: DataFrame, rule: AlertRule) -> DataFrame:
-    """The ``ticks`` that breach the baseline at their ``pane``, with their score.
-
-    ``panes`` holds the moments and says which panes are ``wanted``. Of the breaches at one instant, only
-    the first is returned, since no other can raise an alert.
-    """
-    baselines = windows_at(panes, {"baseline": range(-(rule.baseline // SLIDE), 0)})
-    return (
-        ticks.join(baselines.where(varies(F.col("baseline"), rule.min_prices)), ["pane", "symbol"])
-        .withColumn("zscore_price", zscore_within(F.col("price"), F.col("baseline")))
-        .where(for_threshold(F.abs("zscore_price")) >= rule.threshold)
-        .groupBy("event_time", "pane", "symbol")
-        .agg(F.min(F.struct("msg_offset", "price", "zscore_price")).alias("first"))
-        .select("event_time", "pane", "symbol", "first.*")
-    )
-
+    def raised(self, instants: np.ndarray, last_alert: int | None) -> list[int]:
+        """Which of a symbol's breaches, given as ascending epoch microseconds, raise an alert."""
+        wait, places = max(1, micros(self.cooldown)), []
+        place = 0 if last_alert is None else np.searchsorted(instants, last_alert + wait)
+        while place < len(instants):
+            places.append(place)
+            place = np.searchsorted(instants, instants[place] + wait)
+        return places
 
-def after_cooldown(candidates: DataFrame, cooldown: timedelta) -> DataFrame:
-    """Those of the breaches in ``candidates`` that raise an alert."""
-    wait = micros(cooldown)
 
-    def last_alert(state: State | None, instant: float) -> State:
-        return (instant,) if state is None or instant - state[0] >= wait else state
-
-    timed = candidates.withColumn("instant", F.unix_micros("event_time"))
-    followed = recurrence(timed, "instant", "instant", last_alert, ["last_alert"])
-    return followed.where(F.col("last_alert") == F.col("instant")).select(candidates.columns)
+STANDARD_RULE = AlertRule()

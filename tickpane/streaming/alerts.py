@@ -1,92 +1,101 @@
 """The alert job: tick messages in, alerts out.
 
-An alert needs a window, a join and a sequential rule in a row, which Spark's stateful operators
-cannot be chained into without parking every tick in the state store. So each micro-batch runs as a
-batch job, and a table in the checkpoint, the *memory*, carries over what the next one needs.
+One query closes the baselines from pane state. A second joins them to the waiting ticks, and passes the breaches
+through keyed state that holds each symbol's last alert. A baseline is released only once the pane that it serves
+is complete too, so each batch brings a symbol's breaches for whole panes, later than all before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickpane import schemas
-from tickpane.functions.moments import MOMENTS_TYPE
-from tickpane.functions.times import bucket_number, floor_div, micros
-from tickpane.operators.alerts import STANDARD_RULE, AlertRule, after_cooldown, breaches
+from tickpane.functions.times import floor_time, micros
+from tickpane.operators.alerts import STANDARD_RULE, AlertRule
 from tickpane.operators.messages import decode_ticks
-from tickpane.operators.sliding import pane_moments
+from tickpane.operators.moving_stats import window_rows
 from tickpane.operators.ticks import plausible_ticks
-from tickpane.sources.scratch import cached
-from tickpane.sources.segments import BatchId, SegmentFolder
-from tickpane.sources.tables import Table
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
-from tickpane.windows import SLIDE, STATS_LATENESS
+from tickpane.streaming.scores import JOIN_KEY, JoinLimits
+from tickpane.streaming.window_state import Emit, pandas_time, streamed_windows
+from tickpane.windows import SLIDE, Windows, duration_text
 
-# A row of the memory is a waiting tick, a recent pane, a recent alert, or the horizon: the first pane
-# that has not been checked.
-_MEMORY = f"kind STRING, pane BIGINT, moments {MOMENTS_TYPE}, {schemas.ALERTS}"
+_LATE_TICK_GROUPS = 1024
 
 
 def start_alerts(
-    prices: Topic, path: str, run: Run, rule: AlertRule = STANDARD_RULE, lateness: timedelta = STATS_LATENESS
-) -> StreamingQuery:
-    """Append each alert once to the folder ``path``.
+    prices: Topic, path: str, run: Run, lateness: timedelta, rule: AlertRule = STANDARD_RULE, lanes: int = 1
+) -> list[StreamingQuery]:
+    """Append each alert once to the table ``path``.
 
-    Ticks are checked in event-time order, when the newest tick is ``lateness`` past the end of their pane.
-    A tick that comes after that still counts towards later baselines but raises no alert.
+    A pane's ticks are checked when the newest tick is ``lateness`` past its end. So ``lateness`` is both how long
+    alerts take and how late a tick may be. One that is later still counts towards open baselines, but raises
+    no alert; :func:`start_late_ticks` records those. ``lanes`` spreads the ticks of one symbol and pane.
     """
-    ticks = plausible_ticks(decode_ticks(prices.stream())).select("msg_offset", "symbol", "event_time", "price")
-    alerts = SegmentFolder(ticks.sparkSession, path)
-    memory = Table(ticks.sparkSession, f"{run.checkpoint}/memory", _MEMORY)
-
-    def raise_alerts(arrivals: DataFrame, batch: BatchId) -> None:
-        if not memory.has_applied(batch):
-            with cached(arrivals.withColumn("pane", bucket_number("event_time", SLIDE))) as new_ticks:
-                _check_batch(new_ticks, batch, memory, alerts, rule, lateness)
-
-    return run.for_each_batch(run.with_end_marker(ticks, "event_time"), raise_alerts)
-
-
-def _check_batch(
-    new_ticks: DataFrame, batch: BatchId, memory: Table, alerts: SegmentFolder, rule: AlertRule, lateness: timedelta
-) -> None:
-    """Check the panes that this batch settles, and then renew the memory."""
-    remembered, pane = memory.read(), F.col("pane")
-
-    def with_earlier(kind: str, rows: DataFrame) -> DataFrame:
-        return rows.union(remembered.where(F.col("kind") == kind).select(rows.columns))
-
-    front = floor_div(F.max(F.unix_micros("event_time")) - micros(lateness), micros(SLIDE))
-    stored_horizon = remembered.where(F.col("kind") == "horizon").select(pane).scalar()
-    reached, earlier_horizon = new_ticks.agg(front).select("*", stored_horizon).first()
-    if reached is None:
-        return
-    horizon = reached if earlier_horizon is None else max(reached, earlier_horizon)
-    unchecked = F.lit(True) if earlier_horizon is None else pane >= earlier_horizon
-
-    # The row without a symbol is the end marker.
-    ticks = with_earlier("tick", new_ticks.where(F.isnotnull("symbol")))
-    due = ticks.where(pane < horizon)
-    with cached(with_earlier("pane", pane_moments(due, SLIDE))) as panes:
-        candidates = with_earlier("alert", breaches(due.where(unchecked), panes.withColumn("wanted", unchecked), rule))
-        with cached(after_cooldown(candidates, rule.cooldown)) as raised:
-            alerts.append(raised.where(unchecked).drop("pane"), "alert_offset", batch)
-            carried = _as_memory(
-                horizon=new_ticks.sparkSession.range(horizon, horizon + 1, numPartitions=1).toDF("pane"),
-                tick=ticks.where(pane >= horizon),
-                pane=panes.where(pane >= horizon - rule.baseline // SLIDE),
-                alert=raised.where(F.unix_micros("event_time") > horizon * micros(SLIDE) - micros(rule.cooldown)),
-            )
-            memory.replace(carried, batch)
-
-
-def _as_memory(**kinds: DataFrame) -> DataFrame:
-    parts = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
-    # Without rebalancing, every batch would turn each file of the memory into several.
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).hint("rebalance")
+    spark, windows = _usable_ticks(prices).sparkSession, Windows((duration_text(rule.baseline),))
+    closing, checking, baselines_path = run.stage("baselines"), run.stage("alerts"), f"{run.checkpoint}/closed-baselines"
+    closed = streamed_windows(_usable_ticks(prices), closing, windows, lateness + SLIDE, Emit.CLOSED)
+    baseline_query = closing.append_to(window_rows(closed, windows), baselines_path)
+
+    baselines = spark.readStream.schema(schemas.WINDOW_STATS).parquet(baselines_path)
+    ticks, baselines = JoinLimits(lateness + SLIDE, timedelta(), lanes=lanes).in_lanes(
+        _usable_ticks(prices).withColumn("event_time", floor_time("event_time", SLIDE)),
+        baselines.drop("window_start").withColumnRenamed("window_end", "window_start"),
+        checking,
+    )
+    breaches = rule.breaches(ticks.join(baselines, JOIN_KEY))
+    alerts = _after_cooldown(breaches.select("msg_offset", "symbol", "instant", "price", "zscore_price"), rule)
+    return [baseline_query, checking.append_to(_with_event_time(alerts), path)]
+
+
+def start_late_ticks(prices: Topic, path: str, run: Run, lateness: timedelta) -> StreamingQuery:
+    """Append to the table ``path`` each tick whose pane an earlier batch had left ``lateness`` behind."""
+    pane_length = micros(SLIDE)
+
+    def keep_late(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        checked_until = 1000 * state.getCurrentWatermarkMs() // pane_length * pane_length
+        for ticks in arrivals:
+            yield ticks.loc[(ticks["instant"] < checked_until) & (checked_until > 0), columns]
+
+    ticks = _usable_ticks(prices).select("msg_offset", "symbol", "instant", "price")
+    columns = ticks.columns
+    # Without an event-time timeout, Spark hands late rows to the function instead of dropping them.
+    late = (
+        run.watermarked(ticks, pandas_time(F.col("instant")), lateness)
+        .groupBy(F.pmod(F.hash("msg_offset"), _LATE_TICK_GROUPS).alias("group"))
+        .applyInPandasWithState(keep_late, ticks.schema, "unused INT", "append", GroupStateTimeout.NoTimeout)
+    )
+    return run.append_to(_with_event_time(late), path)
+
+
+def _usable_ticks(prices: Topic) -> DataFrame:
+    """Plausible ticks, with their time also as the epoch microseconds ``instant``, which pandas cannot garble."""
+    return plausible_ticks(decode_ticks(prices.stream())).withColumn("instant", F.unix_micros("event_time"))
+
+
+def _with_event_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("instant", F.timestamp_micros("instant")).withColumnRenamed("instant", "event_time")
+
+
+def _after_cooldown(breaches: DataFrame, rule: AlertRule) -> DataFrame:
+    def first_per_instant(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["instant", "msg_offset"]).drop_duplicates("instant")
+
+    def raise_alerts(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        candidates = first_per_instant(pd.concat(map(first_per_instant, arrivals)))
+        alerts = candidates.iloc[rule.raised(candidates["instant"].to_numpy(), state.get[0] if state.exists else None)]
+        if len(alerts):
+            state.update((int(alerts["instant"].iloc[-1]),))
+            yield alerts
+
+    return breaches.groupBy("symbol").applyInPandasWithState(
+        raise_alerts, breaches.schema, "last_alert BIGINT", "append", GroupStateTimeout.NoTimeout
+    )

@@ -19,7 +19,7 @@ from enum import Enum
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -37,7 +37,7 @@ _PANE_FIELDS = ("pane", *FIELDS, "ticked")
 _NUMBER, _COUNT, _MOMENTS, _TICKED = 0, 1, slice(1, 4), 4
 # A pane number before all others: the closing boundary until there is a watermark.
 _NOTHING_CLOSED = -(2**62)
-# In epoch microseconds, the year 2255. The watermarked column passes through pandas, which holds little more.
+# In epoch microseconds, the year 2255. pandas holds little more.
 _LAST_PANDAS_INSTANT = 9 * 10**15
 
 
@@ -62,7 +62,7 @@ def streamed_windows(
     needs no price, since the score job pairs it all the same.
     """
     # Spark drops input behind the watermark, and a pane matters until its longest window has closed.
-    delay, newest = lateness + windows.longest, F.timestamp_micros(F.least("newest", F.lit(_LAST_PANDAS_INSTANT)))
+    delay, newest = lateness + windows.longest, pandas_time(F.col("newest"))
     panes = run.watermarked(_arriving_panes(ticks, windows, ticked_starts_only), newest, delay).drop("newest")
     blocks, slide_ms = pane_blocks(*windows.ahead.values()), windows.slide // MILLISECOND
     keeper = _PaneKeeper(windows.spans, slide_ms, blocks.size, emit is Emit.CLOSED, ticked_starts_only)
@@ -85,6 +85,11 @@ def streamed_windows(
     return due.fillna(math.nan, keeper.number_columns).select("symbol", "pane", *packed)
 
 
+def pandas_time(instant: Column) -> Column:
+    """Epoch microseconds as a time for a watermark that passes through pandas."""
+    return F.timestamp_micros(F.least(instant, F.lit(_LAST_PANDAS_INSTANT)))
+
+
 def _arriving_panes(ticks: DataFrame, windows: Windows, with_priceless_starts: bool) -> DataFrame:
     """One row per symbol, pane and batch, with the ``newest`` event time in it as epoch microseconds."""
     counted, ticked = F.isnotnull("price"), on_grid("event_time", windows.slide)
