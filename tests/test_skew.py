@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -99,6 +100,21 @@ def test_symbols_with_equal_returns_are_not_linked(spark):
     assert comovement.correlated_pairs(tick_table(spark, doubling)).collect() == []
 
 
+def test_nearly_constant_returns_are_correlated_accurately(spark):
+    rng = random.Random(1)
+    wobble = [rng.gauss(0, 1e-7) for _ in range(60)]
+    ticks = [
+        (symbol, 60 * (minute - 30), math.exp(0.5 * minute + sign * wobble[minute]))
+        for symbol, sign in (("A", 1), ("B", 2), ("C", -1))
+        for minute in range(60)
+    ]
+    assert values(comovement.correlated_pairs(tick_table(spark, ticks))) == [("A", "B", 59, pytest.approx(1))]
+
+
+def test_exponential_scores_agree_across_block_edges(ticks, odd_feed):
+    assert_same_rows(signals.exponential_scores(ticks, block_size=7), expected_rows("ewma_zscore", odd_feed))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(40), 40)
     edges = [*itertools.pairwise(chain), *[(199, spoke) for spoke in range(100, 130)], (500, 500)]

@@ -8,6 +8,7 @@ what passes the threshold leaves that task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ TEAM_SYMBOLS = 1500
 _TEAM_RETURNS = 4_000_000
 # A variance below this share of the sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
+_PAIRS_AT_ONCE = 512
 
 
 class _Links(NamedTuple):
@@ -117,45 +119,61 @@ def _find_links(meeting: pd.DataFrame, threshold: float, min_minutes: int) -> _L
     symbols, first_row, position = np.unique(meeting["symbol"].to_numpy(), return_index=True, return_inverse=True)
     meeting = meeting.assign(position=position)
     home, away = (np.flatnonzero((meeting["team"] == meeting[side]).to_numpy()[first_row]) for side in ("home", "away"))
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sum(
-        _pair_sums(day, len(symbols), home, away) for _, day in meeting.groupby("day")
-    )
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
-        correlation = (sum_xy - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+    sums = sum(_pair_sums(values, present, home, away) for values, present in _daily_matrices(meeting))
+    n, _, _, sum_xx, sum_yy, _ = sums
+    correlation, spread_x, spread_y = _pearson(sums)
 
     candidate = (n >= min_minutes) & (sum_xx > 0) & (sum_yy > 0)
     if np.array_equal(home, away):
         candidate = np.triu(candidate, 1)
     doubtful = candidate & ((spread_x < _CANCELLATION * sum_xx) | (spread_y < _CANCELLATION * sum_yy))
-    for i, j in zip(*np.nonzero(doubtful)):
-        correlation[i, j] = _careful_correlation(meeting, home[i], away[j])
+    if doubtful.any():
+        i, j = np.nonzero(doubtful)
+        correlation[i, j] = _careful_correlations(meeting, np.array([home[i], away[j]]))
     i, j = np.nonzero(candidate & (np.round(correlation, 6) >= threshold))
     return _Links(symbols, home[i], away[j], n[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0))
 
 
-def _pair_sums(day: pd.DataFrame, n_symbols: int, home: np.ndarray, away: np.ndarray) -> np.ndarray:
+def _daily_matrices(meeting: pd.DataFrame) -> Iterator[np.ndarray]:
+    """For each day, every symbol's returns by minute, and 1 where it has one."""
+    n_symbols = meeting["position"].max() + 1
+    for _, day in meeting.groupby("day"):
+        rows = np.repeat(day["position"].to_numpy(), day["minutes"].map(len))
+        minutes, columns = np.unique(np.concatenate(day["minutes"].to_list()), return_inverse=True)
+        matrices = np.zeros((2, n_symbols, len(minutes)))
+        matrices[0, rows, columns], matrices[1, rows, columns] = np.concatenate(day["returns"].to_list()), 1
+        yield matrices
+
+
+def _pair_sums(values: np.ndarray, present: np.ndarray, home: np.ndarray, away: np.ndarray) -> np.ndarray:
     """For every home and away symbol, the count and the five Pearson sums over one day's common minutes."""
-    rows = np.repeat(day["position"].to_numpy(), day["minutes"].map(len))
-    minutes, columns = np.unique(np.concatenate(day["minutes"].to_list()), return_inverse=True)
-    values, present = np.zeros((2, n_symbols, len(minutes)))
-    values[rows, columns], present[rows, columns] = np.concatenate(day["returns"].to_list()), 1
     x, has_x, y, has_y = values[home], present[home], values[away].T, present[away].T
     return np.array([has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y])
 
 
-def _careful_correlation(meeting: pd.DataFrame, one: int, other: int) -> float:
-    """The two-pass correlation of one pair; NaN if either side is constant."""
+def _careful_correlations(meeting: pd.DataFrame, pairs: np.ndarray) -> np.ndarray:
+    """The correlation of each column of two positions; NaN if either side is constant.
 
-    def series(position: int) -> pd.Series:
-        days = meeting[meeting["position"] == position]
-        minutes = [day * MINUTES_PER_DAY + within.astype(int) for day, within in zip(days["day"], days["minutes"])]
-        return pd.Series(np.concatenate(days["returns"].to_list()), index=np.concatenate(minutes))
-
-    x, y = series(one).align(series(other), join="inner")
-    if x.nunique() == 1 or y.nunique() == 1:
-        return math.nan
-    return np.corrcoef(x - x.iloc[0], y - y.iloc[0])[0, 1]
+    Returns are taken relative to the pair's first common ones, so that nearly equal returns keep their digits.
+    """
+    bases, sums = np.full(pairs.shape, np.nan), np.zeros((6, pairs.shape[1]))
+    for values, present in _daily_matrices(meeting):
+        for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
+            part = slice(start, start + _PAIRS_AT_ONCE)
+            returns, common = values[pairs[:, part]], present[pairs[:, part]].all(axis=0)
+            firsts = returns[:, np.arange(len(common)), common.argmax(axis=1)]
+            np.copyto(bases[:, part], firsts, where=np.isnan(bases[:, part]) & common.any(axis=1))
+            x, y = np.where(common, returns - bases[:, part, None], 0)
+            sums[:, part] += [term.sum(axis=1) for term in (common, x, y, x * x, y * y, x * y)]
+    return _pearson(sums)[0]
+
+
+def _pearson(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The correlation, and each side's squared differences from its mean."""
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
+        return (sum_xy - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), spread_x, spread_y
 
 
 def _heads(links: _Links) -> np.ndarray:

@@ -1,23 +1,17 @@
-"""Computations that follow a sequence: running maxima, runs of rows, and recurrences."""
+"""Computations that follow a sequence: running maxima and runs of rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickpane.operators.skew import GROUP_LIMIT
 
 _MAX_CHUNKS = 20_000
 
-State = tuple[float, ...]
-
 
 def max_before(rows: DataFrame, position: str, value: str, chunk_rows: int = GROUP_LIMIT) -> DataFrame:
     """Add ``front``: the greatest ``value`` among all rows with a lower, unique ``position``.
@@ -48,30 +42,3 @@ def number_runs(rows: DataFrame, order: WindowSpec, continues: Column) -> DataFr
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = rows.withColumn("run", F.when(continues, 0).otherwise(1))
     return flagged.withColumn("run", F.sum("run").over(so_far))
-
-
-def recurrence(
-    rows: DataFrame, order: str, value: str, step: Callable[[State | None, float], State], fields: Sequence[str]
-) -> DataFrame:
-    """Add the state that ``step(previous state, value)`` reaches at each row, as double ``fields``.
-
-    Each symbol's rows are taken by ``order``, starting from the state None. Window functions cannot
-    refer to their own earlier results, so this runs in Python, streaming through the sorted rows with
-    a single state in memory. Callers first reduce ticks to one row per point in time, which makes a
-    symbol's share of the work depend on the length of its history and not on how busy it is.
-    """
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_symbol, state = None, None
-        for batch in batches:
-            states = []
-            symbols = batch["symbol"].to_numpy(zero_copy_only=False)
-            for symbol, number in zip(symbols, batch[value].to_numpy().tolist()):
-                state = step(state if symbol == current_symbol else None, number)
-                current_symbol = symbol
-                states.append(state)
-            columns = np.array(states, dtype=float).reshape(-1, len(fields)).T
-            yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, *fields])
-
-    schema = StructType([*rows.schema, *[StructField(name, DoubleType()) for name in fields]])
-    return rows.repartition("symbol").sortWithinPartitions("symbol", order).mapInArrow(advance, schema.toNullable())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickpane.functions.moments import for_threshold, varies, zscore_within
 from tickpane.functions.times import bucket_start, floor_div, micros, millis_between
-from tickpane.operators.ordered import State, recurrence
 from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
+from tickpane.operators.smoothing import BLOCK_BUCKETS, smoothed
 from tickpane.operators.ticks import closing_prices, of_last_tick, plausible_ticks
 from tickpane.windows import MINUTE, SLIDE, Windows
 
@@ -69,28 +69,22 @@ def mean_crossovers(ticks: DataFrame, fast: str = "1m", slow: str = "15m", slide
     )
 
 
-def exponential_scores(ticks: DataFrame, step: timedelta = SLIDE, smoothing: float = 0.1) -> DataFrame:
+def exponential_scores(
+    ticks: DataFrame, step: timedelta = SLIDE, smoothing: float = 0.1, block_size: int = BLOCK_BUCKETS
+) -> DataFrame:
     """Score each bucket's close against the exponentially weighted mean and deviation of the earlier ones.
 
     ``ew_avg`` and ``ew_std`` include the row itself. Empty buckets cause no decay.
     """
-
-    def absorb(state: State | None, close: float) -> State:
-        if state is None:
-            return close, 0.0, 0.0
-        mean, variance, _ = state
-        surprise, std = close - mean, math.sqrt(variance)
-        score = surprise / std if std > _NEGLIGIBLE_STD * mean else 0.0
-        return mean + smoothing * surprise, (1 - smoothing) * (variance + smoothing * surprise * surprise), score
-
-    closes = closing_prices(plausible_ticks(ticks), step)
-    return recurrence(closes, "bucket", "close_price", absorb, ["ew_avg", "variance", "zscore_price"]).select(
+    mean, std = F.col("mean_before"), F.sqrt("variance_before")
+    score = F.when(std > _NEGLIGIBLE_STD * mean, (F.col("close_price") - mean) / std).otherwise(0.0)
+    return smoothed(closing_prices(plausible_ticks(ticks), step), smoothing, block_size).select(
         "symbol",
         bucket_start(F.col("bucket"), step).alias("bucket_start"),
         "close_price",
-        "ew_avg",
+        F.col("mean").alias("ew_avg"),
         F.sqrt("variance").alias("ew_std"),
-        "zscore_price",
+        score.alias("zscore_price"),
     )
 
 
