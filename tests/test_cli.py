@@ -12,6 +12,7 @@ from tickpane.functions.times import iso_text
 from tickpane.jobs import JOBS
 from tickpane.operators.messages import SCORE_KEY, decode_ticks, score_entries, stats_entries
 from tickpane.operators.moving_stats import moving_stats
+from tickpane.operators.scoring import forward_scores
 from tickpane.sources.feed import Feed
 from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.topics import FolderTopic
@@ -101,6 +102,8 @@ def test_loading_into_a_restored_store(spark, odd_feed, tmp_path):
     store, scores = tmp_path / "store", f"{odd_feed}/score_messages.parquet"
     command("restore-store", documents=f"{odd_feed}/score_documents.parquet", output=store)
     command("load", scores=scores, store=store, checkpoint=tmp_path / "checkpoint", mode="catch-up", max_messages=400)
+    assert_stores(spark, store, expected_rows("score_load_stream", odd_feed))
+    command("compact-store", output=store)
     assert_holds(spark, store, expected_rows("score_load_stream", odd_feed))
 
 

@@ -51,7 +51,7 @@ def test_upserts_apply_each_batch_once_and_leave_no_litter(spark, tmp_path, part
     assert len(list(tmp_path.rglob("*.parquet"))) == len(visible_files(tmp_path))
 
 
-@pytest.mark.parametrize("moves_before_failure", range(1, 8))
+@pytest.mark.parametrize("moves_before_failure", range(1, 9))
 def test_an_upsert_that_dies_at_any_step_is_applied_once_by_the_next_run(
     spark, tmp_path, monkeypatch, moves_before_failure
 ):

@@ -32,8 +32,9 @@ from tickpane.operators.messages import latest_stats
 from tickpane.plans.plain_sql import with_shared_steps
 from tickpane.plans.scoring.queries import zscore_live_partial
 from tickpane.sources.score_stores import ParquetScoreStore
-from tickpane.sources.topics import FolderTopic
+from tickpane.sources.topics import FolderTopic, Start
 from tickpane.streaming.feed_health import with_outages
+from tickpane.streaming.load import LoadProgress
 from tickpane.streaming.runtime import Mode, Run
 from tickpane.streaming.statistics import start_statistics
 from tickpane.windows import LABELS, MINUTE, SECOND, SLIDE, Windows
@@ -231,6 +232,7 @@ def test_loading_upserts_by_offset_and_leaves_other_labels_alone(spark, tmp_path
     inbox.send(score_body("A", 0, ("1m", 3), ("1m", None), ("2h", 4)))
     inbox.land(arrow_table("score_messages", [(-1, at(0), score_body("B", 0, ("1m", 9)))]))
     jobs.load(spark, inbox.path, output, catch_up)
+    assert before < visible_files(tmp_path / "output")
     assert {path.parts[0] for path in before ^ visible_files(tmp_path / "output")} == {"window_label=1m"}
 
     store, expected = ParquetScoreStore(spark, output), [("1h", "A", 1), ("1m", "A", None), ("1m", "B", 2)]
@@ -239,6 +241,38 @@ def test_loading_upserts_by_offset_and_leaves_other_labels_alone(spark, tmp_path
     assert values(store.read(), "window_label", "symbol", "zscore_price") == expected
 
 
+def test_loading_from_the_newest_message_records_each_batch_once(spark, tmp_path, monkeypatch, inbox, output, catch_up):
+    def load():
+        jobs.load(spark, inbox.path, output, catch_up, max_messages=2, start=Start.LATEST, progress=f"{tmp_path}/log")
+
+    def fail_after_second(store, documents, upsert=ParquetScoreStore.upsert):
+        upsert(store, documents)
+        if documents.where("symbol = 'C'").count():
+            raise ConnectionError("lost before the record")
+
+    inbox.send(score_body("OLD", 0, ("1m", 0)))
+    load()
+    inbox.send(*[score_body(symbol, 0, ("1m", score)) for score, symbol in enumerate("ABAC")], "broken")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the record"):
+        patch.setattr(ParquetScoreStore, "upsert", fail_after_second)
+        load()
+    load()
+    assert values(ParquetScoreStore(spark, output).read(), "symbol", "zscore_price") == [("A", 2), ("B", 1), ("C", 3)]
+    assert values(LoadProgress(spark, f"{tmp_path}/log").read()) == [
+        (1, 1, 2, 2, 3, 2, 0, 2),
+        (2, 3, 4, 2, 1, 1, 1, 3),
+        (3, 5, 5, 1, 0, 0, 0, 3),
+    ]
+
+
+def test_a_byte_limit_only_defers_files(spark, inbox, output, catch_up):
+    for number in range(3):
+        inbox.land(arrow_table("ticks", [(number, "A", 1.0 + number, at(number), at(number))]))
+    query = jobs.latest_prices(spark, inbox.path, output, catch_up, max_bytes=1)
+    assert query.lastProgress.batchId == 2
+    assert values(spark.read.parquet(output), "price", "n_ticks") == [(3, 3)]
+
+
 def test_repeats_are_recognised_across_restarts_and_a_drained_job_is_finished(spark, inbox, output, catch_up, drain):
     inbox.send(tick_body("A", 0, 1), tick_body("A", 100, 1), tick_body("A", 100, 1.0))
     query = jobs.deduplicate(spark, inbox.path, output, catch_up)

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from tickpane.jobs import JOBS
 from tickpane.plans.catalog import all_queries
 from tickpane.plans.results import stored
+from tickpane.sources.topics import Start
 from tickpane.streaming.runtime import Mode, Run, await_first_end
 from tickpane.streaming.window_state import Emit
 from tickpane.windows import Windows, duration_text, parse_duration
@@ -51,6 +52,9 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "max_ticks": (int, "ticks per score message; unless given, all of one symbol and time"),
     "lanes": (int, "tasks over which the ticks of one symbol and time are spread"),
     "max_messages": (int, "messages per upsert; unless given, 1000 when live and otherwise all"),
+    "max_bytes": (int, "bytes that one batch takes from a folder; the other files wait"),
+    "start": (Start, "earliest or latest, for a new checkpoint; unless given, latest for Kafka and else earliest"),
+    "progress": (str, "folder for a record of every loaded batch"),
     "collection_prefix": (str, "what precedes the label in the name of a MongoDB collection"),
     "id_columns": (_comma_separated, "what makes up a MongoDB id; score_time alone suits only a single symbol"),
     "baseline": (parse_duration, "length of the trailing window"),

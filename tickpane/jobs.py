@@ -18,15 +18,15 @@ from tickpane.operators.scoring import forward_scores
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.results import stored
 from tickpane.plans.statistics.late_ticks import RepairableStats
-from tickpane.sources.parquet import ParquetSource
+from tickpane.sources.parquet import BATCH_BYTES, ParquetSource
 from tickpane.sources.score_stores import COLLECTION_PREFIX, ID_COLUMNS, ParquetScoreStore, open_score_store
-from tickpane.sources.topics import open_topic
+from tickpane.sources.topics import Start, open_topic
 from tickpane.streaming.alerts import start_alerts, start_late_ticks
 from tickpane.streaming.application import Topics, start_application
 from tickpane.streaming.current_tables import start_latest_prices, start_latest_stats, start_price_bars
 from tickpane.streaming.feed_health import start_deduplication, start_sessions
 from tickpane.streaming.ingest import start_ingest
-from tickpane.streaming.load import start_load
+from tickpane.streaming.load import LoadProgress, start_load
 from tickpane.streaming.runtime import Run
 from tickpane.streaming.scores import LANES, JoinLimits, start_final_scores, start_scores, start_unscored_ticks
 from tickpane.streaming.statistics import start_closed_windows, start_statistics
@@ -35,10 +35,16 @@ from tickpane.windows import JOIN_LATENESS, LABELS, MINUTE, SLIDE, STANDARD_WIND
 
 
 def extract(
-    spark: SparkSession, responses: str, prices: str, quarantine: str, run: Run, step: timedelta = TICK_STEP
+    spark: SparkSession,
+    responses: str,
+    prices: str,
+    quarantine: str,
+    run: Run,
+    step: timedelta = TICK_STEP,
+    max_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Turn landed ticker responses into tick messages, and set aside those without a usable price."""
-    landed = ParquetSource(spark, responses, schemas.QUOTE_RESPONSES).stream()
+    landed = ParquetSource(spark, responses, schemas.QUOTE_RESPONSES).stream(max_bytes=max_bytes)
     return start_ingest(landed, open_topic(spark, prices, create=True), quarantine, run, step)
 
 
@@ -50,9 +56,10 @@ def statistics(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.UPDATES,
+    start: Start | None = None,
 ) -> StreamingQuery:
     """Publish each symbol's moving means and deviations as nested messages."""
-    source, target = open_topic(spark, prices), open_topic(spark, stats, create=True)
+    source, target = run.subscribe(open_topic(spark, prices), "prices", start), open_topic(spark, stats, create=True)
     return start_statistics(source, target, run, windows, lateness, emit)
 
 
@@ -66,9 +73,12 @@ def score(
     stats_lateness: timedelta = JOIN_LATENESS,
     grid: timedelta | None = None,
     max_ticks: int | None = None,
+    start: Start | None = None,
 ) -> StreamingQuery:
     """Join ticks to the published windows that start at them, and publish their z-scores."""
-    sources, target = (open_topic(spark, prices), open_topic(spark, stats)), open_topic(spark, scores, create=True)
+    inputs = {"prices": prices, "stats": stats}
+    sources = [run.subscribe(open_topic(spark, address), name, start) for name, address in inputs.items()]
+    target = open_topic(spark, scores, create=True)
     return start_scores(*sources, target, run, JoinLimits(tick_lateness, stats_lateness, grid), max_ticks)
 
 
@@ -79,12 +89,16 @@ def load(
     run: Run,
     labels: tuple[str, ...] = LABELS,
     max_messages: int | None = None,
+    max_bytes: int = BATCH_BYTES,
+    start: Start | None = None,
+    progress: str | None = None,
     collection_prefix: str = COLLECTION_PREFIX,
     id_columns: tuple[str, ...] = ID_COLUMNS,
 ) -> StreamingQuery:
     """Upsert score messages into one keyed collection per window label."""
     collections = open_score_store(spark, store, collection_prefix, id_columns)
-    return start_load(open_topic(spark, scores), collections, run, labels, max_messages)
+    record = LoadProgress(spark, progress) if progress else None
+    return start_load(open_topic(spark, scores), collections, run, labels, max_messages, start, record, max_bytes)
 
 
 def application(
@@ -188,19 +202,23 @@ def sessions(
     return start_sessions(_archive(spark, ticks).stream(), output, run, max_gap, lateness)
 
 
-def latest_prices(spark: SparkSession, ticks: str, output: str, run: Run) -> StreamingQuery:
+def latest_prices(
+    spark: SparkSession, ticks: str, output: str, run: Run, max_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Keep a table with each symbol's newest price."""
-    return start_latest_prices(_archive(spark, ticks).stream(), output, run)
+    return start_latest_prices(_archive(spark, ticks).stream(max_bytes=max_bytes), output, run)
 
 
-def latest_stats(spark: SparkSession, stats: str, output: str, run: Run) -> StreamingQuery:
+def latest_stats(spark: SparkSession, stats: str, output: str, run: Run, max_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Keep a table with each window's last published revision."""
-    return start_latest_stats(open_topic(spark, stats), output, run)
+    return start_latest_stats(open_topic(spark, stats), output, run, max_bytes)
 
 
-def price_bars(spark: SparkSession, ticks: str, output: str, run: Run, length: timedelta = MINUTE) -> StreamingQuery:
+def price_bars(
+    spark: SparkSession, ticks: str, output: str, run: Run, length: timedelta = MINUTE, max_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Keep a table of open, high, low and close bars."""
-    return start_price_bars(_archive(spark, ticks).stream(), output, run, length)
+    return start_price_bars(_archive(spark, ticks).stream(max_bytes=max_bytes), output, run, length)
 
 
 def backfill_stats(spark: SparkSession, ticks: str, output: str, windows: Windows = STANDARD_WINDOWS) -> None:
@@ -242,6 +260,11 @@ def restore_store(spark: SparkSession, documents: str, output: str) -> None:
     ParquetScoreStore(spark, output).restore(ParquetSource(spark, documents, schemas.SCORE_DOCUMENTS).read())
 
 
+def compact_store(spark: SparkSession, output: str) -> None:
+    """Drop outdated versions from a Parquet score store, so that any Parquet reader sees each document once."""
+    ParquetScoreStore(spark, output).compact()
+
+
 def _archive(spark: SparkSession, path: str) -> ParquetSource:
     return ParquetSource(spark, path, schemas.TICKS)
 
@@ -266,4 +289,5 @@ JOBS = (
     score_series,
     repair_stats,
     restore_store,
+    compact_store,
 )

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickpane.operators import anomalies, models, topic_audits
 from tickpane.operators.messages import export_scores
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import published
 from tickpane.sources.feed import Feed
+from tickpane.sources.parquet import write_parquet
 from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.scratch import staged
-from tickpane.streaming.load import start_load
+from tickpane.sources.topics import FolderTopic, Start
+from tickpane.streaming.load import LIVE_BATCH_MESSAGES, LoadProgress, start_load
+from tickpane.windows import LABELS
 
 
 def score_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,27 @@ def score_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def score_load_catchup(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, max_batches: int = 20
+) -> DataFrame:
+    """Attach the load job at the newest message, stop it, then work off the backlog, and return its progress.
+
+    The job first subscribes at ``cutoff``. Its batches grow beyond the live size as needed to stay in ``max_batches``.
+    """
+    feed, replay = Feed(spark, data_dir), Replay(spark, "load-catchup")
+    store, progress = ParquetScoreStore(spark, replay.output), LoadProgress(spark, f"{replay.folder}/progress")
+    store.restore(feed.score_documents.read())
+
+    topic, messages = FolderTopic(spark, replay.inbox()), feed.score_messages.read()
+    newest = messages.where(F.col("arrived_at") < F.lit(cutoff)).agg(F.max("msg_offset")).first()[0]
+    in_backlog = F.lit(True) if newest is None else F.col("msg_offset") > newest
+    batch_size = max(LIVE_BATCH_MESSAGES, math.ceil(messages.where(in_backlog).count() / max_batches))
+    for name, landing in (("before", ~in_backlog), ("backlog", in_backlog)):
+        write_parquet(messages.where(landing), f"{topic.path}/{name}")
+        start_load(topic, store, replay.run, LABELS, batch_size, Start.LATEST, progress, max_bytes=None)
+    return progress.read()
+
+
 def score_store_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the stored documents as score messages, to rebuild the topic or fill another store."""
     return published(staged(export_scores(Feed(spark, data_dir).score_documents.read()), "exported-scores"), output)

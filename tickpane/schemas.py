@@ -11,6 +11,10 @@ WINDOW_STATS = (
 )
 FINAL_SCORES = "msg_offset BIGINT, window_label STRING, symbol STRING, event_time TIMESTAMP, zscore_price DOUBLE"
 ALERTS = "msg_offset BIGINT, symbol STRING, event_time TIMESTAMP, price DOUBLE, zscore_price DOUBLE"
+LOAD_PROGRESS = (
+    "batch_number INT, first_offset BIGINT, last_offset BIGINT, n_messages BIGINT, n_waiting BIGINT, "
+    "n_inserted BIGINT, n_replaced BIGINT, n_documents BIGINT"
+)
 LATEST_PRICES = "symbol STRING, tick_id BIGINT, event_time TIMESTAMP, price DOUBLE, n_ticks BIGINT"
 LATEST_STATS = (
     "symbol STRING, window_start TIMESTAMP, window_label STRING, avg_price DOUBLE, std_price DOUBLE, "

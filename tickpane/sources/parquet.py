@@ -11,6 +11,8 @@ from tickpane.session import settings, unless_configured
 
 # Spark's default, INT96, is slower and has no statistics by which readers could skip rows.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# How much of a folder's backlog a job takes before it saves its progress, if batching cannot change its result.
+BATCH_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -25,19 +27,22 @@ class ParquetSource:
         """All rows that are there now."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, skip_missing: bool = False) -> DataFrame:
+    def stream(self, skip_missing: bool = False, max_bytes: int | None = None) -> DataFrame:
         """The rows that are there now, then those of every new file.
 
-        With ``skip_missing``, a file that expires before it is read does not stop the stream.
+        With ``skip_missing``, a file that expires before it is read does not stop the stream. With ``max_bytes``,
+        a batch takes the oldest files up to that size, but at least one, and the others wait.
         """
         reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", skip_missing)
+        if max_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to the new folder ``path``."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write ``rows`` to the new folder ``path``, or ``append`` them to it."""
     # Unlike prices, computed numbers hardly repeat, and building dictionaries for them only takes time.
     computed = [name for name, sql_type in rows.dtypes if sql_type == "double" and name != "price"]
     options = {f"parquet.enable.dictionary#{name}": "false" for name in computed}
     with settings(rows.sparkSession, unless_configured(rows.sparkSession, STANDARD_TIMESTAMPS)):
-        rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
+        rows.write.options(**options).parquet(path, "append" if append else "error", partitionBy=list(partition_by))

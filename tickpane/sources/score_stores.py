@@ -9,17 +9,15 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickpane.functions.times import parse_iso
 from tickpane.schemas import SCORE_DOCUMENTS
 from tickpane.sources.tables import Table
 
 DOCUMENT_KEY = ("window_label", "symbol", "score_time")
 COLLECTION_PREFIX = "zscore-"
 ID_COLUMNS = ("symbol", "score_time")
-_VERSION = ("doc_id", "zscore_price", "msg_offset")
 
 
 class ScoreStore(Protocol):
@@ -30,36 +28,43 @@ class ScoreStore(Protocol):
 
 
 class ParquetScoreStore:
-    """One folder per label, split by hour so that a batch rewrites only the hours it scores.
+    """One folder per label, to which an upsert only adds its own documents, so that its cost follows the batch.
 
-    Documents remember their offset. An older message therefore never replaces a newer one, in
-    whatever order and however often batches are loaded.
+    Every version remembers its offset, and reading takes the highest. An older message therefore never replaces
+    a newer one, in whatever order and however often batches are loaded. After ``compact_every`` upserts, outdated
+    versions are dropped.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{SCORE_DOCUMENTS}, msg_offset BIGINT"
-        self._table = Table(spark, path, schema, ["window_label"], time=parse_iso(F.col("score_time")))
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 1000) -> None:
+        self._table = Table(spark, path, f"{SCORE_DOCUMENTS}, msg_offset BIGINT", ["window_label"])
+        self._compact_every, self._n_upserts = compact_every, 0
 
     def restore(self, documents: DataFrame) -> None:
         """Start over from ``documents``. They count as older than any message."""
         self._table.replace(documents.withColumn("msg_offset", F.lit(None).cast("long")))
 
     def upsert(self, documents: DataFrame) -> None:
-        self._table.upsert(documents.select(*DOCUMENT_KEY, *_VERSION), _newest_documents)
+        if self._n_upserts >= self._compact_every:
+            self.compact()
+        self._table.append(documents)
+        self._n_upserts += 1
+
+    def compact(self) -> None:
+        """Keep only each document's current version, in few files."""
+        self._table.replace(self._current().hint("rebalance", "window_label"))
+        self._n_upserts = 0
 
     def read(self) -> DataFrame:
         """The documents of all collections; none before the first load."""
-        return self._table.read().select(*DOCUMENT_KEY, "doc_id", "zscore_price")
-
-
-def _newest_documents(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    pairs = stored.alias("stored").join(loaded.alias("loaded"), ["symbol", "score_time", "window_label"], "full")
-    stays = F.isnull("loaded.msg_offset") | (F.col("stored.msg_offset") > F.col("loaded.msg_offset"))
+        return self._current().select(*DOCUMENT_KEY, "doc_id", "zscore_price")
 
-    def newest(name: str) -> Column:
-        return F.when(stays, F.col(f"stored.{name}")).otherwise(F.col(f"loaded.{name}")).alias(name)
+    def keys_before(self, offset: int) -> DataFrame:
+        """The key of every version that is older than the message at ``offset``."""
+        return self._table.read().where(F.isnull("msg_offset") | (F.col("msg_offset") < offset)).select(*DOCUMENT_KEY)
 
-    return pairs.select(*DOCUMENT_KEY, *map(newest, _VERSION))
+    def _current(self) -> DataFrame:
+        newest_first = Window.partitionBy("score_time", "symbol", "window_label").orderBy(F.desc("msg_offset"))
+        return self._table.read().withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
 
 
 @dataclass(frozen=True)

@@ -61,10 +61,12 @@ class SegmentFolder:
         return last_offset is not None
 
 
-def _offset_within_batch() -> Column:
-    def position() -> Column:
-        return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+def position_in_task() -> Column:
+    """How many rows of its task come before a row."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
 
+def _offset_within_batch() -> Column:
     overflow = F.raise_error(f"a task may append at most {_OFFSETS_PER_TASK} rows; repartition them first")
-    offset = F.spark_partition_id().cast("long") * _OFFSETS_PER_TASK + position()
-    return F.when(position() < _OFFSETS_PER_TASK, offset).otherwise(overflow)
+    offset = F.spark_partition_id().cast("long") * _OFFSETS_PER_TASK + position_in_task()
+    return F.when(position_in_task() < _OFFSETS_PER_TASK, offset).otherwise(overflow)

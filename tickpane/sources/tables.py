@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickpane.functions.times import bucket_number
@@ -21,6 +23,8 @@ from tickpane.windows import HOUR
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _HOUR_FOLDER = "epoch_hour"
+# A table without partitions keeps its files in this one folder, so that a single move replaces them all.
+_ONLY_FOLDER = "chunk"
 
 
 class Table:
@@ -29,8 +33,8 @@ class Table:
     It has folders for the ``partition_by`` columns and, below them, for the UTC hours of ``time``.
 
     Overwriting in place would lose the table if the job died halfway, and cannot read what it replaces.
-    So new files are written to a hidden folder and then moved in, following a list that the next run
-    completes if need be. Replaced files are deleted only if this object wrote them. All others go to the
+    So new folders are written to a hidden place and then moved in, following a list that the next run
+    completes if need be. Replaced folders are deleted only if this object wrote them. All others go to the
     hidden folder ``_replaced``, for the table's owner to restore or expire.
     """
 
@@ -45,9 +49,11 @@ class Table:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._hour = {} if time is None else {_HOUR_FOLDER: bucket_number(time, HOUR)}
-        self._levels = [*partition_by, *self._hour]
-        self._data_files = "*=*/" * len(self._levels) + "part-*"
+        if time is not None:
+            self._derived = {_HOUR_FOLDER: bucket_number(time, HOUR)}
+        else:
+            self._derived = {} if partition_by else {_ONLY_FOLDER: F.lit(0)}
+        self._levels = [*partition_by, *self._derived]
         self._written: set[str] = set()
         self._files = Files(spark, path)
         self._files.ensure_folder()
@@ -56,77 +62,90 @@ class Table:
         """The current rows."""
         return self._scan([""])
 
-    def has_applied(self, batch: BatchId | None) -> bool:
-        """Complete any interrupted write, and say whether ``batch`` is then part of the table."""
-        for moves in self._files.matches("_draft-*/_moves.json"):
-            self._move(json.loads(self._files.read_text(moves)))
-        notes = self._files.matches(f"_batch_{batch.writer}_*") if batch else []
-        return any(int(note.rpartition("_")[2]) >= batch.number for note in notes)
+    def applied(self) -> dict[str, int]:
+        """Complete any interrupted write, and return each writer's last batch that is part of the table."""
+        for plan in self._files.matches("_draft-*/_{leaving,entering}.json"):
+            self._complete(posixpath.dirname(plan))
+        notes = (note.removeprefix("_batch_").rpartition("_") for note in self._files.matches("_batch_*"))
+        return {writer: int(number) for writer, _, number in notes}
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Make ``rows`` the whole table, and forget all earlier batches. A repeated ``batch`` is ignored."""
-        if not self.has_applied(batch):
-            self._swap_in(rows, self._files.matches(self._data_files) + self._files.matches("_batch_*"), batch)
+        if self._is_new(batch):
+            self._swap_in(rows, "*=*", self._files.matches("{*=*,part-*,_batch_*}"), batch)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. A failed call may leave some of them, so readers must tolerate repeats."""
+        self.applied()
+        write_parquet(self._placed(rows), self._path, self._levels, append=True)
 
     def upsert(self, changes: DataFrame, merge: Merge, batch: BatchId | None = None) -> None:
         """Merge ``changes``, which hold one row per key, into the table. A repeated ``batch`` is ignored.
 
         Only folders that receive a change are read and rewritten, so a key must determine its folder.
         """
-        if self.has_applied(batch):
+        if not self._is_new(batch):
             return
-        if not self._files.last_match("*=*" if self._levels else self._data_files):
-            self._swap_in(changes, [], batch)
+        leaves, present = "/".join(["*=*"] * len(self._levels)), self._files.last_match("{*=*,part-*}")
+        if present is None:
+            self._swap_in(changes, leaves, [], batch)
             return
+        if not present.startswith(f"{self._levels[0]}="):
+            raise ValueError(f"{self._path} holds a table with another layout")
         with cached(changes):
-            touched = {folder: self._files.matches(f"{folder}part-*") for folder in self._folders_of(changes)}
-            filled = [folder for folder, names in touched.items() if names]
+            touched = self._folders_of(changes)
+            filled = list(filter(self._files.exists, touched))
             if touched:
-                rows = merge(self._scan(filled), changes) if filled else changes
-                self._swap_in(rows, [name for folder in filled for name in touched[folder]], batch)
+                self._swap_in(merge(self._scan(filled), changes) if filled else changes, leaves, filled, batch)
+
+    def _is_new(self, batch: BatchId | None) -> bool:
+        applied = self.applied()
+        return batch is None or batch.number > applied.get(batch.writer, -1)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*[f"{self._path}/{folder}" for folder in folders]).select(self._schema.names)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        places = rows.withColumns(self._hour).select(self._levels).distinct().collect()
-        return ["".join(map(_folder_name, self._levels, place)) for place in places]
-
-    def _swap_in(self, rows: DataFrame, outdated: list[str], batch: BatchId | None) -> None:
-        write_id = uuid.uuid4().hex
-        draft = f"_draft-{write_id}"
-        fresh = self._write(rows, draft)
+        places = rows.withColumns(self._derived).select(self._levels).distinct().collect()
+        return ["/".join(map(_folder_name, self._levels, place)) for place in places]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.select(self._schema.names).withColumns(self._derived)
+        # Otherwise every task would leave a small file in every hour.
+        return placed.hint("rebalance", *self._levels) if _HOUR_FOLDER in self._derived else placed
+
+    def _swap_in(self, rows: DataFrame, folders: str, outdated: list[str], batch: BatchId | None) -> None:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        if _ONLY_FOLDER in self._derived:
+            write_parquet(rows.select(self._schema.names), f"{self._path}/{draft}/{_folder_name(_ONLY_FOLDER, 0)}")
+        else:
+            write_parquet(self._placed(rows), f"{self._path}/{draft}", self._levels)
+        fresh = [name.removeprefix(f"{draft}/") for name in self._files.matches(f"{draft}/{folders}")]
         if batch:
             outdated = outdated + self._files.matches(f"_batch_{batch.writer}_*")
             fresh.append(f"_batch_{batch.writer}_{batch.number}")
             self._files.publish_text(f"{draft}/{fresh[-1]}", "")
 
-        moves = {
-            **{name: f"_replaced/{write_id}/{name}" for name in outdated},
-            **{f"{draft}/{name}": name for name in fresh},
-            f"{draft}/_moves.json": f"{draft}/_moved.json",
-        }
         # Once the list is there, the write counts as done.
-        self._files.publish_text(f"{draft}/_moves.json", json.dumps(moves))
+        self._files.publish_text(f"{draft}/_leaving.json", json.dumps({"outdated": outdated, "fresh": fresh}))
         for name in self._written.intersection(outdated):
             self._files.discard(name)
-        self._move(moves)
+        self._complete(draft)
         self._files.discard(draft)
         self._written = self._written.difference(outdated).union(fresh)
 
-    def _write(self, rows: DataFrame, draft: str) -> list[str]:
-        rows = rows.select(self._schema.names)
-        if self._hour:
-            # Otherwise every task would leave a small file in every hour.
-            rows = rows.withColumns(self._hour).hint("rebalance", *self._levels)
-        write_parquet(rows, f"{self._path}/{draft}", self._levels)
-        return [name.removeprefix(f"{draft}/") for name in self._files.matches(f"{draft}/{self._data_files}")]
-
-    def _move(self, moves: Mapping[str, str]) -> None:
-        for name, target in moves.items():
-            if self._files.exists(name):
-                self._files.move(name, target)
+    def _complete(self, draft: str) -> None:
+        """Make a list's remaining moves. Old and new folders share names, so its own name tells whose turn it is."""
+        files, leaving, entering = self._files, f"{draft}/_leaving.json", f"{draft}/_entering.json"
+        if files.exists(leaving):
+            for name in filter(files.exists, json.loads(files.read_text(leaving))["outdated"]):
+                files.move(name, f"_replaced/{draft.removeprefix('_draft-')}/{name}")
+            files.move(leaving, entering)
+        for name in json.loads(files.read_text(entering))["fresh"]:
+            if files.exists(f"{draft}/{name}"):
+                files.move(f"{draft}/{name}", name)
+        files.move(entering, f"{draft}/_done.json")
 
 
 def _folder_name(column: str, value: str | int | None) -> str:
@@ -134,4 +153,4 @@ def _folder_name(column: str, value: str | int | None) -> str:
     text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
     if not re.fullmatch(r"[\w.-]+", text, re.ASCII):
         raise ValueError(f"cannot upsert rows whose {column} is {value!r}")
-    return f"{column}={text}/"
+    return f"{column}={text}"

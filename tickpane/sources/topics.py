@@ -6,8 +6,12 @@ every job runs on either. Among the messages of one symbol, a higher offset is a
 
 from __future__ import annotations
 
+import json
+import posixpath
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from enum import Enum
+from itertools import accumulate
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -18,7 +22,16 @@ from tickpane import schemas
 from tickpane.sources.files import Files
 from tickpane.sources.parquet import ParquetSource
 from tickpane.sources.scratch import cached
-from tickpane.sources.segments import BatchId, SegmentFolder
+from tickpane.sources.segments import BatchId, SegmentFolder, position_in_task
+
+_MESSAGES_FOR_ONE_TASK = 50_000
+
+
+class Start(Enum):
+    """Where a job with a new checkpoint begins: at a topic's oldest message, or behind its newest."""
+
+    EARLIEST = "earliest"
+    LATEST = "latest"
 
 
 class Topic(Protocol):
@@ -27,10 +40,16 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def stream(self, max_messages: int | None = None, skip_missing: bool = False) -> DataFrame:
+    def starting_at(self, start: Start | None, memo: str) -> Topic:
+        """The topic for a stream that first begins at ``start``. The file ``memo`` may keep that position."""
+
+    def stream(
+        self, max_messages: int | None = None, skip_missing: bool = False, max_bytes: int | None = None
+    ) -> DataFrame:
         """The messages as a stream. With ``skip_missing`` it continues past lost offsets.
 
-        A consumer that sets ``max_messages`` passes each micro-batch through :meth:`portions`.
+        A consumer that sets ``max_messages`` passes each micro-batch through :meth:`portions`. ``max_bytes``
+        limits the files that a folder gives to one micro-batch.
         """
 
     def portions(self, messages: DataFrame, max_messages: int | None) -> Iterator[DataFrame]:
@@ -42,10 +61,14 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch that is published twice is stored once."""
+    """A topic kept as Parquet files. A batch that is published twice is stored once.
+
+    Streams begin at the earliest message, or behind the offset ``after``.
+    """
 
     spark: SparkSession
     path: str
+    after: int | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> FolderTopic:
@@ -56,21 +79,30 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return ParquetSource(self.spark, self.path, schemas.TOPIC).read()
 
-    def stream(self, max_messages: int | None = None, skip_missing: bool = False) -> DataFrame:
-        # A file stream can only take whole files, so the limit is applied in portions().
-        return ParquetSource(self.spark, self.path, schemas.TOPIC).stream(skip_missing)
+    def starting_at(self, start: Start | None, memo: str) -> FolderTopic:
+        folder, name = posixpath.split(memo)
+        files = Files(self.spark, folder)
+        if not files.exists(name):
+            newest = self.read().agg(F.max("msg_offset")).first()[0] if start is Start.LATEST else None
+            files.publish_text(name, json.dumps(newest))
+        return replace(self, after=json.loads(files.read_text(name)))
+
+    def stream(
+        self, max_messages: int | None = None, skip_missing: bool = False, max_bytes: int | None = None
+    ) -> DataFrame:
+        # A file stream can only take whole files, so the limit on messages is applied in portions().
+        messages = ParquetSource(self.spark, self.path, schemas.TOPIC).stream(skip_missing, max_bytes)
+        return messages if self.after is None else messages.where(F.col("msg_offset") > self.after)
 
     def portions(self, messages: DataFrame, max_messages: int | None) -> Iterator[DataFrame]:
-        if max_messages is None:
+        if max_messages is None or messages.count() <= max_messages:
             yield messages
             return
-        offset, waiting = F.col("msg_offset"), messages
-        with cached(messages):
-            for _ in range(max_messages, messages.count(), max_messages):
-                last = waiting.select(offset).orderBy(offset).limit(max_messages).agg(F.max(offset)).first()[0]
-                yield waiting.where(offset <= last)
-                waiting = messages.where(offset > last)
-            yield waiting
+        # The cache knows each block's range of offsets, so a portion reads only its own blocks.
+        with cached(messages.orderBy("msg_offset")) as ordered:
+            for first, last in _portion_bounds(ordered, max_messages):
+                portion = ordered.where(F.col("msg_offset").between(first, last))
+                yield portion.coalesce(1) if max_messages <= _MESSAGES_FOR_ONE_TASK else portion
 
     def publish(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         stamped = messages.select(F.current_timestamp().alias("arrived_at"), F.col("msg_value").cast("binary"))
@@ -94,7 +126,12 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return _as_messages(self.spark.read.load(format="kafka", subscribe=self.name, **self._connection()))
 
-    def stream(self, max_messages: int | None = None, skip_missing: bool = False) -> DataFrame:
+    def starting_at(self, start: Start | None, memo: str) -> KafkaTopic:
+        return replace(self, starting_offsets=start.value) if start else self
+
+    def stream(
+        self, max_messages: int | None = None, skip_missing: bool = False, max_bytes: int | None = None
+    ) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": self.starting_offsets, "failOnDataLoss": not skip_missing}
         if max_messages is not None:
             options["maxOffsetsPerTrigger"] = max_messages
@@ -130,5 +167,14 @@ def open_topic(spark: SparkSession, address: str, create: bool = False, start: s
     return KafkaTopic(spark, parts.netloc, name, starting_offsets, options)
 
 
+def _portion_bounds(ordered: DataFrame, size: int) -> list[tuple[int, int]]:
+    """The first and last offset of every ``size`` messages of a cached, sorted batch."""
+    counts = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+    before = list(accumulate((counts.get(task, 0) for task in range(max(counts))), initial=0))
+    rank = F.lit(before)[F.spark_partition_id()] + position_in_task()
+    portions = ordered.select("msg_offset", rank.alias("rank")).groupBy(F.floor(F.col("rank") / size))
+    return sorted((first, last) for _, first, last in portions.agg(F.min("msg_offset"), F.max("msg_offset")).collect())
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.selectExpr("offset AS msg_offset", "timestamp AS arrived_at", "value AS msg_value")

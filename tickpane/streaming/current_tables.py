@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
 from tickpane.operators import current
+from tickpane.sources.parquet import BATCH_BYTES
 from tickpane.sources.segments import BatchId
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import Topic
@@ -27,9 +28,9 @@ def start_latest_prices(ticks: DataFrame, path: str, run: Run) -> StreamingQuery
     return _keep_current(current.single_prices(ticks), current.combine_prices, table, run)
 
 
-def start_latest_stats(stats: Topic, path: str, run: Run) -> StreamingQuery:
+def start_latest_stats(stats: Topic, path: str, run: Run, max_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Keep each window's last published revision, and the number of its revisions, in the table ``path``."""
-    revisions = current.single_revisions(stats.stream())
+    revisions = current.single_revisions(stats.stream(max_bytes=max_bytes))
     table = Table(revisions.sparkSession, path, schemas.LATEST_STATS, time="window_start")
     return _keep_current(revisions, current.combine_revisions, table, run)
 

@@ -2,35 +2,95 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickpane import schemas
 from tickpane.operators.messages import score_documents
-from tickpane.sources.score_stores import ScoreStore
+from tickpane.sources.files import Files
+from tickpane.sources.parquet import BATCH_BYTES
+from tickpane.sources.score_stores import DOCUMENT_KEY, ParquetScoreStore, ScoreStore
+from tickpane.sources.scratch import cached
 from tickpane.sources.segments import BatchId
-from tickpane.sources.topics import Topic
+from tickpane.sources.topics import Start, Topic
 from tickpane.streaming.runtime import Mode, Run
 from tickpane.windows import LABELS
 
 LIVE_BATCH_MESSAGES = 1000
 
 
+class LoadProgress:
+    """A folder with one small JSON record for each batch that was loaded into a Parquet store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._files = spark, path, Files(spark, path)
+        self._files.ensure_folder()
+
+    def read(self) -> DataFrame:
+        """The records. ``n_waiting`` counts the messages that the job had fetched but not yet loaded."""
+        return self._spark.read.schema(schemas.LOAD_PROGRESS).json(self._path)
+
+    def upsert(self, store: ParquetScoreStore, messages: DataFrame, documents: DataFrame, n_waiting: int) -> int:
+        """Store the ``documents`` of ``messages`` and record that, unless it is recorded. Returns what still waits."""
+        first, last, n_messages = messages.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first()
+        if n_messages and not self._files.last_match(f"batch-*_{first}_{last}.json"):
+            earlier_keys = store.keys_before(first)
+            with cached(documents):
+                n_keys = documents.count()
+                n_replaced = earlier_keys.join(documents, list(DOCUMENT_KEY), "semi").distinct().count()
+                previous = self._last_record() or {"batch_number": 0, "n_documents": earlier_keys.distinct().count()}
+                store.upsert(documents)
+            record = {
+                "batch_number": previous["batch_number"] + 1,
+                "first_offset": first,
+                "last_offset": last,
+                "n_messages": n_messages,
+                "n_waiting": n_waiting - n_messages,
+                "n_inserted": n_keys - n_replaced,
+                "n_replaced": n_replaced,
+                "n_documents": previous["n_documents"] + n_keys - n_replaced,
+            }
+            self._files.publish_text(f"batch-{record['batch_number']:010d}_{first}_{last}.json", json.dumps(record))
+        return n_waiting - n_messages
+
+    def _last_record(self) -> dict | None:
+        name = self._files.last_match("batch-*.json")
+        return json.loads(self._files.read_text(name)) if name else None
+
+
 def start_load(
-    scores: Topic, store: ScoreStore, run: Run, labels: Sequence[str] = LABELS, max_messages: int | None = None
+    scores: Topic,
+    store: ScoreStore,
+    run: Run,
+    labels: Sequence[str] = LABELS,
+    max_messages: int | None = None,
+    start: Start | None = None,
+    progress: LoadProgress | None = None,
+    max_bytes: int | None = BATCH_BYTES,
 ) -> StreamingQuery:
     """Upsert the entries of score messages into their labels' collections, continuing past lost offsets.
 
     One upsert takes at most ``max_messages`` messages, and the rest wait for the next. Unless given, the
-    limit is 1,000 for a live run, while a backlog is loaded in one go. Upserts are idempotent, so a
-    batch that is repeated after a failure does no harm.
+    limit is 1,000 for a live run, while a backlog is loaded ``max_bytes`` at a time. Upserts are idempotent, so
+    a batch that is repeated after a failure does no harm. ``start`` counts only for a new checkpoint.
     """
+    if progress and not isinstance(store, ParquetScoreStore):
+        raise ValueError("progress can be recorded only for a store in a folder")
     if max_messages is None and run.mode is Mode.LIVE:
         max_messages = LIVE_BATCH_MESSAGES
 
     def load(messages: DataFrame, batch: BatchId) -> None:
+        n_waiting = messages.count() if progress else None
         for portion in scores.portions(messages, max_messages):
-            store.upsert(score_documents(portion, labels))
+            documents = score_documents(portion, labels)
+            if progress:
+                n_waiting = progress.upsert(store, portion, documents, n_waiting)
+            else:
+                store.upsert(documents)
 
-    return run.for_each_batch(scores.stream(max_messages, skip_missing=True), load)
+    backlog = run.subscribe(scores, "scores", start).stream(max_messages, skip_missing=True, max_bytes=max_bytes)
+    return run.for_each_batch(backlog, load)

@@ -18,6 +18,7 @@ from tickpane.session import SHUFFLE_PARTITIONS, settings, task_count, unless_co
 from tickpane.sources.files import Files
 from tickpane.sources.parquet import STANDARD_TIMESTAMPS
 from tickpane.sources.segments import BatchId
+from tickpane.sources.topics import Start, Topic
 from tickpane.windows import SECOND
 
 TRIGGER_INTERVAL = 10 * SECOND
@@ -60,6 +61,10 @@ class Run:
         """The run of one query in a job that consists of several."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def subscribe(self, topic: Topic, name: str, start: Start | None) -> Topic:
+        """The job's input ``name``, from ``start`` on. A resumed job keeps the position of its first run."""
+        return topic.starting_at(start, f"{self.checkpoint}/start/{name}")
+
     def end_input(self, spark: SparkSession) -> None:
         """Declare that no more input will come. A live job then releases what is waiting, as a draining one does."""
         files = Files(spark, self.checkpoint)
