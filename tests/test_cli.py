@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Inbox, arrow_table, at, bodies, text_at, values
+from tests.builders import Inbox, arrow_table, at, bodies, text_at, values, visible_files
 from tests.comparison import assert_same_rows, connect, expected_rows
 from tickpane.cli import main
 from tickpane.functions.times import iso_text
@@ -86,6 +87,22 @@ def test_a_second_backfill_replaces_the_first(spark, odd_feed, tmp_path):
     assert_holds(spark, tmp_path, moving_stats(ticks.read(), Windows(("2m", "10m"), MINUTE)).toArrow())
 
 
+def test_overlapping_repairs_of_a_backfill_give_the_table_of_all_ticks(spark, odd_feed, tmp_path):
+    archive, table = Inbox(spark, tmp_path / "archive"), tmp_path / "stats"
+    ticks = pq.read_table(f"{odd_feed}/ticks.parquet")
+    for third, words in enumerate([["backfill-stats"], ["repair-stats", "--defer"], ["repair-stats"]]):
+        archive.land(ticks[third::3])
+        command(*words, ticks=archive.path, output=table)
+    assert_holds(spark, table, expected_rows("moving_stats_backfill", odd_feed))
+
+    before = visible_files(table)
+    command("repair-stats", ticks=archive.path, output=table)
+    for folder, labels in ((table, "1h"), (archive.path, "30s,1m,5m,15m,30m,1h")):
+        with pytest.raises(ValueError, match="holds no backfill"):
+            command("repair-stats", ticks=archive.path, output=folder, labels=labels)
+    assert visible_files(table) == before
+
+
 def test_backfilled_scores_have_one_folder_per_label(spark, odd_feed, tmp_path):
     command("backfill-scores", ticks=f"{odd_feed}/ticks.parquet", output=tmp_path)
     assert len(list(tmp_path.glob("window_label=*"))) == 6

@@ -65,7 +65,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "key": (str, "column that names the series"),
     "value": (str, "column with the values"),
     "time": (str, "column with the times; those without a zone are UTC"),
-    "rebuild": (bool, "start the table over from these ticks"),
+    "defer": (bool, "only write the corrected windows; a later repair folds them into the table"),
 }
 # Parameters that are built from several options.
 _BUNDLES = {"run": Run, "windows": Windows}

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
 from tickpane.operators.alerts import STANDARD_RULE, AlertRule
-from tickpane.operators.moving_stats import moving_stats
+from tickpane.operators.moving_stats import window_messages, window_moments
 from tickpane.operators.scoring import forward_scores
 from tickpane.operators.ticks import series_as_ticks
 from tickpane.plans.results import stored
@@ -223,7 +223,12 @@ def price_bars(
 
 def backfill_stats(spark: SparkSession, ticks: str, output: str, windows: Windows = STANDARD_WINDOWS) -> None:
     """Replace a table by the moving statistics of a tick archive."""
-    stored(moving_stats(_archive(spark, ticks).read(), windows), output)
+    RepairableStats(spark, output, windows).rebuild(_archive(spark, ticks).read())
+
+
+def backfill_stats_topic(spark: SparkSession, ticks: str, stats: str, windows: Windows = STANDARD_WINDOWS) -> None:
+    """Publish the completed windows of a tick archive as statistics messages."""
+    open_topic(spark, stats).publish(window_messages(window_moments(_archive(spark, ticks).read(), windows), windows))
 
 
 def backfill_scores(spark: SparkSession, ticks: str, output: str, windows: Windows = STANDARD_WINDOWS) -> None:
@@ -247,12 +252,13 @@ def score_series(
 
 
 def repair_stats(
-    spark: SparkSession, ticks: str, output: str, windows: Windows = STANDARD_WINDOWS, rebuild: bool = False
+    spark: SparkSession, ticks: str, output: str, windows: Windows = STANDARD_WINDOWS, defer: bool = False
 ) -> None:
-    """Merge late ticks into a table of repairable statistics, or rebuild that table."""
+    """Add to backfilled statistics the ticks that they do not count yet."""
     table = RepairableStats(spark, output, windows)
-    apply = table.rebuild if rebuild else table.merge_late
-    apply(_archive(spark, ticks).read())
+    table.merge_late(_archive(spark, ticks).read())
+    if not defer:
+        table.compact()
 
 
 def restore_store(spark: SparkSession, documents: str, output: str) -> None:
@@ -285,6 +291,7 @@ JOBS = (
     latest_stats,
     price_bars,
     backfill_stats,
+    backfill_stats_topic,
     backfill_scores,
     score_series,
     repair_stats,

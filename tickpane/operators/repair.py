@@ -1,25 +1,15 @@
-"""Moving statistics in a form to which late ticks can be added without reading the earlier ones.
-
-A *repairable* row belongs to one symbol and start. For each label it has the columns ``n_<label>``,
-``mean_<label>`` and ``m2_<label>`` with the window's moments, and ``n_late_<label>`` with the number of
-ticks that repairs have added. All four are 0 for an empty window.
-"""
+"""Adding late ticks to moving statistics without reading the earlier ticks again."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.moments import merged, statistics
-from tickpane.functions.times import bucket_start, micros, micros_between
-from tickpane.operators.moving_stats import WINDOW_KEY, window_moments
-from tickpane.windows import STATS_LATENESS, Windows
-
-_KEY = ["symbol", "window_start"]
-_NUMBERS = {"n": "BIGINT", "mean": "DOUBLE", "m2": "DOUBLE", "n_late": "BIGINT"}
+from tickpane.functions.moments import merged, moments_from, or_zeros, statistics
+from tickpane.functions.times import micros, micros_between
+from tickpane.windows import STATS_LATENESS
 
 
 def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
@@ -27,46 +17,18 @@ def is_late(lateness: timedelta = STATS_LATENESS) -> Column:
     return micros_between("event_time", "arrived_at") > micros(lateness)
 
 
-def repairable_schema(labels: Sequence[str]) -> str:
-    """The columns of repairable rows."""
-    numbers = [f"{name}_{label} {sql_type}" for label in labels for name, sql_type in _NUMBERS.items()]
-    return ", ".join(["symbol STRING", "window_start TIMESTAMP", *numbers])
-
-
-def repairable_rows(ticks: DataFrame, windows: Windows, late: bool) -> DataFrame:
-    """The windows of ``ticks``, which count either all as ``late`` or none."""
-
-    def numbers(label: str) -> list[Column]:
-        n, mean, m2 = (F.coalesce(F.col(label)[name], F.lit(0)) for name in ("n", "mean", "m2"))
-        return _named(label, n, mean, m2, n * int(late))
-
-    start = bucket_start(F.col("pane"), windows.slide).alias("window_start")
-    columns = [column for label in windows.labels for column in numbers(label)]
-    return window_moments(ticks, windows).select("symbol", start, *columns)
-
-
-def repaired(stored: DataFrame, late: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The repairable rows for the ticks of both sides together."""
-
-    def numbers(label: str) -> list[Column]:
-        before, added = _window(label, "stored."), _window(label, "late.")
-        both = merged(before, added)
-        return _named(label, both["n"], both["mean"], both["m2"], before["n_late"] + added["n_late"])
-
-    pairs = stored.alias("stored").join(late.alias("late"), _KEY, "full")
-    return pairs.select(*_KEY, *[column for label in labels for column in numbers(label)])
-
-
-def repaired_windows(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per window that holds a tick, with its statistics and ``n_late``."""
-    cells = [cell for label in labels for cell in (F.lit(label), *[f"{name}_{label}" for name in _NUMBERS])]
-    windows = rows.select(*_KEY, F.stack(F.lit(len(labels)), *cells).alias("window_label", *_NUMBERS))
-    return windows.where(F.col("n") > 0).select(*WINDOW_KEY, *statistics(F.struct(*_NUMBERS)), "n_late")
-
+def corrected_windows(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """For each window of the statistics ``late``, those of its ticks and the ``stored`` ones together.
 
-def _window(label: str, side: str) -> Column:
-    return F.struct(*[F.coalesce(f"{side}{name}_{label}", F.lit(0)).alias(name) for name in _NUMBERS])
+    ``n_late`` counts the ticks that this and earlier corrections have added.
+    """
 
+    def summary(side: str) -> Column:
+        return or_zeros(moments_from(*[F.col(f"{side}.{name}") for name in ("n_ticks", "avg_price", "std_price")]))
 
-def _named(label: str, *numbers: Column) -> list[Column]:
-    return [number.alias(f"{name}_{label}") for name, number in zip(_NUMBERS, numbers)]
+    key = ["window_start", "symbol", "window_label"]
+    pairs = late.alias("late").join(stored.alias("stored"), key, "left")
+    n_late = (F.coalesce("stored.n_late", F.lit(0)) + F.col("late.n_ticks")).alias("n_late")
+    sides = pairs.select(*key, "late.window_end", n_late, summary("stored").alias("before"), summary("late").alias("added"))
+    both = sides.withColumn("moments", merged(F.col("before"), F.col("added")))
+    return both.select(*key, "window_end", *statistics(F.col("moments")), "n_late")

@@ -2,40 +2,91 @@
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickpane.operators.repair import repairable_rows, repairable_schema, repaired, repaired_windows
+from tickpane import schemas
+from tickpane.functions.times import bucket_number
+from tickpane.operators.messages import STATS_KEY
+from tickpane.operators.moving_stats import moving_stats
+from tickpane.operators.repair import corrected_windows
 from tickpane.operators.ticks import complete_ticks
+from tickpane.sources.files import Files
+from tickpane.sources.parquet import write_parquet
+from tickpane.sources.scratch import staged
 from tickpane.sources.segments import BatchId
 from tickpane.sources.tables import Table
-from tickpane.windows import STANDARD_WINDOWS, Windows
+from tickpane.windows import HOUR, STANDARD_WINDOWS, Windows, duration_text
+
+_SCHEMA = f"{schemas.WINDOW_STATS}, n_late BIGINT"
 
 
 class RepairableStats:
-    """Moving statistics under ``path``, in folders by hour. A repair rewrites only the hours it touches."""
+    """Moving statistics under ``path``, with a hidden history of the ticks that they count.
+
+    A repair writes only the windows that it corrects, as one step of the history. :meth:`read` lays these over the
+    table, and :meth:`compact` folds them in, after which any Parquet reader sees them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = STANDARD_WINDOWS) -> None:
-        self._table = Table(spark, path, repairable_schema(windows.labels), time="window_start")
-        self._windows = windows
+        self._spark, self._path, self._windows = spark, path, windows
+        self._table, self._files = Table(spark, path, _SCHEMA), Files(spark, path)
+        self._settings = f"{','.join(windows.labels)} every {duration_text(windows.slide)}"
 
     def rebuild(self, ticks: DataFrame) -> None:
-        """Replace the table by the statistics of ``ticks``."""
-        self._table.replace(repairable_rows(ticks, self._windows, late=False))
+        """Replace the table by the statistics of ``ticks``, and start a new history."""
+        history = uuid.uuid4().hex
+        write_parquet(complete_ticks(ticks).select("tick_id"), f"{self._path}/_history/{history}/step-0/ticks")
+        self._files.publish_text(f"_history/{history}/settings", self._settings)
+        rows = moving_stats(ticks, self._windows).withColumn("n_late", F.lit(0).cast("long"))
+        self._table.replace(rows, BatchId(history, 0))
 
     def merge_late(self, ticks: DataFrame) -> None:
-        """Add ``ticks`` to the windows that hold them; all other windows keep their values.
+        """Add those ``ticks`` whose id the table does not count yet; all other windows keep their values."""
+        history, _, n_steps = self._state()
+        counted = self._steps(history, range(n_steps), "ticks", "tick_id BIGINT")
+        new = staged(complete_ticks(ticks).join(counted, "tick_id", "anti").dropDuplicates(["tick_id"]), "late-ticks")
+        if new.isEmpty():
+            return
+        hours = [bucket_number(time, HOUR) for time in (F.col("event_time") - self._windows.longest, "event_time")]
+        touched = staged(new.select("symbol", F.explode(F.sequence(*hours)).alias("hour")).distinct(), "touched-hours")
+        nearby = self.read().withColumn("hour", bucket_number("window_start", HOUR)).join(touched, ["hour", "symbol"], "semi")
+
+        draft = f"_history/{history}/draft-{uuid.uuid4().hex}"
+        write_parquet(corrected_windows(nearby, moving_stats(new, self._windows)), f"{self._path}/{draft}/windows")
+        write_parquet(new.select("tick_id"), f"{self._path}/{draft}/ticks")
+        self._files.move(draft, f"_history/{history}/step-{n_steps}")
 
-        The table remembers each repair by a digest of its tick ids, so a repeat changes nothing.
-        Different repairs must not share ticks.
-        """
-        n_ticks, digest = complete_ticks(ticks).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("tick_id")))).first()
-        changes = repairable_rows(ticks, self._windows, late=True)
-        repair = BatchId(f"repair-{n_ticks}-{digest}", 0)
-        self._table.upsert(changes, partial(repaired, labels=self._windows.labels), repair)
+    def compact(self) -> None:
+        """Fold all corrections into the table itself."""
+        history, _, n_steps = self._state()
+        self._table.replace(self.read(), BatchId(history, n_steps - 1))
+
+    def corrections(self) -> DataFrame:
+        """The current rows of the windows that were corrected since the last compaction."""
+        history, folded, n_steps = self._state()
+        pending = range(folded + 1, n_steps)
+        versions = self._steps(history, pending, "windows", _SCHEMA)
+        if len(pending) <= 1:
+            return versions
+        age = F.row_number().over(Window.partitionBy(*STATS_KEY).orderBy(F.desc("n_late")))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
     def read(self) -> DataFrame:
         """One row per window, with its statistics and ``n_late``, the number of ticks that repairs added."""
-        return repaired_windows(self._table.read(), self._windows.labels)
+        corrections, rows = self.corrections(), self._table.read()
+        return rows.join(corrections, list(STATS_KEY), "anti").select(rows.columns).unionByName(corrections)
+
+    def _state(self) -> tuple[str, int, int]:
+        """The name of the table's history, the last step that is folded in, and the number of steps."""
+        for history, folded in self._table.applied().items():
+            settings = f"_history/{history}/settings"
+            if self._files.exists(settings) and self._files.read_text(settings) == self._settings:
+                return history, folded, len(self._files.matches(f"_history/{history}/step-*"))
+        raise ValueError(f"{self._path} holds no backfill of the windows {self._settings}")
+
+    def _steps(self, history: str, steps: range, part: str, schema: str) -> DataFrame:
+        folders = [f"{self._path}/_history/{history}/step-{step}/{part}" for step in steps]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else self._table.read().limit(0)

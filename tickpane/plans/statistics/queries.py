@@ -48,7 +48,9 @@ def moving_stats_closed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_stats_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the statistics of all six windows over the tick archive as a table."""
-    return stored(moving_stats.moving_stats(Feed(spark, data_dir).ticks.read()), output)
+    table = RepairableStats(spark, output or scratch_folder(spark, "backfill"))
+    table.rebuild(Feed(spark, data_dir).ticks.read())
+    return table.read().drop("n_late")
 
 
 def moving_stats_revisions(spark: SparkSession, data_dir: str, labels: tuple[str, ...] = ("30s", "1m")) -> DataFrame:
@@ -63,7 +65,7 @@ def stats_late_repair(spark: SparkSession, data_dir: str, output: str | None = N
     table.rebuild(ticks.where(~repair.is_late()))
     table.merge_late(ticks.where(repair.is_late()))
     action = F.when(F.col("n_late") == F.col("n_ticks"), "inserted").otherwise("updated").alias("merge_action")
-    return table.read().where(F.col("n_late") > 0).select(*WINDOW_KEY, action, "n_ticks", "n_late", *STATS_VALUES)
+    return table.corrections().select(*WINDOW_KEY, action, "n_ticks", "n_late", *STATS_VALUES)
 
 
 def tick_summary_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
