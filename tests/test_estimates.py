@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, connect
 from tickpane.operators import bad_ticks, models
 from tickpane.operators.anomalies import ALERT_QUANTILES
 from tickpane.operators.feed_quality import LAG_QUANTILES
+from tickpane.operators.price_paths import pattern_novelty
 from tickpane.operators.quantiles import PRICE_BAND, moving_quantiles
 from tickpane.plans.feed_health.queries import arrival_lag_approx, bad_tick_classifier, feed_cardinality_approx
 from tickpane.plans.market.queries import volatility_forecast, volatility_regimes
@@ -212,3 +213,35 @@ def test_verdicts_of_one_class_teach_nothing(spark):
     ticks = tick_table(spark, [("A", -5, 1.0), ("A", 5, 9.0)])
     reviews = spark.createDataFrame(arrow_table("tick_reviews", [(0, 0, False), (1, 1, True)]))
     assert values(bad_ticks.rate_ticks(ticks, reviews, MIDNIGHT), "bad_probability") == [(0.5,), (0.5,)]
+
+
+@pytest.mark.parametrize("memory, block_size", [(1440, 10_000), (40, 25)])
+def test_every_pattern_gets_its_nearest_earlier_one(spark, feed, memory, block_size):
+    distances = f"""
+        WITH levels AS (
+            SELECT symbol, g, arg_max(close_price, minute) AS level
+            FROM (SELECT *, unnest(range(minute + 1, minute + 6)) AS g FROM minute_closes) GROUP BY ALL
+        ),
+        paths AS (
+            SELECT symbol, g, list(level) OVER (PARTITION BY symbol ORDER BY g RANGE BETWEEN 0 PRECEDING AND 14 FOLLOWING) AS path
+            FROM levels
+        ),
+        patterns AS (
+            SELECT symbol, g, [(level - list_avg(path)) / list_stddev_samp(path) FOR level IN path] AS shape
+            FROM paths WHERE len(path) = 15 AND list_min(path) < list_max(path)
+        )
+        SELECT this.symbol, make_timestamptz(this.g * 60000000) AS pattern_start, list(earlier.g) AS candidates,
+               list(list_distance(this.shape, earlier.shape)) AS distances
+        FROM patterns this
+        LEFT JOIN patterns earlier ON earlier.symbol = this.symbol AND this.g - earlier.g BETWEEN 15 AND {memory}
+        GROUP BY ALL"""
+    expected = {(row["symbol"], row["pattern_start"]): row for row in ask(feed, distances).to_arrow_table().to_pylist()}
+    found = pattern_novelty(Feed(spark, feed).ticks.read(), memory=memory, block_size=block_size).toArrow().to_pylist()
+    assert len(found) == len(expected) > 0
+    for row in found:
+        exact = expected[row["symbol"], row["pattern_start"]]
+        if exact["candidates"] == [None]:
+            assert row["distance"] is row["match_start"] is None
+        else:
+            to_match = exact["distances"][exact["candidates"].index(row["match_start"].timestamp() / 60)]
+            assert [row["distance"], to_match] == pytest.approx([min(exact["distances"])] * 2, abs=1e-5)

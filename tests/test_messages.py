@@ -14,10 +14,16 @@ from tests.comparison import assert_same_rows, connect, expected_rows
 from tickpane.functions.bodies import decode_body, decode_nested_body, unpack
 from tickpane.operators import messages
 from tickpane.operators.quotes import assess_responses
+from tickpane.operators.topic_health import field_census
 from tickpane.plans.ingestion.queries import tick_replay_publish
 from tickpane.plans.plain_sql import with_shared_steps
 from tickpane.plans.store.queries import score_store_export
-from tickpane.plans.topics.queries import score_topic_backfill, stats_topic_compact
+from tickpane.plans.topics.queries import (
+    score_topic_backfill,
+    stats_topic_backfill,
+    stats_topic_compact,
+    topic_schema_audit,
+)
 from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
 from tickpane.sources.feed import Feed
 from tickpane.sources.topics import FolderTopic
@@ -178,6 +184,47 @@ def test_backfilled_messages_load_as_the_greatest_scores_of_the_archive(spark, o
     assert_well_formed(bodies(topic), "zscores")
 
 
+def test_backfilled_statistics_messages_hold_every_window_of_the_archive(spark, odd_feed, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    returned = stats_topic_backfill(spark, odd_feed, topic.path)
+    expected = expected_rows("moving_stats_backfill", odd_feed).drop_columns(["window_end", "n_ticks"])
+    assert_same_rows(messages.stats_entries(topic.read()).select(expected.column_names), expected)
+    assert_well_formed(bodies(topic), "windows")
+    for row in returned.toArrow().to_pylist():
+        body = json.loads(row["msg_value"])
+        assert (row["symbol"], row["start_text"]) == (body["symbol"], body["timestamp"])
+        written = {f"{kind}_{entry['window']}": entry.get(f"{kind}_price") for entry in body["windows"] for kind in ("avg", "std")}
+        for name in returned.columns[2:-1]:
+            assert comparable([row[name]]) == comparable([written.get(name) and float(written[name])])
+
+
+def test_the_schema_audit_counts_every_value_by_path_and_type(spark):
+    usual = [stats_body("A", 0, ("1m", 1.5, 2), ("5m", -3)), stats_body(":1", 10, ("1h", 7, 1e-9), ("30s", 0))]
+    unusual = '{"windows": 1, "windows": [[true], {"window": null}], "\\u0041 ": NaN, "symbol": "NaN"}'
+    census = field_census({"stats": message_table(spark, [*usual, unusual, None, "[]", "{} x", b"\xff"])})
+    assert values(census, "field_path", "value_type", "n_values", "n_messages") == [
+        ("$", "object", 3, 3),
+        ("$", "unreadable", 4, 4),
+        ("$.A ", "number", 1, 1),
+        ("$.symbol", "text", 3, 3),
+        ("$.timestamp", "text", 2, 2),
+        ("$.windows", "list", 3, 3),
+        ("$.windows[]", "list", 1, 1),
+        ("$.windows[]", "object", 5, 3),
+        ("$.windows[].avg_price", "number", 4, 2),
+        ("$.windows[].std_price", "number", 2, 2),
+        ("$.windows[].window", "null", 1, 1),
+        ("$.windows[].window", "text", 4, 2),
+        ("$.windows[][]", "boolean", 1, 1),
+    ]
+
+
+def test_blanking_usual_bodies_does_not_change_the_schema_audit(spark, medium_feed):
+    padded = F.concat("msg_value", F.lit(b" "))
+    unusual = {name: topic.withColumn("msg_value", padded) for name, topic in Feed(spark, medium_feed).all_messages().items()}
+    assert_same_rows(topic_schema_audit(spark, medium_feed), field_census(unusual))
+
+
 def assert_well_formed(published, list_field):
     assert len({(body["symbol"], body["timestamp"]) for body in published}) == len(published)
     for body in published:

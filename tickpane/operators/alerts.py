@@ -1,4 +1,4 @@
-"""The alert rule: a price leaves its trailing band, and the symbol has had no alert for a while."""
+"""Alerts for prices that leave their trailing band: the rule, and how well its settings find faulty prices."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.moments import for_threshold
-from tickpane.functions.times import micros
+from tickpane.functions.moments import for_threshold, varies, zscore_within
+from tickpane.functions.times import bucket_number, micros
+from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.published_scores import published_score
-from tickpane.windows import MINUTE, SLIDE
+from tickpane.operators.sliding import pane_moments, windows_at
+from tickpane.operators.ticks import plausible_ticks
+from tickpane.sources.scratch import staged
+from tickpane.windows import MINUTE, SLIDE, STANDARD_WINDOWS, Windows
 
 
 @dataclass(frozen=True)
@@ -49,3 +53,36 @@ class AlertRule:
 
 
 STANDARD_RULE = AlertRule()
+
+
+def alarm_quality(
+    ticks: DataFrame, verdicts: DataFrame, windows: Windows = STANDARD_WINDOWS, max_threshold: int = 10
+) -> DataFrame:
+    """Precision and recall of alarms at every whole threshold, with each trailing window as the baseline.
+
+    A *case* is a plausible tick that has a verdict and whose baseline holds different prices.
+    """
+    used, pane = plausible_ticks(ticks), bucket_number("event_time", windows.slide).alias("pane")
+    reviewed = staged(used.join(verdicts, "tick_id").select("symbol", pane, "price", "verdict"), "reviewed-ticks")
+    wanted = reviewed.select("symbol", "pane", F.lit(True).alias("wanted")).distinct()
+    panes = pane_moments(used, windows.slide, F.lit(False).alias("wanted")).unionByName(wanted, allowMissingColumns=True)
+    cases = one_row_per_label(reviewed.join(windows_at(panes, windows.behind), ["pane", "symbol"]), windows.labels)
+
+    size = for_threshold(F.abs(zscore_within(F.col("price"), F.col("moments"))))
+    reached = F.floor(F.least(size, F.lit(max_threshold))).alias("reached")
+    tally = cases.where(varies(F.col("moments"), 2)).groupBy("window_label", "verdict", reached).count()
+    all_labels = ticks.sparkSession.range(1).select(F.explode(F.lit(list(windows.labels))).alias("window_label"))
+
+    def cases_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    is_bad, alarms = F.col("verdict"), F.col("reached") >= F.col("threshold")
+    counts = {"n_cases": F.lit(True), "n_bad": is_bad, "n_alarms": alarms, "n_caught": is_bad & alarms}
+    return (
+        tally.unionByName(all_labels, allowMissingColumns=True)
+        .withColumn("threshold", F.explode(F.sequence(F.lit(1), F.lit(max_threshold))))
+        .groupBy("window_label", "threshold")
+        .agg(*[cases_where(condition).alias(name) for name, condition in counts.items()])
+        .withColumn("alarm_precision", F.try_divide("n_caught", "n_alarms"))
+        .withColumn("alarm_recall", F.try_divide("n_caught", "n_bad"))
+    )

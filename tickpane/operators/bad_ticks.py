@@ -30,6 +30,12 @@ _LEAST_MOVE = 2e-5
 _PLACE = ["minute", "symbol"]
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """``tick_id`` and ``verdict``: whether the last review that came to a decision called the tick faulty."""
+    decided = reviews.where(F.isnotnull("is_bad"))
+    return decided.groupBy("tick_id").agg(F.max_by("is_bad", "review_id").alias("verdict"))
+
+
 def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_before: datetime) -> DataFrame:
     """Give every plausible tick its latest ``verdict``, if any, and a ``bad_probability``.
 
@@ -38,8 +44,7 @@ def rate_ticks(ticks: DataFrame, reviews: DataFrame, train_before: datetime) ->
     """
     minute, level = bucket_number("event_time", MINUTE).alias("minute"), F.log("price").alias("level")
     ticks = plausible_ticks(ticks).select("tick_id", "symbol", "event_time", minute, level)
-    decided = reviews.where(F.isnotnull("is_bad"))
-    verdicts = staged(decided.groupBy("tick_id").agg(F.max_by("is_bad", "review_id").alias("verdict")), "verdicts")
+    verdicts = staged(latest_verdicts(reviews), "verdicts")
     surroundings = staged(_surroundings(ticks), "tick-surroundings")
 
     examples = (

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.operators import bad_ticks, feed_quality
+from tickpane.operators import alerts, bad_ticks, feed_quality
 from tickpane.operators.messages import decode_ticks, message_times
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.sources.feed import Feed
@@ -43,9 +43,7 @@ def lateness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour, how long after their event time ticks, statistics and scores arrived."""
-    feed = Feed(spark, data_dir)
-    topics = {"price": feed.tick_messages, "stats": feed.stats_messages, "score": feed.score_messages}
-    times = [message_times(topic.read(), name) for name, topic in topics.items()]
+    times = [message_times(messages, topic) for topic, messages in Feed(spark, data_dir).all_messages().items()]
     return feed_quality.arrival_lags(reduce(DataFrame.unionByName, times))
 
 
@@ -65,3 +63,9 @@ def bad_tick_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = D
     """Learn from verdicts on ticks before ``cutoff`` which prices are faulty, and rate the whole archive."""
     feed = Feed(spark, data_dir)
     return bad_ticks.rate_ticks(feed.ticks.read(), feed.tick_reviews.read(), cutoff)
+
+
+def alert_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well z-score alarms agree with analysts' verdicts, for every window length and threshold."""
+    feed = Feed(spark, data_dir)
+    return alerts.alarm_quality(feed.ticks.read(), bad_ticks.latest_verdicts(feed.tick_reviews.read()))

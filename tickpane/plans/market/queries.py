@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickpane import schemas
-from tickpane.operators import comovement, current, models, returns, signals
+from tickpane.operators import comovement, current, models, price_paths, returns, signals
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.sources.feed import Feed
 from tickpane.streaming.current_tables import start_latest_prices, start_price_bars
@@ -52,6 +52,11 @@ def cusum_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.change_points(Feed(spark, data_dir).ticks.read())
 
 
+def price_pattern_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each 15-minute price path lies from the most similar one of the day before it."""
+    return price_paths.pattern_novelty(Feed(spark, data_dir).ticks.read())
+
+
 def mean_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean-reversion model per symbol, whose half-life hints at the window length that suits it."""
     return returns.mean_reversion(Feed(spark, data_dir).ticks.read())

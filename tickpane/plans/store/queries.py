@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.operators import anomalies, models, topic_audits
+from tickpane.operators import anomalies, models, price_paths, topic_audits
 from tickpane.operators.messages import export_scores
 from tickpane.plans.replay import DEFAULT_CUTOFF, Replay
 from tickpane.plans.results import published
@@ -77,6 +77,12 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.episodes(Feed(spark, data_dir).score_documents.read())
 
 
+def anomaly_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price did in the window of every extreme score, since documents carry no price."""
+    feed = Feed(spark, data_dir)
+    return price_paths.price_context(feed.score_documents.read(), feed.ticks.read())
+
+
 def anomaly_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of symbols with an extreme score in each minute, which tells market shocks from local ones."""
     return anomalies.breadth(Feed(spark, data_dir).score_documents.read())

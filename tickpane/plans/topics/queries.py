@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickpane import schemas
 from tickpane.functions.times import iso_text
-from tickpane.operators import topic_audits
+from tickpane.operators import topic_audits, topic_health
 from tickpane.operators.messages import (
     STATS_KEY,
     STATS_VALUES,
     compact_stats,
+    decode_stats,
+    entries_by_label,
     export_scores,
     score_entries,
     stats_entries,
 )
+from tickpane.operators.moving_stats import window_messages, window_moments
 from tickpane.operators.scoring import forward_scores, greatest_scores
 from tickpane.plans.replay import Replay
 from tickpane.plans.results import published, stored
 from tickpane.sources.feed import Feed
-from tickpane.sources.scratch import staged
+from tickpane.sources.scratch import scratch_folder, staged
+from tickpane.sources.topics import open_topic
 from tickpane.streaming.current_tables import start_latest_stats
+from tickpane.windows import LABELS, STANDARD_WINDOWS
 
 
 def stats_topic_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,6 +49,18 @@ def stats_topic_compact(spark: SparkSession, data_dir: str, output: str | None =
     return published(staged(messages, "compacted-stats"), output)
 
 
+def stats_topic_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive's completed windows as statistics messages, to rebuild that topic after a loss."""
+    topic = open_topic(spark, output or scratch_folder(spark, "topic"))
+    completed = window_moments(Feed(spark, data_dir).ticks.read(), STANDARD_WINDOWS)
+    topic.publish(window_messages(completed, STANDARD_WINDOWS))
+
+    entries = entries_by_label(decode_stats(topic.read().withColumn("body", F.col("msg_value").cast("string"))), LABELS)
+    numbers = [F.col(label)[f"{kind}_price"].alias(f"{kind}_{label}") for label in LABELS for kind in ("avg", "std")]
+    start = iso_text("window_start").alias("start_text")
+    return entries.select("symbol", start, *numbers, F.col("body").alias("msg_value"))
+
+
 def stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each window's last published mean against the mean recomputed from the price topic."""
     feed = Feed(spark, data_dir)
@@ -88,3 +106,13 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     ticks, stats, scores = feed.tick_messages.read(), feed.stats_messages.read(), feed.score_messages.read()
     return topic_audits.score_coverage(ticks, stats, scores)
+
+
+def topic_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour, the messages that were delivered more than once, and how long after the first copy."""
+    return topic_health.redeliveries(Feed(spark, data_dir).all_messages())
+
+
+def topic_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types each topic really carries, and since when, to catch what fixed schemas lose."""
+    return topic_health.field_census(Feed(spark, data_dir).all_messages())

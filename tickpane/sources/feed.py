@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickpane import schemas
 from tickpane.sources.parquet import ParquetSource
@@ -20,3 +20,8 @@ class Feed:
         self.tick_messages = FolderTopic(spark, f"{folder}/tick_messages.parquet")
         self.stats_messages = FolderTopic(spark, f"{folder}/stats_messages.parquet")
         self.score_messages = FolderTopic(spark, f"{folder}/score_messages.parquet")
+
+    def all_messages(self) -> dict[str, DataFrame]:
+        """The messages of the ``price``, ``stats`` and ``score`` topics."""
+        topics = {"price": self.tick_messages, "stats": self.stats_messages, "score": self.score_messages}
+        return {name: topic.read() for name, topic in topics.items()}
