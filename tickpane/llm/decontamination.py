@@ -22,6 +22,8 @@ from tickpane.sources.scratch import staged
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ROW_BYTES = 64
+# A text of under 2 GB, the most that Spark can hold, has fewer words than this many bits can count.
+_POSITION_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,13 @@ class _Winnowing:
     def grams_per_stretch(self) -> int:
         return self.shortest - self.gram_length + 1
 
-    def gram_hashes(self, words: Column) -> Column:
-        return F.transform(_starts(words, self.gram_length), lambda at: F.xxhash64(F.slice(words, at, self.gram_length)))
+    def ballots(self, words: Column) -> Column:
+        """Each k-gram's hash with its position in the low bits, so that the least one also tells where it is."""
+
+        def ballot(at: Column) -> Column:
+            return F.shiftleft(F.xxhash64(*_run(words, at, self.gram_length)), _POSITION_BITS).bitwiseOR(at.cast("long"))
+
+        return F.transform(_starts(words, self.gram_length), ballot)
 
 
 def contamination(
@@ -113,64 +120,64 @@ def _schemes(window_length: int) -> list[_Winnowing]:
 
 def _benchmark_windows(benchmark: DataFrame, window_length: int) -> DataFrame:
     """Each item's windows with their fingerprint, whose k-gram starts ``lead`` words into the window."""
-    words, hashes = F.col("words"), F.col("hashes")
+    words = F.col("words")
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
     length = F.greatest(F.lit(1), F.least(F.size(words), F.lit(window_length)))
-    cut = F.transform(_starts(words, length), lambda at: F.slice(words, at, length))
+    cut = F.transform(_starts(words, length), lambda at: F.array_compact(F.array(*_run(words, at, window_length))))
     windows = items.select("item_id", F.explode(cut).alias("words"))
     first_stretch = [
-        F.when(F.size(words) >= scheme.shortest, scheme.gram_hashes(F.slice(words, 1, scheme.shortest)))
+        F.when(F.size(words) >= scheme.shortest, scheme.ballots(F.slice(words, 1, scheme.shortest)))
         for scheme in _schemes(window_length)
     ]
-    described = windows.withColumn("hashes", F.coalesce(*first_stretch)).select(
+    described = windows.withColumn("least", F.array_min(F.coalesce(*first_stretch))).select(
         "item_id",
         F.array_join(words, " ").alias("window"),
         F.size(words).alias("length"),
-        F.array_min(hashes).alias("fingerprint"),
-        (F.array_position(hashes, F.array_min(hashes)) - 1).cast("int").alias("lead"),
+        _hash_of(F.col("least")).alias("fingerprint"),
+        _position_of(F.col("least")).alias("lead"),
     )
     return described.distinct()
 
 
 def _document_fingerprints(docs: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
-    hashes = {f"hashes_{scheme.shortest}": scheme for scheme in schemes}
+    named = {f"ballots_{scheme.shortest}": scheme for scheme in schemes}
     split = docs.select(_identity().alias("doc"), _words().alias("words"))
-    hashed = split.withColumns({name: scheme.gram_hashes(F.col("words")) for name, scheme in hashes.items()})
-    chosen = reduce(F.concat, [_winnowed(F.col("words"), F.col(name), scheme) for name, scheme in hashes.items()])
+    hashed = split.withColumns({name: scheme.ballots(F.col("words")) for name, scheme in named.items()})
+    chosen = reduce(F.concat, [_winnowed(F.col("words"), F.col(name), scheme) for name, scheme in named.items()])
     return hashed.withColumn("n_words", F.size("words")).select("doc", "n_words", F.inline(chosen))
 
 
-def _winnowed(words: Column, hashes: Column, scheme: _Winnowing) -> Column:
-    """The leftmost least k-gram of each stretch, once, with its position and the words a window on it can reach."""
+def _winnowed(words: Column, ballots: Column, scheme: _Winnowing) -> Column:
+    """The least k-gram of each stretch, once, with its position and the words that a window on it can reach."""
     width = scheme.grams_per_stretch
 
-    def least_position(at: Column) -> Column:
-        stretch = F.slice(hashes, at, width)
-        return at + F.array_position(stretch, F.array_min(stretch)).cast("int") - 1
+    def least(at: Column) -> Column:
+        return F.least(*_run(ballots, at, width)) if width > 1 else F.get(ballots, at)
+
+    def described(ballot: Column) -> Column:
+        position = _position_of(ballot)
+        first = F.greatest(F.lit(0), position - (width - 1))
+        return F.struct(_hash_of(ballot).alias("fingerprint"), position.alias("position"), first.alias("context_start"))
 
-    def described(position: Column) -> Column:
-        first = F.greatest(F.lit(1), position - (width - 1))
-        return F.struct(
-            F.element_at(hashes, position).alias("fingerprint"),
-            position.alias("position"),
-            first.alias("context_start"),
-            F.concat_ws(" ", F.slice(words, first, width - 1 + scheme.longest)).alias("context"),
-        )
+    def with_context(chosen: Column) -> Column:
+        context = _run(words, chosen["context_start"], width - 1 + scheme.longest)
+        return chosen.withField("context", F.concat_ws(" ", *context))
 
-    return F.transform(F.array_distinct(F.transform(_starts(hashes, width), least_position)), described)
+    winners = F.array_distinct(F.transform(_starts(ballots, width), least))
+    return F.transform(F.transform(winners, described), with_context)
 
 
 def _extended(met: DataFrame) -> DataFrame:
     """For each place that a hit's k-gram has in some window, the document's words that would be that window."""
-    start = F.col("position") - F.col("lead") - 1
+    start = F.col("position") - F.col("lead")
     end = start + F.col("length")
-    words = F.slice(F.split("context", " "), start + 2 - F.col("context_start"), F.col("length"))
+    words = F.slice(F.split("context", " "), start - F.col("context_start") + 1, F.col("length"))
     aligned = met.select("doc", "n_words", "position", "context_start", "context", F.inline("placements"))
     return aligned.where(end <= F.col("n_words")).select(
         "doc",
         "n_words",
         F.struct(start.alias("start"), end.alias("end")).alias("span"),
-        F.when(start + 1 >= F.col("context_start"), F.array_join(words, " ")).alias("window"),
+        F.when(start >= F.col("context_start"), F.array_join(words, " ")).alias("window"),
     )
 
 
@@ -191,9 +198,22 @@ def _is_contaminated(min_percent: int) -> Column:
 
 
 def _starts(items: Column, length: Column | int) -> Column:
-    """Where, counted from 1, ``length`` consecutive items start."""
-    last = F.size(items) - length + 1
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
+    """The positions at which ``length`` consecutive items start."""
+    last = F.size(items) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+
+
+def _run(items: Column, start: Column, length: int) -> list[Column]:
+    """Consecutive items; null beyond the end. Inside a lambda, ``slice`` would copy the whole array each time."""
+    return [F.get(items, start + step) for step in range(length)]
+
+
+def _hash_of(ballot: Column) -> Column:
+    return F.shiftright(ballot, _POSITION_BITS)
+
+
+def _position_of(ballot: Column) -> Column:
+    return ballot.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
 
 
 def _identity() -> Column:
