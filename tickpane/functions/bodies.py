@@ -52,7 +52,9 @@ def decode_body(body: Column, fields: Fields) -> Column:
     def typed(values: Column) -> Column:
         return F.when(values.isNotNull(), F.struct(*[_typed(values[name], fields[name]).alias(name) for name in fields]))
 
-    return F.transform(F.array(parse_object(F.try_validate_utf8(body.cast("string")), as_they_are)), typed)[0]
+    # A variant holds -0.0 as a decimal, which has no sign, unless it is spelled with an exponent.
+    text = F.regexp_replace(F.try_validate_utf8(body.cast("string")), r'-0\.0(?<=\w": ?-0\.0)(?=[,}])', "-0e0")
+    return F.transform(F.array(parse_object(text, as_they_are)), typed)[0]
 
 
 def has_usual_shape(body: Column, fields: Fields) -> Column:

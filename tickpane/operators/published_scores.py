@@ -55,17 +55,21 @@ def published_score() -> Column:
     return zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price")
 
 
-def score_messages(prices: DataFrame, lists: DataFrame, max_ticks: int | None = None) -> DataFrame:
+def score_messages(rows: DataFrame, max_ticks: int | None = None) -> DataFrame:
     """One message per symbol and time, with a score for every tick and every entry published for it.
 
-    Both inputs have ``symbol, event_time, copies``, and ``price`` or ``windows``. A label's scores ascend. With
-    ``max_ticks``, the ticks of one time are dealt to several messages in ascending order of price. Either way, a
-    store in which the last entry wins keeps the greatest score against a completed window.
+    ``rows`` have ``symbol, event_time, copies``, and either a tick's ``price`` or a list of ``windows``. A label's
+    scores ascend. With ``max_ticks``, the ticks of one time are dealt to several messages in ascending order of
+    price. Either way, a store in which the last entry wins keeps the greatest score against a completed window.
     """
-    revisions = lists.groupBy(_INSTANT).agg(F.collect_list(F.struct("windows", "copies")).alias("revisions"))
-    matched = prices.join(lists, _INSTANT, "semi")
+    same_time, is_tick = Window.partitionBy(_INSTANT), F.isnull("windows")
+    matched = rows.withColumn("is_published", F.count("windows").over(same_time) > 0).where("is_published")
     dealt = _in_parts(matched, max_ticks) if max_ticks else matched.withColumn("part", F.lit(0))
-    parts = dealt.groupBy(*_INSTANT, "part").agg(F.collect_list(F.struct("price", "copies")).alias("ticks"))
+    parts = dealt.groupBy(*_INSTANT, "part").agg(
+        F.collect_list(F.when(is_tick, F.struct("price", "copies"))).alias("ticks"),
+        F.collect_list(F.when(~is_tick, F.struct("windows", "copies"))).alias("revisions"),
+    )
+    informed = parts.withColumn("revisions", F.max("revisions").over(same_time)).where(F.size("ticks") > 0)
 
     def pair(tick: Column, revision: Column, entry: Column) -> Column:
         score = zscore(tick["price"], entry["avg_price"], entry["std_price"])
@@ -80,7 +84,7 @@ def score_messages(prices: DataFrame, lists: DataFrame, max_ticks: int | None =
 
     different = F.sort_array(_flat_map(F.col("revisions"), pairs_with))
     zscores = _flat_map(different, lambda one: F.array_repeat(one["scored"], one["copies"])).alias("zscores")
-    in_order = parts.join(revisions, _INSTANT).repartition(*_INSTANT).sortWithinPartitions(*_INSTANT, "part")
+    in_order = informed.sortWithinPartitions(*_INSTANT, "part")
     return encode_scores(in_order.select("symbol", iso_text("event_time").alias("score_time"), zscores))
 
 
@@ -141,14 +145,16 @@ def scores_as_of_arrival(
     )
 
 
-def _in_parts(prices: DataFrame, max_ticks: int) -> DataFrame:
-    """Number each time's ticks by ascending price, and divide each price's ``copies`` among the parts they fall in."""
-    end, part = F.col("end"), F.col("part")
+def _in_parts(rows: DataFrame, max_ticks: int) -> DataFrame:
+    """Number each time's ticks by price, and divide a price's ``copies`` among its parts. Lists get no part."""
+    is_tick, end, part = F.isnull("windows"), F.col("end"), F.col("part")
     start = end - F.col("copies")
+    parts = F.when(is_tick, F.sequence(floor_div(start, max_ticks), floor_div(end - 1, max_ticks)))
+    share = F.least(end, (part + 1) * max_ticks) - F.greatest(start, part * max_ticks)
     return (
-        prices.withColumn("end", F.sum("copies").over(Window.partitionBy(_INSTANT).orderBy("price")))
-        .withColumn("part", F.explode(F.sequence(floor_div(start, max_ticks), floor_div(end - 1, max_ticks))))
-        .withColumn("copies", F.least(end, (part + 1) * max_ticks) - F.greatest(start, part * max_ticks))
+        rows.withColumn("end", F.sum(F.when(is_tick, F.col("copies"))).over(Window.partitionBy(_INSTANT).orderBy("price")))
+        .withColumn("part", F.explode_outer(parts))
+        .withColumn("copies", F.when(is_tick, share).otherwise(F.col("copies")))
     )
 
 

@@ -51,7 +51,7 @@ def start_alerts(
         baselines.drop("window_start").withColumnRenamed("window_end", "window_start"),
         checking,
     )
-    breaches = rule.breaches(ticks.join(baselines, JOIN_KEY))
+    breaches = rule.breaches(ticks.join(baselines.withColumnRenamed("window_start", "event_time"), JOIN_KEY))
     alerts = _after_cooldown(breaches.select("msg_offset", "symbol", "instant", "price", "zscore_price"), rule)
     return [baseline_query, checking.append_to(_with_event_time(alerts), path)]
 
@@ -70,7 +70,8 @@ def start_late_ticks(prices: Topic, path: str, run: Run, lateness: timedelta) ->
     # Without an event-time timeout, Spark hands late rows to the function instead of dropping them.
     late = (
         run.watermarked(ticks, pandas_time(F.col("instant")), lateness)
-        .groupBy(F.pmod(F.hash("msg_offset"), _LATE_TICK_GROUPS).alias("group"))
+        .withColumn("group", F.pmod(F.hash("msg_offset"), _LATE_TICK_GROUPS))
+        .groupBy("group")
         .applyInPandasWithState(keep_late, ticks.schema, "unused INT", "append", GroupStateTimeout.NoTimeout)
     )
     return run.append_to(_with_event_time(late), path)

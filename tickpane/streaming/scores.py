@@ -14,8 +14,6 @@ from tickpane.functions.times import on_grid
 from tickpane.operators.messages import decode_stats, decode_ticks, unnest
 from tickpane.operators.published_scores import match_starts, published_score, score_messages
 from tickpane.operators.ticks import complete_ticks
-from tickpane.sources.scratch import cached
-from tickpane.sources.segments import BatchId
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.streaming.statistics import start_closed_windows
@@ -77,7 +75,7 @@ def start_scores(
     """Publish one score message per symbol and time with pairs, once no more partners can come.
 
     What waits in the state is each different price and list of statistics, with its number of copies. All
-    rows of one time are released in the same batch and joined there, so pairs are never shuffled or stored.
+    rows of one time are released in the same batch and paired there, so pairs are never shuffled or stored.
     With ``max_ticks``, a time with more ticks than that gets several messages.
     """
     ticks, lists = limits.waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run)
@@ -86,13 +84,7 @@ def start_scores(
         allowMissingColumns=True,
     )
     settled = either.where(F.isnotnull("symbol")).groupBy(either.columns).agg(F.count("*").alias("copies"))
-
-    def publish(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            is_tick = F.isnull("windows")
-            scores.publish(score_messages(rows.where(is_tick), rows.where(~is_tick), max_ticks), batch)
-
-    return run.for_each_batch(settled, publish)
+    return run.for_each_batch(settled, lambda rows, batch: scores.publish(score_messages(rows, max_ticks), batch))
 
 
 def start_pair_log(
