@@ -6,9 +6,11 @@ every machine maps into memory. Any other word is merged exactly, so the ids nev
 
 from __future__ import annotations
 
+import hashlib
+import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,13 @@ from tickpane.llm.bpe_vocabulary import SPECIAL_MARK, BpeVocabulary, Merges
 from tickpane.llm.ragged import Ragged
 from tickpane.llm.transducer import Transducer, compile_transducer
 from tickpane.sources.files import Files
-from tickpane.sources.scratch import scratch_folder
+from tickpane.sources.scratch import scratch_folder, staged
 
 LONGEST_LEXICON_WORD = 48
 BATCH_BYTES = 6 * MEGABYTE
 
+Encoder = Callable[[Iterator[pa.Array]], Iterator[Ragged]]
+
 
 def word_counts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """``word`` (its normalised bytes) and ``count`` over all texts."""
@@ -44,11 +48,11 @@ def word_counts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, folder: str, size: int = 65_536) -> str:
-    """Compile the ``size`` most frequent words and the special tokens into a new file, and return its path."""
+    """Compile the special tokens and up to ``size`` most frequent words into a new file, and return its path."""
     word = F.col("word")
     ordinary = (F.length(word) <= LONGEST_LEXICON_WORD) & (F.substring(word, 1, 1) != F.lit(SPECIAL_MARK))
-    frequent = word_counts(docs, vocabulary).where(ordinary & (F.col("count") > 1)).orderBy(F.desc("count"), word)
-    words = [bytes(row.word) for row in frequent.limit(size).collect()]
+    recurring = staged(word_counts(docs, vocabulary).where(ordinary & (F.col("count") > 1)), "word-counts")
+    words = _most_frequent(recurring, size).select(word).toArrow()[0].to_pylist()
     ids = vocabulary.merges.apply(Ragged.of_bytes(pa.array(words, pa.binary())))
     image = compile_transducer(dict(zip(words, ids.to_lists().to_pylist())) | vocabulary.special_words)
     name = f"lexicon-{uuid.uuid4().hex}.fst"
@@ -63,16 +67,10 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = Non
     independent of each other. ``lexicon`` is a file that :func:`build_lexicon` made with the same vocabulary;
     without it, one is built from ``docs`` first.
     """
-    spark = docs.sparkSession
-    lexicon = lexicon or build_lexicon(docs, vocabulary, scratch_folder(spark, "lexicon"))
-    spark.sparkContext.addFile(lexicon)
-    name, splitter, merges = posixpath.basename(lexicon), vocabulary.splitter, vocabulary.merges
+    encoder = _encoder(docs, vocabulary, lexicon)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
-        transducer = Transducer.open(SparkFiles.get(name))
-        for texts in batches:
-            text_chunks, chunk_words, words = splitter.split(texts)
-            yield [text_chunks.expand(chunk_words.expand(_word_ids(words, transducer, merges))).to_lists()]
+        return ([ids.to_lists()] for ids in encoder(batches))
 
     return annotate(docs, text_or_empty(), "ids array<int>", compute, BATCH_BYTES)
 
@@ -83,22 +81,69 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives an empty text.
     """
     tokens = vocabulary.tokens
-    is_token = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
         for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            known = is_token[np.clip(ids, -1, len(tokens))]
-            lengths = Ragged.of_lengths(known, pc.list_value_length(lists).fill_null(0).to_numpy()).reduce()
-            spelled = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(lengths)), tokens.take(ids[known]))
-            yield [pc.binary_join(spelled, pa.scalar(" ", tokens.type))]
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            yield [_spelled(Ragged.of_lengths(lists.flatten().fill_null(-1).to_numpy(), lengths), tokens)]
 
     return annotate(rows, F.col("ids"), "decoded string", compute)
 
 
+def round_trip(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, with digests by which two runs can be compared.
+
+    Adds ``ids``, ``n_tokens``, and the SHA-256 of the ids as little-endian 32-bit integers and of the decoded text.
+    """
+    encoder, tokens = _encoder(docs, vocabulary, lexicon), vocabulary.tokens
+
+    def digests(values: pa.Array) -> list[str]:
+        return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for ids in encoder(batches):
+            yield [ids.to_lists(), ids.lengths(), digests(ids.to_binary()), digests(_spelled(ids, tokens))]
+
+    columns = "ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return annotate(docs, text_or_empty(), columns, compute, BATCH_BYTES)
+
+
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` words, cut off by a histogram. A top-k would gather ``size`` words from every partition."""
+    least, n_words = math.inf, 0
+    for count, n_tied in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        n_words += n_tied
+        if n_words <= size:
+            least = count
+    return counts.where(F.col("count") >= least)
+
+
+def _encoder(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None) -> Encoder:
+    """Send the lexicon to every machine, and return the function that encodes a task's batches with it."""
+    spark = docs.sparkSession
+    lexicon = lexicon or build_lexicon(docs, vocabulary, scratch_folder(spark, "lexicon"))
+    spark.sparkContext.addFile(lexicon)
+    name, splitter, merges = posixpath.basename(lexicon), vocabulary.splitter, vocabulary.merges
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[Ragged]:
+        transducer = Transducer.open(SparkFiles.get(name))
+        for text_chunks, chunk_words, words in map(splitter.split, batches):
+            yield text_chunks.expand(chunk_words.expand(_word_ids(words, transducer, merges)))
+
+    return encode_batches
+
+
 def _word_ids(words: Ragged, transducer: Transducer, merges: Merges) -> Ragged:
     known, listed = transducer.look_up(words)
     unseen = np.flatnonzero(~known)
     merged = merges.apply(words.take(unseen))
-    ids = np.concatenate((listed.values, merged.values), dtype=np.int32)
+    ids = np.concatenate((listed.values, merged.values), dtype="<i4")
     return Ragged.of_owners(ids, np.concatenate((listed.owners(), unseen[merged.owners()])), len(words))
+
+
+def _spelled(ids: Ragged, tokens: pa.Array) -> pa.Array:
+    is_token = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
+    known = ids.holding(is_token[np.clip(ids.values, -1, len(tokens))])
+    offsets = np.append(0, np.cumsum(known.reduce()))
+    lists = pa.LargeListArray.from_arrays(offsets, tokens.take(ids.values[known.values]))
+    return pc.binary_join(lists, pa.scalar(" ", tokens.type))

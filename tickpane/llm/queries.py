@@ -7,16 +7,12 @@ call the operators for the texts and ids themselves.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpane.llm import bpe, decontamination, language, quality, sharding, simhash, suffix_dedup, toxicity
-from tickpane.llm.batches import annotate
 from tickpane.llm.bpe_vocabulary import BpeVocabulary
 from tickpane.llm.text_statistics import measure
 from tickpane.llm.token_counts import count_tokens
@@ -51,23 +47,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = with_round_trip(read_table(spark, data_dir), tokenizer)
+    encoded = bpe.round_trip(read_table(spark, data_dir), BpeVocabulary(tokenizer or default_tokenizer()))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
-def with_round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add ``ids``, ``n_tokens``, ``decoded``, and SHA-256 of the ids (32 bits, little-endian) and the decoded text."""
-
-    def digests(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for lists in batches:
-            yield [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
-
-    vocabulary = BpeVocabulary(tokenizer or default_tokenizer())
-    encoded = annotate(bpe.encode(docs, vocabulary), F.col("ids"), "ids_sha256 string", digests)
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)})
-
-
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     counted = count_tokens(read_table(spark, data_dir), tokenizer or default_tokenizer())
