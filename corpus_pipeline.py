@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpane.llm import decontamination, simhash, suffix_dedup, toxicity
-from tickpane.llm.queries import is_held_out, read_table, with_round_trip
+from tickpane.llm import bpe, decontamination, simhash, suffix_dedup, toxicity
+from tickpane.llm.bpe_vocabulary import BpeVocabulary
+from tickpane.llm.queries import default_tokenizer, is_held_out, read_table
 from tickpane.sources.scratch import staged
 
 
@@ -47,7 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of their decoding. A null text has no ids."""
-    return with_round_trip(docs).select("doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = bpe.round_trip(docs, BpeVocabulary(default_tokenizer()))
+    return encoded.select("doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 STAGES = [
