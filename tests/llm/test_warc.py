@@ -59,7 +59,10 @@ def test_derivatives_point_to_their_response_and_keep_its_headers_and_digests(sp
     assert http["Headers"] == {"Content-Type": "text/html", "Vary": ["a", "b"], "X-Long": "one two"}
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café menu", "Metas": [{"name": "author", "content": "A & B"}]},
-        "Links": [{"path": "SCRIPT@/src", "url": "/app.js"}, {"path": "A@/href", "url": "/x?a=1&b=2", "text": "the link"}],
+        "Links": [
+            {"path": "SCRIPT@/src", "url": "/app.js"},
+            {"path": "A@/href", "url": "/x?a=1&b=2", "text": "the link"},
+        ],
     }
 
 
@@ -110,10 +113,11 @@ def test_archives_survive_writing_and_reading(spark, tmp_path):
     write_warc(archive(spark, [*records, None]), str(tmp_path / "out"))
     (tmp_path / "out" / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "out" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "out" / "cut.warc.gz").write_bytes(gzip.compress(records[1]) + gzip.compress(records[2])[:-40])
 
     found = [bytes(row.record) for row in read_warc(spark, str(tmp_path / "out")).collect()]
 
-    assert sorted(found) == sorted(records * 3)
+    assert sorted(found) == sorted([*records * 3, records[1], b""])
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<a x='", "<!--", "<script>", "<title ", "<a =", "</"])

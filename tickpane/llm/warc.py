@@ -10,6 +10,7 @@ import gzip
 import io
 import json
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -42,14 +43,13 @@ _GZIP_MAGIC = b"\x1f\x8b"
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``record`` for all records in the plain or gzip archives at ``path``.
 
-    A task holds one file as stored, so files must be under 2 GB, and inflates it a few records at a time.
+    A task holds one file as stored, so files must be under 2 GB, and inflates it a few records at a time. Where
+    the compression is damaged, a file ends with one empty record.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            is_compressed = stream.peek(2).startswith(_GZIP_MAGIC)
-            for records in _in_portions(split_records(gzip.open(stream) if is_compressed else stream)):
+            for records in _in_portions(_records_of(content.as_buffer())):
                 yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -171,6 +171,14 @@ def _derived_id(source_id: str, warc_type: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{warc_type}').urn}>"
 
 
+def _records_of(content: pa.Buffer) -> Iterator[bytes]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    try:
+        yield from split_records(gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield b""
+
+
 def _in_portions(records: Iterable[bytes]) -> Iterator[list[bytes]]:
     portion, n_bytes = [], 0
     for record in records:

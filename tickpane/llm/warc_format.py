@@ -41,7 +41,8 @@ class Message:
             raise MalformedRecord(f"no {protocol} header")
         first_line, *lines = _FOLD.sub(" ", content[: blank.start()].decode(errors="replace")).split("\n")
         fields = (line.partition(":") for line in lines)
-        return cls(first_line.strip(), [(name.strip(), value.strip()) for name, _, value in fields], content[blank.end() :])
+        headers = [(name.strip(), value.strip()) for name, _, value in fields]
+        return cls(first_line.strip(), headers, content[blank.end() :])
 
     def header(self, name: str) -> str | None:
         """The first header of that name, in any case."""
