@@ -12,17 +12,17 @@ import xxhash
 def simhash(text: str | None, shingle_length: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower_ascii(text))
     shingles = [words[at : at + shingle_length] for at in range(max(len(words) - shingle_length + 1, bool(words)))]
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
 
-def components(fingerprints: dict[int, int], max_distance: int = 2) -> dict[int, int]:
+def components(fingerprints: dict[int, int], reach: int = 2) -> dict[int, int]:
     found: dict[int, int] = {}
     for first in sorted(fingerprints):
         frontier = [] if first in found else [first]
         while frontier:
             here = fingerprints[frontier.pop()]
-            near = [doc for doc, bits in fingerprints.items() if doc not in found and (bits ^ here).bit_count() <= max_distance]
+            near = [doc for doc in fingerprints.keys() - found if (fingerprints[doc] ^ here).bit_count() <= reach]
             found |= dict.fromkeys(near, first)
             frontier += near
     return found

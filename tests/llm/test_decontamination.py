@@ -44,18 +44,21 @@ def test_items_of_every_length_are_found_among_tied_hashes(spark, broadcast_byte
     items += [(40, None), (41, "?!"), (None, "no id at all"), items[8], (9, "another text")]
     texts = [f"{babble(choose.randrange(9))} {text or ''} {babble(choose.randrange(9))}" for _, text in items * 4]
     texts += [text for _, text in items] + [babble(3000), "a " * 50, "É solo"]
+    benchmark = spark.createDataFrame(items, ITEMS)
 
-    report = contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS), broadcast_bytes=broadcast_bytes)
+    report = contamination(documents(spark, texts), benchmark, broadcast_bytes=broadcast_bytes)
 
-    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in by_id(report)] == brute_force.benchmark_hits(texts, items)
+    found = [(row["n_words"], row["n_hit"], row["item_ids"]) for row in by_id(report)]
+    assert found == brute_force.benchmark_hits(texts, items)
 
 
 def test_a_document_goes_from_a_twentieth_of_its_words(spark):
     passage = " ".join(f"w{number}" for number in range(13))
-    texts = [f"{passage} {prose(1, 247)}", f"{passage} {prose(1, 248)}", None, passage, passage, "clean", passage, "clean"]
+    texts = [f"{passage} {prose(1, 247)}", f"{passage} {prose(1, 248)}", None, passage, passage, "ok", passage, "ok"]
     docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, 3, None, None]), "doc", "words", "n_hit", "window")
 
     kept = drop_contaminated(docs, spark.createDataFrame([(1, passage)], ITEMS))
 
     assert kept.columns == docs.columns
-    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == [(1, texts[1]), (2, None), (3, "clean"), (None, "clean")]
+    staying = [(1, texts[1]), (2, None), (3, "ok"), (None, "ok")]
+    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == staying

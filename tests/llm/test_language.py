@@ -20,7 +20,8 @@ SYLLABLES = {"ka": "ka ki ku ta ti tu".split(), "lo": "lom ber sen ol dre".split
 
 @pytest.fixture(scope="module")
 def model(spark) -> language.LanguageModel:
-    rows = [(lang, prose(1, 500, syllables)) for lang, syllables in SYLLABLES.items()] + [(None, "ignored"), ("ka", None)]
+    rows = [(lang, prose(1, 500, syllables)) for lang, syllables in SYLLABLES.items()]
+    rows += [(None, "ignored"), ("ka", None)]
     return language.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
 
 

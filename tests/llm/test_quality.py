@@ -37,13 +37,15 @@ def test_counts_are_exact_and_verdicts_agree_with_unseen_labels(spark, odd_corpu
         assert row["kept"] == (not row["base_failed"] and row["quality"] >= 0.5)
     judged = [(label["quality"], rows[label["doc_id"]]) for label in recorded(odd_corpus, "labels")]
     for good in (0, 1):
-        assert np.mean([row["kept"] == good for label, row in judged if label == good and not row["base_failed"]]) >= 0.95
+        right = [row["kept"] == good for label, row in judged if label == good and not row["base_failed"]]
+        assert np.mean(right) >= 0.95
 
 
 def test_accuracies_are_recovered_from_agreement_alone():
     random, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6, 0.9])
     truth = np.where(random.random(20_000) < 0.7, quality.GOOD, quality.BAD)[:, None]
-    votes = np.where(random.random((len(truth), 5)) < accuracies, truth, -truth) * (random.random((len(truth), 5)) < 0.7)
+    opinions = np.where(random.random((len(truth), 5)) < accuracies, truth, -truth)
+    votes = np.where(random.random(opinions.shape) < 0.7, opinions, quality.ABSTAIN)
 
     prior, estimated = quality.estimate_accuracies(*np.unique(votes, axis=0, return_counts=True))
 

@@ -51,7 +51,8 @@ def test_a_group_larger_than_a_shard_is_spread_and_odd_rows_are_placed(spark, tm
     records = sharding.with_sizes(with_clashes(docs, "size", "shard", "lane", "position", "record"))
     slot_map = sharding.rebalance(records, str(tmp_path / "map"), n_shards=6)
 
-    sharding.write_shards(sharding.with_positions(sharding.assign_shards(records, slot_map), slot_map), str(tmp_path / "out"))
+    placed = sharding.with_positions(sharding.assign_shards(records, slot_map), slot_map)
+    sharding.write_shards(placed, str(tmp_path / "out"))
 
     rows = by_id(spark.read.parquet(str(tmp_path / "out")))
     assert [row["text"] for row in rows] == texts and rows[900]["size"] == 8

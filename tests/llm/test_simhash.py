@@ -51,7 +51,8 @@ def test_at_any_size_some_grid_ignores_any_two_bits(n_points):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 50)
-    docs = documents(spark, [text, text, text.replace(" ", "\n"), prose(2, 50), None, "", text], [1, 1, 2, 3, 4, 5, None])
+    texts = [text, text, text.replace(" ", "\n"), prose(2, 50), None, "", text]
+    docs = documents(spark, texts, [1, 1, 2, 3, 4, 5, None])
     docs = with_clashes(docs, "fingerprint", "component_id", "node")
 
     kept = simhash.drop_near_duplicates(docs)

@@ -34,7 +34,8 @@ def vocabulary() -> BpeVocabulary:
 
 
 def library_ids(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def compiled(lexicon: dict) -> Transducer:
@@ -53,7 +54,8 @@ def test_ids_decoded_texts_and_counts_equal_the_librarys(spark, odd_corpus, libr
             "decoded_sha256": hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest(),
         }
         n_bytes = len((doc["text"] or "").encode())
-        assert count == {"doc_id": doc["doc_id"], "n_bytes": n_bytes, "n_tokens": len(ids), "over_limit": len(ids) > 2048}
+        assert tuple(count.values()) == (doc["doc_id"], n_bytes, len(ids), len(ids) > 2048)
+        assert list(count) == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
 
 
 def test_characters_of_all_kinds_are_split_and_merged_like_the_library_does(library, vocabulary):

@@ -164,7 +164,8 @@ def _identify(words: Words, model: LanguageModel, switch_penalty: float) -> list
 def _spans(words: Words, labels_from_one: Ragged, names: pa.Array) -> pa.Array:
     firsts, ends = labels_from_one.runs()
     last_lengths = words.vocabulary.lengths()[words.ids.values[ends - 1]]
-    fields = [words.starts[firsts], words.starts[ends - 1] + last_lengths, names.take(labels_from_one.values[firsts] - 1)]
+    languages = names.take(labels_from_one.values[firsts] - 1)
+    fields = [words.starts[firsts], words.starts[ends - 1] + last_lengths, languages]
     spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     return pa.LargeListArray.from_arrays(np.searchsorted(firsts, words.ids.offsets), spans)
 

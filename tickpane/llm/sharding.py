@@ -36,7 +36,8 @@ def with_sizes(docs: DataFrame) -> DataFrame:
     The size is the text's UTF-8 bytes plus 8. Equal texts form a group, and null counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumns({"size": F.octet_length(text).cast("long") + RECORD_OVERHEAD, "group_key": F.xxhash64(text)})
+    size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
+    return docs.withColumns({"size": size, "group_key": F.xxhash64(text)})
 
 
 def read_slot_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:

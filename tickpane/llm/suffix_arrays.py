@@ -163,7 +163,8 @@ class SuffixSampling:
         width = contexts.dtype["text"].itemsize
         texts = _substrings(np.append(block.texts.values, np.zeros(width, np.uint8)), starts, width)
         texts.view(np.uint8).reshape(-1, width)[np.arange(width) >= (counts + self.length - 1)[:, None]] = 0
-        contexts["text"], contexts["n_windows"], contexts["block"], contexts["start"] = texts, counts, block.number, starts
+        contexts["text"], contexts["n_windows"] = texts, counts
+        contexts["block"], contexts["start"] = block.number, starts
         contexts["doc_id"] = block.doc_ids[np.searchsorted(block.texts.offsets, starts, side="right") - 1]
         return contexts
 

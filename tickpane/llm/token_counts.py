@@ -73,7 +73,8 @@ class _PieceCounter:
     def _cut(self, texts: Ragged) -> Words:
         utf8 = texts.values
         is_cut = np.zeros(len(utf8) + 1, bool)
-        is_cut[1:-2] = (utf8[1:-1] == ord(" ")) & (utf8[:-2] > ord(" ")) & (utf8[:-2] <= ord("~")) & (utf8[2:] > ord(" "))
+        before, here, after = utf8[:-2], utf8[1:-1], utf8[2:]
+        is_cut[1:-2] = (before > ord(" ")) & (before <= ord("~")) & (here == ord(" ")) & (after > ord(" "))
         is_cut[texts.offsets] = is_cut[texts.offsets - 1] = False
         is_cut = is_cut[:-1]
         alternating = np.logical_xor.accumulate(is_cut).view(np.uint8) + 1
