@@ -73,10 +73,12 @@ def test_moving_quantiles_of_a_symbol_that_is_condensed(spark, tmp_path):
 def test_moving_quantiles_depend_only_on_a_windows_own_ticks(spark):
     def burst(n_ticks, first_ms):
         time = F.timestamp_millis(first_ms + F.col("id") * 20 % 100_000).alias("event_time")
-        return spark.range(n_ticks).select(F.lit("A").alias("symbol"), time, (F.hash("id") % 1000 + 1000.0).alias("price"))
+        price = (F.hash("id") % 1000 + 1000.0).alias("price")
+        return spark.range(n_ticks).select(F.lit("A").alias("symbol"), time, price)
 
     quiet = burst(5000, 0)
-    before_the_flood = moving_quantiles(quiet.union(burst(250_000, 7_000_000))).where(F.unix_seconds("window_start") < 100)
+    with_flood = moving_quantiles(quiet.union(burst(250_000, 7_000_000)))
+    before_the_flood = with_flood.where(F.unix_seconds("window_start") < 100)
     assert_same_rows(before_the_flood, moving_quantiles(quiet))
 
 
@@ -223,7 +225,8 @@ def test_every_pattern_gets_its_nearest_earlier_one(spark, feed, memory, block_s
             FROM (SELECT *, unnest(range(minute + 1, minute + 6)) AS g FROM minute_closes) GROUP BY ALL
         ),
         paths AS (
-            SELECT symbol, g, list(level) OVER (PARTITION BY symbol ORDER BY g RANGE BETWEEN 0 PRECEDING AND 14 FOLLOWING) AS path
+            SELECT symbol, g,
+                   list(level) OVER (PARTITION BY symbol ORDER BY g RANGE BETWEEN 0 PRECEDING AND 14 FOLLOWING) AS path
             FROM levels
         ),
         patterns AS (

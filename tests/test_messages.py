@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 
@@ -193,7 +194,8 @@ def test_backfilled_statistics_messages_hold_every_window_of_the_archive(spark,
     for row in returned.toArrow().to_pylist():
         body = json.loads(row["msg_value"])
         assert (row["symbol"], row["start_text"]) == (body["symbol"], body["timestamp"])
-        written = {f"{kind}_{entry['window']}": entry.get(f"{kind}_price") for entry in body["windows"] for kind in ("avg", "std")}
+        numbers = itertools.product(body["windows"], ("avg", "std"))
+        written = {f"{kind}_{entry['window']}": entry.get(f"{kind}_price") for entry, kind in numbers}
         for name in returned.columns[2:-1]:
             assert comparable([row[name]]) == comparable([written.get(name) and float(written[name])])
 
@@ -221,7 +223,8 @@ def test_the_schema_audit_counts_every_value_by_path_and_type(spark):
 
 def test_blanking_usual_bodies_does_not_change_the_schema_audit(spark, medium_feed):
     padded = F.concat("msg_value", F.lit(b" "))
-    unusual = {name: topic.withColumn("msg_value", padded) for name, topic in Feed(spark, medium_feed).all_messages().items()}
+    topics = Feed(spark, medium_feed).all_messages()
+    unusual = {name: topic.withColumn("msg_value", padded) for name, topic in topics.items()}
     assert_same_rows(topic_schema_audit(spark, medium_feed), field_census(unusual))
 
 

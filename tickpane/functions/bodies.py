@@ -50,7 +50,8 @@ def decode_body(body: Column, fields: Fields) -> Column:
     as_they_are = {name: "VARIANT" if isinstance(kind, str) else "ARRAY<VARIANT>" for name, kind in fields.items()}
 
     def typed(values: Column) -> Column:
-        return F.when(values.isNotNull(), F.struct(*[_typed(values[name], fields[name]).alias(name) for name in fields]))
+        members = [_typed(values[name], kind).alias(name) for name, kind in fields.items()]
+        return F.when(values.isNotNull(), F.struct(*members))
 
     # A variant holds -0.0 as a decimal, which has no sign, unless it is spelled with an exponent.
     text = F.regexp_replace(F.try_validate_utf8(body.cast("string")), r'-0\.0(?<=\w": ?-0\.0)(?=[,}])', "-0e0")

@@ -209,7 +209,9 @@ def latest_prices(
     return start_latest_prices(_archive(spark, ticks).stream(max_bytes=max_bytes), output, run)
 
 
-def latest_stats(spark: SparkSession, stats: str, output: str, run: Run, max_bytes: int = BATCH_BYTES) -> StreamingQuery:
+def latest_stats(
+    spark: SparkSession, stats: str, output: str, run: Run, max_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Keep a table with each window's last published revision."""
     return start_latest_stats(open_topic(spark, stats), output, run, max_bytes)
 

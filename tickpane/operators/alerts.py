@@ -65,7 +65,8 @@ def alarm_quality(
     used, pane = plausible_ticks(ticks), bucket_number("event_time", windows.slide).alias("pane")
     reviewed = staged(used.join(verdicts, "tick_id").select("symbol", pane, "price", "verdict"), "reviewed-ticks")
     wanted = reviewed.select("symbol", "pane", F.lit(True).alias("wanted")).distinct()
-    panes = pane_moments(used, windows.slide, F.lit(False).alias("wanted")).unionByName(wanted, allowMissingColumns=True)
+    priced = pane_moments(used, windows.slide, F.lit(False).alias("wanted"))
+    panes = priced.unionByName(wanted, allowMissingColumns=True)
     cases = one_row_per_label(reviewed.join(windows_at(panes, windows.behind), ["pane", "symbol"]), windows.labels)
 
     size = for_threshold(F.abs(zscore_within(F.col("price"), F.col("moments"))))

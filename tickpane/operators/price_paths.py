@@ -36,7 +36,8 @@ def price_context(documents: DataFrame, ticks: DataFrame, labels: Sequence[str]
 
     in_order, price = F.struct("event_time", "tick_id", "price"), F.col("price")
     low, high = F.struct(price, "event_time"), F.struct((-price).alias("negated"), "event_time")
-    singles = plausible_ticks(ticks).withColumns({"n": F.lit(1), "first": in_order, "last": in_order, "low": low, "high": high})
+    own_summary = {"n": F.lit(1), "first": in_order, "last": in_order, "low": low, "high": high}
+    singles = plausible_ticks(ticks).withColumns(own_summary)
     combiners = {"n": F.sum, "first": F.min, "last": F.max, "low": F.min, "high": F.min}
     summary = [combine(name).alias(name) for name, combine in combiners.items()]
 
@@ -62,7 +63,11 @@ def price_context(documents: DataFrame, ticks: DataFrame, labels: Sequence[str]
 
 
 def pattern_novelty(
-    ticks: DataFrame, length: int = 15, max_age: int = 5, memory: int = MINUTES_PER_DAY, block_size: int = 8 * MINUTES_PER_DAY
+    ticks: DataFrame,
+    length: int = 15,
+    max_age: int = 5,
+    memory: int = MINUTES_PER_DAY,
+    block_size: int = 8 * MINUTES_PER_DAY,
 ) -> DataFrame:
     """Each pattern's distance from the symbol's most similar earlier one: a left matrix profile (Yeh et al., 2016).
 

@@ -80,7 +80,8 @@ def score_messages(rows: DataFrame, max_ticks: int | None = None) -> DataFrame:
         )
 
     def pairs_with(revision: Column) -> Column:
-        return _flat_map(revision["windows"], lambda entry: F.transform("ticks", lambda tick: pair(tick, revision, entry)))
+        entries = revision["windows"]
+        return _flat_map(entries, lambda entry: F.transform("ticks", lambda tick: pair(tick, revision, entry)))
 
     different = F.sort_array(_flat_map(F.col("revisions"), pairs_with))
     zscores = _flat_map(different, lambda one: F.array_repeat(one["scored"], one["copies"])).alias("zscores")
@@ -148,11 +149,12 @@ def scores_as_of_arrival(
 def _in_parts(rows: DataFrame, max_ticks: int) -> DataFrame:
     """Number each time's ticks by price, and divide a price's ``copies`` among its parts. Lists get no part."""
     is_tick, end, part = F.isnull("windows"), F.col("end"), F.col("part")
+    ticks_so_far = F.sum(F.when(is_tick, F.col("copies"))).over(Window.partitionBy(_INSTANT).orderBy("price"))
     start = end - F.col("copies")
     parts = F.when(is_tick, F.sequence(floor_div(start, max_ticks), floor_div(end - 1, max_ticks)))
     share = F.least(end, (part + 1) * max_ticks) - F.greatest(start, part * max_ticks)
     return (
-        rows.withColumn("end", F.sum(F.when(is_tick, F.col("copies"))).over(Window.partitionBy(_INSTANT).orderBy("price")))
+        rows.withColumn("end", ticks_so_far)
         .withColumn("part", F.explode_outer(parts))
         .withColumn("copies", F.when(is_tick, share).otherwise(F.col("copies")))
     )

@@ -29,6 +29,7 @@ def corrected_windows(stored: DataFrame, late: DataFrame) -> DataFrame:
     key = ["window_start", "symbol", "window_label"]
     pairs = late.alias("late").join(stored.alias("stored"), key, "left")
     n_late = (F.coalesce("stored.n_late", F.lit(0)) + F.col("late.n_ticks")).alias("n_late")
-    sides = pairs.select(*key, "late.window_end", n_late, summary("stored").alias("before"), summary("late").alias("added"))
+    summaries = summary("stored").alias("before"), summary("late").alias("added")
+    sides = pairs.select(*key, "late.window_end", n_late, *summaries)
     both = sides.withColumn("moments", merged(F.col("before"), F.col("added")))
     return both.select(*key, "window_end", *statistics(F.col("moments")), "n_late")

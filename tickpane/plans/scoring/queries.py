@@ -43,12 +43,13 @@ def application_live_loop(spark: SparkSession, data_dir: str, delivery: timedelt
 
     Every delivery revises the windows that it touches, and the running join drops the revisions that come late.
     """
+    recorded = Feed(spark, data_dir).quote_responses.read()
     replay = Replay(spark, "live-application", Mode.LIVE, interval=250 * MILLISECOND)
     responses = ParquetSource(spark, replay.inbox(), schemas.QUOTE_RESPONSES).stream()
     topics, store = Topics(*map(replay.topic, ("prices", "stats", "scores"))), ParquetScoreStore(spark, replay.output)
     stages = start_application(responses, topics, store, f"{replay.folder}/quarantine", replay.run, emit=Emit.UPDATES)
     with running(stages):
-        for _ in replay.deliveries(Feed(spark, data_dir).quote_responses.read(), bucket_number("received_at", delivery)):
+        for _ in replay.deliveries(recorded, bucket_number("received_at", delivery)):
             for stage in stages:
                 stage.processAllAvailable()
         drain_application(spark, stages, replay.run)

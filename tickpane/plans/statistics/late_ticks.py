@@ -52,7 +52,8 @@ class RepairableStats:
             return
         hours = [bucket_number(time, HOUR) for time in (F.col("event_time") - self._windows.longest, "event_time")]
         touched = staged(new.select("symbol", F.explode(F.sequence(*hours)).alias("hour")).distinct(), "touched-hours")
-        nearby = self.read().withColumn("hour", bucket_number("window_start", HOUR)).join(touched, ["hour", "symbol"], "semi")
+        stored = self.read().withColumn("hour", bucket_number("window_start", HOUR))
+        nearby = stored.join(touched, ["hour", "symbol"], "semi")
 
         draft = f"_history/{history}/draft-{uuid.uuid4().hex}"
         write_parquet(corrected_windows(nearby, moving_stats(new, self._windows)), f"{self._path}/{draft}/windows")

@@ -41,7 +41,8 @@ def start_alerts(
     no alert; :func:`start_late_ticks` records those. ``lanes`` spreads the ticks of one symbol and pane.
     """
     spark, windows = _usable_ticks(prices).sparkSession, Windows((duration_text(rule.baseline),))
-    closing, checking, baselines_path = run.stage("baselines"), run.stage("alerts"), f"{run.checkpoint}/closed-baselines"
+    closing, checking = run.stage("baselines"), run.stage("alerts")
+    baselines_path = f"{run.checkpoint}/closed-baselines"
     closed = streamed_windows(_usable_ticks(prices), closing, windows, lateness + SLIDE, Emit.CLOSED)
     baseline_query = closing.append_to(window_rows(closed, windows), baselines_path)
 
