@@ -9,18 +9,18 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a ready-made query, or None if its result is not fixed exactly."""
-    source = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_shared_steps(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
 def with_shared_steps(statement: str) -> str:
     """``statement`` preceded by the shared steps that it uses, directly or through other steps."""
-    steps = (resources.files(__package__) / "shared_steps.sql").read_text(encoding="utf-8").strip().split("\n\n")
+    steps = Path(__file__).with_name("shared_steps.sql").read_text(encoding="utf-8").strip().split("\n\n")
     needed: list[str] = []
     for step in reversed(steps):
         name = re.search(r"^\w+", step, re.MULTILINE)[0]
