@@ -7,6 +7,7 @@ that recurs in a task is encoded once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import repeat
 from pathlib import Path
@@ -46,6 +47,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, batch_bytes: int = 4 * ME
         raise ValueError(f"the tokens of {tokenizer_path} depend on neighbouring words")
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
+        # A task owns one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         counter = _PieceCounter(load(definition), keeps_space)
         for texts in map(Ragged.of_bytes, batches):
             yield [texts.lengths(), counter.totals(texts)]
