@@ -15,9 +15,10 @@ LANES = 64
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Inner join with a table of one row per ``key``, whose column ``count`` says how many ``rows`` have it.
 
-    The ``FREQUENT_KEYS`` most frequent keys are broadcast, so their rows are never shuffled.
+    Keys that hold more than one row in ``FREQUENT_KEYS`` are broadcast, so their rows are never shuffled. There
+    can only be fewer than that many.
     """
-    frequent = F.broadcast(table.orderBy(F.desc(count), key).limit(FREQUENT_KEYS))
+    frequent = F.broadcast(table.where(F.col(count) * FREQUENT_KEYS > table.agg(F.sum(count)).scalar()))
     return rows.join(frequent, key).unionByName(rows.join(frequent, key, "anti").join(table, key))
 
 
