@@ -113,6 +113,7 @@ def application(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.CLOSED,
+    max_messages: int | None = None,
     collection_prefix: str = COLLECTION_PREFIX,
     id_columns: tuple[str, ...] = ID_COLUMNS,
 ) -> list[StreamingQuery]:
@@ -121,7 +122,7 @@ def application(
     # A stage may well have published before the next one starts.
     topics = Topics(*[open_topic(spark, address, create=True, start="earliest") for address in (prices, stats, scores)])
     collections = open_score_store(spark, store, collection_prefix, id_columns)
-    return start_application(landed, topics, collections, quarantine, run, windows, lateness, emit)
+    return start_application(landed, topics, collections, quarantine, run, windows, lateness, emit, max_messages)
 
 
 def closed_windows(

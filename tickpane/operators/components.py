@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
-    least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
+    # Spark can split a hub's links over several tasks only if the other side is a plain table.
+    least = staged(links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root"), "least")
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -22,6 +23,7 @@ from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.topics import FolderTopic, Topic
 from tickpane.streaming.alerts import start_alerts
 from tickpane.streaming.application import Topics, drain_application, start_application
+from tickpane.streaming.load import LIVE_BATCH_MESSAGES
 from tickpane.streaming.runtime import TRIGGER_INTERVAL, Mode, await_trigger, running
 from tickpane.streaming.scores import JoinLimits, start_final_scores, start_pair_log, start_scores, start_unscored_ticks
 from tickpane.streaming.statistics import start_statistics
@@ -47,7 +49,11 @@ def application_live_loop(spark: SparkSession, data_dir: str, delivery: timedelt
     replay = Replay(spark, "live-application", Mode.LIVE, interval=250 * MILLISECOND)
     responses = ParquetSource(spark, replay.inbox(), schemas.QUOTE_RESPONSES).stream()
     topics, store = Topics(*map(replay.topic, ("prices", "stats", "scores"))), ParquetScoreStore(spark, replay.output)
-    stages = start_application(responses, topics, store, f"{replay.folder}/quarantine", replay.run, emit=Emit.UPDATES)
+    # A delivery stands for many live triggers, and the load may take as much as it would in all of them.
+    max_messages = LIVE_BATCH_MESSAGES * math.ceil(delivery / TRIGGER_INTERVAL)
+    stages = start_application(
+        responses, topics, store, f"{replay.folder}/rejects", replay.run, emit=Emit.UPDATES, max_messages=max_messages
+    )
     with running(stages):
         for _ in replay.deliveries(recorded, bucket_number("received_at", delivery)):
             for stage in stages:

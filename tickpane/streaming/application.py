@@ -42,6 +42,7 @@ def start_application(
     windows: Windows = STANDARD_WINDOWS,
     lateness: timedelta = STATS_LATENESS,
     emit: Emit = Emit.CLOSED,
+    max_messages: int | None = None,
 ) -> list[StreamingQuery]:
     """Take the stream ``responses`` all the way into ``store``. Each stage has its own checkpoint.
 
@@ -59,7 +60,7 @@ def start_application(
         start_ingest(responses, prices, quarantine, ingesting),
         start_statistics(prices, stats, averaging, windows, lateness, emit),
         start_scores(prices, stats, scores, scoring, limits, max_ticks),
-        start_load(scores, store, loading, windows.labels),
+        start_load(scores, store, loading, windows.labels, max_messages),
     ]
 
 
