@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpane.llm.batches import MEGABYTE, annotate, by_bytes, text_or_empty
+from tickpane.llm.hashing import bucket_of, mixed
 from tickpane.llm.ragged import Ragged, Words, ranges
-from tickpane.llm.scripts import N_SCRIPTS, Alphabet, bucket_of, mixed, unicode_alphabet
+from tickpane.llm.scripts import N_SCRIPTS, Alphabet, unicode_alphabet
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4

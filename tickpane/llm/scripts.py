@@ -37,7 +37,6 @@ SCRIPT_RANGES = {
 }
 OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
 N_SCRIPTS = OTHER_SCRIPT + 1
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Alphabet:
@@ -65,17 +64,6 @@ def unicode_alphabet() -> Alphabet:
     return Alphabet()
 
 
-def mixed(hashes: np.ndarray, more: np.ndarray | int) -> np.ndarray:
-    """64-bit hashes that also depend on ``more``."""
-    product = (hashes + np.asarray(more).astype(np.uint64)) * _GOLDEN_RATIO
-    return product ^ (product >> np.uint64(29))
-
-
-def bucket_of(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Which of ``2 ** bits`` buckets each hash falls into."""
-    return ((hashes * _GOLDEN_RATIO) >> np.uint64(64 - bits)).view(np.int64)
-
-
 def _code_points_matching(pattern: str) -> np.ndarray:
     every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     matches = np.zeros(len(every_character), bool)
