@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, recorded, with_clashes
 from tickpane.llm import queries
 from tickpane.llm.suffix_arrays import SuffixSampling
-from tickpane.llm.suffix_dedup import SuffixIndex, remove_repeats
+from tickpane.llm.suffix_dedup import TEXT_PER_BUCKET, SuffixIndex, remove_repeats
 
 
 def spans_of(mask: bytearray) -> list[dict]:
@@ -46,13 +46,15 @@ def test_exactly_the_bytes_of_earlier_strings_are_removed(spark, odd_corpus):
         }
 
 
-@pytest.mark.parametrize("sampling", [SuffixSampling(50), SuffixSampling(50, crowd=3), SuffixSampling(11, crowd=40)])
-def test_levels_merge_geometrically_and_no_match_is_lost(spark, tmp_path, sampling):
+@pytest.mark.parametrize(
+    "sampling, fan_out", [(SuffixSampling(50), 2), (SuffixSampling(50, crowd=3), 8), (SuffixSampling(11, crowd=40), 8)]
+)
+def test_levels_merge_geometrically_and_no_match_is_lost_on_any_route(spark, tmp_path, sampling, fan_out):
     texts = [text.ljust(400, ".") for text in patchwork(sampling.crowd, 200)]
     ids = random.Random(0).sample(range(-100, 100), 200)
     levels = []
     for start in range(0, 200, 50):
-        index = SuffixIndex(spark, str(tmp_path), 0, sampling, block_bytes=3000)
+        index = SuffixIndex(spark, str(tmp_path), 7 * TEXT_PER_BUCKET, sampling, block_bytes=3000, fan_out=fan_out)
         index.add(documents(spark, texts[start : start + 50], ids[start : start + 50]))
         levels.append(len(index.level_sizes))
     assert levels == [1, 1, 2, 1]

@@ -6,12 +6,70 @@ A suffix takes about a dozen bytes this way, and several times that as a Spark r
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tickpane.llm.batches import MEGABYTE, even_slices
+from tickpane.llm.hashing import bucket_of, mixed
 
 PARCEL = "kind string, key bigint, n_records int, payload binary"
 _SCHEMA = pa.schema({"kind": pa.string(), "key": pa.int64(), "n_records": pa.int32(), "payload": pa.binary()})
+_RELAYED_AT_ONCE = 32 * MEGABYTE
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way by which records of one kind reach about ``n_keys`` destinations.
+
+    If every sender wrote to every destination, parcels would shrink to single records as the data grows. So a sender
+    makes at most ``fan_out`` of them. With more destinations than that, parcels travel over relays, each of which
+    pools those of many senders and divides them ``fan_out`` times more finely.
+    """
+
+    kind: str
+    dtype: np.dtype
+    n_keys: int
+    fan_out: int
+
+    def send(self, records: np.ndarray, keys: np.ndarray) -> pa.Table:
+        """In a task: the parcels for the first leg."""
+        if self.n_keys <= self.fan_out:
+            return pack(self.kind, records, keys)
+        addressed = np.empty(len(records), self._addressed_type)
+        addressed[list(self.dtype.names)], addressed["key"] = records, keys
+        return self._divided(addressed, self.fan_out)
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """What was sent, as parcels under their final keys. Those of other kinds pass unchanged."""
+        n_ways = self.fan_out
+        while n_ways < self.n_keys:
+            n_ways *= self.fan_out
+            parcels = self._relayed(parcels, n_ways)
+        return parcels
+
+    @property
+    def _addressed_type(self) -> np.dtype:
+        return np.dtype([*self.dtype.descr, ("key", "<i8")])
+
+    def _relayed(self, parcels: DataFrame, n_ways: int) -> DataFrame:
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pc.not_equal(batch["kind"], self.kind)).cast(_SCHEMA)
+                own = batch.filter(pc.equal(batch["kind"], self.kind))
+                for start, end in even_slices(own["n_records"].to_numpy(), _RELAYED_AT_ONCE // self.dtype.itemsize):
+                    yield from self._divided(unpack(own[start:end], self._addressed_type), n_ways).to_batches()
+
+        pooled = parcels.select(_SCHEMA.names).hint("rebalance", "key").sortWithinPartitions("key")
+        return pooled.mapInArrow(relay, PARCEL)
+
+    def _divided(self, addressed: np.ndarray, n_ways: int) -> pa.Table:
+        if n_ways >= self.n_keys:
+            return pack(self.kind, addressed[list(self.dtype.names)].astype(self.dtype), addressed["key"])
+        return pack(self.kind, addressed, bucket_of(mixed(addressed["key"].astype(np.uint64), 1), 40) % n_ways)
 
 
 def pack(kind: str, records: np.ndarray, keys: np.ndarray | int) -> pa.Table:
@@ -24,7 +82,7 @@ def pack(kind: str, records: np.ndarray, keys: np.ndarray | int) -> pa.Table:
     return pa.table([[kind] * len(parts), different, list(map(len, parts)), payloads], _SCHEMA)
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """The records of all parcels, one parcel after the other."""
     counts = parcels["n_records"].to_pylist()
     records = np.empty(sum(counts), dtype)

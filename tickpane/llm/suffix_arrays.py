@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tickpane.llm.batches import even_slices
+from tickpane.llm.hashing import WORD_BYTES, bucket_of, hash_slices, hash_strings
 from tickpane.llm.ragged import Ragged, dense_ids, ranges
 
 # A suffix whose head occurs more than once in the index, with the number of those occurrences.
@@ -22,8 +23,6 @@ MATCH = np.dtype([("position", "<i4"), ("copies", "<i8")])
 VERDICT = np.dtype([("start", "<i4"), ("n_windows", "<i4"), ("like", "<i4")])
 CERTAIN = -1
 
-_WORD = 8
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _WINDOWS_AT_ONCE = 1 << 16
 _COMPARED_AT_ONCE = 1 << 19
@@ -50,13 +49,13 @@ class SuffixSampling:
     crowd: int = 2048
 
     def __post_init__(self) -> None:
-        if self.length < _WORD:
-            raise ValueError(f"matches must be at least {_WORD} bytes long")
+        if self.length < WORD_BYTES:
+            raise ValueError(f"matches must be at least {WORD_BYTES} bytes long")
 
     @property
     def head_length(self) -> int:
         """The depth to which suffixes are sorted."""
-        return max(_WORD, self.length * 2 // 5)
+        return max(WORD_BYTES, self.length * 2 // 5)
 
     @property
     def heads_per_window(self) -> int:
@@ -119,7 +118,7 @@ class SuffixSampling:
         doc_ids = np.repeat(contexts["doc_id"], counts)
 
         # Equal windows begin alike, so comparing them in portions by their beginning bounds the memory.
-        portions = (hash_strings(_substrings(text, places, _WORD)) >> np.uint64(56)).astype(np.uint8)
+        portions = bucket_of(hash_strings(_substrings(text, places, WORD_BYTES)), 8).astype(np.uint8)
         by_portion = Ragged.of_owners(np.arange(len(places)), portions, 256)
         repeated = np.zeros(len(places), bool)
         for first, end in even_slices(by_portion.lengths(), _COMPARED_AT_ONCE):
@@ -149,7 +148,7 @@ class SuffixSampling:
         elected_from_one = np.zeros(len(text), np.int32)
         for start in range(0, len(text) - self.length + 1, _WINDOWS_AT_ONCE):
             part = text[start : start + _WINDOWS_AT_ONCE + self.length - 1]
-            ballots = _hash_rows(part, len(part) - self.head_length + 1, 1, self.head_length) & ~_LOW_HALF
+            ballots = hash_slices(part, len(part) - self.head_length + 1, 1, self.head_length) & ~_LOW_HALF
             ballots |= np.arange(start + 1, start + 1 + len(ballots), dtype=np.uint64)
             winners = _sliding(np.minimum, ballots, self.heads_per_window)
             elected_from_one[start : start + len(winners)] = winners & _LOW_HALF
@@ -188,21 +187,6 @@ def merge_scan(suffixes: np.ndarray, is_new: np.ndarray) -> tuple[np.ndarray, np
     return order, matches, suffixes["block"][members.values]
 
 
-def hash_strings(strings: np.ndarray) -> np.ndarray:
-    """64-bit hashes of fixed-width strings of at least eight bytes. The high bits are the good ones."""
-    content = np.ascontiguousarray(strings).view(np.uint8)
-    hashes = _hash_rows(content, len(strings), strings.itemsize, strings.itemsize)
-    return (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER
-
-
-def _hash_rows(content: np.ndarray, n_rows: int, stride: int, width: int) -> np.ndarray:
-    hashes = np.zeros(n_rows, np.uint64)
-    for offset in (*range(0, width - _WORD, _WORD), width - _WORD) if n_rows else ():
-        hashes ^= np.ndarray(n_rows, "<u8", content, offset, (stride,))
-        hashes *= _MULTIPLIER
-    return hashes
-
-
 def _settle_copies(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of a block's contexts lead their equals, and verdicts for the rest."""
     counts, starts = contexts["n_windows"], contexts["start"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import count, pairwise
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickpane.llm.batches import MEGABYTE, even_slices
-from tickpane.llm.parcels import PARCEL, pack, unpack
+from tickpane.llm.hashing import bucket_of, hash_strings
+from tickpane.llm.parcels import PARCEL, Route, pack, unpack
 from tickpane.llm.ragged import Ragged
-from tickpane.llm.suffix_arrays import MATCH, VERDICT, Block, SuffixSampling, hash_strings, merge_scan
+from tickpane.llm.suffix_arrays import MATCH, VERDICT, Block, SuffixSampling, merge_scan
 from tickpane.llm.versions import Versions
 from tickpane.session import settings
 from tickpane.sources.files import Files
@@ -34,13 +36,14 @@ from tickpane.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 6 * MEGABYTE
 TEXT_PER_BUCKET = 8 * MEGABYTE
+FAN_OUT = 512
 # A level of at most this many times the new bytes counts as being of their size.
 ABOUT_EQUAL = 1.5
 
 RESULT = "n_bytes bigint, removed_spans array<struct<start: int, end: int>>, kept binary"
 _BLOCK = "key bigint, documents binary"
 _NEW, _MERGING, _STANDING = "new", "merging", "standing"
-_SUFFIXES, _MATCHES, _CONTEXTS, _VERDICTS = "suffixes", "matches", "contexts", "verdicts"
+_SUFFIXES, _MATCHES, _SETTLED = "suffixes", "matches", "settled"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LARGE_COMPRESSED_ROWS = {
     "compression": "none",
@@ -69,9 +72,9 @@ def remove_repeats(
 class SuffixIndex:
     """The index in ``folder``, as it was left or else a new one. A folder has one writer at a time.
 
-    ``expected_bytes``, the text that the index will hold in the end, fixes its number of buckets; for an existing
-    index it is ignored. Everything is written to the folder, so no work is lost with an executor, and a batch that
-    fails half-way leaves the index as it was.
+    ``expected_bytes``, the text that the index will hold in the end, fixes its number of buckets; an existing index
+    keeps its own, and its ``fan_out``. Everything is written to the folder, so no work is lost with an executor,
+    and a batch that fails half-way leaves the index as it was.
     """
 
     def __init__(
@@ -81,15 +84,17 @@ class SuffixIndex:
         expected_bytes: int,
         sampling: SuffixSampling = SuffixSampling(50),
         block_bytes: int = BLOCK_BYTES,
+        fan_out: int = FAN_OUT,
     ) -> None:
-        self._spark, self._folder, self._sampling, self._block_bytes = spark, folder, sampling, block_bytes
+        self._spark, self._folder, self._block_bytes = spark, folder, block_bytes
         self._manifests = Versions(spark, folder, "manifest")
         self._made_here: set[str] = set()
         n_buckets = max(spark.sparkContext.defaultParallelism, -(-expected_bytes // TEXT_PER_BUCKET))
-        empty = {"version": 0, "length": sampling.length, "n_buckets": n_buckets, "batches": [], "levels": []}
-        self._manifest = self._manifests.read() or empty
+        shape = {"length": sampling.length, "n_buckets": n_buckets, "fan_out": fan_out}
+        self._manifest = self._manifests.read() or shape | {"version": 0, "batches": [], "levels": []}
         if self._manifest["length"] != sampling.length:
             raise ValueError(f"the index in {folder} finds matches of {self._manifest['length']} bytes")
+        self._passes = _Passes(sampling, self._manifest["n_buckets"], self._manifest["fan_out"])
 
     @property
     def level_sizes(self) -> list[int]:
@@ -110,12 +115,12 @@ class SuffixIndex:
         while standing and standing[-1]["size"] <= ABOUT_EQUAL * size:
             merging.append(standing.pop())
             size += merging[-1]["size"]
-        arrays = _suffix_arrays(self._blocks([name]), self._sampling, self._manifest["n_buckets"])
+        arrays = self._passes.suffix_arrays(self._blocks([name]))
         for role, levels in ((_MERGING, merging), (_STANDING, standing)):
             if levels:
                 stored = self._parcels([level["name"] for level in levels], _SUFFIXES)
                 arrays = arrays.unionByName(stored.withColumn("kind", F.lit(role)))
-        self._write(_merge_scanned(arrays, self._sampling), f"{name}/arrays", "kind")
+        self._write(self._passes.merge_scanned(arrays), f"{name}/arrays", "kind")
 
         levels = [*standing, {"name": name, "size": size}]
         self._commit(batches=[*batches, name], levels=levels, schema=docs.schema.toNullable().jsonValue())
@@ -138,15 +143,15 @@ class SuffixIndex:
         A null text has no bytes and stays null. Rows with one id do not remove from each other, and a null id
         counts as the greatest. All batches must have the same columns.
         """
-        batches, sampling = self._manifest["batches"], self._sampling
+        batches = self._manifest["batches"]
         if first_batch >= len(batches):
             raise ValueError(f"the index in {self._folder} has no batch {first_batch}")
         matches = self._parcels(batches[first_batch:], _MATCHES)
         verdicts = f"verdicts-{uuid.uuid4().hex}"
-        self._write(_extended(self._blocks(batches), matches, sampling, self._manifest["n_buckets"]), verdicts)
+        self._write(self._passes.extended(self._blocks(batches), matches), verdicts)
         schema = StructType.fromJson(self._manifest["schema"])
         wanted = self._read(PARCEL, [verdicts]).where(F.col("key") >= _first_key(first_batch))
-        return _trimmed(self._blocks(batches[first_batch:]), wanted, sampling, schema, whole_characters)
+        return self._passes.trimmed(self._blocks(batches[first_batch:]), wanted, schema, whole_characters)
 
     def _blocks(self, batches: Sequence[str]) -> DataFrame:
         return self._read(_BLOCK, [f"{batch}/blocks" for batch in batches])
@@ -155,7 +160,7 @@ class SuffixIndex:
         names = [f"{batch}/arrays/kind={kind}" for batch in batches]
         for name in names:
             Files(self._spark, self._folder).ensure_folder(name)
-        return self._read(PARCEL, names)
+        return self._read(PARCEL, names).withColumn("kind", F.lit(kind))
 
     def _read(self, schema: str, names: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{name}" for name in names))
@@ -174,6 +179,85 @@ class SuffixIndex:
             Files(self._spark, self._folder).discard(f"{name}/arrays/kind={_SUFFIXES}")
 
 
+@dataclass(frozen=True)
+class _Passes:
+    """The Spark stages of an index. They alternate between blocks and buckets, of which there are about as many."""
+
+    sampling: SuffixSampling
+    n_buckets: int
+    fan_out: int
+
+    def suffix_arrays(self, blocks: DataFrame) -> DataFrame:
+        """Each block's suffix array, in parcels by bucket."""
+        route = self._route(_NEW, self.sampling.suffix_type)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stored in (batch[row:] for batch in batches for row in range(len(batch))):
+                suffixes = self.sampling.suffix_array(_opened(stored)[0])
+                yield from route.send(suffixes, self._buckets(hash_strings(suffixes["head"]))).to_batches()
+
+        return route.delivered(blocks.mapInArrow(build, PARCEL))
+
+    def merge_scanned(self, arrays: DataFrame) -> DataFrame:
+        """Per bucket, the new level's suffix array, and the matches on their way to their blocks."""
+        route = self._route(_MATCHES, MATCH)
+
+        def scan(parcels: pa.Table) -> pa.Table:
+            def has_role(role: str) -> np.ndarray:
+                return np.repeat(pc.equal(parcels["kind"], role).to_numpy(), parcels["n_records"].to_numpy())
+
+            suffixes = unpack(parcels, self.sampling.suffix_type)
+            order, matches, blocks = merge_scan(suffixes, has_role(_NEW))
+            level = pack(_SUFFIXES, suffixes.take(order[~has_role(_STANDING)[order]]), parcels["key"][0].as_py())
+            return pa.concat_tables([level, route.send(matches, blocks)])
+
+        return arrays.groupBy("key").applyInArrow(scan, PARCEL)
+
+    def extended(self, blocks: DataFrame, matches: DataFrame) -> DataFrame:
+        """Fetch the text around matched suffixes, compare it, and deliver the verdicts to their blocks."""
+        outward, homeward = self._route("contexts", self.sampling.context_type), self._route("verdicts", VERDICT)
+
+        def fetch(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            block, _ = _opened(stored)
+            contexts, meeting_points, verdicts = self.sampling.contexts(block, unpack(parcels, MATCH))
+            undecided = outward.send(contexts, self._buckets(meeting_points))
+            return pa.concat_tables([undecided, pack(_SETTLED, verdicts, block.number)])
+
+        def compare(parcels: pa.Table) -> pa.Table:
+            if parcels["kind"][0].as_py() == _SETTLED:
+                return parcels
+            return homeward.send(*self.sampling.compare(unpack(parcels, outward.dtype)))
+
+        by_block = self._route(_MATCHES, MATCH).delivered(matches).groupBy("key")
+        fetched = outward.delivered(blocks.groupBy("key").cogroup(by_block).applyInArrow(fetch, PARCEL))
+        return homeward.delivered(fetched.groupBy("kind", "key").applyInArrow(compare, PARCEL))
+
+    def trimmed(self, blocks: DataFrame, verdicts: DataFrame, schema: StructType, whole_characters: bool) -> DataFrame:
+        """The documents of ``blocks``, which have ``schema``, without the bytes that their verdicts cover."""
+        added = StructType.fromDDL(RESULT)
+        others = [field for field in schema if field.name.lower() not in ("text", *added.names)]
+        result = StructType([*others, *added])
+        arrow_schema = to_arrow_schema(result)
+
+        def trim(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            block, rows = _opened(stored)
+            texts = block.texts
+            covered = self.sampling.covered_bytes(len(texts.values), unpack(parcels, VERDICT))
+            removed = texts.holding(_in_whole_characters(texts, covered) if whole_characters else covered)
+            kept = Ragged.of_lengths(texts.values[~removed.values], texts.lengths() - removed.reduce()).to_binary()
+            columns = [texts.lengths(), _spans(removed), pc.if_else(rows["text"].is_valid(), kept, None)]
+            passed_on = [rows["others"].field(field.name) for field in others]
+            return pa.table([*passed_on, *columns], result.names).cast(arrow_schema)
+
+        return blocks.groupBy("key").cogroup(verdicts.groupBy("key")).applyInArrow(trim, result)
+
+    def _route(self, kind: str, dtype: np.dtype) -> Route:
+        return Route(kind, dtype, self.n_buckets, self.fan_out)
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return (bucket_of(hashes, 40) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+
+
 def _first_key(batch_number: int, partition: int = 0) -> int:
     """Blocks are numbered by batch, then by the partition that they were cut from."""
     return batch_number << 44 | partition << 20
@@ -209,71 +293,6 @@ def _opened(stored: pa.Table | pa.RecordBatch) -> tuple[Block, pa.RecordBatch]:
     return Block(stored["key"][0].as_py(), Ragged.of_bytes(rows["text"]), doc_ids), rows
 
 
-def _suffix_arrays(blocks: DataFrame, sampling: SuffixSampling, n_buckets: int) -> DataFrame:
-    """Each block's suffix array, as one sorted run per bucket."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stored in (batch[row:] for batch in batches for row in range(len(batch))):
-            suffixes = sampling.suffix_array(_opened(stored)[0])
-            yield from pack(_NEW, suffixes, _buckets(hash_strings(suffixes["head"]), n_buckets)).to_batches()
-
-    return blocks.mapInArrow(build, PARCEL)
-
-
-def _merge_scanned(arrays: DataFrame, sampling: SuffixSampling) -> DataFrame:
-    """Per bucket, the new level's suffix array, and the matches addressed to their blocks."""
-
-    def scan(parcels: pa.Table) -> pa.Table:
-        def has_role(role: str) -> np.ndarray:
-            return np.repeat(pc.equal(parcels["kind"], role).to_numpy(), parcels["n_records"].to_numpy())
-
-        suffixes = unpack(parcels, sampling.suffix_type)
-        order, matches, blocks = merge_scan(suffixes, has_role(_NEW))
-        level = suffixes.take(order[~has_role(_STANDING)[order]])
-        return pa.concat_tables([pack(_SUFFIXES, level, parcels["key"][0].as_py()), pack(_MATCHES, matches, blocks)])
-
-    return arrays.groupBy("key").applyInArrow(scan, PARCEL)
-
-
-def _extended(blocks: DataFrame, matches: DataFrame, sampling: SuffixSampling, n_buckets: int) -> DataFrame:
-    """Fetch the text around matched suffixes, compare it, and address the verdicts to their blocks."""
-
-    def fetch(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, _ = _opened(stored)
-        contexts, meeting_points, verdicts = sampling.contexts(block, unpack(parcels, MATCH))
-        undecided = pack(_CONTEXTS, contexts, _buckets(meeting_points, n_buckets))
-        return pa.concat_tables([undecided, pack(_VERDICTS, verdicts, block.number)])
-
-    def compare(parcels: pa.Table) -> pa.Table:
-        if parcels["kind"][0].as_py() == _VERDICTS:
-            return parcels
-        return pack(_VERDICTS, *sampling.compare(unpack(parcels, sampling.context_type)))
-
-    fetched = blocks.groupBy("key").cogroup(matches.groupBy("key")).applyInArrow(fetch, PARCEL)
-    return fetched.groupBy("kind", "key").applyInArrow(compare, PARCEL)
-
-
-def _trimmed(
-    blocks: DataFrame, verdicts: DataFrame, sampling: SuffixSampling, schema: StructType, whole_characters: bool
-) -> DataFrame:
-    added = StructType.fromDDL(RESULT)
-    others = [field for field in schema if field.name.lower() not in ("text", *added.names)]
-    result = StructType([*others, *added])
-    arrow_schema = to_arrow_schema(result)
-
-    def trim(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-        block, rows = _opened(stored)
-        texts = block.texts
-        covered = sampling.covered_bytes(len(texts.values), unpack(parcels, VERDICT))
-        removed = texts.holding(_in_whole_characters(texts, covered) if whole_characters else covered)
-        kept = Ragged.of_lengths(texts.values[~removed.values], texts.lengths() - removed.reduce()).to_binary()
-        columns = [texts.lengths(), _spans(removed), pc.if_else(rows["text"].is_valid(), kept, None)]
-        passed_on = [rows["others"].field(field.name) for field in others]
-        return pa.table([*passed_on, *columns], result.names).cast(arrow_schema)
-
-    return blocks.groupBy("key").cogroup(verdicts.groupBy("key")).applyInArrow(trim, result)
-
-
 def _in_whole_characters(texts: Ragged, covered: np.ndarray) -> np.ndarray:
     continues = np.append(texts.values >> 6 == 0b10, False)
     continues[texts.offsets] = False
@@ -290,7 +309,3 @@ def _spans(removed: Ragged) -> pa.Array:
     origins = np.repeat(removed.offsets[:-1], np.diff(offsets))
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.LargeListArray.from_arrays(offsets, spans)
-
-
-def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
