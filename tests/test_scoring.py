@@ -79,7 +79,7 @@ def test_any_series_can_stand_in_for_ticks(spark):
     assert values(ticks, "symbol", "price", "event_time") == [("7", 21.0, at(0.2))]
 
 
-def test_repairs_give_the_table_of_all_ticks_and_touch_only_their_hours(spark, tmp_path):
+def test_repairs_give_the_table_of_all_ticks_and_write_only_their_windows(spark, tmp_path):
     late = [("A", 7300, 50.0), ("NEW", 7400, 1.0), ("A", 7300, float("inf")), ("B", 20_000, 3.0)]
     ticks, windows = tick_table(spark, late + random_ticks(300, 0, 9000)), Windows(("30s", "1m"))
     table, number = RepairableStats(spark, str(tmp_path), windows), F.col("tick_id")
@@ -88,6 +88,9 @@ def test_repairs_give_the_table_of_all_ticks_and_touch_only_their_hours(spark, t
     for repair in ([0, 1], [2, 3], [0, 1]):
         table.merge_late(ticks.where(number.isin(repair)))
 
-    assert_same_rows(table.read().drop("n_late"), moving_stats(ticks, windows).drop("window_end"))
-    assert table.read().agg(F.sum("n_late")).first()[0] == 9 * len(late)
-    assert len({path.parent for path in before - visible_files(tmp_path)}) == 1
+    assert visible_files(tmp_path) == before
+    assert table.corrections().count() == 9 * 3
+    for _ in range(2):
+        assert_same_rows(table.read().drop("n_late"), moving_stats(ticks, windows))
+        assert table.read().agg(F.sum("n_late")).first()[0] == 9 * len(late)
+        table.compact()

@@ -175,10 +175,11 @@ def test_the_cooldown_outlasts_a_restart_and_refused_ticks_are_kept(spark, tmp_p
     jobs.alerts(spark, inbox.path, output, f"{tmp_path}/late", catch_up, lateness=10 * SECOND)
     assert values(spark.read.parquet(output), "symbol", "event_time") == [("A", at(15))]
 
-    inbox.send(tick_body("A", 35, 5000), tick_body("B", 29.9, 50), tick_body("B", 30, 5000))
+    later = [tick_body("A", 35, 5000), tick_body("B", 29.9, 50), tick_body("B", 30, 5000)]
+    inbox.land(arrow_table("tick_messages", [(offset, at(41), body) for offset, body in enumerate(later, 2**60)]))
     jobs.alerts(spark, inbox.path, output, f"{tmp_path}/late", drain, lateness=10 * SECOND)
-    assert values(spark.read.parquet(output), "symbol", "event_time") == [("A", at(15)), ("B", at(30))]
-    assert values(spark.read.parquet(f"{tmp_path}/late"), "symbol", "event_time") == [("B", at(29.9))]
+    assert values(spark.read.parquet(output), "msg_offset", "event_time") == [(20, at(15)), (2**60 + 2, at(30))]
+    assert values(spark.read.parquet(f"{tmp_path}/late"), "msg_offset", "event_time") == [(2**60 + 1, at(29.9))]
 
 
 @pytest.mark.parametrize(

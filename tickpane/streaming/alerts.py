@@ -29,6 +29,8 @@ from tickpane.streaming.window_state import Emit, pandas_time, streamed_windows
 from tickpane.windows import SLIDE, Windows, duration_text
 
 _LATE_TICK_GROUPS = 1024
+# Spark pads a stateful function's rows with nulls, for which pandas would turn plain integers into floats.
+_EXACT = {"msg_offset": object, "instant": object}
 
 
 def start_alerts(
@@ -64,7 +66,7 @@ def start_late_ticks(prices: Topic, path: str, run: Run, lateness: timedelta) ->
     def keep_late(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         checked_until = 1000 * state.getCurrentWatermarkMs() // pane_length * pane_length
         for ticks in arrivals:
-            yield ticks.loc[(ticks["instant"] < checked_until) & (checked_until > 0), columns]
+            yield ticks.loc[(ticks["instant"] < checked_until) & (checked_until > 0), columns].astype(_EXACT)
 
     ticks = _usable_ticks(prices).select("msg_offset", "symbol", "instant", "price")
     columns = ticks.columns
@@ -96,7 +98,7 @@ def _after_cooldown(breaches: DataFrame, rule: AlertRule) -> DataFrame:
         alerts = candidates.iloc[rule.raised(candidates["instant"].to_numpy(), state.get[0] if state.exists else None)]
         if len(alerts):
             state.update((int(alerts["instant"].iloc[-1]),))
-            yield alerts
+            yield alerts.astype(_EXACT)
 
     return breaches.groupBy("symbol").applyInPandasWithState(
         raise_alerts, breaches.schema, "last_alert BIGINT", "append", GroupStateTimeout.NoTimeout
