@@ -136,7 +136,12 @@ def latest_stats(
 
 def score_documents(messages: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """The documents that loading score messages leaves behind: the last score of each key."""
-    latest = latest_entries(routable(score_entries(messages), SCORE_KEY, labels), SCORE_KEY, ["zscore_price"])
+    return documents_of(decode_scores(messages), labels)
+
+
+def documents_of(decoded: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """:func:`score_documents` for messages that are decoded already."""
+    latest = latest_entries(routable(unnest(decoded, "zscores"), SCORE_KEY, labels), SCORE_KEY, ["zscore_price"])
     return latest.withColumn("doc_id", F.col("score_time"))
 
 

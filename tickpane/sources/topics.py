@@ -95,14 +95,18 @@ class FolderTopic:
         return messages if self.after is None else messages.where(F.col("msg_offset") > self.after)
 
     def portions(self, messages: DataFrame, max_messages: int | None) -> Iterator[DataFrame]:
-        if max_messages is None or messages.count() <= max_messages:
+        if max_messages is None:
             yield messages
             return
-        # The cache knows each block's range of offsets, so a portion reads only its own blocks.
-        with cached(messages.orderBy("msg_offset")) as ordered:
-            for first, last in _portion_bounds(ordered, max_messages):
-                portion = ordered.where(F.col("msg_offset").between(first, last))
-                yield portion.coalesce(1) if max_messages <= _MESSAGES_FOR_ONE_TASK else portion
+        with cached(messages):
+            if messages.count() <= max_messages:
+                yield messages
+                return
+            # The cache knows each block's range of offsets, so a portion reads only its own blocks.
+            with cached(messages.orderBy("msg_offset")) as ordered:
+                for first, last in _portion_bounds(ordered, max_messages):
+                    portion = ordered.where(F.col("msg_offset").between(first, last))
+                    yield portion.coalesce(1) if max_messages <= _MESSAGES_FOR_ONE_TASK else portion
 
     def publish(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         stamped = messages.select(F.current_timestamp().alias("arrived_at"), F.col("msg_value").cast("binary"))

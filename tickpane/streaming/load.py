@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
-from tickpane.operators.messages import score_documents
+from tickpane.operators.messages import decode_scores, documents_of
 from tickpane.sources.files import Files
 from tickpane.sources.parquet import BATCH_BYTES
 from tickpane.sources.score_stores import DOCUMENT_KEY, ParquetScoreStore, ScoreStore
@@ -86,11 +86,11 @@ def start_load(
     def load(messages: DataFrame, batch: BatchId) -> None:
         n_waiting = messages.count() if progress else None
         for portion in scores.portions(messages, max_messages):
-            documents = score_documents(portion, labels)
+            documents = documents_of(portion, labels)
             if progress:
                 n_waiting = progress.upsert(store, portion, documents, n_waiting)
             else:
                 store.upsert(documents)
 
     backlog = run.subscribe(scores, "scores", start).stream(max_messages, skip_missing=True, max_bytes=max_bytes)
-    return run.for_each_batch(backlog, load)
+    return run.for_each_batch(decode_scores(backlog), load)
