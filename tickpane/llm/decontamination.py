@@ -11,7 +11,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tickpane.llm.joins import BROADCAST_BYTES, join_measured
 from tickpane.sources.scratch import staged
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Anything but the ASCII characters that are no letter or digit. Java tests a list much faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _ROW_BYTES = 64
 # A text of under 2 GB, the most that Spark can hold, has fewer words than this many bits can count.
 _POSITION_BITS = 30
@@ -45,10 +45,18 @@ class _Winnowing:
         """Each k-gram's hash with its position in the low bits, so that the least one also tells where it is."""
 
         def ballot(at: Column) -> Column:
-            return F.shiftleft(F.xxhash64(*_run(words, at, self.gram_length)), _POSITION_BITS).bitwiseOR(at.cast("long"))
+            gram_hash = F.xxhash64(*_run(words, at, self.gram_length))
+            return F.shiftleft(gram_hash, _POSITION_BITS).bitwiseOR(at.cast("long"))
 
         return F.transform(_starts(words, self.gram_length), ballot)
 
+    def winners(self, ballots: Column) -> Column:
+        """The least ballot of every stretch, each once."""
+        width = self.grams_per_stretch
+        if width == 1:
+            return ballots
+        return F.array_distinct(F.transform(_starts(ballots, width), lambda at: F.least(*_run(ballots, at, width))))
+
 
 def contamination(
     docs: DataFrame,
@@ -79,7 +87,9 @@ def contamination(
     return report.withColumn("contaminated", _is_contaminated(min_percent))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_length: int = 13, min_percent: int = 5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_length: int = 13, min_percent: int = 5
+) -> DataFrame:
     """The rows of ``docs`` that :func:`contamination` does not call contaminated."""
     hits = _hits(docs, benchmark, window_length, BROADCAST_BYTES)
     rejected = staged(hits.where(_is_contaminated(min_percent)).select("doc"), "contaminated")
@@ -97,7 +107,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_length: int, broadcast_b
 
     schemes = _schemes(window_length)
     needed = [scheme for scheme in schemes if any(scheme.shortest <= length <= scheme.longest for length in sizes)]
-    fingerprints = _document_fingerprints(docs, needed or schemes[:1])
+    fingerprints = _document_fingerprints(docs, needed or schemes[:1], full=schemes[0])
     doc = F.col("doc")
     met = join_measured(fingerprints, placed, "fingerprint", 2 * _ROW_BYTES * placed.count(), doc, broadcast_bytes)
     items = windows.select("window", "item_id")
@@ -139,32 +149,24 @@ def _benchmark_windows(benchmark: DataFrame, window_length: int) -> DataFrame:
     return described.distinct()
 
 
-def _document_fingerprints(docs: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
+def _document_fingerprints(docs: DataFrame, schemes: list[_Winnowing], full: _Winnowing) -> DataFrame:
+    """Each fingerprint with its position and as ``context`` the words that a ``full`` window on it can reach."""
     named = {f"ballots_{scheme.shortest}": scheme for scheme in schemes}
     split = docs.select(_identity().alias("doc"), _words().alias("words"))
     hashed = split.withColumns({name: scheme.ballots(F.col("words")) for name, scheme in named.items()})
-    chosen = reduce(F.concat, [_winnowed(F.col("words"), F.col(name), scheme) for name, scheme in named.items()])
-    return hashed.withColumn("n_words", F.size("words")).select("doc", "n_words", F.inline(chosen))
-
-
-def _winnowed(words: Column, ballots: Column, scheme: _Winnowing) -> Column:
-    """The least k-gram of each stretch, once, with its position and the words that a window on it can reach."""
-    width = scheme.grams_per_stretch
-
-    def least(at: Column) -> Column:
-        return F.least(*_run(ballots, at, width)) if width > 1 else F.get(ballots, at)
-
-    def described(ballot: Column) -> Column:
-        position = _position_of(ballot)
-        first = F.greatest(F.lit(0), position - (width - 1))
-        return F.struct(_hash_of(ballot).alias("fingerprint"), position.alias("position"), first.alias("context_start"))
-
-    def with_context(chosen: Column) -> Column:
-        context = _run(words, chosen["context_start"], width - 1 + scheme.longest)
-        return chosen.withField("context", F.concat_ws(" ", *context))
-
-    winners = F.array_distinct(F.transform(_starts(ballots, width), least))
-    return F.transform(F.transform(winners, described), with_context)
+    winners = F.concat(*(scheme.winners(F.col(name)) for name, scheme in named.items()))
+    # For a plain explode, Spark would add a filter on the array's size that computes it all a second time.
+    chosen = hashed.withColumn("winners", winners).select("doc", "words", F.explode_outer("winners").alias("ballot"))
+    position = _position_of(F.col("ballot"))
+    first = F.greatest(F.lit(0), position - (full.grams_per_stretch - 1))
+    return chosen.select(
+        "doc",
+        F.size("words").alias("n_words"),
+        _hash_of(F.col("ballot")).alias("fingerprint"),
+        position.alias("position"),
+        first.alias("context_start"),
+        F.array_join(F.slice("words", first + 1, full.grams_per_stretch - 1 + full.longest), " ").alias("context"),
+    )
 
 
 def _extended(met: DataFrame) -> DataFrame:
@@ -225,4 +227,4 @@ def _text() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(_text(), UPPER_CASE, UPPER_CASE.lower()), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.translate(_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
