@@ -6,6 +6,7 @@ Decoding and unpacking are stateless and work on tables and streams alike.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tickpane.functions.bodies import decode_body, decode_nested_body, decode_ti
 from tickpane.functions.numbers import sort_key
 from tickpane.functions.times import iso_text, parse_iso
 from tickpane.operators.labels import has_label, one_row_per_label
-from tickpane.schemas import SCORE_BODY, STATS_BODY, TICK_BODY
+from tickpane.schemas import BODIES, SCORE_BODY, STATS_BODY, TICK_BODY
 from tickpane.windows import LABELS
 
 STATS_KEY = ("window_start", "symbol", "window_label")
@@ -24,18 +25,18 @@ SCORE_KEY = ("symbol", "score_time", "window_label")
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Replace each price message's body by ``symbol, price, event_time``."""
-    return _replace_body(messages, decode_tick_body(F.col("msg_value")))
+    return _replace_body(messages, _decoder("price"))
 
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Replace each statistics message's body by ``window_start, symbol, windows``."""
-    decoded = _replace_body(messages, decode_nested_body(F.col("msg_value"), STATS_BODY))
+    decoded = _replace_body(messages, _decoder("stats"))
     return decoded.withColumnRenamed("timestamp", "window_start")
 
 
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Replace each score message's body by ``score_time`` (its text, unparsed), ``symbol, zscores``."""
-    decoded = _replace_body(messages, decode_nested_body(F.col("msg_value"), SCORE_BODY))
+    decoded = _replace_body(messages, _decoder("score"))
     return decoded.withColumnRenamed("timestamp", "score_time")
 
 
@@ -43,7 +44,7 @@ def message_times(messages: DataFrame, topic: str) -> DataFrame:
     """``topic, msg_offset, arrived_at, time`` for the ``price``, ``stats`` or ``score`` topic. Lists are skipped."""
     body = F.col("msg_value")
     fields, time = {
-        "price": (decode_tick_body(body), F.col("event_time")),
+        "price": (_decoder("price"), F.col("event_time")),
         "stats": (decode_body(body, {"timestamp": STATS_BODY["timestamp"]}), F.col("timestamp")),
         "score": (decode_body(body, {"timestamp": SCORE_BODY["timestamp"]}), parse_iso(F.col("timestamp"))),
     }[topic]
@@ -63,7 +64,7 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
         .when(no_price, "no_price")
         .when(no_time, "no_time")
     )
-    return messages.select("*", unpack(decode_tick_body(F.col("msg_value")))).withColumns(
+    return messages.select("*", unpack(_decoder("price"))).withColumns(
         {"status": fault.otherwise("ok"), "msg_value": F.when(fault.isNotNull(), F.col("msg_value"))}
     )
 
@@ -188,5 +189,12 @@ def export_scores(documents: DataFrame, labels: Sequence[str] = LABELS) -> DataF
     return encode_scores(times.agg(nested(["zscore_price"], labels).alias("zscores")))
 
 
+@cache
+def _decoder(topic: str) -> Column:
+    """A topic's decoded ``msg_value``. The expression takes hundreds of calls into the JVM to build."""
+    body = F.col("msg_value")
+    return decode_tick_body(body) if topic == "price" else decode_nested_body(body, BODIES[topic])
+
+
 def _replace_body(messages: DataFrame, fields: Column) -> DataFrame:
     return messages.select("*", unpack(fields)).drop("msg_value")
