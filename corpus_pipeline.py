@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from tickpane.llm import bpe, decontamination, simhash, suffix_dedup, toxicity
 from tickpane.llm.bpe_vocabulary import BpeVocabulary
 from tickpane.llm.queries import default_tokenizer, is_held_out, read_table
+from tickpane.session import unless_configured
 from tickpane.sources.scratch import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labels that are not held out, and drop what the model calls toxic. Wordless texts stay."""
+    _limit_arrow_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group. Null and wordless texts form one group."""
+    _limit_arrow_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_length=3, max_distance=2)
 
 
@@ -31,6 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its text is dropped. One that had none stays as it is.
     """
+    _limit_arrow_batches(spark)
     # Nested, the other columns cannot clash with those that the operator adds.
     nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     trimmed = suffix_dedup.remove_repeats(nested, min_length=50, whole_characters=True)
@@ -48,6 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of their decoding. A null text has no ids."""
+    _limit_arrow_batches(spark)
     encoded = bpe.round_trip(docs, BpeVocabulary(default_tokenizer()))
     return encoded.select("doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -67,3 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 12 MB at a time. Each batch is held several times off the heap."""
+    for name, value in unless_configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "12000000"}).items():
+        spark.conf.set(name, value)
