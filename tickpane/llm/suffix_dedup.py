@@ -30,7 +30,7 @@ from tickpane.llm.parcels import PARCEL, Route, pack, unpack
 from tickpane.llm.ragged import Ragged
 from tickpane.llm.suffix_arrays import MATCH, VERDICT, Block, SuffixSampling, merge_scan
 from tickpane.llm.versions import Versions
-from tickpane.session import settings
+from tickpane.session import settings, task_count
 from tickpane.sources.files import Files
 from tickpane.sources.scratch import scratch_folder
 
@@ -89,7 +89,7 @@ class SuffixIndex:
         self._spark, self._folder, self._block_bytes = spark, folder, block_bytes
         self._manifests = Versions(spark, folder, "manifest")
         self._made_here: set[str] = set()
-        n_buckets = max(spark.sparkContext.defaultParallelism, -(-expected_bytes // TEXT_PER_BUCKET))
+        n_buckets = max(task_count(spark), -(-expected_bytes // TEXT_PER_BUCKET))
         shape = {"length": sampling.length, "n_buckets": n_buckets, "fan_out": fan_out}
         self._manifest = self._manifests.read() or shape | {"version": 0, "batches": [], "levels": []}
         if self._manifest["length"] != sampling.length:
