@@ -59,3 +59,23 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
     assert kept.columns == docs.columns
     assert [(row["doc_id"], row["fingerprint"]) for row in by_id(kept)] == [(doc, "mine") for doc in (1, 3, 4, None)]
+
+
+@pytest.mark.parametrize("cell_limit", [1, 16])
+def test_a_repeated_id_does_not_join_the_groups_of_its_texts(spark, cell_limit):
+    far = 0x0F0F0F0F0F0F0F00
+    rows = [(1, 0), (5, 1), (5, far), (5, far | 0b11), (9, far | 0b1111)]
+    fingerprints = spark.createDataFrame(rows, "doc_id bigint, fingerprint bigint")
+
+    linked = simhash.link_fingerprints(fingerprints, cell_limit=cell_limit)
+
+    assert sorted(linked.collect()) == [(*row, component) for row, component in zip(rows, [1, 1, 5, 5, 5])]
+
+
+def test_rows_with_one_id_are_kept_or_dropped_by_their_own_texts(spark):
+    copied, own, other = (prose(seed, 50) for seed in range(3))
+    docs = documents(spark, [copied, copied, own, other, other, own], [1, 5, 5, 5, 5, 9])
+
+    kept = simhash.drop_near_duplicates(docs).select("doc_id", "text")
+
+    assert sorted(kept.collect()) == sorted([(1, copied), (5, own), (5, other)])

@@ -27,6 +27,7 @@ from tickpane.sources.scratch import staged
 BITS = 64
 SEGMENTS = 32
 HASH_SEED = 42
+CELL_LIMIT = 16
 LOW_BIT_OF_EACH_SEGMENT = 0x5555555555555555
 CHANCE_OF_EQUAL_COUNTS = 3 / 8
 _HASHES_AT_ONCE = 1 << 15
@@ -53,31 +54,31 @@ def near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_length: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each component, once. Rows without an id all stay."""
-    linked = near_duplicates(docs, shingle_length, max_distance)
-    firsts = linked.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"])
+    """Keep one row of each component: that with the smallest id, and among those the smallest hash of the text.
+
+    Rows with one id are each judged by their own text. Rows without an id all stay.
+    """
+    key = ["doc_id", "text_hash"]
+    identified = docs.where(F.col("doc_id").isNotNull())
+    keyed = identified.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("document"))
+    merged = with_fingerprints(keyed, shingle_length).groupBy("fingerprint").agg(F.min(F.struct(*key)).alias("first"))
+    nodes = staged(merged.select("fingerprint", "first.*"), "distinct-fingerprints")
+    firsts = nodes.withColumn("node", _node()).join(_roots(nodes, max_distance, CELL_LIMIT), "node", "anti")
+    kept = keyed.drop("text").join(firsts, key, "semi").dropDuplicates(key).select("document.*")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, cell_limit: int = 16) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, cell_limit: int = CELL_LIMIT) -> DataFrame:
     """Add ``component_id``, the smallest ``doc_id`` reachable by steps of at most ``max_distance`` bits.
 
     Equal fingerprints are merged first, so copies cost nothing. Cells with more than ``cell_limit`` points are
-    linked without forming pairs; the result does not depend on that limit. A row without an id links nothing:
-    it gets the component of the other documents with its fingerprint, or null.
+    linked without forming pairs; the result does not depend on that limit. A shared id is no link. Nor does a row
+    without an id link anything: it gets the component of the other documents with its fingerprint, or null.
     """
-    merged = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    merged = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = staged(merged, "distinct-fingerprints")
-    cells = _in_grids(nodes.where(F.col("node").isNotNull()), choose_grids(nodes.count(), max_distance))
-    sizes = cells.groupBy("grid", "cell").count()
-    crowded = staged(sizes.where(F.col("count") > cell_limit).drop("count"), "crowded-cells")
-
-    links = _range_join(cells.join(crowded, ["grid", "cell"], "anti"), max_distance).union(
-        _midpoint_links(cells.join(crowded, ["grid", "cell"], "semi"), max_distance)
-    )
-    roots = connected_components(staged(links.distinct(), "fingerprint-links"))
-    components = nodes.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
+    rooted = nodes.withColumn("node", _node()).join(_roots(nodes, max_distance, cell_limit), "node", "left")
+    components = rooted.select("fingerprint", "copies", F.coalesce("root.doc_id", "doc_id").alias("component_id"))
     labelled = join_counted(fingerprints, staged(components, "fingerprint-components"), "fingerprint", "copies")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
@@ -112,8 +113,24 @@ def _fingerprint(text: bytes, shingle_length: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
+def _roots(nodes: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
+    """``node, root`` for those of the different fingerprints that are not the first of their component."""
+    cells = _in_grids(nodes.where(F.col("doc_id").isNotNull()), choose_grids(nodes.count(), max_distance))
+    sizes = cells.groupBy("grid", "cell").count()
+    crowded = staged(sizes.where(F.col("count") > cell_limit).drop("count"), "crowded-cells")
+    links = _range_join(cells.join(crowded, ["grid", "cell"], "anti"), max_distance).union(
+        _midpoint_links(cells.join(crowded, ["grid", "cell"], "semi"), max_distance)
+    )
+    return connected_components(staged(links.distinct(), "fingerprint-links"))
+
+
+def _node(prefix: str = "") -> Column:
+    """A fingerprint's name in the graph. It sorts by id, but ids alone would confuse texts that share one."""
+    return F.struct(f"{prefix}doc_id", f"{prefix}fingerprint")
+
+
 def _in_grids(nodes: DataFrame, grids: list[int]) -> DataFrame:
-    points = nodes.select("node", "fingerprint", segment_counts(F.col("fingerprint")).alias("point"))
+    points = nodes.select("doc_id", "fingerprint", segment_counts(F.col("fingerprint")).alias("point"))
     placed = points.select("*", F.posexplode(_bit_masks(grids)).alias("grid", "axes"))
     return placed.withColumn("cell", F.col("point").bitwiseAND(F.col("axes"))).drop("axes")
 
@@ -123,8 +140,9 @@ def _range_join(cells: DataFrame, max_distance: int) -> DataFrame:
         return F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) <= max_distance
 
     met = cells.alias("one").join(cells.alias("other"), ["grid", "cell"])
-    candidates = met.where((F.col("one.node") > F.col("other.node")) & within_reach("point"))
-    return candidates.where(within_reach("fingerprint")).select("one.node", F.col("other.node").alias("partner"))
+    candidates = met.where((F.col("one.fingerprint") > F.col("other.fingerprint")) & within_reach("point"))
+    links = candidates.where(within_reach("fingerprint"))
+    return links.select(_node("one.").alias("node"), _node("other.").alias("partner"))
 
 
 def _midpoint_links(cells: DataFrame, max_distance: int) -> DataFrame:
@@ -135,10 +153,10 @@ def _midpoint_links(cells: DataFrame, max_distance: int) -> DataFrame:
     """
     near, far = max_distance // 2, -(-max_distance // 2)
     flips = [sum(1 << bit for bit in bits) for count in range(far + 1) for bits in combinations(range(BITS), count)]
-    around = cells.select("node", "fingerprint").distinct().withColumn("flip", F.explode(_bit_masks(flips)))
+    around = cells.select("doc_id", "fingerprint").distinct().withColumn("flip", F.explode(_bit_masks(flips)))
     same_midpoint = Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
-    hub = F.min(F.when(F.bit_count("flip") <= near, F.col("node"))).over(same_midpoint)
-    return around.select("node", hub.alias("partner")).where(F.col("node") != F.col("partner"))
+    hub = F.min(F.when(F.bit_count("flip") <= near, _node())).over(same_midpoint)
+    return around.select(_node().alias("node"), hub.alias("partner")).where(F.col("node") != F.col("partner"))
 
 
 def _bit_masks(masks: list[int]) -> Column:
