@@ -5,17 +5,19 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, message_table, stats_body, tick_body, tick_table, values
+from tests.builders import arrow_table, at, message_table, stats_body, text_at, tick_body, tick_table, values
 from tests.comparison import assert_same_rows, expected_rows
 from tickpane import jobs
 from tickpane.operators import comovement, feed_quality, robust, scoring, signals, skew, sliding, topic_audits
 from tickpane.operators.components import connected_components
 from tickpane.operators.moving_stats import moving_stats
 from tickpane.operators.ordered import max_before
+from tickpane.operators.price_paths import price_context
 from tickpane.operators.published_scores import scores_as_of_arrival
 from tickpane.sources.feed import Feed
 from tickpane.streaming.runtime import Mode, Run
@@ -144,3 +146,19 @@ def test_ticks_are_pruned_filtered_and_combined_before_the_first_shuffle(ticks,
     assert "partial_count" in before_shuffle
     assert "IsNotNull(price)" in before_shuffle
     assert "ReadSchema: struct<symbol:string,price:double,event_time:timestamp>" in before_shuffle
+
+
+def test_price_context_broadcasts_no_multiplied_windows(spark, capsys):
+    starts = {"1h": 5.5, "30m": 600, "30s": 590}
+    scores = [(text_at(start), text_at(start), "A", label, 4.0) for label, start in starts.items()]
+    rising = tick_table(spark, [("A", second, second) for second in range(1, 4000)])
+    context = price_context(spark.createDataFrame(arrow_table("score_documents", scores)), rising)
+
+    context.explain()
+    broadcasts = re.findall(r"BroadcastExchange.*?Scan", capsys.readouterr().out, re.DOTALL)
+    assert not any("Generate" in broadcast for broadcast in broadcasts)
+    assert values(context, "window_label", "n_ticks", "first_price", "last_price", "low_time", "high_time") == [
+        ("1h", 3600, 6, 3605, at(6), at(3605)),
+        ("30m", 1800, 600, 2399, at(600), at(2399)),
+        ("30s", 30, 590, 619, at(590), at(619)),
+    ]

@@ -16,12 +16,13 @@ from tickpane.operators.anomalies import EXTREME
 from tickpane.operators.labels import has_label, label_micros
 from tickpane.operators.messages import SCORE_KEY
 from tickpane.operators.returns import MINUTES_PER_DAY
-from tickpane.operators.skew import TimeBlocks
+from tickpane.operators.skew import TimeBlocks, tasks_for
 from tickpane.operators.sliding import edge_ticks
 from tickpane.operators.ticks import closing_prices, plausible_ticks
 from tickpane.sources.scratch import staged
 from tickpane.windows import LABELS, MINUTE, SLIDE
 
+_PANES_PER_BLOCK = 60
 _PATTERNS_AT_ONCE = 512
 
 
@@ -37,16 +38,14 @@ def price_context(documents: DataFrame, ticks: DataFrame, labels: Sequence[str]
     in_order, price = F.struct("event_time", "tick_id", "price"), F.col("price")
     low, high = F.struct(price, "event_time"), F.struct((-price).alias("negated"), "event_time")
     own_summary = {"n": F.lit(1), "first": in_order, "last": in_order, "low": low, "high": high}
-    singles = plausible_ticks(ticks).withColumns(own_summary)
     combiners = {"n": F.sum, "first": F.min, "last": F.max, "low": F.min, "high": F.min}
     summary = [combine(name).alias(name) for name, combine in combiners.items()]
 
-    start, step = F.unix_micros("window_start"), micros(SLIDE)
-    whole_panes = F.sequence(floor_div(start - 1, step) + 1, floor_div(start + label_micros(labels), step) - 1)
-    panes = singles.groupBy(bucket_number("event_time", SLIDE).alias("pane"), "symbol").agg(*summary)
-    inside = windows.withColumn("pane", F.explode(whole_panes)).join(panes, ["pane", "symbol"])
-    parts = inside.select(*SCORE_KEY, *combiners)
-    parts = parts.union(edge_ticks(windows, singles, SLIDE, labels).select(parts.columns))
+    plausible, n_tasks = plausible_ticks(ticks), tasks_for(ticks)
+    placed = plausible.withColumn("pane", bucket_number("event_time", SLIDE)).repartition(n_tasks, "pane", "symbol")
+    panes = placed.withColumns(own_summary).groupBy("pane", "symbol").agg(*summary)
+    parts = _whole_pane_summaries(windows, panes, labels, n_tasks)
+    parts = parts.union(edge_ticks(windows, plausible.withColumns(own_summary), SLIDE, labels).select(parts.columns))
     return windows.join(parts.groupBy(*SCORE_KEY).agg(*summary), list(SCORE_KEY), "left").select(
         "symbol",
         "window_label",
@@ -97,6 +96,31 @@ def pattern_novelty(
     )
 
 
+def _whole_pane_summaries(windows: DataFrame, panes: DataFrame, labels: Sequence[str], n_tasks: int) -> DataFrame:
+    """For each window and block of time, the summary of the block's panes that lie wholly inside the window."""
+    start, step = F.unix_micros("window_start"), micros(SLIDE)
+    first, last = floor_div(start - 1, step) + 1, floor_div(start + label_micros(labels), step) - 1
+    reached = F.explode(F.sequence(floor_div(first, _PANES_PER_BLOCK), floor_div(last, _PANES_PER_BLOCK)))
+    pieces = windows.select(*SCORE_KEY, first.alias("first_pane"), last.alias("last_pane"), reached.alias("block"))
+    blocks = (
+        panes.withColumn("block", floor_div(F.col("pane"), _PANES_PER_BLOCK))
+        .repartition(n_tasks, "block", "symbol")
+        .groupBy("block", "symbol")
+        .agg(F.collect_list(F.struct(*panes.drop("symbol").columns)).alias("panes"))
+    )
+    # Spark takes exploded rows to be as small as the table they came from, and would broadcast them.
+    met = pieces.join(blocks.hint("merge"), ["block", "symbol"])
+    inside = F.filter("panes", lambda one: one["pane"].between(F.col("first_pane"), F.col("last_pane")))
+    return met.withColumn("panes", inside).select(
+        *SCORE_KEY,
+        F.aggregate("panes.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n"),
+        F.array_min("panes.first").alias("first"),
+        F.array_max("panes.last").alias("last"),
+        F.array_min("panes.low").alias("low"),
+        F.array_min("panes.high").alias("high"),
+    )
+
+
 def _patterns(minutes: np.ndarray, closes: np.ndarray, length: int, max_age: int) -> tuple[np.ndarray, np.ndarray]:
     """The minutes at which patterns start, and the standardised patterns."""
     grid = np.arange(minutes[0] + 1, minutes[-1] + max_age + length)
