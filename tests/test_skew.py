@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows, expected_rows
 from tickpane import jobs
 from tickpane.operators import comovement, feed_quality, robust, scoring, signals, skew, sliding, topic_audits
 from tickpane.operators.components import connected_components
-from tickpane.operators.moving_stats import moving_stats
+from tickpane.operators.moving_stats import moving_stats, time_weighted_stats
 from tickpane.operators.ordered import max_before
 from tickpane.operators.price_paths import price_context
 from tickpane.operators.published_scores import scores_as_of_arrival
@@ -162,3 +162,19 @@ def test_price_context_broadcasts_no_multiplied_windows(spark, capsys):
         ("30m", 1800, 600, 2399, at(600), at(2399)),
         ("30s", 30, 590, 619, at(590), at(619)),
     ]
+
+
+def shuffle_widths(plan):
+    """The number of tasks behind each of a plan's shuffles, last shuffle first."""
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)]
+
+
+def test_time_weighted_stats_get_more_tasks_with_more_ticks(ticks, odd_feed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "GROUP_LIMIT", math.ceil(ticks.count() / 7))
+    weighted = time_weighted_stats(ticks)
+
+    weighted.explain()
+    plan = capsys.readouterr().out
+    assert set(shuffle_widths(plan)) == {7}
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_same_rows(weighted, expected_rows("time_weighted_stats", odd_feed))

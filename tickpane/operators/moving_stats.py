@@ -12,7 +12,7 @@ from tickpane.functions.moments import moments_around, moments_of, statistics
 from tickpane.functions.times import bucket_number, bucket_start, floor_div, floor_time, micros
 from tickpane.operators.labels import one_row_per_label
 from tickpane.operators.messages import encode_stats, entry_list
-from tickpane.operators.skew import TimeBlocks
+from tickpane.operators.skew import TimeBlocks, tasks_for
 from tickpane.operators.sliding import every_window, pane_blocks, pane_moments
 from tickpane.operators.ticks import complete_ticks, plausible_ticks
 from tickpane.windows import MINUTE, SECOND, SLIDE, STANDARD_WINDOWS, Windows, parse_duration
@@ -129,8 +129,9 @@ def time_weighted_stats(
     A price stands until the symbol's next tick, but at most ``max_hold``. ``covered_seconds`` is the
     part of the window in which any price stood.
     """
-    panes, window = _standing_moments(plausible_ticks(ticks), slide, max_hold), F.col(label)
-    return every_window(panes, Windows((label,), slide).ahead).select(
+    n_tasks = tasks_for(ticks)
+    panes, window = _standing_moments(plausible_ticks(ticks), slide, max_hold, n_tasks), F.col(label)
+    return every_window(panes, Windows((label,), slide).ahead, n_tasks=n_tasks).select(
         "symbol",
         bucket_start(F.col("pane"), slide).alias("window_start"),
         (window["n"] / micros(SECOND)).alias("covered_seconds"),
@@ -139,17 +140,18 @@ def time_weighted_stats(
     )
 
 
-def _standing_moments(ticks: DataFrame, slide: timedelta, max_hold: timedelta) -> DataFrame:
+def _standing_moments(ticks: DataFrame, slide: timedelta, max_hold: timedelta, n_tasks: int) -> DataFrame:
     """``symbol, pane, moments``, where a price weighs as many microseconds as it stood within the pane."""
     pane_length, hold = micros(slide), micros(max_hold)
     since, until, pane = F.col("since"), F.col("until"), F.col("pane")
-    # Of ticks that share a time, only the last stands.
-    instants = ticks.groupBy(F.unix_micros("event_time").alias("since"), "symbol")
-    prices = instants.agg(F.max_by("price", "tick_id").alias("price"))
+    # Of ticks that share a time, only the last stands. Few do, so they are not grouped before the shuffle.
+    instants = ticks.withColumn("since", F.unix_micros("event_time")).repartition(n_tasks, "since", "symbol")
+    prices = instants.groupBy("since", "symbol").agg(F.max_by("price", "tick_id").alias("price"))
 
     # A block also gets the prices that reach into it, so its panes are summed without another shuffle.
     blocks = TimeBlocks("since", _PANES_PER_STANDING_BLOCK * pane_length, look_back=hold)
-    stands = blocks.spread(prices).withColumn("until", F.least(F.lead(since).over(blocks.in_order), since + hold))
+    placed = blocks.spread(prices).repartition(n_tasks, "block", "symbol")
+    stands = placed.withColumn("until", F.least(F.lead(since).over(blocks.in_order), since + hold))
     touched = F.sequence(floor_div(since, pane_length), floor_div(until - 1, pane_length))
     within_pane = {"since": F.greatest(since, pane * pane_length), "until": F.least(until, (pane + 1) * pane_length)}
     pieces = blocks.own_rows(stands.withColumn("pane", F.explode(touched)).withColumns(within_pane))

@@ -48,7 +48,9 @@ def pane_blocks(*reaches: range) -> TimeBlocks:
     return TimeBlocks("pane", size, look_back, look_ahead)
 
 
-def every_window(panes: DataFrame, ranges: Ranges, closes: Ranges | None = None) -> DataFrame:
+def every_window(
+    panes: DataFrame, ranges: Ranges, closes: Ranges | None = None, n_tasks: int | None = None
+) -> DataFrame:
     """``symbol, pane`` and the moments of each of ``ranges``, wherever at least one of them holds a price.
 
     Each of ``closes`` adds the ``close`` of the last pane within it, for which ``panes`` needs that column.
@@ -66,7 +68,7 @@ def every_window(panes: DataFrame, ranges: Ranges, closes: Ranges | None = None)
 
     flat = panes.select("symbol", "pane", "moments.*", *(["close"] if closes else []))
     columns = {"pane": "BIGINT", **dict.fromkeys(ranges, MOMENTS_TYPE), **dict.fromkeys(closes, "DOUBLE")}
-    return blocks.apply(flat, merge_block, columns)
+    return blocks.apply(flat, merge_block, columns, n_tasks)
 
 
 def windows_at(panes: DataFrame, ranges: Ranges) -> DataFrame:
