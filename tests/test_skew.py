@@ -178,3 +178,15 @@ def test_time_weighted_stats_get_more_tasks_with_more_ticks(ticks, odd_feed, mon
     assert set(shuffle_widths(plan)) == {7}
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
     assert_same_rows(weighted, expected_rows("time_weighted_stats", odd_feed))
+
+
+def test_fault_counts_get_more_tasks_with_more_ticks(spark, odd_feed, monkeypatch, capsys):
+    arrived = Feed(spark, odd_feed).ticks.read()
+    monkeypatch.setattr(skew, "GROUP_LIMIT", math.ceil(arrived.count() / 7))
+    faults = feed_quality.tick_faults(arrived)
+
+    faults.explain()
+    plan = capsys.readouterr().out
+    assert shuffle_widths(plan)[1:] == [7]
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_same_rows(faults, expected_rows("tick_quality_report", odd_feed))

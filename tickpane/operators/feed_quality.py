@@ -20,7 +20,7 @@ from tickpane.functions.times import (
     utc_date,
 )
 from tickpane.operators.ordered import max_before, number_runs
-from tickpane.operators.skew import GROUP_LIMIT, split_by_size
+from tickpane.operators.skew import GROUP_LIMIT, split_by_size, tasks_for
 from tickpane.operators.ticks import complete_ticks, plausible_ticks
 from tickpane.sources.scratch import staged
 from tickpane.windows import DAY, HOUR, MINUTE, SECOND, STANDARD_WINDOWS, STATS_LATENESS, TICK_STEP, Windows
@@ -40,14 +40,17 @@ def tick_faults(ticks: DataFrame, step: timedelta = TICK_STEP) -> DataFrame:
     def total(amount: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, amount).otherwise(0))
 
-    variants = ticks.groupBy("symbol", utc_date("arrived_at").alias("arrival_date"), "event_time", "price").count()
-    instants = variants.groupBy(*group, "event_time").agg(
+    n_ticks, has_time, instant = F.col("n_ticks"), F.isnotnull("event_time"), [*group, "event_time", "lane"]
+    # Ticks without a time are never compared, so they need not meet in one task.
+    dated = ticks.withColumns({"arrival_date": utc_date("arrived_at"), "lane": F.when(~has_time, F.hash(price))})
+    # Nearly every tick has a time of its own. Grouping before the shuffle would only hold a whole split in memory.
+    variants = dated.repartition(tasks_for(ticks), *instant).groupBy(*instant, "price").count()
+    instants = variants.groupBy(*instant).agg(
         F.sum(copies).alias("n_ticks"),
         total(copies, price.isNull()).alias("n_no_price"),
         total(copies, (price <= 0) | ~is_finite(price)).alias("n_bad_price"),
         F.count(price).alias("n_prices"),
     )
-    n_ticks, has_time = F.col("n_ticks"), F.isnotnull("event_time")
     return instants.groupBy(*group).agg(
         F.sum(n_ticks).alias("n_ticks"),
         F.sum("n_no_price").alias("n_no_price"),
