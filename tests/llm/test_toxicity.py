@@ -40,6 +40,28 @@ def test_only_the_text_decides_and_other_columns_stay(spark):
     assert [(row["text"], row["score"]) for row in by_id(kept)] == [(text, "mine") for text in clean]
 
 
+def test_every_labelled_text_is_learned_from_however_small_the_shards(spark):
+    # The insults are made up for this test. No single shard holds all of them, or all languages.
+    insults = [f"{first}{second}xx" for first in "cfhjqwxy" for second in "cfhjqwxy"]
+    texts = [prose(seed, 12) + f" {insults[seed // 2 % 64]}" * (seed % 2) for seed in range(3200)]
+    known = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 100 == 0, F.hex("doc_id")))
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(3200)], LABELS)
+    model = toxicity.fit_toxicity(known, labels, max_rows=200)
+
+    unseen = [f"{prose(5000 + seed, 12)} {word}" for seed, word in enumerate([*insults, *[""] * 64])]
+    rows = by_id(toxicity.score_toxicity(documents(spark, unseen), model))
+    assert [row["predicted"] for row in rows] == [1] * 64 + [0] * 64
+    assert len(model.languages.languages) == len(model.thresholds) == 32
+
+
+def test_labelled_texts_may_be_odd_or_all_without_words(spark):
+    for texts in (ODD_TEXTS[:-1], [str(number) for number in range(20)]):
+        docs = documents(spark, texts).withColumn("lang", F.lit("xx"))
+        labels = spark.createDataFrame([(number, number % 2) for number in range(len(texts))], LABELS)
+        rows = by_id(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_rows=6)))
+        assert len(rows) == len(texts) and all(0 <= row["score"] <= 1 for row in rows)
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 0), (5, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))

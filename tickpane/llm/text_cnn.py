@@ -11,6 +11,8 @@ buckets than words, and only those with the longest vectors are stored; all othe
 
 from __future__ import annotations
 
+import math
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,7 +33,7 @@ _STRONGEST_EVIDENCE = 5
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The network's shape and how it is trained."""
+    """The network's shape and how it is trained. There are more than ``steps`` steps if the examples need them."""
 
     dimensions: int = 8
     stored_buckets: int = 1 << 16
@@ -85,6 +87,31 @@ class TextCnn:
         longest = np.argsort(-np.linalg.norm(self.embeddings[:-1], axis=1), kind="stable")[:n_buckets]
         self.buckets, self.embeddings = self.buckets[longest], self.embeddings[np.append(longest, -1)]
 
+    def extended(self, buckets: np.ndarray) -> TextCnn:
+        """A copy that also stores these buckets."""
+        copy = deepcopy(self)
+        copy.buckets = pc.unique(np.append(self.buckets, buckets)).to_numpy()
+        copy.embeddings = self.embeddings[np.append(self.rows_of(copy.buckets), -1)]
+        return copy
+
+    def changes_since(self, start: TextCnn) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets whose vectors have moved, and by how much. Negative buckets stand for the dense parameters."""
+        moves = self.embeddings[:-1] - start.embeddings[start.rows_of(self.buckets)]
+        has_moved, pairs = moves.any(axis=1), zip(self.dense_parameters(), start.dense_parameters())
+        dense = np.concatenate([(new - old).ravel() for new, old in pairs])
+        buckets = np.append(np.arange(-len(dense), 0, dtype=np.int32), self.buckets[has_moved])
+        return buckets, np.vstack([np.pad(dense[:, None], ((0, 0), (0, moves.shape[1] - 1))), moves[has_moved]])
+
+    def changed(self, buckets: np.ndarray, moves: np.ndarray) -> TextCnn:
+        """A copy with changes as :meth:`changes_since` gives them, in any order."""
+        is_dense = buckets < 0
+        copy = self.extended(buckets[~is_dense])
+        copy.embeddings[copy.rows_of(buckets[~is_dense])] += moves[~is_dense]
+        dense, parameters = moves[is_dense, 0][np.argsort(buckets[is_dense])], copy.dense_parameters()
+        for parameter, move in zip(parameters, np.split(dense, np.cumsum([part.size for part in parameters]))):
+            parameter += move.reshape(parameter.shape)
+        return copy
+
     def logits(self, texts: Ragged, buckets: np.ndarray) -> np.ndarray:
         """One logit per text. Without words, no filter responds and only the bias is left."""
         vectors = self._vectors(self.rows_of(buckets))
@@ -147,30 +174,50 @@ class TextCnn:
         return np.maximum(peaks + self.filter_biases, 0) * (texts.lengths() > 0)[:, None]
 
 
-def train(texts: Ragged, buckets: np.ndarray, labels: np.ndarray, settings: CnnSettings = CnnSettings()) -> TextCnn:
-    """Fit a network by stochastic gradient descent, with Adam steps for its dense parameters.
+def untrained(
+    buckets: np.ndarray, leanings: np.ndarray, n_texts: int, n_positive: int, settings: CnnSettings
+) -> TextCnn:
+    """The network that training starts from, given different buckets and their :func:`evidence`.
 
     Max pooling passes gradients only to words that already stand out. So one embedding dimension starts as each
     bucket's evidence for label 1, and the filters start out listening to it.
     """
-    random = np.random.default_rng(settings.seed)
-    network = TextCnn(buckets, settings, random)
-    n_positive = labels.sum()
-    network.bias[:] = np.log((n_positive + 0.5) / (len(labels) - n_positive + 1))
-    if n_positive in (0, len(labels)):
-        network.prune(0)
-        return network
-    word_rows = network.rows_of(buckets)
-    network.embeddings[:, 0] = _evidence(texts, word_rows, labels, len(network.embeddings))
+    network = TextCnn(buckets, settings, np.random.default_rng(settings.seed))
+    network.bias[:] = np.log((n_positive + 0.5) / (n_texts - n_positive + 1))
+    network.embeddings[:-1, 0] = leanings
     network.filters[0, :, 0] = np.abs(network.filters[0, :, 0]) + 0.2
+    return network
+
+
+def train(
+    texts: Ragged,
+    buckets: np.ndarray,
+    labels: np.ndarray,
+    settings: CnnSettings = CnnSettings(),
+    start: TextCnn | None = None,
+    phase: int = 0,
+    n_phases: int = 1,
+) -> TextCnn:
+    """Fit a network by stochastic gradient descent, with Adam steps for its dense parameters. Every text is used.
+
+    As one of ``n_phases`` it carries on from ``start``, with that phase's share of the steps and its falling rates.
+    """
+    if start is None:
+        used, uses = bucket_uses(texts, buckets, labels)
+        leanings = evidence(uses, uses.sum(axis=1), np.count_nonzero(uses[1]))
+        start = untrained(used, leanings, len(labels), labels.sum(), settings)
+    network, random = start.extended(buckets), np.random.default_rng([settings.seed, phase])
+    word_rows, size = network.rows_of(buckets), min(settings.batch_size, len(labels))
+    n_steps = math.ceil(max(settings.steps / n_phases, len(labels) / size))
+    order = np.concatenate([random.permutation(len(labels)) for _ in range(math.ceil(n_steps * size / len(labels)))])
 
     adam = _Adam(network.dense_parameters())
-    for step in range(settings.steps):
-        chosen = random.integers(len(labels), size=settings.batch_size)
+    for step in range(n_steps):
+        chosen = order[step * size : (step + 1) * size]
         batch = texts.take(chosen)
         hashed = batch.holding(word_rows.take(batch.values, axis=0))
         dense, rows, row_gradients = network.gradients(hashed, labels[chosen])
-        decay = 1 - step / settings.steps
+        decay = 1 - (phase + step / n_steps) / n_phases
         adam.step(dense, decay * settings.learning_rate)
         np.subtract.at(network.embeddings, rows, np.float32(decay * settings.embedding_rate) * row_gradients)
     network.prune(settings.stored_buckets)
@@ -182,17 +229,24 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _evidence(texts: Ragged, word_rows: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
+def bucket_uses(texts: Ragged, buckets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets, and for each label how often its texts use them. A word counts once per text."""
+    n_words = len(buckets)
+    owners, words = np.divmod(pc.unique(texts.owners() * n_words + texts.values).to_numpy(), max(1, n_words))
+    per_word = [np.bincount(words[labels[owners] == label], minlength=n_words) for label in (0, 1)]
+    used, rows = np.unique(buckets.ravel(), return_inverse=True)
+    return used, np.array([np.bincount(rows, np.repeat(counts, buckets.shape[1])) for counts in per_word], float)
+
+
+def evidence(uses: np.ndarray, totals: np.ndarray, n_positive_buckets: int) -> np.ndarray:
     """Per bucket, the log of how much likelier positive texts use it, times the probability that this is no fluke.
 
-    Among so many buckets some lean to one label by chance, so the odds for each start at one to their number.
+    ``totals`` are each label's uses of all buckets. Among the many buckets that positive texts use, some lean to one
+    label by chance, so the odds for each start at one to their number.
     """
-    uses = np.zeros((2, n_rows))
-    for label, start, end in zip(labels.tolist(), texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-        np.add.at(uses[label], word_rows.take(np.unique(texts.values[start:end]), axis=0).ravel(), 1.0)
-    overall = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    overall = (totals[:, None] + 1) / (totals.sum() + 2)
     lifts = np.log((uses + overall) / (uses.sum(axis=0) + 1) / overall)
-    is_real = sigmoid((uses * lifts).sum(axis=0) - np.log1p(np.count_nonzero(uses[1])))
+    is_real = sigmoid((uses * lifts).sum(axis=0) - np.log1p(n_positive_buckets))
     return np.clip(lifts[1] - lifts[0], 0, _STRONGEST_EVIDENCE) * is_real
 
 

@@ -1,6 +1,9 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-The network is fitted on a bounded sample of labelled documents and then scores every whole text in Spark.
+The network learns from all labelled documents, which are dealt into small shards. In each of a few phases, tasks
+train copies of it on their shards and Spark averages the changes (McDonald et al., 2010). It then scores every
+whole text.
+
 Labelled examples are unevenly spread over languages, so one logit does not mean the same in all of them. Each
 language therefore gets its own threshold, from documents that the network has not seen. A text's language is
 told from its words, so a score depends on nothing but the text.
@@ -8,24 +11,31 @@ told from its words, so a score depends on nothing but the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickpane.llm.batches import MEGABYTE, annotate, even_slices, text_or_empty
+from tickpane.llm.batches import MEGABYTE, annotate, text_or_empty
 from tickpane.llm.language import LanguageModel, fit_languages
-from tickpane.llm.ragged import Ragged
-from tickpane.llm.text_cnn import BUCKETS_PER_WORD, CnnSettings, TextCnn, sigmoid, train, word_buckets
+from tickpane.llm.ragged import Words
+from tickpane.llm.scripts import unicode_alphabet
+from tickpane.llm.text_cnn import CnnSettings, TextCnn, bucket_uses, evidence, sigmoid, train, untrained, word_buckets
 from tickpane.sources.scratch import staged
 
 CALIBRATION_FOLDS = 5
 # How far, in logits, a language's threshold is expected to lie from the common one.
 THRESHOLD_SPREAD = 1.0
+PHASES = 6
+# Logits are counted in steps finer than those between thresholds. Beyond the limit, all pull a threshold alike.
+_LOGIT_STEP, _LOGIT_LIMIT = 0.02, 30
+_FILTER_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -47,29 +57,20 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 16_000,
-    max_bytes: int = 48 * MEGABYTE,
+    max_bytes: int = 4 * MEGABYTE,
     settings: CnnSettings = CnnSettings(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the ``text`` and ``lang`` of their documents.
 
-    The sample has at most ``max_rows`` different texts and ``max_bytes`` bytes, up to half of each per label, and
-    is chosen by hash. Labels other than 0 and 1, and null ids, are ignored; of conflicting labels, 1 wins. With
-    examples of only one label, every text gets that label, and with none, 0.
+    Every different labelled text counts, four in five for the network and the others for the thresholds. There
+    are as many shards as keep their average within ``max_rows`` texts and ``max_bytes`` bytes. Labels other than 0
+    and 1, and null ids, are ignored; of conflicting labels, 1 wins. With examples of only one label, every text
+    gets that label, and with none, 0.
     """
-    sample = staged(_sample(docs, labels, max_rows, max_bytes), "toxicity-sample")
-    languages = fit_languages(sample)
-    texts, buckets, (hashes, toxic, spoken) = _gathered(sample, languages)
-
-    order = np.argsort(hashes)
-    is_reserved = hashes[order] % CALIBRATION_FOLDS == 0
-    seen, unseen = order[~is_reserved], order[is_reserved]
-    network = train(texts.take(seen), buckets, toxic[seen], settings)
-
-    logits, toxic, spoken = network.logits(texts.take(unseen), buckets), toxic[unseen], spoken[unseen]
-    common = calibrated_threshold(logits, toxic, 0.0)
-    numbers = range(max(1, len(languages.languages)))
-    thresholds = [calibrated_threshold(logits[spoken == number], toxic[spoken == number], common) for number in numbers]
-    return ToxicityModel(network, languages, np.array(thresholds))
+    shards = staged(_shards(docs, labels, max_rows, max_bytes), "toxicity-examples")
+    languages = fit_languages(shards.select(F.explode("examples").alias("example")).select("example.*"))
+    network = _fit_network(shards.where(~F.col("is_reserved")), settings)
+    return ToxicityModel(network, languages, _fit_thresholds(shards.where("is_reserved"), network, languages))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,16 +89,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where(F.col("predicted") == 0).select("document.*")
 
 
-def calibrated_threshold(logits: np.ndarray, toxic: np.ndarray, expected: float) -> float:
+def calibrated_threshold(logits: np.ndarray, toxic: np.ndarray, expected: float, counts: np.ndarray | int = 1) -> float:
     """The logit at which both labels are equally likely. With few examples it stays near ``expected``."""
     candidates = expected + THRESHOLD_SPREAD * np.linspace(-6, 6, 241)
-    margins = np.where(toxic == 1, 1, -1) * (logits - candidates[:, None])
-    costs = np.logaddexp(0, -margins).sum(axis=1) + ((candidates - expected) / THRESHOLD_SPREAD) ** 2 / 2
+    signs = np.where(toxic == 1, 1, -1)
+    losses = np.array([(counts * np.logaddexp(0, signs * (candidate - logits))).sum() for candidate in candidates])
+    costs = losses + ((candidates - expected) / THRESHOLD_SPREAD) ** 2 / 2
     return float(candidates[costs.argmin()])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """``text_hash, toxic, lang, text`` of the chosen examples. Texts are not shuffled to choose them."""
+def _shards(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """One row per shard: ``is_reserved``, its number ``shard``, and its ``examples`` with ``toxic, lang, text``."""
     keyed = docs.select("doc_id", "lang", text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).distinct()
     labelled = keyed.select("doc_id", "text_hash", F.octet_length("text").alias("size")).join(marks, "doc_id")
@@ -105,35 +107,113 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     different = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     different = staged(different, "labelled-texts")
 
-    clean, toxic = (different.where(f"toxic = {label}").orderBy("text_hash").limit(max_rows // 2) for label in (0, 1))
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("text_hash"))
-    fitting = clean.union(toxic).where(F.col("size") <= max_bytes // 2)
-    chosen = fitting.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes // 2)
-    examples = keyed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
-    return examples.groupBy("text_hash", "toxic").agg(F.min("lang").alias("lang"), F.first("text").alias("text"))
+    is_reserved = F.pmod("text_hash", CALIBRATION_FOLDS) == 0
+    n_shards = {False: 1, True: 1}
+    for side, n_rows, n_bytes in different.groupBy(is_reserved).agg(F.count("*"), F.sum("size")).collect():
+        n_shards[side] = math.ceil(max(n_rows / max_rows, n_bytes / max_bytes))
+    shard = F.pmod(F.xxhash64("text_hash"), F.when(is_reserved, n_shards[True]).otherwise(n_shards[False]))
+    place = {"is_reserved": is_reserved, "shard": shard}
+
+    # Texts meet their labels in the shard, so that they are shuffled only once.
+    either = _likely_among(keyed, different).unionByName(different, allowMissingColumns=True)
+    examples = (
+        either.withColumns(place)
+        .repartition(sum(n_shards.values()), *place)
+        .groupBy(*place, "text_hash", "doc_id")
+        .agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"), F.first("text", True).alias("text"))
+        .where(F.isnotnull("toxic"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("text_hash", "toxic", "lang", "text")))
+    return examples.groupBy(*place).agg(in_order.alias("examples"))
+
+
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``docs`` with an id in ``wanted``, and some others. A bit set of fixed size picks them without a shuffle."""
+    word, bit = F.pmod(F.xxhash64("doc_id"), _FILTER_WORDS), F.pmod(F.hash("doc_id"), 64)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    near = docs.withColumn("word", word).join(F.broadcast(bits), "word")
+    return near.where(F.bit_get("bits", bit) == 1).select(docs.columns)
+
+
+def _per_shard(shards: DataFrame, compute: Callable[[Words, np.ndarray], Sequence], schema: str) -> DataFrame:
+    """The columns of ``schema`` that ``compute`` returns for the words and labels of each shard."""
+    alphabet, arrow_schema = unicode_alphabet(), to_arrow_schema(StructType.fromDDL(schema))
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, toxic in zip(*batch.columns):
+                columns = compute(alphabet.split(texts.values), toxic.values.to_numpy())
+                yield pa.record_batch(list(columns), schema=arrow_schema)
 
+    return shards.select("examples.text", "examples.toxic").mapInArrow(compute_all, schema)
 
-def _gathered(sample: DataFrame, languages: LanguageModel) -> tuple[Ragged, np.ndarray, list[np.ndarray]]:
-    """The sample's texts as word numbers, those words' buckets, and each text's hash, label and language.
 
-    Executors split and hash the words, so that the machine that trains holds only these arrays.
-    """
-    names = ["ids", "lengths", "buckets", "toxic", "spoken"]
+def _fit_network(shards: DataFrame, settings: CnnSettings) -> TextCnn:
+    """The network after each shard has taken part in one phase."""
+    labels = shards.select("shard", F.explode("examples.toxic").alias("toxic"))
+    n_texts, n_toxic, last_shard = labels.agg(F.count("*"), F.count_if(F.col("toxic") == 1), F.max("shard")).first()
+    if n_toxic in (0, n_texts):
+        return untrained(np.zeros(0, np.int32), np.zeros(0), n_texts, n_toxic, settings)
+    network = untrained(*_strongest_evidence(shards, settings.stored_buckets), n_texts, n_toxic, settings)
+    n_phases = min(PHASES, last_shard + 1)
+    for phase in range(n_phases):
+        network = _after_phase(network, shards.where(F.col("shard") % n_phases == phase), settings, phase, n_phases)
+    return network
+
+
+def _strongest_evidence(shards: DataFrame, n_buckets: int) -> list[np.ndarray]:
+    """The buckets that speak most for label 1, by their uses in all shards, and their evidence."""
+
+    def count(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
+        used, uses = bucket_uses(words.ids, word_buckets(words.vocabulary), toxic)
+        return [used, *uses]
+
+    sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    counted = _per_shard(shards, count, "bucket int, clean double, toxic double").groupBy("bucket").agg(*sums)
+    counted = staged(counted, "bucket-uses")
+    *totals, n_toxic_buckets = counted.agg(*sums, F.count_if(F.col("toxic") > 0)).first()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in even_slices(pc.binary_length(batch["text"]).to_numpy(), 4 * MEGABYTE):
-                hashes, toxic, texts = batch[start:end].columns
-                words = languages.alphabet.split(texts)
-                numbers = [words.ids.values, words.ids.lengths(), word_buckets(words.vocabulary).ravel(), toxic]
-                arrays = [hashes, *(pa.array(part, pa.int32()) for part in (*numbers, languages.majority(words)))]
-                lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
-                yield pa.record_batch(lists, ["hashes", *names])
-
-    schema = ", ".join(["hashes array<bigint>", *(f"{name} array<int>" for name in names)])
-    parts = sample.select("text_hash", "toxic", "text").mapInArrow(encode, schema).toArrow()
-    hashes, ids, lengths, buckets, toxic, spoken = (pc.list_flatten(column).to_numpy() for column in parts.columns)
-    n_words = pc.list_value_length(parts["buckets"]).to_numpy() // BUCKETS_PER_WORD
-    words_before = (np.cumsum(n_words) - n_words).astype(np.int32)
-    texts = Ragged.of_lengths(ids + np.repeat(words_before, pc.list_value_length(parts["ids"])), lengths)
-    return texts, buckets.reshape(-1, BUCKETS_PER_WORD), [hashes, toxic, spoken]
+            uses = np.array([batch["clean"].to_numpy(), batch["toxic"].to_numpy()])
+            leanings = evidence(uses, np.array(totals), n_toxic_buckets)
+            yield pa.record_batch({"bucket": batch["bucket"], "evidence": leanings})
+
+    weighed = counted.mapInArrow(weigh, "bucket int, evidence double").where(F.col("evidence") > 0)
+    strongest = weighed.orderBy(F.desc("evidence"), "bucket").limit(n_buckets)
+    return [column.to_numpy() for column in strongest.toArrow().columns]
+
+
+def _after_phase(start: TextCnn, shards: DataFrame, settings: CnnSettings, phase: int, n_phases: int) -> TextCnn:
+    """``start`` with the mean of the changes that training on each shard makes, as far as it can store them."""
+
+    def learn(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
+        trained = train(words.ids, word_buckets(words.vocabulary), toxic, settings, start, phase, n_phases)
+        buckets, moves = trained.changes_since(start)
+        return [buckets, *moves.T]
+
+    axes = [f"move_{axis}" for axis in range(settings.dimensions)]
+    changes = _per_shard(shards, learn, ", ".join(["bucket int", *(f"{axis} float" for axis in axes)]))
+    summed = changes.groupBy("bucket").agg(F.count("*"), *(F.sum(axis).alias(axis) for axis in axes))
+    n_dense, length = sum(part.size for part in start.dense_parameters()), sum(F.col(axis) ** 2 for axis in axes)
+    greatest = summed.orderBy(F.col("bucket") >= 0, length.desc(), "bucket").limit(n_dense + settings.stored_buckets)
+    buckets, n_shards, *moves = (column.to_numpy() for column in greatest.toArrow().columns)
+    network = start.changed(buckets, np.column_stack(moves) / n_shards.max(initial=1))
+    network.prune(settings.stored_buckets)
+    return network
+
+
+def _fit_thresholds(shards: DataFrame, network: TextCnn, languages: LanguageModel) -> np.ndarray:
+    """Each language's threshold, from how often each logit goes with each label in all shards."""
+
+    def judge(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
+        logits = network.logits(words.ids, word_buckets(words.vocabulary)).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
+        return [languages.majority(words), toxic, np.rint(logits / _LOGIT_STEP) * _LOGIT_STEP]
+
+    judged = _per_shard(shards, judge, "spoken bigint, toxic int, logit double")
+    tally = judged.groupBy(judged.columns).count().toArrow().sort_by([(name, "ascending") for name in judged.columns])
+    spoken, toxic, logits, counts = (column.to_numpy() for column in tally.columns)
+    common = calibrated_threshold(logits, toxic, 0.0, counts)
+    groups = (spoken == number for number in range(max(1, len(languages.languages))))
+    return np.array([calibrated_threshold(logits[own], toxic[own], common, counts[own]) for own in groups])
