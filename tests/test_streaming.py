@@ -26,16 +26,17 @@ from tests.builders import (
     write_feed,
 )
 from tests.comparison import assert_same_rows, connect, expected_rows
-from tickpane import jobs
+from tickpane import jobs, session
 from tickpane.operators.current import flag_quiet_feeds
 from tickpane.operators.messages import latest_stats
 from tickpane.plans.plain_sql import with_shared_steps
+from tickpane.plans.replay import Replay
 from tickpane.plans.scoring.queries import zscore_live_partial
 from tickpane.sources.score_stores import ParquetScoreStore
 from tickpane.sources.topics import FolderTopic, Start
 from tickpane.streaming.feed_health import with_outages
 from tickpane.streaming.load import LoadProgress
-from tickpane.streaming.runtime import Mode, Run
+from tickpane.streaming.runtime import Mode, Run, running
 from tickpane.streaming.statistics import start_statistics
 from tickpane.windows import LABELS, MINUTE, SECOND, SLIDE, Windows
 
@@ -328,3 +329,27 @@ def test_live_scores_use_what_windows_hold_so_far(spark, tmp_path):
         (text_at(10), pytest.approx(-(0.5**0.5))),
         (text_at(10), 0),
     ]
+
+
+def test_a_live_replay_revises_windows_in_one_batch_with_a_partition_per_core(spark, inbox, monkeypatch):
+    monkeypatch.setattr(session, "runs_locally", lambda spark: False)
+    replay, n_cores = Replay(spark, "live", Mode.LIVE, SECOND / 10), spark.sparkContext.defaultParallelism
+    inbox.send(tick_body("A", 0, 1))
+    with session.settings(spark, {session.SHUFFLE_PARTITIONS: str(2 * n_cores)}):
+        query = start_statistics(inbox.topic, replay.topic("stats"), replay.run, SHORT)
+    with running([query]):
+        query.processAllAvailable()
+
+    batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+    assert [batch.stateOperators[0].numShufflePartitions for batch in batches] == [n_cores]
+    assert len(bodies(replay.topic("stats"))) == 30
+
+
+def test_lists_are_scored_however_spelled_and_only_with_entries_and_a_tick(spark, inbox, stats_inbox, output, drain):
+    inbox.send(tick_body("A", 0, 5), tick_body("B", 0, 5))
+    usual = stats_body("A", 0, ("1m", 1, 2))
+    stats_inbox.send(usual, f" {usual}", usual[:-1], stats_body("B", 0), stats_body("C", 0, ("1m", 1, 2)), None)
+    jobs.score(spark, inbox.path, stats_inbox.path, output, drain)
+
+    (message,) = bodies(FolderTopic(spark, output))
+    assert (message["symbol"], message["zscores"]) == ("A", [{"window": "1m", "zscore_price": 2}] * 2)

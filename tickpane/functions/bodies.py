@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickpane.functions.times import parse_iso
-from tickpane.schemas import TICK_BODY
+from tickpane.schemas import STATS_BODY, TICK_BODY
 
 # Names with their SQL types, or with the fields of a list's entries.
 Fields = Mapping[str, "str | Fields"]
@@ -84,6 +84,15 @@ def decode_tick_body(body: Column) -> Column:
     return F.when(has_usual_shape(body, TICK_BODY), usual).otherwise(decode_body(body, TICK_BODY))
 
 
+def decode_stats_header(body: Column) -> Column:
+    """:func:`decode_body` for only the ``timestamp`` and ``symbol`` of a statistics message."""
+    text = body.cast("string")
+    time, symbol = (F.substring_index(F.substring_index(text, '"', n_quotes), '"', -1) for n_quotes in (4, 8))
+    usual = F.struct(time.try_cast("timestamp").alias("timestamp"), symbol.alias("symbol"))
+    header = {name: STATS_BODY[name] for name in ("timestamp", "symbol")}
+    return F.when(has_usual_shape(body, STATS_BODY), usual).otherwise(decode_body(body, header))
+
+
 def encode_body(*fields: Column | str) -> Column:
     """JSON text with ``fields`` in the given order. Null fields are left out, at any depth."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})

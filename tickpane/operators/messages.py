@@ -11,7 +11,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpane.functions.bodies import decode_body, decode_nested_body, decode_tick_body, encode_body, unpack
+from tickpane.functions.bodies import (
+    decode_body,
+    decode_nested_body,
+    decode_stats_header,
+    decode_tick_body,
+    encode_body,
+    unpack,
+)
 from tickpane.functions.numbers import sort_key
 from tickpane.functions.times import iso_text, parse_iso
 from tickpane.operators.labels import has_label, one_row_per_label
@@ -34,6 +41,17 @@ def decode_stats(messages: DataFrame) -> DataFrame:
     return decoded.withColumnRenamed("timestamp", "window_start")
 
 
+def with_stats_header(messages: DataFrame) -> DataFrame:
+    """Add each statistics message's ``window_start`` and ``symbol``, which cost far less to decode than its list."""
+    decoded = messages.select("*", unpack(decode_stats_header(F.col("msg_value"))))
+    return decoded.withColumnRenamed("timestamp", "window_start")
+
+
+def with_stats_list(messages: DataFrame) -> DataFrame:
+    """Add each statistics message's list ``windows``."""
+    return messages.select("*", unpack(F.struct(_decoder("stats")["windows"].alias("windows"))))
+
+
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Replace each score message's body by ``score_time`` (its text, unparsed), ``symbol, zscores``."""
     decoded = _replace_body(messages, _decoder("score"))

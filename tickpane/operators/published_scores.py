@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tickpane.operators.messages import (
     encode_scores,
     entries_by_label,
     latest_windows,
+    with_stats_list,
 )
 from tickpane.operators.skew import GROUP_LIMIT, large_groups
 from tickpane.sources.scratch import staged
@@ -55,6 +57,16 @@ def published_score() -> Column:
     return zscore(F.col("price"), F.col("avg_price"), F.col("std_price")).alias("zscore_price")
 
 
+def decode_needed_lists(rows: DataFrame) -> DataFrame:
+    """Keep the statistics messages that have entries and a tick, and replace their bodies by ``windows``.
+
+    ``rows`` have ``symbol, event_time, msg_value``. Those without a body are the ticks, which all stay.
+    """
+    is_tick = F.isnull("msg_value")
+    ticked = rows.withColumn("is_ticked", F.bool_or(is_tick).over(Window.partitionBy(_INSTANT))).where("is_ticked")
+    return with_stats_list(ticked).where(is_tick | (F.size("windows") > 0)).drop("is_ticked", "msg_value")
+
+
 def score_messages(rows: DataFrame, max_ticks: int | None = None) -> DataFrame:
     """One message per symbol and time, with a score for every tick and every entry published for it.
 
@@ -70,23 +82,8 @@ def score_messages(rows: DataFrame, max_ticks: int | None = None) -> DataFrame:
         F.collect_list(F.when(~is_tick, F.struct("windows", "copies"))).alias("revisions"),
     )
     informed = parts.withColumn("revisions", F.max("revisions").over(same_time)).where(F.size("ticks") > 0)
-
-    def pair(tick: Column, revision: Column, entry: Column) -> Column:
-        score = zscore(tick["price"], entry["avg_price"], entry["std_price"])
-        return F.struct(
-            F.array_position(F.lit(list(LABELS)), entry["window"]).alias("rank"),
-            F.struct(entry["window"].alias("window"), score.alias("zscore_price")).alias("scored"),
-            (tick["copies"] * revision["copies"]).cast("int").alias("copies"),
-        )
-
-    def pairs_with(revision: Column) -> Column:
-        entries = revision["windows"]
-        return _flat_map(entries, lambda entry: F.transform("ticks", lambda tick: pair(tick, revision, entry)))
-
-    different = F.sort_array(_flat_map(F.col("revisions"), pairs_with))
-    zscores = _flat_map(different, lambda one: F.array_repeat(one["scored"], one["copies"])).alias("zscores")
     in_order = informed.sortWithinPartitions(*_INSTANT, "part")
-    return encode_scores(in_order.select("symbol", iso_text("event_time").alias("score_time"), zscores))
+    return encode_scores(in_order.select("symbol", iso_text("event_time").alias("score_time"), _all_scores()))
 
 
 def scores_against_latest(
@@ -160,6 +157,26 @@ def _in_parts(rows: DataFrame, max_ticks: int) -> DataFrame:
     )
 
 
+@cache
+def _all_scores() -> Column:
+    """``zscores`` from a row's ``ticks`` and ``revisions``. It is slow to build, and every batch needs it."""
+
+    def pair(tick: Column, revision: Column, entry: Column) -> Column:
+        score = zscore(tick["price"], entry["avg_price"], entry["std_price"])
+        return F.struct(
+            F.array_position(F.lit(list(LABELS)), entry["window"]).alias("rank"),
+            F.struct(entry["window"].alias("window"), score.alias("zscore_price")).alias("scored"),
+            (tick["copies"] * revision["copies"]).cast("int").alias("copies"),
+        )
+
+    def pairs_with(revision: Column) -> Column:
+        entries = revision["windows"]
+        return _flat_map(entries, lambda entry: F.transform("ticks", lambda tick: pair(tick, revision, entry)))
+
+    different = F.sort_array(_flat_map(F.col("revisions"), pairs_with))
+    return _flat_map(different, lambda one: F.array_repeat(one["scored"], one["copies"])).alias("zscores")
+
+
 def _flat_map(items: Column, function: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(items, function))
 

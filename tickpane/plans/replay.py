@@ -28,7 +28,7 @@ class Replay:
         self._spark = spark
         self.folder = scratch_folder(spark, purpose)
         self.output = f"{self.folder}/output"
-        self.run = Run(f"{self.folder}/checkpoint", mode, interval)
+        self.run = Run(f"{self.folder}/checkpoint", mode, interval, temporary=True)
 
     def topic(self, name: str) -> FolderTopic:
         """A topic in the working folder."""
@@ -46,8 +46,10 @@ class Replay:
     def deliveries(self, rows: DataFrame, number: Column) -> Iterator[int]:
         """Let ``rows`` land in the inbox, all those with one ``number`` at the same moment, and yield after each."""
         files = Files(self._spark, self.folder)
-        numbered = rows.withColumn("delivery", number).hint("rebalance", "delivery")
-        write_parquet(numbered, f"{self.folder}/underway", ["delivery"])
+        # A delivery in a single file would be read by a single task, and so would the messages made from it.
+        lane = F.pmod(F.hash(*rows.columns), self._spark.sparkContext.defaultParallelism)
+        numbered = rows.withColumns({"delivery": number, "lane": lane}).hint("rebalance", "delivery", "lane")
+        write_parquet(numbered.drop("lane"), f"{self.folder}/underway", ["delivery"])
         for delivery in sorted(int(name.rpartition("=")[2]) for name in files.matches("underway/delivery=*")):
             files.move(f"underway/delivery={delivery}", f"inbox/{delivery}")
             yield delivery

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpane import schemas
 from tickpane.functions.times import on_grid
-from tickpane.operators.messages import decode_stats, decode_ticks, unnest
-from tickpane.operators.published_scores import match_starts, published_score, score_messages
+from tickpane.operators.messages import decode_stats, decode_ticks, unnest, with_stats_header
+from tickpane.operators.published_scores import decode_needed_lists, match_starts, published_score, score_messages
 from tickpane.operators.ticks import complete_ticks
+from tickpane.sources.segments import BatchId
 from tickpane.sources.topics import Topic
 from tickpane.streaming.runtime import Run
 from tickpane.streaming.statistics import start_closed_windows
@@ -74,17 +75,21 @@ def start_scores(
 ) -> StreamingQuery:
     """Publish one score message per symbol and time with pairs, once no more partners can come.
 
-    What waits in the state is each different price and list of statistics, with its number of copies. All
+    What waits in the state is each different price and statistics message, with its number of copies. All
     rows of one time are released in the same batch and paired there, so pairs are never shuffled or stored.
+    Most messages come late or meet no tick, so a list is decoded only once it is needed.
     With ``max_ticks``, a time with more ticks than that gets several messages.
     """
-    ticks, lists = limits.waiting(decode_ticks(prices.stream()), decode_stats(stats.stream()), run)
+    ticks, lists = limits.waiting(decode_ticks(prices.stream()), with_stats_header(stats.stream()), run)
     either = ticks.select(*_INSTANT, "price").unionByName(
-        lists.where(F.size("windows") > 0).withColumnRenamed("window_start", "event_time").select(*_INSTANT, "windows"),
-        allowMissingColumns=True,
+        lists.withColumnRenamed("window_start", "event_time").select(*_INSTANT, "msg_value"), allowMissingColumns=True
     )
     settled = either.where(F.isnotnull("symbol")).groupBy(either.columns).agg(F.count("*").alias("copies"))
-    return run.for_each_batch(settled, lambda rows, batch: scores.publish(score_messages(rows, max_ticks), batch))
+
+    def publish(rows: DataFrame, batch: BatchId) -> None:
+        scores.publish(score_messages(decode_needed_lists(rows), max_ticks), batch)
+
+    return run.for_each_batch(settled, publish)
 
 
 def start_pair_log(

@@ -10,7 +10,7 @@ from tickpane.operators.messages import decode_ticks
 from tickpane.operators.moving_stats import window_messages, window_rows
 from tickpane.operators.ticks import complete_ticks
 from tickpane.sources.topics import Topic
-from tickpane.streaming.runtime import Run
+from tickpane.streaming.runtime import Mode, Run
 from tickpane.streaming.window_state import Emit, streamed_windows
 from tickpane.windows import STANDARD_WINDOWS, STATS_LATENESS, Windows
 
@@ -30,7 +30,9 @@ def start_statistics(
     ``with_counts`` adds the field ``n_ticks`` to each entry.
     """
     due = streamed_windows(decode_ticks(prices.stream()), run, windows, lateness, emit)
-    return run.for_each_batch(window_messages(due, windows, with_counts), stats.publish, emit.output_mode)
+    # Without ticks no window is revised, and a live job can forget closed panes when the next ones come.
+    idle_batches = emit is Emit.CLOSED or run.mode is not Mode.LIVE
+    return run.for_each_batch(window_messages(due, windows, with_counts), stats.publish, emit.output_mode, idle_batches)
 
 
 def start_closed_windows(
