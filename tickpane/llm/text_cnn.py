@@ -206,10 +206,13 @@ def train(
         used, uses = bucket_uses(texts, buckets, labels)
         leanings = evidence(uses, uses.sum(axis=1), np.count_nonzero(uses[1]))
         start = untrained(used, leanings, len(labels), labels.sum(), settings)
-    network, random = start.extended(buckets), np.random.default_rng([settings.seed, phase])
+    network, random = start.extended(buckets), np.random.default_rng(settings.seed + phase)
+    # The seed's first numbers have made the filters.
+    random.normal(size=network.filters.shape)
     word_rows, size = network.rows_of(buckets), min(settings.batch_size, len(labels))
-    n_steps = math.ceil(max(settings.steps / n_phases, len(labels) / size))
-    order = np.concatenate([random.permutation(len(labels)) for _ in range(math.ceil(n_steps * size / len(labels)))])
+    drawn = random.integers(len(labels), size=math.ceil(settings.steps / n_phases) * size)
+    order = np.append(drawn, random.permutation(np.setdiff1d(np.arange(len(labels)), drawn)))
+    n_steps = math.ceil(len(order) / size)
 
     adam = _Adam(network.dense_parameters())
     for step in range(n_steps):
