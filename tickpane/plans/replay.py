@@ -13,7 +13,7 @@ from tickpane.sources.parquet import write_parquet
 from tickpane.sources.scratch import scratch_folder
 from tickpane.sources.tables import Table
 from tickpane.sources.topics import FolderTopic
-from tickpane.streaming.runtime import TRIGGER_INTERVAL, Mode, Run
+from tickpane.streaming.runtime import TRIGGER_INTERVAL, Mode, TemporaryRun
 
 # The instant that divides a recording: restart drills stop there, and models learn from what precedes it.
 DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -28,7 +28,7 @@ class Replay:
         self._spark = spark
         self.folder = scratch_folder(spark, purpose)
         self.output = f"{self.folder}/output"
-        self.run = Run(f"{self.folder}/checkpoint", mode, interval, temporary=True)
+        self.run = TemporaryRun(f"{self.folder}/checkpoint", mode, interval)
 
     def topic(self, name: str) -> FolderTopic:
         """A topic in the working folder."""
